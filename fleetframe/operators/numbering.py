@@ -1,0 +1,29 @@
+"""``row_number`` over a handful of very large groups."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from fleetframe.sources.scratch import materialise
+
+
+def number_rows(rows: DataFrame, group: str, groups: Sequence[str | int], order: Sequence[str]) -> DataFrame:
+    """The rows whose ``group`` is one of ``groups``, numbered as ``rn`` from 1 by ``order`` within each.
+
+    A window would sort each group in one task. Here the rows are range-partitioned and numbered
+    within their range, and each range is shifted by the size of those before it. The ranges are
+    written down first, since their bounds come from a sample and would differ in a second pass.
+    """
+    ranged = materialise(
+        rows.where(F.col(group).isin(*groups))
+        .repartitionByRange(group, *order)
+        .sortWithinPartitions(group, *order)
+        .withColumns({"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}),
+        "ranges",
+    )
+    sizes = ranged.groupBy(group, "_range").agg(F.count("*").alias("size"), F.max("_serial").alias("last_serial"))
+    last_number = F.sum("size").over(Window.partitionBy(group).orderBy("_range"))
+    # Ranges are contiguous, so there are at most as many shifts as shuffle partitions plus groups.
+    shifts = F.broadcast(sizes.select(group, "_range", (last_number - F.col("last_serial")).alias("_shift")))
+    return ranged.join(shifts, [group, "_range"]).selectExpr(*rows.columns, "_serial + _shift AS rn")
