@@ -1,0 +1,112 @@
+"""Backfills: playing stored records back as a stream, unchanged and in arrival order."""
+
+import math
+from collections.abc import Callable, Sequence
+from dataclasses import replace
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from fleetframe.functions import decode
+from fleetframe.functions.layout import Sensor
+from fleetframe.sources.files import Location
+from fleetframe.sources.inputs import read_input
+from fleetframe.sources.warehouse import Warehouse
+from fleetframe.streaming.event_time import end_input
+from fleetframe.streaming.records import follow_files, follow_records
+from fleetframe.streaming.runtime import Streams, StreamSettings
+
+Start = Callable[[Streams, DataFrame], None]
+
+BACKFILL_RECORDS_PER_CORE = 2_000_000
+MIN_WAVES = 2
+MAX_WAVES = 1_000
+
+_WAVE = "wave"
+_MIN_RECORDS_PER_FILE = 10_000
+
+
+class Replay:
+    """Records cut by arrival time into waves, which appear one after another in a folder that a stream follows.
+
+    Every record of a wave arrived before all records of the next. Cutting needs no shuffle, and an
+    interrupted replay goes on with the waves that are still waiting.
+    """
+
+    def __init__(self, records: DataFrame, folder: Location, records_per_core: int, min_waves: int = MIN_WAVES):
+        self._waiting = folder / "waiting"
+        self._inbox = (folder / "inbox").make_folder()
+        if not self._waiting.exists():
+            pending = folder.hidden_child()
+            _write_waves(records, pending, records_per_core, min_waves)
+            pending.publish_as(self._waiting)
+
+    def stream(self) -> DataFrame:
+        return follow_files(self._inbox)
+
+    def waves_waiting(self) -> list[int]:
+        return self._waiting.numbered(_WAVE)
+
+    def release(self, wave: int) -> None:
+        folder = self._waiting / f"{_WAVE}={wave}"
+        folder.touch_files()
+        folder.publish_as(self._inbox / f"{_WAVE}={wave}")
+
+
+def _write_waves(records: DataFrame, folder: Location, records_per_core: int, min_waves: int) -> None:
+    cores = records.sparkSession.sparkContext.defaultParallelism
+    arrival = "unix_seconds(processed_at)"
+    shares = ", ".join(f"{step / MAX_WAVES}D" for step in range(MAX_WAVES))
+    count, quantiles = records.selectExpr("count(*)", f"percentile_approx({arrival}, array({shares}))").first()
+    waves = min(max(math.ceil(count / (records_per_core * cores)), min_waves), MAX_WAVES)
+    ends = [quantiles[wave * MAX_WAVES // waves] for wave in range(1, waves)] if count else []
+    branches = "".join(f"WHEN {arrival} <= {end} THEN {wave} " for wave, end in enumerate(ends))
+    wave = F.expr(f"CASE {branches} ELSE {len(ends)} END") if ends else F.lit(0)
+    # Stored records are often in time order already; capping the files keeps every wave spread over all cores.
+    per_file = max(math.ceil(count / (waves * cores)), _MIN_RECORDS_PER_FILE)
+    records.withColumn(_WAVE, wave).write.partitionBy(_WAVE).option("maxRecordsPerFile", per_file).parquet(folder.path)
+
+
+def run_in_arrival_order(
+    warehouse: Warehouse, data_dir: str, name: str, sensors: Sequence[Sensor], start: Start, settings: StreamSettings
+) -> DataFrame:
+    """Run the event-time job that keeps the table ``name``, and return that table.
+
+    A live job follows the record files as they come. Otherwise the stored records of ``sensors``,
+    whose files may be in any order, are played back to their end, which closes the stream for good.
+    """
+    if settings.is_live:
+        with Streams(warehouse, settings) as streams:
+            start(streams, follow_records(streams, data_dir))
+        return warehouse.read(name)
+
+    records = read_input(warehouse.spark, data_dir, "can_frames").where(decode.is_from(sensors))
+    replay = Replay(records, warehouse.root / "replays" / name, BACKFILL_RECORDS_PER_CORE)
+    waves = replay.waves_waiting()
+    for wave in waves[:-1]:
+        replay.release(wave)
+        with Streams(warehouse, replace(settings, idle_commits=False)) as streams:
+            start(streams, replay.stream())
+    if waves:
+        replay.release(waves[-1])
+    end_input(warehouse, name)
+    with Streams(warehouse, replace(settings, idle_commits=True)) as streams:
+        start(streams, replay.stream())
+    return warehouse.read(name)
+
+
+def run_continuously(
+    warehouse: Warehouse, data_dir: str, name: str, start: Start, settings: StreamSettings, **pace: int
+) -> None:
+    """Run a job whose latency matters: live, or else on stored records released to queries that keep running."""
+    with Streams(warehouse, replace(settings, commit_interval=settings.commit_interval or "0 seconds")) as streams:
+        if settings.is_live:
+            start(streams, follow_records(streams, data_dir))
+            return
+        replay = Replay(read_input(warehouse.spark, data_dir, "can_frames"), warehouse.root / "replays" / name, **pace)
+        start(streams, replay.stream())
+        for wave in replay.waves_waiting():
+            replay.release(wave)
+            for query in streams.queries:
+                query.processAllAvailable()
+        streams.stop()
