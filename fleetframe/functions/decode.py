@@ -35,10 +35,6 @@ def has_frame_length(payload: str = "payload") -> Column:
     return F.expr(f"length({payload}) = {FRAME_BYTES}")
 
 
-def time_bytes(payload: str = "payload") -> Column:
-    return F.expr(_bytes(payload, 0, 8))
-
-
 def has_time_in_range(payload: str = "payload") -> Column:
     """Bytes compare as unsigned numbers, so negative times also lie above the limit."""
     return F.expr(f"{_bytes(payload, 0, 8)} <= X'{MAX_TS_MS:016x}'")

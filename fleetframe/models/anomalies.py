@@ -1,6 +1,7 @@
 """Scoring readings by their distance from the normal operating range of their vehicle model."""
 
 import sys
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -44,10 +45,14 @@ def _whitenings(covariances: pd.Series) -> pd.Series:
 
 def operating_ranges(readings: DataFrame) -> DataFrame:
     """Per model: the ``mean``, and row by row the ``covariance`` and its ``whitening``, null if it is degenerate."""
-    cells = (f"covar_samp({min(a, b)}, {max(a, b)})" for a in SCORED_SIGNALS for b in SCORED_SIGNALS)
+    # Mirrored cells share an aggregate, which keeps the buffer narrow enough for code generation.
+    cells = (
+        f"var_samp({a})" if a == b else f"covar_samp({min(a, b)}, {max(a, b)})"
+        for a, b in product(SCORED_SIGNALS, repeat=2)
+    )
     moments = readings.groupBy("model_name").agg(
         F.count("*").alias("readings"),
-        F.array(*map(F.avg, SCORED_SIGNALS)).alias("mean"),
+        F.array(*(F.sum(name) / F.count("*") for name in SCORED_SIGNALS)).alias("mean"),
         F.expr(f"array({', '.join(cells)})").alias("covariance"),
         F.expr(" AND ".join(f"min({name}) < max({name})" for name in SCORED_SIGNALS)).alias("all_vary"),
     )

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetframe.functions.clock import HOUR
+from fleetframe.functions.numbers import finite
 from fleetframe.models.training import feature_vector, is_holdout, save_and_load
 from fleetframe.operators.readings import TRIP_GAP
 from fleetframe.operators.runs import Runs
@@ -64,7 +65,8 @@ def fuel_use_model(spark: SparkSession, data_dir: str, output_dir: str | None =
         scored = save_and_load(regression.fit(training), warehouse, MODEL_NAME).transform(trips)
     else:
         scored = trips.withColumn("prediction", F.lit(mean_litres))
-    predicted = scored.selectExpr("vin", "start_time", "litres", "is_holdout", "greatest(prediction, 0) AS predicted_litres")
+    litres = F.greatest(finite("prediction"), F.lit(0.0))
+    predicted = scored.select("vin", "start_time", "litres", "is_holdout", litres.alias("predicted_litres"))
     quality = predicted.where("is_holdout").agg(
         F.count("*").alias("trips"),
         F.expr("avg(abs(litres - predicted_litres)) AS mean_abs_error"),

@@ -74,12 +74,11 @@ def by_latest_value(frames: DataFrame, max_age_ms: int) -> DataFrame:
 def by_position(decoded: DataFrame) -> DataFrame:
     """Pair the n-th row of each sensor, for decoded rows that name no vehicle. Speed supplies the time.
 
-    One lost frame shifts all later pairs, so prefer ``by_key`` wherever there is a vin. The rows
-    should come straight from files: their place in the scan spreads identical ones over ranges.
+    One lost frame shifts all later pairs, so prefer ``by_key`` wherever there is a vin. Rows of one
+    time are ordered by their content, which makes the pairs independent of the input's order.
     """
-    placed = decoded.withColumn("_place", F.monotonically_increasing_id())
-    order = ["ts_ms", "data_hex", *NUMERIC_COLUMNS, "_place"]
-    numbered = number_rows(placed, "sensor_type", [sensor.name for sensor in SENSORS], order)
+    order = ["ts_ms", "data_hex", *NUMERIC_COLUMNS]
+    numbered = number_rows(decoded, "sensor_type", [sensor.name for sensor in SENSORS], order)
 
     def supplied_by(sensor: Sensor, column: str, name: str) -> Column:
         return F.expr(f"max(IF(sensor_type = '{sensor.name}', {column}, NULL)) AS {name}")

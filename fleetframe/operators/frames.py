@@ -96,8 +96,8 @@ def decoded_rows(records: DataFrame, *also: str) -> DataFrame:
 
 def newest_frames(decoded: DataFrame) -> DataFrame:
     """A preview of the frames with the latest event times."""
-    newest = decoded.orderBy(F.desc("ts_ms"), F.desc("record_id")).limit(PREVIEW_FRAMES)
-    return newest.select("record_id", "ts_ms", "sensor_type", *NUMERIC_COLUMNS)
+    preview = decoded.select("record_id", "ts_ms", "sensor_type", *NUMERIC_COLUMNS)
+    return preview.orderBy(F.desc("ts_ms"), F.desc("record_id")).limit(PREVIEW_FRAMES)
 
 
 def signal_rows(frames: DataFrame, *keep: str) -> DataFrame:

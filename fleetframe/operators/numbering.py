@@ -8,6 +8,12 @@ from pyspark.sql import functions as F
 from fleetframe.sources.scratch import materialise
 
 
+def sort_into_ranges(rows: DataFrame, *order: str) -> DataFrame:
+    """Sorted rows in evenly filled partitions. A mass of equal rows is split by the partitions it comes from."""
+    tagged = rows.withColumn("_origin", F.spark_partition_id())
+    return tagged.repartitionByRange(*order, "_origin").sortWithinPartitions(*order).drop("_origin")
+
+
 def number_rows(rows: DataFrame, group: str, groups: Sequence[str | int], order: Sequence[str]) -> DataFrame:
     """The rows whose ``group`` is one of ``groups``, numbered as ``rn`` from 1 by ``order`` within each.
 
@@ -15,12 +21,9 @@ def number_rows(rows: DataFrame, group: str, groups: Sequence[str | int], order:
     within their range, and each range is shifted by the size of those before it. The ranges are
     written down first, since their bounds come from a sample and would differ in a second pass.
     """
+    in_order = sort_into_ranges(rows.where(F.col(group).isin(*groups)), group, *order)
     ranged = materialise(
-        rows.where(F.col(group).isin(*groups))
-        .repartitionByRange(group, *order)
-        .sortWithinPartitions(group, *order)
-        .withColumns({"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}),
-        "ranges",
+        in_order.withColumns({"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}), "ranges"
     )
     sizes = ranged.groupBy(group, "_range").agg(F.count("*").alias("size"), F.max("_serial").alias("last_serial"))
     last_number = F.sum("size").over(Window.partitionBy(group).orderBy("_range"))

@@ -34,18 +34,18 @@ def latest_readings(readings: DataFrame) -> DataFrame:
     return latest.withColumn("ts_us", F.unix_micros("event_time"))
 
 
-def encode_readings(readings: DataFrame) -> DataFrame:
-    """Six rows per reading, one for each sensor. ``payload`` is null where no frame can be made."""
-    slots = [
-        column
-        for number, sensor in enumerate(SENSORS)
-        for column in (F.lit(number), F.lit(sensor.name), F.lit(sensor.can_id), encode.data_word(sensor))
-    ]
-    words = readings.select(
-        "reading_id",
-        "vin",
-        F.unix_millis("event_time").alias("ts_ms"),
-        F.stack(F.lit(len(SENSORS)), *slots).alias("sensor_no", "sensor_type", "can_id", "data"),
+def with_data_words(readings: DataFrame) -> DataFrame:
+    """Each reading as its ``ts_ms`` and one data word per sensor, null where no frame can be made."""
+    has_time = F.expr(f"unix_millis(event_time) BETWEEN 0 AND {MAX_TS_MS}")
+    words = (F.when(has_time, encode.data_word(sensor)).alias(sensor.data_column) for sensor in SENSORS)
+    return readings.select("reading_id", "vin", "event_time", F.unix_millis("event_time").alias("ts_ms"), *words)
+
+
+def frames_of(words: DataFrame) -> DataFrame:
+    """One row with ``sensor_no`` and ``payload`` for each data word of ``with_data_words``, in the same order."""
+    slots = ", ".join(f"{number}, {sensor.can_id}, {sensor.data_column}" for number, sensor in enumerate(SENSORS))
+    return (
+        words.selectExpr("reading_id", "vin", "ts_ms", f"stack({len(SENSORS)}, {slots}) AS (sensor_no, can_id, data)")
+        .where("data IS NOT NULL")
+        .select("reading_id", "vin", "sensor_no", encode.frame().alias("payload"))
     )
-    payload = F.when(F.expr(f"data IS NOT NULL AND ts_ms BETWEEN 0 AND {MAX_TS_MS}"), encode.frame())
-    return words.select("reading_id", "vin", "sensor_no", "sensor_type", payload.alias("payload"))

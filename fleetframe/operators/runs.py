@@ -98,9 +98,9 @@ class Runs:
             .where("run_start < piece_start")
             .select(*keys, SLICE, F.struct("piece_start", "run_start", "_rows_before").alias("_head"))
         )
-        in_piece = Window.partitionBy(*keys, SLICE, "piece_start").orderBy(self.timeline.time)
+        in_piece = Window.partitionBy(SLICE, *keys, "piece_start").orderBy(self.timeline.time)
         numbered = cut_rows.withColumn("_number", F.row_number().over(in_piece))
-        return numbered.join(continued, [*keys, SLICE], "left").selectExpr(
+        return numbered.join(continued, [SLICE, *keys], "left").selectExpr(
             *rows.columns,
             "IF(_head.piece_start = piece_start, _head.run_start, piece_start) AS run_start",
             "IF(_head.piece_start = piece_start, _head._rows_before, 0) + _number - 1 AS run_position",

@@ -43,7 +43,7 @@ class Timeline:
 
     @property
     def in_slice(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys, SLICE).orderBy(self.time, *self.ties)
+        return Window.partitionBy(SLICE, *self.keys).orderBy(self.time, *self.ties)
 
     def with_neighbours(
         self, rows: DataFrame, columns: Callable[[WindowSpec], dict[str, Column]], before: int = 1, after: int = 0

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetframe.functions import decode
 from fleetframe.functions.layout import ACCEL, BATTERY, DATA_BYTES, SIGNAL_NAMES
-from fleetframe.operators.frames import PREVIEW_FRAMES, decoded_rows, intact_frames, newest_frames, readable_frames
+from fleetframe.operators.frames import decoded_rows, intact_frames, newest_frames, readable_frames
 from fleetframe.operators.lookup import look_up
 from fleetframe.sources.inputs import read_input
 
@@ -23,10 +23,8 @@ def decode_frames(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_frames(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five frames with the latest event times. Time bytes sort as times do, so only those five are decoded."""
-    readable = read_input(spark, data_dir, "can_frames").where(decode.is_readable())
-    newest = readable.orderBy(decode.time_bytes().desc(), F.desc("record_id")).limit(PREVIEW_FRAMES)
-    return newest_frames(readable_frames(newest))
+    """The five decoded frames with the latest event times, newest first."""
+    return newest_frames(readable_frames(read_input(spark, data_dir, "can_frames")))
 
 
 def decode_all_signals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,18 +34,35 @@ def decode_all_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     return frames.select("record_id", "vin", "event_time", "sensor_type", "dlc", crc_ok, *SIGNAL_NAMES)
 
 
+def _with_whole_number_scaling(dictionary: DataFrame) -> DataFrame:
+    """State each signal as ``(field * slope + offset) / denominator`` units of its last place.
+
+    ``is_small`` marks those for which bigints hold every step exactly, as they do for any real sensor.
+    """
+    return dictionary.selectExpr(
+        "*",
+        "bigint(pow(10, places)) AS unit",
+        "bigint(10000 * abs(divisor)) AS denominator",
+        "10000 * unit * bigint(sign(divisor)) AS slope",
+        "try_cast(bias * denominator * unit AS BIGINT) AS offset",
+        f"pow(256, byte_count) * abs(slope) + abs(double(offset)) < least({2**62}D, {2**53}D * denominator) AS is_small",
+    )
+
+
 def apply_dictionary(frames: DataFrame, dictionary: DataFrame) -> DataFrame:
     """One row per frame and dictionary signal of its id, with ``signal_value``. Unusable entries are ignored."""
     at_top, width = "shiftleft(data, 8 * start_byte)", "64 - 8 * byte_count"
-    field = F.expr(f"IF(is_signed, shiftright({at_top}, {width}), shiftrightunsigned({at_top}, {width}))")
-    # A quotient that is not a halfway case differs from one within 21 places, so 25 cannot make it one.
-    exact = F.expr("CAST(field AS DECIMAL(35, 25)) / divisor + bias")
-    rounded = " ".join(f"WHEN {places} THEN double(round(exact, {places}))" for places in range(MAX_PLACES + 1))
+    field = f"IF(is_signed, shiftright({at_top}, {width}), shiftrightunsigned({at_top}, {width}))"
+    numerator = "(field * slope + offset)"
+    in_bigints = f"(({numerator} + IF({numerator} < 0, -1, 1) * (denominator DIV 2)) DIV denominator) / unit"
+    # Decimals are ten times slower. A quotient that is not a halfway case differs from one within
+    # 21 places, so dividing to 25 cannot turn it into one.
+    exact = "CAST(field AS DECIMAL(35, 25)) / divisor + bias"
+    in_decimals = " ".join(f"WHEN {places} THEN double(round({exact}, {places}))" for places in range(MAX_PLACES + 1))
     return (
-        look_up(frames, dictionary.where(_USABLE_SIGNAL), "can_id")
-        .withColumn("field", field)
-        .withColumn("exact", exact)
-        .withColumn("signal_value", F.expr(f"CASE places {rounded} END"))
+        look_up(frames, _with_whole_number_scaling(dictionary.where(_USABLE_SIGNAL)), "can_id")
+        .withColumn("field", F.expr(field))
+        .withColumn("signal_value", F.expr(f"IF(is_small, {in_bigints}, CASE places {in_decimals} END)"))
     )
 
 

@@ -124,8 +124,8 @@ def late_frame_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     arrivals = (
         valid_frames(read_input(spark, data_dir, "can_frames"))
         .where("event_time <= processed_at")
-        .selectExpr("record_id", "ts_ms", "unix_micros(processed_at) AS arrival_us")
-        .distinct()
+        .groupBy("record_id")
+        .agg(F.expr("max(ts_ms) AS ts_ms"), F.expr("unix_micros(max(processed_at)) AS arrival_us"))
     )
     # Frames of one instant are taken oldest first, so none of them can make another one late.
     by_arrival = Timeline((), "arrival_us", SECOND, ties=("ts_ms",))

@@ -7,7 +7,8 @@ from fleetframe.functions import decode, encode
 from fleetframe.functions.layout import FRAME_BYTES, SENSORS, SIGNALS
 from fleetframe.functions.numbers import BYTES_PER_MB
 from fleetframe.operators.frames import readable_frames
-from fleetframe.operators.readings import encode_readings
+from fleetframe.operators.numbering import sort_into_ranges
+from fleetframe.operators.readings import frames_of, with_data_words
 from fleetframe.sources.inputs import read_input
 from fleetframe.sources.tables import Table
 from fleetframe.sources.warehouse import RECORDS_TABLE, Warehouse, figures
@@ -22,14 +23,13 @@ def publish_readings(readings: DataFrame, warehouse: Warehouse, delivery: int =
     Records are laid out in ranges of vehicle and time. A vehicle's records thus lie together and in
     order, and those of a very busy one run on through consecutive files instead of filling one task.
     """
-    order = ["vin", "event_time", "reading_id"]
-    in_send_order = readings.repartitionByRange(*order).sortWithinPartitions(*order)
     tally = Observation()
-    frames = encode_readings(in_send_order).observe(
-        tally, F.count("payload").alias("frames"), F.count_if(F.isnull("payload")).alias("unencodable")
+    encodable = " + ".join(f"count({sensor.data_column})" for sensor in SENSORS)
+    words = sort_into_ranges(with_data_words(readings), "vin", "event_time", "reading_id").observe(
+        tally, F.expr(f"{encodable} AS frames"), F.expr(f"{len(SENSORS)} * count(*) - ({encodable}) AS unencodable")
     )
     records = (
-        frames.where("payload IS NOT NULL")
+        frames_of(words)
         .withColumn("serial", F.monotonically_increasing_id())
         .selectExpr(
             f"shiftleft(reading_id, {len(SENSORS).bit_length()}) | sensor_no AS record_id",
@@ -48,9 +48,12 @@ def publish_readings(readings: DataFrame, warehouse: Warehouse, delivery: int =
     return stream
 
 
-def produce_frames(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish every reading as up to six frames, and return the published frames as hex text."""
-    stream = publish_readings(read_input(spark, data_dir, "sensor_readings"), Warehouse(spark, output_dir))
+def produce_frames(spark: SparkSession, data_dir: str, output_dir: str | None = None, delivery: int = 0) -> DataFrame:
+    """Publish every reading as up to six frames, and return the stream's frames as hex text.
+
+    Give each new set of readings a higher ``delivery`` number; repeating a number sends nothing twice.
+    """
+    stream = publish_readings(read_input(spark, data_dir, "sensor_readings"), Warehouse(spark, output_dir), delivery)
     published = readable_frames(stream.read())
     return published.select("reading_id", "vin", "sensor_type", decode.payload_hex().alias("payload_hex"))
 

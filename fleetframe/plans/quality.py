@@ -121,7 +121,8 @@ def unknown_id_census(spark: SparkSession, data_dir: str) -> DataFrame:
 def first_arrivals(records: DataFrame) -> DataFrame:
     """One record per vehicle and payload, the first to arrive, with its numbers of ``deliveries`` and ``sends``."""
     sends = records.groupBy("vin", "payload", "record_id", "processed_at").agg(F.count("*").alias("deliveries"))
-    frames = sends.groupBy("vin", "payload").agg(
+    # This aggregate sorts its input, and payloads differ in their first bytes where vins do not.
+    frames = sends.groupBy("payload", "vin").agg(
         F.min(F.struct("processed_at", "record_id")).alias("earliest"),
         F.sum("deliveries").alias("deliveries"),
         F.count("*").alias("sends"),

@@ -1,5 +1,7 @@
 """The core streams: raw records feed the decoded table, and the decoded table feeds the minute summary."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -103,7 +105,7 @@ def stream_progress_metrics(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: StreamSettings = CATCH_UP
 ) -> DataFrame:
     """Run the decode and summary streams, and return their rates, state size and latency at every commit."""
-    warehouse = Warehouse(spark, output_dir)
+    warehouse, settings = Warehouse(spark, output_dir), replace(settings, count_state_rows=True)
     with ProgressLog(warehouse) as log:
         run_continuously(warehouse, data_dir, DECODED_TABLE, log.watching(start_chain), settings, **_MEASURED_PACE)
     return log.commit_metrics()

@@ -19,6 +19,7 @@ from fleetframe.sources.warehouse import Warehouse
 ALLOWED_LATENESS_SECONDS = 600
 
 _LAG_US = "unix_micros(processed_at) - unix_micros(event_time)"
+_END_SIGNAL = "end_of_input"
 _END_OF_TIME = f"timestamp_micros({MAX_TS_MS * MILLISECOND + DAY})"
 
 
@@ -43,13 +44,17 @@ def _signal_folder(warehouse: Warehouse, stream: str) -> Location:
     return (warehouse.root / "signals" / stream).make_folder()
 
 
+def has_input_ended(warehouse: Warehouse, stream: str) -> bool:
+    return (_signal_folder(warehouse, stream) / _END_SIGNAL).exists()
+
+
 def end_input(warehouse: Warehouse, stream: str) -> None:
     """Tell a stream that no more records will ever come, so that it releases what it is holding back."""
-    signal = _signal_folder(warehouse, stream) / "end_of_input"
-    if not signal.exists():
-        pending = _signal_folder(warehouse, stream).hidden_child()
+    if not has_input_ended(warehouse, stream):
+        folder = _signal_folder(warehouse, stream)
+        pending = folder.hidden_child()
         pending.write_text("no more records\n")
-        pending.publish_as(signal)
+        pending.publish_as(folder / _END_SIGNAL)
 
 
 def with_settling_watermark(rows: DataFrame, warehouse: Warehouse, stream: str) -> DataFrame:

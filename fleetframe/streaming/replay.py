@@ -12,7 +12,7 @@ from fleetframe.functions.layout import Sensor
 from fleetframe.sources.files import Location
 from fleetframe.sources.inputs import read_input
 from fleetframe.sources.warehouse import Warehouse
-from fleetframe.streaming.event_time import end_input
+from fleetframe.streaming.event_time import end_input, has_input_ended
 from fleetframe.streaming.records import follow_files, follow_records
 from fleetframe.streaming.runtime import Streams, StreamSettings
 
@@ -72,10 +72,12 @@ def run_in_arrival_order(
 ) -> DataFrame:
     """Run the event-time job that keeps the table ``name``, and return that table.
 
-    A live job follows the record files as they come. Otherwise the stored records of ``sensors``,
-    whose files may be in any order, are played back to their end, which closes the stream for good.
+    Record files that are in arrival order are followed as they come. Otherwise the stored records of
+    ``sensors`` are played back in that order to their end, which closes the stream for good.
     """
-    if settings.is_live:
+    if settings.is_live or settings.files_in_order:
+        if has_input_ended(warehouse, name):
+            raise ValueError(f"the input of {name} in {warehouse.root.path} has ended; follow new records elsewhere")
         with Streams(warehouse, settings) as streams:
             start(streams, follow_records(streams, data_dir))
         return warehouse.read(name)

@@ -20,18 +20,23 @@ class StreamSettings:
     """How a streaming job runs. None of this changes its results.
 
     commit_interval: for instance ``"10 seconds"``; None takes what has arrived and stops.
+    files_in_order: the record files were written in arrival order, as a live feed writes them, so
+        event-time jobs can follow them directly and stay open for more. Implied by ``commit_interval``.
     max_bytes_per_commit: input per micro-batch; by default one file split per core.
     state_partitions: fixed at a stream's first start; by default the session's
         ``spark.sql.shuffle.partitions`` where that is set, else one per core.
     compact_every: commits after which an upserted table is folded into one.
     idle_commits: whether to commit without new input when the watermark has closed something.
+    count_state_rows: report the exact size of the state, which costs a lookup for each change to it.
     """
 
     commit_interval: str | None = None
+    files_in_order: bool = False
     max_bytes_per_commit: int | None = None
     state_partitions: int | None = None
     compact_every: int = 100
     idle_commits: bool = True
+    count_state_rows: bool = False
 
     @property
     def is_live(self) -> bool:
@@ -130,6 +135,7 @@ class Streams:
             "spark.sql.streaming.noDataMicroBatches.enabled": str(self.settings.idle_commits),
             "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
             "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": str(self.settings.is_live),
+            "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": str(self.settings.count_state_rows),
             # Sessions are merged before the shuffle, so a busy vehicle's samples never meet in one task.
             "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
         }

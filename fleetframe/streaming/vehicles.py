@@ -25,7 +25,7 @@ def start_alignment(streams: Streams, records: DataFrame) -> None:
     arrival = "struct(processed_at, record_id, data)"
     firsts = (
         with_settling_watermark(frames, streams.warehouse, ALIGNED_TABLE)
-        .groupBy("vin", "event_time")
+        .groupBy("event_time", "vin")
         .agg(*(F.min(align.of_sensor(sensor, arrival)).alias(f"first_{sensor.name}") for sensor in SENSORS))
         .withColumns({sensor.data_column: F.col(f"first_{sensor.name}.data") for sensor in SENSORS})
     )
