@@ -50,6 +50,11 @@ def is_from(sensors: Iterable[Sensor], payload: str = "payload") -> Column:
     return F.expr(f"{_bytes(payload, 8, 2)} IN ({ids})")
 
 
+def time_bytes(payload: str = "payload") -> Column:
+    """The undecoded event time, by which readable frames sort as they do by ``ts_ms``."""
+    return F.expr(_bytes(payload, 0, 8))
+
+
 def ts_ms(payload: str = "payload") -> Column:
     """The event time of a readable frame, whose first two bytes are zero."""
     return F.expr(_number(f"hex({_bytes(payload, 2, 6)})"))
@@ -95,7 +100,7 @@ def sensor_type(can_id: str = "can_id") -> Column:
 
 def hex_to_word(text: str) -> Column:
     """The data word behind exactly 16 hex digits of either case; null for any other text."""
-    return F.expr(f"IF(length({text}) = 16 AND {text} RLIKE '^[0-9a-fA-F]{{16}}', {_number(text)}, NULL)")
+    return F.expr(f"IF(octet_length({text}) = 16 AND unhex({text}) IS NOT NULL, {_number(text)}, NULL)")
 
 
 def word_to_hex(data: str) -> Column:

@@ -22,6 +22,7 @@ from fleetframe.plans import (
     places,
     producer,
     quality,
+    senders,
     sensor_health,
     status,
     summaries,
@@ -43,6 +44,7 @@ JOBS: dict[str, Job] = {
         ingestion.batch_ingestion,
         ingestion.load_summary_table,
         analysis.analysis_report,
+        analysis.overall_stats,
         analysis.speed_histogram,
         analysis.summary_rounded,
         analysis.latest_gps_points,
@@ -50,7 +52,7 @@ JOBS: dict[str, Job] = {
         monitoring.monitoring_report,
         monitoring.metric_profile,
         monitoring.throughput_estimate,
-        monitoring.summary_full,
+        monitoring.fill_rates,
         status.table_status,
         end_to_end.end_to_end_run,
         decoding.decode_frames,
@@ -60,12 +62,16 @@ JOBS: dict[str, Job] = {
         decoding.unpack_wide_hex,
         quality.frame_quality,
         quality.frame_quarantine,
-        quality.vehicle_frame_quality,
+        quality.recover_glued_frames,
         quality.signal_range_violations,
         quality.unknown_id_census,
         quality.deduplicate_frames,
+        senders.vehicle_frame_quality,
+        senders.unlisted_senders,
+        senders.wrong_clock_senders,
         alignment.align_by_key,
         alignment.align_as_of,
+        alignment.align_positional,
         alignment.positional_alignment_audit,
         alignment.vehicle_fill_rates,
         alignment.resample_speed,
@@ -75,7 +81,9 @@ JOBS: dict[str, Job] = {
         summaries.window_clock_comparison,
         summaries.summary_merge,
         summaries.compact_summary_changes,
+        summaries.summary_full,
         summaries.summary_hourly_rollup,
+        summaries.summary_gaps,
         compaction.compact_decoded_table,
         feed.sensor_counts,
         feed.ingest_rate,

@@ -10,7 +10,8 @@ from fleetframe.models.training import feature_vector, is_holdout, save_and_load
 from fleetframe.operators.readings import TRIP_GAP
 from fleetframe.operators.runs import Runs
 from fleetframe.operators.timeline import Measure, reading_timeline
-from fleetframe.plans.fuel import fuel_readings, vehicles_with_tank
+from fleetframe.plans.fuel import fuel_readings, with_known_tank
+from fleetframe.sources.inputs import read_input
 from fleetframe.sources.scratch import materialise
 from fleetframe.sources.warehouse import Warehouse
 
@@ -28,14 +29,14 @@ def fuel_trips(readings: DataFrame, vehicles: DataFrame) -> DataFrame:
     """The trips that used fuel, with the ``litres`` and with what they demanded of the vehicle."""
     level = F.struct("ts_us", "fuel_pct")
     trips = Runs(reading_timeline(), TRIP_GAP).summarise(
-        readings,
+        fuel_readings(readings),
         keep=f"run_rows >= {MIN_TRIP_READINGS}",
         departure=Measure(F.min, level),
         arrival=Measure(F.max, level),
         speed_sum=Measure(F.sum, F.col("speed_kmh")),
         speed_cubes=Measure(F.sum, F.expr("speed_kmh * speed_kmh * speed_kmh")),
     )
-    described = trips.join(vehicles, "vin").selectExpr(
+    described = trips.join(with_known_tank(vehicles), "vin").selectExpr(
         "vin",
         "timestamp_micros(run_start) AS start_time",
         "(departure.fuel_pct - arrival.fuel_pct) / 100 * tank_litres AS litres",
@@ -53,7 +54,8 @@ def fuel_use_model(spark: SparkSession, data_dir: str, output_dir: str | None =
     The model is stored, and its error on the held-out vehicles goes to the report ``fuel_use_quality``.
     """
     warehouse = Warehouse(spark, output_dir)
-    trips = materialise(fuel_trips(fuel_readings(spark, data_dir), vehicles_with_tank(spark, data_dir)), "trips")
+    readings, vehicles = read_input(spark, data_dir, "sensor_readings"), read_input(spark, data_dir, "vehicles")
+    trips = materialise(fuel_trips(readings, vehicles), "trips")
     # Errors grow with a trip's length; the weight keeps a few long trips from deciding the fit.
     trips = trips.withColumns(
         {"is_holdout": is_holdout(), "features": feature_vector(_FEATURES), "weight": F.expr("1 / (1 + distance_km)")}

@@ -77,8 +77,8 @@ def by_position(decoded: DataFrame) -> DataFrame:
     One lost frame shifts all later pairs, so prefer ``by_key`` wherever there is a vin. Rows of one
     time are ordered by their content, which makes the pairs independent of the input's order.
     """
-    order = ["ts_ms", "data_hex", *NUMERIC_COLUMNS]
-    numbered = number_rows(decoded, "sensor_type", [sensor.name for sensor in SENSORS], order)
+    names, order = [sensor.name for sensor in SENSORS], ["ts_ms", "data_hex", *NUMERIC_COLUMNS]
+    numbered = number_rows(decoded.select("sensor_type", *order), "sensor_type", names, order)
 
     def supplied_by(sensor: Sensor, column: str, name: str) -> Column:
         return F.expr(f"max(IF(sensor_type = '{sensor.name}', {column}, NULL)) AS {name}")

@@ -1,0 +1,24 @@
+"""Exact counts of distinct sequence numbers."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from fleetframe.operators.timeline import Measure
+
+
+def count_records(rows: DataFrame, group: Sequence[str], **measures: Measure) -> DataFrame:
+    """Per group, the number of distinct record ids as ``records``, and the ``measures`` over all its rows.
+
+    ``count_distinct`` would shuffle every id. Ids that follow each other mostly lie together, so
+    they are first set as bits of 64-bit words, and only the words are shuffled.
+    """
+    words = rows.groupBy(*group, F.shiftright("record_id", 6)).agg(
+        F.expr("bit_or(shiftleft(1L, int(record_id & 63))) AS _ids"),
+        *(measure.combine(measure.value).alias(name) for name, measure in measures.items()),
+    )
+    return words.groupBy(*group).agg(
+        F.sum(F.bit_count("_ids")).alias("records"),
+        *(measure.combine(name).alias(name) for name, measure in measures.items()),
+    )

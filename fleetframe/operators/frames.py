@@ -94,6 +94,12 @@ def decoded_rows(records: DataFrame, *also: str) -> DataFrame:
     return readable_frames(records).withColumns(hex_views).select(*DECODED_COLUMNS, *also)
 
 
+def newest_records(records: DataFrame) -> DataFrame:
+    """The readable records that ``newest_frames`` would show, found without decoding any of them."""
+    in_order = records.where(decode.is_readable()).orderBy(decode.time_bytes().desc(), F.desc("record_id"))
+    return in_order.limit(PREVIEW_FRAMES)
+
+
 def newest_frames(decoded: DataFrame) -> DataFrame:
     """A preview of the frames with the latest event times."""
     preview = decoded.select("record_id", "ts_ms", "sensor_type", *NUMERIC_COLUMNS)

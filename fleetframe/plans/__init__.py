@@ -1,5 +1,7 @@
 """Batch jobs.
 
-Each job is a function of ``(spark, data_dir)`` that returns its result. Jobs that store tables or
-reports also take ``output_dir``, the warehouse folder; without it they use new scratch space.
+Each job is a function of ``(spark, data_dir)`` that reads its inputs and returns its result. Jobs
+that store tables or reports also take ``output_dir``, the warehouse folder; without it they use new
+scratch space. The work itself is done by the DataFrame function that stands before each job, which
+takes rows from any source and has the job's limits as parameters.
 """

@@ -7,34 +7,40 @@ from fleetframe.functions import decode
 from fleetframe.functions.layout import SENSORS, SPEED
 from fleetframe.functions.numbers import percent
 from fleetframe.operators import align
-from fleetframe.operators.frames import samples, vehicle_frames
+from fleetframe.operators.frames import decoded_rows, samples, vehicle_frames
 from fleetframe.operators.numbering import number_rows
 from fleetframe.operators.timeline import sample_timeline
 from fleetframe.sources.inputs import read_input
 from fleetframe.sources.warehouse import WIDE_TABLE, Warehouse
 
-MAX_VALUE_AGE_MS = 10_000
-GRID_STEP_MS = 1_000
-MAX_INTERPOLATED_GAP_MS = 30_000
-
 
 def align_by_key(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, complete_only: bool = False
 ) -> DataFrame:
-    """Replace the wide table with one row per vehicle and time; ``complete_only`` asks for all six sensors."""
+    """Replace the wide table with one row per vehicle and time.
+
+    A sensor without a frame gives nulls, unless ``complete_only`` asks for rows with all six.
+    """
     wide = align.by_key(vehicle_frames(read_input(spark, data_dir, "can_frames")), complete_only)
     return Warehouse(spark, output_dir).table(WIDE_TABLE).replace(wide, key=("vin", "ts_ms")).read()
 
 
-def align_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every speed sample with the other sensors' latest values from the ten seconds up to it."""
-    return align.by_latest_value(vehicle_frames(read_input(spark, data_dir, "can_frames")), MAX_VALUE_AGE_MS)
+def align_as_of(spark: SparkSession, data_dir: str, max_age_ms: int = 10_000) -> DataFrame:
+    """Give every speed sample the other sensors' latest values, for sensors that report at different times.
 
+    A value counts if it is at most ``max_age_ms`` old; ``oldest_age_ms`` is the age of the row's oldest.
+    """
+    return align.by_latest_value(vehicle_frames(read_input(spark, data_dir, "can_frames")), max_age_ms)
 
-def positional_alignment_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per sensor, how often its n-th frame really belongs with the n-th speed frame, as the batch load assumes."""
-    frames = vehicle_frames(read_input(spark, data_dir, "can_frames"))
-    delivered_once = frames.select("can_id", "ts_ms", "record_id", "vin").distinct()
+
+def align_positional(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pair the n-th readable frame of each sensor: the batch load's wide rows, straight from the raw records."""
+    return align.by_position(decoded_rows(read_input(spark, data_dir, "can_frames")))
+
+
+def audit_positional_pairs(records: DataFrame) -> DataFrame:
+    """Per sensor, how many of its frames share vehicle, time or both with the speed frame of the same position."""
+    delivered_once = vehicle_frames(records).select("can_id", "ts_ms", "record_id", "vin").distinct()
     numbered = number_rows(delivered_once, "can_id", [sensor.can_id for sensor in SENSORS], ["ts_ms", "record_id"])
     is_speed = F.col("can_id") == SPEED.can_id
     speed = numbered.where(is_speed).selectExpr("rn", "vin AS speed_vin", "ts_ms AS speed_ms")
@@ -52,12 +58,17 @@ def positional_alignment_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def vehicle_fill_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per vehicle, the share of its moments at which each sensor reported, and at which all six did."""
+def positional_alignment_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how often pairing sensors by position, as the batch load does, mixes vehicles or times."""
+    return audit_positional_pairs(read_input(spark, data_dir, "can_frames"))
+
+
+def sensor_fill_rates(records: DataFrame) -> DataFrame:
+    """Per vehicle, its distinct times as ``moments``, and the share of them with each sensor and with all six."""
     conditions = {f"{sensor.name.lower()}_fill_pct": align.has_column(sensor) for sensor in SENSORS}
     conditions["complete_pct"] = " AND ".join(conditions.values())
     return (
-        align.presence(vehicle_frames(read_input(spark, data_dir, "can_frames")))
+        align.presence(vehicle_frames(records))
         .groupBy("vin")
         .agg(
             F.count("*").alias("moments"),
@@ -66,14 +77,19 @@ def vehicle_fill_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def resample_speed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each vehicle's speed at whole seconds, interpolated across gaps of up to 30 seconds."""
-    speeds = samples(read_input(spark, data_dir, "can_frames"), [SPEED]).select("vin", "ts_ms", "speed_kmh")
-    steps = sample_timeline().with_previous(speeds, ["ts_ms", "speed_kmh"], MAX_INTERPOLATED_GAP_MS)
+def vehicle_fill_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per vehicle how completely its six sensors report."""
+    return sensor_fill_rates(read_input(spark, data_dir, "can_frames"))
+
+
+def speed_on_grid(records: DataFrame, step_ms: int = 1_000, max_gap_ms: int = 30_000) -> DataFrame:
+    """Each vehicle's speed at the multiples of ``step_ms``, on a straight line across gaps of up to ``max_gap_ms``."""
+    speeds = samples(records, [SPEED]).select("vin", "ts_ms", "speed_kmh")
+    steps = sample_timeline().with_previous(speeds, ["ts_ms", "speed_kmh"], max_gap_ms)
     # A sample answers for the grid points after its predecessor, up to and including its own time.
     ticks = {
-        "first_tick": F.expr(f"(coalesce(previous_ts_ms, ts_ms - 1) + {GRID_STEP_MS}) DIV {GRID_STEP_MS}"),
-        "last_tick": F.expr(f"ts_ms DIV {GRID_STEP_MS}"),
+        "first_tick": F.expr(f"(coalesce(previous_ts_ms, ts_ms - 1) + {step_ms}) DIV {step_ms}"),
+        "last_tick": F.expr(f"ts_ms DIV {step_ms}"),
     }
     progress = "(grid_ms - previous_ts_ms) / (ts_ms - previous_ts_ms)"
     on_the_line = f"previous_speed_kmh + (speed_kmh - previous_speed_kmh) * {progress}"
@@ -81,7 +97,7 @@ def resample_speed(spark: SparkSession, data_dir: str) -> DataFrame:
         steps.withColumns(ticks)
         .where("first_tick <= last_tick")
         .withColumn("tick", F.explode(F.sequence("first_tick", "last_tick")))
-        .withColumn("grid_ms", F.expr(f"tick * {GRID_STEP_MS}"))
+        .withColumn("grid_ms", F.col("tick") * step_ms)
         .selectExpr(
             "vin",
             "grid_ms",
@@ -89,3 +105,8 @@ def resample_speed(spark: SparkSession, data_dir: str) -> DataFrame:
             "grid_ms <> ts_ms AS interpolated",
         )
     )
+
+
+def resample_speed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring vehicles that report at different rates onto one grid of whole seconds."""
+    return speed_on_grid(read_input(spark, data_dir, "can_frames"))

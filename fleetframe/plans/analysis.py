@@ -5,13 +5,11 @@ from pyspark.sql import functions as F
 
 from fleetframe.functions.numbers import finite, floor_to, is_finite
 from fleetframe.operators.summary import newest_first
-from fleetframe.plans.status import measure_tables
+from fleetframe.plans.status import table_sizes
 from fleetframe.sources.inputs import read_input
 from fleetframe.sources.warehouse import SUMMARY_TABLE, WIDE_TABLE, Warehouse, figures
 
 SPEED_BUCKET_KMH = 10
-MAP_POINTS = 10_000
-SCATTER_POINTS = 5_000
 PREVIEW_ROWS = 10
 
 # Decimal places for display.
@@ -35,10 +33,11 @@ def overall_statistics(wide: DataFrame) -> DataFrame:
     )
 
 
-def histogram(wide: DataFrame) -> DataFrame:
+def histogram(wide: DataFrame, bucket_kmh: int = SPEED_BUCKET_KMH) -> DataFrame:
+    """Rows with a finite speed per bucket, which is named after its lower bound."""
     return (
         wide.where(is_finite("speed_kmh"))
-        .groupBy(floor_to("speed_kmh", SPEED_BUCKET_KMH).alias("speed_bucket"))
+        .groupBy(floor_to("speed_kmh", bucket_kmh).alias("speed_bucket"))
         .agg(F.count("*").alias("record_count"))
         .orderBy("speed_bucket")
     )
@@ -50,57 +49,67 @@ def rounded_for_display(summary: DataFrame) -> DataFrame:
     return newest_first(summary.select("window_start", "sensor_type", "frame_count", *rounded))
 
 
-def map_points(wide: DataFrame) -> DataFrame:
+def map_points(wide: DataFrame, points: int = 10_000) -> DataFrame:
+    """The newest positions. Ties are ordered by position, so the same table gives the same map."""
     return (
         wide.where(F.isnotnull("event_time") & is_finite("latitude") & is_finite("longitude"))
         .selectExpr("latitude AS lat", "longitude AS lon", "event_time")
         .orderBy(F.desc("event_time"), "lat", "lon")
-        .limit(MAP_POINTS)
+        .limit(points)
     )
 
 
-def scatter_points(wide: DataFrame) -> DataFrame:
+def scatter_points(wide: DataFrame, points: int = 5_000) -> DataFrame:
+    """The earliest rows that have both a road speed and an engine speed."""
     columns = ["event_time", "speed_kmh", "rpm"]
     paired = wide.where(F.isnotnull("event_time") & is_finite("speed_kmh") & is_finite("rpm"))
-    return paired.select(*columns).orderBy(*columns).limit(SCATTER_POINTS)
+    return paired.select(*columns).orderBy(*columns).limit(points)
 
 
 def analyse(wide: DataFrame, summary: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Deliver all analysis reports and return the overall statistics."""
     warehouse.deliver(
-        overall_statistics=overall_statistics(wide),
-        wide_schema=figures(warehouse.spark, columns=wide.schema.toDDL()),
+        overall_stats=overall_statistics(wide),
+        wide_schema=figures(warehouse.spark, **dict(wide.dtypes)).unpivot([], wide.columns, "column", "type"),
         wide_preview=wide.limit(PREVIEW_ROWS),
         speed_histogram=histogram(wide),
         summary_rounded=rounded_for_display(summary),
         latest_gps_points=map_points(wide),
         rpm_speed_points=scatter_points(wide),
-        analysed_tables=measure_tables(warehouse.spark, {WIDE_TABLE: lambda: wide, SUMMARY_TABLE: lambda: summary}),
+        analysed_tables=table_sizes({WIDE_TABLE: wide, SUMMARY_TABLE: summary}),
     )
-    return warehouse.report("overall_statistics").read()
+    return warehouse.report("overall_stats").read()
 
 
 def analysis_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Overall statistics of the wide table; schema, preview, chart data and table sizes go to reports."""
+    """Analyse the wide table and the minute summary.
+
+    Returns the overall statistics. Schema, preview, the data of four charts and table sizes go to reports.
+    """
     wide, summary = read_input(spark, data_dir, "wide_history"), read_input(spark, data_dir, "summary_extract")
     return analyse(wide, summary, Warehouse(spark, output_dir))
 
 
+def overall_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show size, time range and mean values of the wide table, without writing the other analysis reports."""
+    return overall_statistics(read_input(spark, data_dir, "wide_history"))
+
+
 def speed_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows of the wide table per 10 km/h of speed."""
+    """Show the distribution of speed in the wide table, in buckets of 10 km/h."""
     return histogram(read_input(spark, data_dir, "wide_history"))
 
 
 def summary_rounded(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The minute summary rounded for display, newest first."""
+    """Present the minute summary rounded for display, newest first."""
     return rounded_for_display(read_input(spark, data_dir, "summary_extract"))
 
 
 def latest_gps_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest 10,000 positions, for a map."""
+    """Select the newest 10,000 positions, for a map."""
     return map_points(read_input(spark, data_dir, "wide_history"))
 
 
 def rpm_speed_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The earliest 5,000 pairs of road speed and engine speed, for a scatter chart."""
+    """Select the earliest 5,000 pairs of road speed and engine speed, for a scatter chart."""
     return scatter_points(read_input(spark, data_dir, "wide_history"))

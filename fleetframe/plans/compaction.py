@@ -1,54 +1,79 @@
 """Rewriting the decoded table from many small files by arrival into few large ones by event date."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from fleetframe.functions.clock import HOUR, utc_date
+from fleetframe.operators.counting import count_records
 from fleetframe.operators.frames import DECODED_COLUMNS, decoded_rows
+from fleetframe.operators.numbering import sort_into_ranges
+from fleetframe.operators.timeline import Measure
 from fleetframe.session import run_together
 from fleetframe.sources.inputs import read_input
 from fleetframe.sources.tables import Table
-from fleetframe.sources.warehouse import Warehouse, figures
+from fleetframe.sources.warehouse import DECODED_TABLE, Warehouse
 
 HISTORY_TABLE = "frames_decoded_history"
 
 
-def store_by_arrival(decoded: DataFrame, table: Table) -> Table:
-    """Store decoded rows as they come, without a shuffle: a file per task and hour of arrival."""
-    arrival_hour = F.expr(f"unix_micros(processed_at) DIV {HOUR}")
-    return table.replace(decoded.withColumn("arrival_hour", arrival_hour), partition_by=["arrival_hour"])
+def store_by_arrival(records: DataFrame, table: Table) -> DataFrame:
+    """Decode stored records into a folder per hour of arrival, as a stream that commits hourly would."""
+    by_hour = records.withColumn("arrival_hour", F.expr(f"unix_micros(processed_at) DIV {HOUR}"))
+    decoded = decoded_rows(by_hour.hint("rebalance", "arrival_hour"), "arrival_hour")
+    return table.replace(decoded, partition_by=["arrival_hour"]).read()
+
+
+def _files_and_rows(stored: DataFrame) -> Row:
+    per_file = stored.groupBy(F.input_file_name()).count()
+    return per_file.selectExpr("count(*) AS files", "coalesce(sum(count), 0) AS rows").first()
 
 
 def rewrite_by_event_date(decoded: DataFrame, table: Table) -> dict[str, int]:
-    """Make stored decoded rows, of this table or of a stream's sink, the table's next version.
+    """Make stored decoded rows the table's next version, and return files and rows before and after.
 
-    Rebalancing splits a large date over several tasks and gives a small one a single file. Sorting
-    lets readers skip row groups by sensor and time. Returns files and rows before and after.
+    Ranges spread a busy date over many tasks and give a quiet one a single file, and their order
+    lets readers skip whole files by sensor and time.
     """
     dated = decoded.select(*DECODED_COLUMNS, utc_date("timestamp_millis(ts_ms)").alias("event_date"))
-    laid_out = dated.hint("rebalance", "event_date").sortWithinPartitions("event_date", "can_id", "ts_ms")
-    rewritten = table.replace(laid_out, partition_by=["event_date"]).read()
-    rows_before, rows_after = run_together(decoded.sparkSession, [decoded.count, rewritten.count])
+    table.replace(sort_into_ranges(dated, "event_date", "can_id", "ts_ms"), partition_by=["event_date"])
+    before, after = run_together(
+        decoded.sparkSession, (partial(_files_and_rows, stored) for stored in (decoded, table.read()))
+    )
     return {
-        "files_before": len(decoded.inputFiles()),
-        "files_after": len(rewritten.inputFiles()),
-        "rows_before": rows_before,
-        "rows_after": rows_after,
+        "files_before": before.files,
+        "files_after": after.files,
+        "rows_before": before.rows,
+        "rows_after": after.rows,
     }
 
 
+def describe_dates(history: DataFrame) -> DataFrame:
+    """Rows, distinct records and time range per event date and sensor."""
+    group = ("event_date", "sensor_type")
+    counted = count_records(
+        history,
+        group,
+        row_count=Measure(F.sum, F.lit(1)),
+        first_ts_ms=Measure(F.min, F.col("ts_ms")),
+        last_ts_ms=Measure(F.max, F.col("ts_ms")),
+    )
+    return counted.selectExpr(*group, "row_count", "records AS distinct_records", "first_ts_ms", "last_ts_ms")
+
+
 def compact_decoded_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the decoded frames by arrival, rewrite them by event date, and describe each date and sensor."""
+    """Rewrite the small files that streaming commits leave into a decoded table laid out by event date.
+
+    The files are those of the warehouse's decode stream. If it has none, the records in ``data_dir``
+    are first stored by arrival. Files and rows go to the report ``decoded_compaction``, and the
+    result describes each date and sensor of the rewritten table.
+    """
     warehouse = Warehouse(spark, output_dir)
-    table = store_by_arrival(decoded_rows(read_input(spark, data_dir, "can_frames")), warehouse.table(HISTORY_TABLE))
-    warehouse.deliver(decoded_compaction=figures(spark, **rewrite_by_event_date(table.read(), table)))
-    return (
-        table.read()
-        .groupBy("event_date", "sensor_type")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct("record_id").alias("distinct_records"),
-            F.min("ts_ms").alias("first_ts_ms"),
-            F.max("ts_ms").alias("last_ts_ms"),
-        )
-    )
+    history = warehouse.table(HISTORY_TABLE)
+    if warehouse.has(DECODED_TABLE):
+        decoded = warehouse.read(DECODED_TABLE)
+    else:
+        decoded = store_by_arrival(read_input(spark, data_dir, "can_frames"), history)
+    warehouse.deliver_figures("decoded_compaction", **rewrite_by_event_date(decoded, history))
+    return describe_dates(history.read())

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetframe.functions import decode
 from fleetframe.functions.layout import ACCEL, BATTERY, DATA_BYTES, SIGNAL_NAMES
-from fleetframe.operators.frames import decoded_rows, intact_frames, newest_frames, readable_frames
+from fleetframe.operators.frames import decoded_rows, intact_frames, newest_frames, newest_records, readable_frames
 from fleetframe.operators.lookup import look_up
 from fleetframe.sources.inputs import read_input
 
@@ -18,20 +18,24 @@ _USABLE_SIGNAL = (
 
 
 def decode_frames(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of the decoded table in one batch, for backfills that need no stream."""
+    """Compute the rows of the decoded table in one batch, for backfills that need no stream."""
     return decoded_rows(read_input(spark, data_dir, "can_frames"))
 
 
 def latest_frames(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five decoded frames with the latest event times, newest first."""
-    return newest_frames(readable_frames(read_input(spark, data_dir, "can_frames")))
+    """Preview the five readable frames with the latest event times, newest first."""
+    return newest_frames(readable_frames(newest_records(read_input(spark, data_dir, "can_frames"))))
 
 
-def decode_all_signals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All ten signals of every readable frame, with its length code and whether its checksum holds."""
-    frames = readable_frames(read_input(spark, data_dir, "can_frames"))
+def all_signals(records: DataFrame) -> DataFrame:
+    """All ten signals of every readable frame, decoded even where ``dlc`` or ``crc_ok`` shows damage."""
     crc_ok = decode.checksum_matches().alias("crc_ok")
-    return frames.select("record_id", "vin", "event_time", "sensor_type", "dlc", crc_ok, *SIGNAL_NAMES)
+    return readable_frames(records).select("record_id", "vin", "event_time", "sensor_type", "dlc", crc_ok, *SIGNAL_NAMES)
+
+
+def decode_all_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decode every signal, acceleration and battery included, and verify each frame's checksum."""
+    return all_signals(read_input(spark, data_dir, "can_frames"))
 
 
 def _with_whole_number_scaling(dictionary: DataFrame) -> DataFrame:
@@ -39,13 +43,14 @@ def _with_whole_number_scaling(dictionary: DataFrame) -> DataFrame:
 
     ``is_small`` marks those for which bigints hold every step exactly, as they do for any real sensor.
     """
+    exact_up_to = f"least({2**62}D, {2**53}D * denominator)"
     return dictionary.selectExpr(
         "*",
         "bigint(pow(10, places)) AS unit",
         "bigint(10000 * abs(divisor)) AS denominator",
         "10000 * unit * bigint(sign(divisor)) AS slope",
         "try_cast(bias * denominator * unit AS BIGINT) AS offset",
-        f"pow(256, byte_count) * abs(slope) + abs(double(offset)) < least({2**62}D, {2**53}D * denominator) AS is_small",
+        f"pow(256, byte_count) * abs(slope) + abs(double(offset)) < {exact_up_to} AS is_small",
     )
 
 
@@ -67,17 +72,20 @@ def apply_dictionary(frames: DataFrame, dictionary: DataFrame) -> DataFrame:
 
 
 def decode_by_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per intact frame and signal, decoded by ``can_signals``, so that a new signal needs no new code."""
+    """Decode intact frames into one row per signal of ``can_signals``, so that a new signal needs no new code."""
     frames = intact_frames(read_input(spark, data_dir, "can_frames"))
     delivered_once = frames.select("record_id", "vin", "ts_ms", "can_id", "data").distinct()
     values = apply_dictionary(delivered_once, read_input(spark, data_dir, "can_signals"))
     return values.select("record_id", "signal_name", "vin", "ts_ms", "signal_value", "unit_name")
 
 
-def unpack_wide_hex(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Acceleration and battery values from the hex text in which the wide table keeps them."""
-    words = read_input(spark, data_dir, "wide_history").withColumns(
-        {"accel": decode.hex_to_word("accel_hex"), "battery": decode.hex_to_word("battery_hex")}
-    )
+def unpack_hex(wide: DataFrame) -> DataFrame:
+    """Each row's time with the values behind its two hex texts; a malformed text gives nulls for its own."""
+    words = wide.withColumns({"accel": decode.hex_to_word("accel_hex"), "battery": decode.hex_to_word("battery_hex")})
     values = decode.sensor_values(ACCEL, "accel") | decode.sensor_values(BATTERY, "battery")
     return words.withColumns(values).select("ts_ms", *values)
+
+
+def unpack_wide_hex(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backfill the acceleration and battery values that the wide table holds only as hex text."""
+    return unpack_hex(read_input(spark, data_dir, "wide_history"))

@@ -11,9 +11,7 @@ from fleetframe.operators.runs import Runs
 from fleetframe.operators.timeline import Measure, own_rows, reading_timeline, sample_timeline
 from fleetframe.sources.inputs import read_input
 
-MAX_EVENT_GAP_MS = 30_000
 EMERGENCY_BRAKING = "accel_x BETWEEN -15 AND -4"  # in m/s²; anything stronger is a sensor fault
-BRAKING_CONTEXT = 10 * SECOND
 RUNNING_ENGINE = "rpm BETWEEN 700 AND 7000"
 MIN_READINGS = 30
 
@@ -22,14 +20,17 @@ HARSH_PENALTY = 500
 SPEEDING_PENALTY = 100
 
 
-def harsh_driving_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stretches of braking, acceleration or cornering at 3 m/s² or more, each with its peak."""
+def find_harsh_events(records: DataFrame, threshold: float = HARSH_ACCEL, max_gap_ms: int = 30_000) -> DataFrame:
+    """Runs of samples that brake, accelerate or corner at ``threshold`` m/s² or more, each with its peak.
+
+    The two axes are followed separately, so braking in a curve gives an event of each kind.
+    """
     axes = (
-        samples(read_input(spark, data_dir, "can_frames"), [ACCEL])
+        samples(records, [ACCEL])
         .selectExpr("vin", "ts_ms", "stack(2, false, accel_x, true, abs(accel_y)) AS (is_sideways, accel)")
-        .withColumn("direction", F.expr(f"IF(abs(accel) >= {HARSH_ACCEL}, signum(accel), 0)"))
+        .withColumn("direction", F.expr(f"IF(abs(accel) >= {threshold}, signum(accel), 0)"))
     )
-    events = Runs(sample_timeline("is_sideways"), MAX_EVENT_GAP_MS, "direction").summarise(
+    events = Runs(sample_timeline("is_sideways"), max_gap_ms, "direction").summarise(
         axes,
         keep="side <> 0",
         side=Measure(F.max, F.col("direction")),
@@ -45,11 +46,19 @@ def harsh_driving_events(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def driver_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A score from 0 to 100 per vehicle that falls with harsh driving and speeding, ranked within its fleet."""
+def harsh_driving_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Detect hard braking, acceleration and cornering from the accelerometer frames."""
+    return find_harsh_events(read_input(spark, data_dir, "can_frames"))
+
+
+def score_vehicles(readings: DataFrame, vehicles: DataFrame, min_readings: int = MIN_READINGS) -> DataFrame:
+    """A score from 100 down to 0 by the share of a vehicle's moving readings that are harsh or too fast.
+
+    Equal scores share a ``fleet_rank``; a vehicle without a known fleet has none.
+    """
     penalty = f"({HARSH_PENALTY} * harsh + {SPEEDING_PENALTY} * speeding) DIV moving"
     scores = (
-        latest_readings(read_input(spark, data_dir, "sensor_readings"))
+        latest_readings(readings)
         .where(has_plausible_speed() & (F.col("speed_kmh") > 0))
         .groupBy("vin")
         .agg(
@@ -57,9 +66,9 @@ def driver_scores(spark: SparkSession, data_dir: str) -> DataFrame:
             F.expr(f"count_if(greatest(abs(accel_x), abs(accel_y)) >= {HARSH_ACCEL}) AS harsh"),
             F.expr(f"count_if(speed_kmh > {SPEED_LIMIT_KMH}) AS speeding"),
         )
-        .where(f"moving >= {MIN_READINGS}")
+        .where(f"moving >= {min_readings}")
         .withColumn("score", F.expr(f"CAST(greatest(100 - {penalty}, 0) AS INT)"))
-        .join(read_input(spark, data_dir, "vehicles").select("vin", "fleet_id"), "vin", "left")
+        .join(vehicles.select("vin", "fleet_id"), "vin", "left")
     )
     # Ranks come from each fleet's 101 possible scores, so no task has to sort a whole fleet.
     better = Window.partitionBy("fleet_id").orderBy(F.desc("score")).rowsBetween(Window.unboundedPreceding, -1)
@@ -73,41 +82,50 @@ def driver_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def braking_event_context(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The readings from ten seconds before to ten seconds after the onset of each emergency braking.
+def driver_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each vehicle's driving behaviour, and rank the vehicles within their fleet."""
+    return score_vehicles(read_input(spark, data_dir, "sensor_readings"), read_input(spark, data_dir, "vehicles"))
+
+
+def readings_around_brakings(readings: DataFrame, seconds: int = 10) -> DataFrame:
+    """The readings up to ``seconds`` before and after each onset: an emergency braking with none that long before it.
 
-    Onsets are more than ten seconds apart, so a reading can serve only the last one up to it and the
-    first one after it. Two running aggregates find those, and no readings are joined to each other.
+    Onsets are thus more than ``seconds`` apart, so a reading can serve only the last one up to it and
+    the first one after it. Two running aggregates find those, and no readings are joined to each other.
     """
+    reach, timeline = seconds * SECOND, reading_timeline()
     values = ["speed_kmh", "accel_x", "accel_y", "latitude", "longitude"]
-    readings = latest_readings(read_input(spark, data_dir, "sensor_readings")).select("vin", "ts_us", *values)
-    timeline = reading_timeline()
     before = timeline.in_slice.rowsBetween(Window.unboundedPreceding, -1)
     up_to = timeline.in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     after = timeline.in_slice.orderBy(F.desc("ts_us")).rowsBetween(Window.unboundedPreceding, -1)
-    # Whether a reading ten seconds back was an onset depends on the ten seconds before that.
+    # Whether a reading at the edge of the reach was an onset depends on another reach before that.
     around = (
-        timeline.overlapped(readings, back=2 * BRAKING_CONTEXT, ahead=BRAKING_CONTEXT)
+        timeline.overlapped(latest_readings(readings).select("vin", "ts_us", *values), back=2 * reach, ahead=reach)
         .withColumn("hard_us", F.expr(f"IF({EMERGENCY_BRAKING}, ts_us, NULL)"))
         .withColumn("last_hard_us", F.max("hard_us").over(before))
-        .withColumn("onset_us", F.expr(f"IF(hard_us - last_hard_us <= {BRAKING_CONTEXT}, NULL, hard_us)"))
+        .withColumn("onset_us", F.expr(f"IF(hard_us - last_hard_us <= {reach}, NULL, hard_us)"))
         .withColumn("last_onset_us", F.max("onset_us").over(up_to))
         .withColumn("next_onset_us", F.min("onset_us").over(after))
     )
     return (
         own_rows(around)
         .withColumn("trigger_us", F.explode(F.array("last_onset_us", "next_onset_us")))
-        .where(f"abs(ts_us - trigger_us) <= {BRAKING_CONTEXT}")
+        .where(f"abs(ts_us - trigger_us) <= {reach}")
         .selectExpr(
             "vin", "timestamp_micros(trigger_us) AS trigger_time", "timestamp_micros(ts_us) AS event_time", *values
         )
     )
 
 
-def rpm_speed_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per vehicle, the correlation of engine speed with road speed and the least-squares line through them."""
+def braking_event_context(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut out the ten seconds before and after each emergency braking, for the analysis of assistance systems."""
+    return readings_around_brakings(read_input(spark, data_dir, "sensor_readings"))
+
+
+def fit_rpm_to_speed(readings: DataFrame, min_readings: int = MIN_READINGS) -> DataFrame:
+    """Per vehicle whose two speeds both vary, Pearson's coefficient and the line ``rpm = intercept + slope * km/h``."""
     return (
-        latest_readings(read_input(spark, data_dir, "sensor_readings"))
+        latest_readings(readings)
         .where(has_plausible_speed() & F.expr(RUNNING_ENGINE))
         .groupBy("vin")
         .agg(
@@ -117,6 +135,11 @@ def rpm_speed_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
             F.expr("regr_intercept(rpm, speed_kmh) AS intercept"),
             F.expr("min(speed_kmh) < max(speed_kmh) AND min(rpm) < max(rpm) AS both_vary"),
         )
-        .where(f"pairs >= {MIN_READINGS} AND both_vary")
+        .where(f"pairs >= {min_readings} AND both_vary")
         .drop("both_vary")
     )
+
+
+def rpm_speed_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quantify per vehicle how engine speed follows road speed."""
+    return fit_rpm_to_speed(read_input(spark, data_dir, "sensor_readings"))

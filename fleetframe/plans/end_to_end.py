@@ -14,8 +14,8 @@ from fleetframe.plans.monitoring import monitor
 from fleetframe.plans.producer import publish_readings
 from fleetframe.session import run_together
 from fleetframe.sources.inputs import read_input
-from fleetframe.sources.warehouse import SUMMARY_TABLE, WIDE_TABLE, Warehouse
-from fleetframe.streaming.chain import DECODED_TABLE, start_chain
+from fleetframe.sources.warehouse import DECODED_TABLE, SUMMARY_TABLE, WIDE_TABLE, Warehouse
+from fleetframe.streaming.chain import start_chain
 from fleetframe.streaming.records import follow_files
 from fleetframe.streaming.runtime import Streams
 
@@ -26,25 +26,31 @@ def rebuild_wide_table(warehouse: Warehouse) -> DataFrame:
     return warehouse.table(WIDE_TABLE).replace(align.by_key(decoded, complete_only=True), key=("vin", "ts_ms")).read()
 
 
-def end_to_end_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Produce, decode, summarise, load, analyse and monitor, and return daily figures of the wide table.
+def daily_figures(wide: DataFrame) -> DataFrame:
+    """Rows, vehicles and mean values per event date."""
+    return wide.groupBy(utc_date("event_time").alias("event_date")).agg(
+        F.count("*").alias("wide_rows"),
+        F.count_distinct("vin").alias("vehicles"),
+        *(F.avg(name).alias(f"avg_{name}") for name in ("speed_kmh", "rpm", "fuel_pct")),
+    )
+
 
-    A rerun on the same ``output_dir`` doubles nothing: the delivery is not sent again, the streams
-    resume from their checkpoints, and every later stage replaces its output.
+def end_to_end_run(spark: SparkSession, data_dir: str, output_dir: str | None = None, delivery: int = 0) -> DataFrame:
+    """Run the core jobs in order: produce, decode and summarise, load, analyse, monitor.
+
+    Returns daily figures of the wide table. A rerun on the same ``output_dir`` doubles nothing: the
+    ``delivery`` is not sent again, the streams resume from their checkpoints, and every later stage
+    replaces its output. To add new readings, give them a higher delivery number.
     """
     warehouse = Warehouse(spark, output_dir)
     readings = read_input(spark, data_dir, "sensor_readings")
     # A frame's clock counts milliseconds, so readings within one of them are repeats.
     per_millisecond = latest_readings(readings.withColumn("event_time", period_start("event_time", MILLISECOND)))
-    published = publish_readings(per_millisecond, warehouse)
+    published = publish_readings(per_millisecond, warehouse, delivery)
 
     with Streams(warehouse) as streams:
         start_chain(streams, follow_files(published.folder(), **streams.read_options))
 
     wide, summary = rebuild_wide_table(warehouse), warehouse.read(SUMMARY_TABLE)
     run_together(spark, (partial(report, wide, summary, warehouse) for report in (analyse, monitor)))
-    return wide.groupBy(utc_date("event_time").alias("event_date")).agg(
-        F.count("*").alias("wide_rows"),
-        F.count_distinct("vin").alias("vehicles"),
-        *(F.avg(name).alias(f"avg_{name}") for name in ("speed_kmh", "rpm", "fuel_pct")),
-    )
+    return daily_figures(wide)

@@ -1,12 +1,15 @@
 """Sketches and samples, for questions that do not need every row in the answer."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetframe.functions.clock import DAY, FIRST_MONDAY, HOUR, WEEK, period_start, utc_date
 from fleetframe.functions.numbers import floor_to, is_finite
 from fleetframe.operators.frames import signal_rows, valid_frames
 from fleetframe.operators.readings import has_plausible_speed
+from fleetframe.operators.sampling import sample_strata
 from fleetframe.plans.analysis import SPEED_BUCKET_KMH
 from fleetframe.sources.inputs import read_input
 from fleetframe.sources.warehouse import Warehouse
@@ -14,42 +17,49 @@ from fleetframe.sources.warehouse import Warehouse
 SKETCH_TABLE = "hourly_vehicle_sketches"
 SKETCH_LOG2_REGISTERS = 14  # 16 KB an hour, with a standard error of 0.8%
 PERCENTILES = (1, 25, 50, 75, 95, 99)
-QUANTILE_ACCURACY = 4_000  # an estimate's rank is off by at most 1/4000 of the values
-HEAVY_SHARE_PCT = 1
-POINTS_PER_BUCKET = 250
 
 _GRAINS = {"hour": HOUR, "day": DAY, "week": WEEK}
 
 
-def approx_active_vehicles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Sending vehicles per hour, day and week, estimated from one stored HyperLogLog sketch per hour."""
-    hourly = (
-        read_input(spark, data_dir, "can_frames")
-        .where("vin IS NOT NULL")
+def hourly_sketches(records: DataFrame) -> DataFrame:
+    """Per hour of arrival, the number of records with a vin and a HyperLogLog sketch of those ``vins``."""
+    # The sketch skips empty texts, which are vins like any other, so it is given their hashes.
+    vins = F.hll_sketch_agg(F.xxhash64("vin"), SKETCH_LOG2_REGISTERS)
+    return (
+        records.where("vin IS NOT NULL")
         .groupBy(period_start("processed_at", HOUR).alias("hour_start"), "vin")
         .agg(F.count("*").alias("records"))
         .groupBy("hour_start")
-        # The sketch skips empty texts, which are vins like any other, so it is given their hashes.
-        .agg(F.sum("records").alias("records"), F.hll_sketch_agg(F.xxhash64("vin"), SKETCH_LOG2_REGISTERS).alias("vins"))
+        .agg(F.sum("records").alias("records"), vins.alias("vins"))
     )
-    stored = Warehouse(spark, output_dir).table(SKETCH_TABLE).replace(hourly, key=["hour_start"]).read()
+
+
+def vehicles_per_period(sketches: DataFrame) -> DataFrame:
+    """Merge hourly sketches into estimates per hour, day and week, which starts on Monday."""
     periods = (
         F.struct(F.lit(grain).alias("grain"), period_start("hour_start", length, FIRST_MONDAY).alias("period_start"))
         for grain, length in _GRAINS.items()
     )
     return (
-        stored.select("records", "vins", F.inline(F.array(*periods)))
+        sketches.select("records", "vins", F.inline(F.array(*periods)))
         .groupBy("grain", "period_start")
         .agg(F.sum("records").alias("records"), F.hll_sketch_estimate(F.hll_union_agg("vins")).alias("approx_vehicles"))
     )
 
 
-def approx_signal_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Six percentiles of every signal, from a mergeable summary of bounded size."""
-    shares = [percentile / 100 for percentile in PERCENTILES]
-    estimates = F.map_from_arrays(F.lit(list(PERCENTILES)), F.percentile_approx("value", shares, QUANTILE_ACCURACY))
+def approx_active_vehicles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Estimate the sending vehicles per hour, day and week from one small stored sketch per hour."""
+    sketches = hourly_sketches(read_input(spark, data_dir, "can_frames"))
+    stored = Warehouse(spark, output_dir).table(SKETCH_TABLE).replace(sketches, key=["hour_start"])
+    return vehicles_per_period(stored.read())
+
+
+def signal_quantiles(records: DataFrame, percentiles: Sequence[int] = PERCENTILES, accuracy: int = 4_000) -> DataFrame:
+    """Per signal and percentile, one of its values whose rank is off by at most one ``accuracy``-th of them."""
+    shares = [percentile / 100 for percentile in percentiles]
+    estimates = F.map_from_arrays(F.lit(list(percentiles)), F.percentile_approx("value", shares, accuracy))
     return (
-        signal_rows(valid_frames(read_input(spark, data_dir, "can_frames")))
+        signal_rows(valid_frames(records))
         .groupBy("signal_name")
         .agg(F.count("*").alias("samples"), estimates.alias("estimates"))
         .select("signal_name", "samples", F.explode("estimates").alias("percentile", "approx_value"))
@@ -57,54 +67,47 @@ def approx_signal_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_heavy_senders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The vehicles that sent at least 1% of a day's records.
+def approx_signal_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate six percentiles of every signal over the whole feed, from summaries of bounded size."""
+    return signal_quantiles(read_input(spark, data_dir, "can_frames"))
+
+
+def heavy_senders(records: DataFrame, share_pct: float = 1) -> DataFrame:
+    """The vehicles that sent at least ``share_pct`` of the records that arrived on a day with a vin.
 
     Partial aggregation already shrinks the feed to a row per vehicle and day, so the counts are exact.
     """
     senders = (
-        read_input(spark, data_dir, "can_frames")
-        .where("vin IS NOT NULL")
+        records.where("vin IS NOT NULL")
         .groupBy(utc_date("processed_at").alias("arrival_date"), "vin")
         .agg(F.count("*").alias("approx_records"))
     )
     days = senders.groupBy("arrival_date").agg(F.sum("approx_records").alias("day_records"))
     return (
         senders.join(days, "arrival_date")
-        .where(f"100 * approx_records >= {HEAVY_SHARE_PCT} * day_records")
+        .where(f"100 * approx_records >= {share_pct} * day_records")
         .select("arrival_date", "vin", "day_records", "approx_records")
     )
 
 
-def sample_strata(rows: DataFrame, stratum: str, size: int) -> DataFrame:
-    """Up to ``size`` rows per stratum, all with equal chances. The draw depends on the rows' values alone.
-
-    Every row gets a pseudo-random exponential ticket, and the lowest tickets win. Identical rows are
-    counted instead of being told apart: the lowest tickets of n rows are running sums of spacings
-    with the rates n, n - 1 and so on, and no more than ``size`` of them can win.
-    """
-    columns = ", ".join(rows.columns)
-    spacing = f"-ln((shiftrightunsigned(xxhash64({columns}, _copy), 11) + 1) / {2**53}D) / (_copies - _copy + 1)"
-    return (
-        rows.groupBy(*rows.columns)
-        .agg(F.count("*").alias("_copies"))
-        .withColumn("_copy", F.expr(f"explode(sequence(1, least(_copies, {size})))"))
-        .withColumn("_ticket", F.sum(F.expr(spacing)).over(Window.partitionBy(*rows.columns).orderBy("_copy")))
-        .withColumn("_place", F.row_number().over(Window.partitionBy(stratum).orderBy("_ticket", *rows.columns)))
-        .where(f"_place <= {size}")
-        .select(*rows.columns)
-    )
+def approx_heavy_senders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spot the vehicles that flood the stream with 1% or more of a day's records."""
+    return heavy_senders(read_input(spark, data_dir, "can_frames"))
 
 
-def stratified_scatter_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """250 points of road speed and engine speed from every 10 km/h range, with each range's true size."""
+def scatter_sample(wide: DataFrame, points_per_bucket: int = 250) -> DataFrame:
+    """A repeatable random draw of road and engine speeds from every speed bucket, with the bucket's true size."""
     eligible = (
-        read_input(spark, data_dir, "wide_history")
-        .where(F.isnotnull("event_time") & has_plausible_speed() & is_finite("rpm"))
+        wide.where(F.isnotnull("event_time") & has_plausible_speed() & is_finite("rpm"))
         .select("event_time", "speed_kmh", "rpm")
         .withColumn("speed_bucket", floor_to("speed_kmh", SPEED_BUCKET_KMH).cast("int"))
     )
     # Plausible speeds fall into 19 buckets, so their sizes can be broadcast.
     sizes = F.broadcast(eligible.groupBy("speed_bucket").agg(F.count("*").alias("bucket_rows")))
-    drawn = sample_strata(eligible, "speed_bucket", POINTS_PER_BUCKET)
+    drawn = sample_strata(eligible, "speed_bucket", points_per_bucket)
     return drawn.join(sizes, "speed_bucket").select("speed_bucket", "bucket_rows", "event_time", "speed_kmh", "rpm")
+
+
+def stratified_scatter_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draw 250 points for the engine speed chart from every 10 km/h range, so that rare speeds are seen too."""
+    return scatter_sample(read_input(spark, data_dir, "wide_history"))

@@ -1,36 +1,46 @@
 """The feed itself: its volume, its balance over sensors and shards, and how late its frames come."""
 
+from collections.abc import Sequence
+from fractions import Fraction
+from math import ceil
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetframe.functions.clock import DAY, HOUR, MINUTE, SECOND, period_start, utc_date
 from fleetframe.functions.numbers import BYTES_PER_MB, percent
+from fleetframe.operators.counting import count_records
 from fleetframe.operators.frames import readable_frames, valid_frames
 from fleetframe.operators.timeline import Measure, Timeline
 from fleetframe.sources.inputs import read_input
 
-SHARDS = 10
 LAG_PERCENTILES = (50, 95, 99)
 CANDIDATE_DELAYS_SECONDS = (1, 30, 60, 600, 3600, 86400)
 
+_DIGESTS = 1 << 128
 _LAGS_PER_SLICE = 1 << 20
 
 
-def sensor_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Frames, sending vehicles and share of the feed per sensor."""
+def sensor_balance(records: DataFrame) -> DataFrame:
+    """Per sensor, its readable frames, the vehicles that sent them and its share of all readable frames."""
     sensors = (
-        readable_frames(read_input(spark, data_dir, "can_frames"))
+        readable_frames(records)
         .groupBy("sensor_type")
         .agg(F.count("*").alias("frame_count"), F.count_distinct("vin").alias("vehicles"))
     )
+    # The window sees seven rows at most: the six sensors and UNKNOWN.
     return sensors.withColumn("share_pct", percent("frame_count", "sum(frame_count) OVER ()"))
 
 
-def ingest_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records and bytes per minute of arrival, with running totals and the mean rate so far."""
+def sensor_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count frames and vehicles per sensor, to see whether the sensors are in balance."""
+    return sensor_balance(read_input(spark, data_dir, "can_frames"))
+
+
+def volume_per_minute(records: DataFrame) -> DataFrame:
+    """Records and bytes per minute of arrival, with running totals and the mean rate since the first minute."""
     minutes = (
-        read_input(spark, data_dir, "can_frames")
-        .groupBy(period_start("processed_at", MINUTE).alias("minute_start"))
+        records.groupBy(period_start("processed_at", MINUTE).alias("minute_start"))
         .agg(F.expr("count(*) AS records"), F.expr("sum(coalesce(length(payload), 0)) AS payload_bytes"))
         .withColumn("start_us", F.unix_micros("minute_start"))
     )
@@ -50,24 +60,26 @@ def ingest_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def ingest_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Track the feed's volume per minute, damaged records and repeats included."""
+    return volume_per_minute(read_input(spark, data_dir, "can_frames"))
+
+
 def _shard_of(digest: str, shards: int) -> Column:
-    """Which equal part of the 128-bit hash space holds a hex digest; hex of one length sorts as numbers do."""
-    ends = (-(-(shard + 1 << 128) // shards) for shard in range(shards - 1))
-    branches = "".join(f"WHEN {digest} < '{end:032x}' THEN {shard} " for shard, end in enumerate(ends))
-    return F.expr(f"CASE {branches} ELSE {shards - 1} END") if branches else F.lit(0)
-
-
-def shard_load(spark: SparkSession, data_dir: str, shards: int = SHARDS) -> DataFrame:
-    """Per shard of a stream routed by the MD5 of the vin: records, vehicles, peak rate and busiest sender."""
-    routed = (
-        read_input(spark, data_dir, "can_frames")
-        .where("vin IS NOT NULL")
-        .withColumn("digest", F.md5("vin"))
-        .withColumn("shard", _shard_of("digest", shards))
-    )
+    """Which equal part of the hash space holds an MD5 digest. Hex texts of one length sort as numbers do."""
+    starts = (ceil(Fraction(shard * _DIGESTS, shards)) for shard in range(shards))
+    return F.expr(" + ".join(f"int({digest} >= '{start:032x}')" for start in starts)) - 1
+
+
+def _routed(rows: DataFrame, shards: int) -> DataFrame:
+    return rows.withColumn("digest", F.md5("vin")).withColumn("shard", _shard_of("digest", shards))
+
+
+def load_per_shard(records: DataFrame, shards: int) -> DataFrame:
+    """Per shard: records, vehicles, the most records in one second, and the busiest sender."""
+    sent = records.where("vin IS NOT NULL")
     senders = (
-        routed.groupBy("shard", "vin")
-        .agg(F.count("*").alias("sent"))
+        _routed(sent.groupBy("vin").agg(F.count("*").alias("sent")), shards)
         .groupBy("shard")
         .agg(
             F.expr("sum(sent) AS records"),
@@ -77,7 +89,8 @@ def shard_load(spark: SparkSession, data_dir: str, shards: int = SHARDS) -> Data
         )
     )
     peaks = (
-        routed.groupBy("shard", F.unix_seconds("processed_at"))
+        _routed(sent, shards)
+        .groupBy("shard", F.unix_seconds("processed_at"))
         .count()
         .groupBy("shard")
         .agg(F.max("count").alias("peak_records_per_sec"))
@@ -87,52 +100,63 @@ def shard_load(spark: SparkSession, data_dir: str, shards: int = SHARDS) -> Data
     )
 
 
-def arrival_lag_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact percentiles of the time from vehicle to stream, per arrival date and sensor.
+def shard_load(spark: SparkSession, data_dir: str, shards: int = 10) -> DataFrame:
+    """Size the stream: the load on each of its ``shards`` when records are routed by the MD5 of their vin."""
+    return load_per_shard(read_input(spark, data_dir, "can_frames"), shards)
 
-    They are read off a running count over the distinct lags, so no group's values are ever collected.
+
+def lag_percentiles(records: DataFrame, percentiles: Sequence[int] = LAG_PERCENTILES) -> DataFrame:
+    """Per arrival date and sensor: exact percentiles of the lag, and the frames ``ahead`` or within a second.
+
+    Percentiles are read off a running count over the distinct lags, so no group's values are ever collected.
     """
     group = ("arrival_date", "sensor_type")
-    lags = (
-        valid_frames(read_input(spark, data_dir, "can_frames"))
-        .select(
-            "record_id",
-            utc_date("processed_at").alias("arrival_date"),
-            "sensor_type",
-            F.expr("unix_millis(processed_at) - ts_ms AS lag_ms"),
-        )
-        .distinct()
-        .groupBy(*group, "lag_ms")
-        .agg(F.count("*").alias("frames"))
+    timed = valid_frames(records).withColumns(
+        {"arrival_date": utc_date("processed_at"), "lag_ms": F.expr("unix_millis(processed_at) - ts_ms")}
     )
-    totals = lags.groupBy(*group).agg(F.sum("frames").alias("frame_count"))
-    ranked = Timeline(group, "lag_ms", _LAGS_PER_SLICE).with_earlier(lags, below=Measure(F.sum, F.col("frames")))
-    reached = "100 * (coalesce(below, 0) + frames)"
+    lags = count_records(timed, [*group, "lag_ms"])
+    totals = lags.groupBy(*group).agg(F.sum("records").alias("frame_count"))
+    ranked = Timeline(group, "lag_ms", _LAGS_PER_SLICE).with_earlier(lags, below=Measure(F.sum, F.col("records")))
+    reached = "100 * (coalesce(below, 0) + records)"
     return (
         ranked.join(totals, list(group))
         .groupBy(*group, "frame_count")
         .agg(
-            F.expr("sum(IF(lag_ms < 0, frames, 0)) AS ahead"),
-            F.expr("sum(IF(lag_ms BETWEEN 0 AND 1000, frames, 0)) AS within_second"),
-            *(F.expr(f"min(IF({reached} >= {p} * frame_count, lag_ms, NULL)) AS p{p}_ms") for p in LAG_PERCENTILES),
+            F.expr("sum(IF(lag_ms < 0, records, 0)) AS ahead"),
+            F.expr("sum(IF(lag_ms BETWEEN 0 AND 1000, records, 0)) AS within_second"),
+            *(F.expr(f"min(IF({reached} >= {p} * frame_count, lag_ms, NULL)) AS p{p}_ms") for p in percentiles),
         )
     )
 
 
-def late_frame_loss(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each candidate watermark delay, how many frames would have come too late."""
-    arrivals = (
-        valid_frames(read_input(spark, data_dir, "can_frames"))
-        .where("event_time <= processed_at")
-        .groupBy("record_id")
-        .agg(F.expr("max(ts_ms) AS ts_ms"), F.expr("unix_micros(max(processed_at)) AS arrival_us"))
-    )
+def arrival_lag_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure the time that valid frames take from vehicle to stream, per day and sensor."""
+    return lag_percentiles(read_input(spark, data_dir, "can_frames"))
+
+
+def loss_by_delay(records: DataFrame, delays_seconds: Sequence[int] = CANDIDATE_DELAYS_SECONDS) -> DataFrame:
+    """Per delay, the valid frames that are older by more than it than the newest frame to arrive before them.
+
+    Frames from clocks that run ahead are left out, as the event-time streams leave them out.
+    """
+    frames = valid_frames(records).where("event_time <= processed_at")
+    arrivals = count_records(frames.withColumn("arrival_us", F.unix_micros("processed_at")), ["arrival_us", "ts_ms"])
     # Frames of one instant are taken oldest first, so none of them can make another one late.
-    by_arrival = Timeline((), "arrival_us", SECOND, ties=("ts_ms",))
-    judged = by_arrival.with_earlier(arrivals, HOUR // SECOND, newest_ms=Measure(F.max, F.col("ts_ms")))
-    late = ", ".join(f"{delay}, count_if(newest_ms - ts_ms > {1000 * delay})" for delay in CANDIDATE_DELAYS_SECONDS)
+    judged = Timeline((), "arrival_us", SECOND, ties=("ts_ms",)).with_earlier(
+        arrivals,
+        group_slices=HOUR // SECOND,
+        newest_ms=Measure(F.max, F.col("ts_ms")),
+        earlier_records=Measure(F.sum, F.col("records")),
+    )
+    late = (f"{delay}, sum(IF(newest_ms - ts_ms > {1000 * delay}, records, 0))" for delay in delays_seconds)
     return (
-        judged.selectExpr("count(*) AS frame_count", f"map({late}) AS late")
+        judged.selectExpr("max(coalesce(earlier_records, 0) + records) AS frame_count", f"map({', '.join(late)}) AS late")
         .selectExpr("frame_count", "explode(late) AS (delay_seconds, late_frames)")
+        .fillna(0)
         .select("delay_seconds", "frame_count", "late_frames", percent("late_frames", "frame_count").alias("late_pct"))
     )
+
+
+def late_frame_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Help choose an allowed lateness, by counting the frames that each of six choices would find too late."""
+    return loss_by_delay(read_input(spark, data_dir, "can_frames"))

@@ -10,15 +10,18 @@ from fleetframe.sources.inputs import read_input
 from fleetframe.sources.warehouse import Warehouse
 
 FEATURE_TABLE = "vehicle_features"
+FEATURE_KEY = ("vin", "feature_date")
 TRAILING_DAYS = 7
-MIN_TREND_DAYS = 3
 
 
-def fleet_daily_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per operator and day: vehicles in use, their active minutes, and the most that were active at once."""
-    register = read_input(spark, data_dir, "vehicles").where("fleet_id IS NOT NULL").select("vin", "fleet_id")
+def daily_usage(records: DataFrame, vehicles: DataFrame) -> DataFrame:
+    """Per fleet and event date: vehicles in use, their active minutes, and the most that were active at once.
+
+    A vehicle is active in each minute in which it has a valid frame.
+    """
+    register = vehicles.where("fleet_id IS NOT NULL").select("vin", "fleet_id")
     active = (
-        vehicle_frames(read_input(spark, data_dir, "can_frames"))
+        vehicle_frames(records)
         .select("vin", period_start("event_time", MINUTE).alias("minute"))
         .distinct()
         .join(register, "vin")
@@ -39,21 +42,31 @@ def fleet_daily_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     return usage.join(sizes, "fleet_id").select(*day, "registered", *usage.drop(*day).columns)
 
 
-def vehicle_features(sensor_samples: DataFrame) -> DataFrame:
+def fleet_daily_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show each operator per day how many of its vehicles were used, for how long and how many at once."""
+    return daily_usage(read_input(spark, data_dir, "can_frames"), read_input(spark, data_dir, "vehicles"))
+
+
+def vehicle_features(records: DataFrame, vehicles: DataFrame) -> DataFrame:
     """One row per vehicle and date with figures of that date and the six before; the window sees days, not samples."""
-    days = sensor_samples.groupBy("vin", utc_date("event_time").alias("feature_date")).agg(
-        F.count("*").alias("samples_1d"),
-        F.sum("speed_kmh").alias("speed_sum"),
-        F.count("speed_kmh").alias("speeds"),
-        F.max("rpm").alias("max_rpm"),
-        F.sum("battery_v").alias("voltage_sum"),
-        F.count("battery_v").alias("voltages"),
-        F.min("battery_v").alias("min_voltage"),
+    days = (
+        samples(records)
+        .groupBy("vin", utc_date("event_time").alias("feature_date"))
+        .agg(
+            F.count("*").alias("samples_1d"),
+            F.sum("speed_kmh").alias("speed_sum"),
+            F.count("speed_kmh").alias("speeds"),
+            F.max("rpm").alias("max_rpm"),
+            F.sum("battery_v").alias("voltage_sum"),
+            F.count("battery_v").alias("voltages"),
+            F.min("battery_v").alias("min_voltage"),
+        )
     )
     week = Window.partitionBy("vin").orderBy("day_number").rangeBetween(1 - TRAILING_DAYS, Window.currentRow)
-    return days.withColumn("day_number", F.unix_date("feature_date")).select(
-        "vin",
-        "feature_date",
+    named = days.join(vehicles, "vin", "left").withColumn("day_number", F.unix_date("feature_date"))
+    return named.select(
+        *FEATURE_KEY,
+        "model_name",
         "samples_1d",
         F.sum("samples_1d").over(week).alias("samples_7d"),
         F.count("*").over(week).cast("int").alias("active_days_7d"),
@@ -65,18 +78,18 @@ def vehicle_features(sensor_samples: DataFrame) -> DataFrame:
 
 
 def vehicle_feature_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store daily and trailing seven-day usage and health figures per vehicle, and return the table."""
-    key = ("vin", "feature_date")
-    features = vehicle_features(samples(read_input(spark, data_dir, "can_frames")))
-    named = features.join(read_input(spark, data_dir, "vehicles"), "vin", "left")
-    rows = named.select(*key, "model_name", *features.drop(*key).columns)
-    return Warehouse(spark, output_dir).table(FEATURE_TABLE).replace(rows, key).read()
+    """Store daily and trailing seven-day usage and health figures per vehicle.
 
+    No row depends on a later date, so the table is safe to learn from.
+    """
+    features = vehicle_features(read_input(spark, data_dir, "can_frames"), read_input(spark, data_dir, "vehicles"))
+    return Warehouse(spark, output_dir).table(FEATURE_TABLE).replace(features, FEATURE_KEY).read()
 
-def battery_health_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per vehicle seen on at least three days, the trend of its daily mean battery voltage."""
+
+def voltage_trends(readings: DataFrame, min_days: int = 3) -> DataFrame:
+    """Per vehicle seen on ``min_days``, the least-squares slope of its daily mean voltage; all days weigh the same."""
     return (
-        latest_readings(read_input(spark, data_dir, "sensor_readings"))
+        latest_readings(readings)
         .where(has_plausible_voltage())
         .groupBy("vin", utc_date("event_time").alias("day"))
         .agg(F.avg("battery_v").alias("mean_v"), F.min("battery_v").alias("min_v"))
@@ -88,5 +101,10 @@ def battery_health_trend(spark: SparkSession, data_dir: str) -> DataFrame:
             F.min("min_v").alias("min_v"),
             F.regr_slope("mean_v", F.unix_date("day")).alias("slope_v_per_day"),
         )
-        .where(f"days_seen >= {MIN_TREND_DAYS}")
+        .where(f"days_seen >= {min_days}")
     )
+
+
+def battery_health_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Track each vehicle's battery voltage over days, to spot batteries that are fading."""
+    return voltage_trends(read_input(spark, data_dir, "sensor_readings"))

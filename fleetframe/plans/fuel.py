@@ -16,32 +16,30 @@ from fleetframe.sources.inputs import read_input
 
 FULL_LEVEL = 255
 REFILL_LEVELS = 26  # about a tenth of the tank
-SMOOTHING_GAIN = 0.1
-MAX_STEP = 30 * SECOND
 MAX_SLOSH_PCT = 5  # a greater rise between two readings is a refill
-SPEED_BAND_KMH = 30
 
 
-def vehicles_with_tank(spark: SparkSession, data_dir: str) -> DataFrame:
+def with_known_tank(vehicles: DataFrame) -> DataFrame:
     """The listed vehicles for which a fuel level can be turned into litres."""
-    return read_input(spark, data_dir, "vehicles").where(is_finite("tank_litres") & (F.col("tank_litres") > 0))
+    return vehicles.where(is_finite("tank_litres") & (F.col("tank_litres") > 0))
 
 
-def fuel_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The readings with a plausible speed and fuel level."""
-    readings = latest_readings(read_input(spark, data_dir, "sensor_readings"))
-    return readings.where(has_plausible_speed() & F.expr("fuel_pct BETWEEN 0 AND 100"))
+def fuel_readings(readings: DataFrame) -> DataFrame:
+    """The readings with a plausible speed and fuel level, without repeats."""
+    return latest_readings(readings).where(has_plausible_speed() & F.expr("fuel_pct BETWEEN 0 AND 100"))
 
 
-def _gauge_samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    gauge = samples(read_input(spark, data_dir, "can_frames"), [FUEL])
-    return gauge.select("vin", "ts_ms", "fuel_pct", decode.field(*FUEL.signals).alias("level"))
+def _gauge_samples(records: DataFrame) -> DataFrame:
+    return samples(records, [FUEL]).select("vin", "ts_ms", "fuel_pct", decode.field(*FUEL.signals).alias("level"))
 
 
-def refuel_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rises of the fuel level by a tenth of the tank that the next sample confirms, with the litres added."""
+def find_refills(records: DataFrame, vehicles: DataFrame, min_rise: int = REFILL_LEVELS) -> DataFrame:
+    """The samples at which the raw level rises by ``min_rise``, with the ``litres`` if the tank is known.
+
+    The next sample must confirm the rise, which tells a refill from fuel sloshing against the gauge.
+    """
     around = sample_timeline().with_neighbours(
-        _gauge_samples(spark, data_dir),
+        _gauge_samples(records),
         lambda window: {
             "previous_ms": F.lag("ts_ms").over(window),
             "before_pct": F.lag("fuel_pct").over(window),
@@ -50,8 +48,8 @@ def refuel_events(spark: SparkSession, data_dir: str) -> DataFrame:
         },
         after=1,
     )
-    refills = around.where(f"level - level_before >= {REFILL_LEVELS} AND level_next - level_before >= {REFILL_LEVELS}")
-    return refills.join(vehicles_with_tank(spark, data_dir), "vin", "left").selectExpr(
+    refills = around.where(f"level - level_before >= {min_rise} AND level_next - level_before >= {min_rise}")
+    return refills.join(with_known_tank(vehicles), "vin", "left").selectExpr(
         "vin",
         "ts_ms",
         "previous_ms",
@@ -61,25 +59,39 @@ def refuel_events(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def smoothed_fuel_level(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every fuel sample with an exponential mean that starts afresh after a pause or a jump of the level."""
+def refuel_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Detect refuelling from the fuel level, and estimate the litres added."""
+    return find_refills(read_input(spark, data_dir, "can_frames"), read_input(spark, data_dir, "vehicles"))
+
+
+def steady_gauge(records: DataFrame, gain: float = 0.1, min_jump: int = REFILL_LEVELS) -> DataFrame:
+    """Every fuel sample with an exponential mean that is ``restarted`` by a new trip or a jump of the raw level."""
     stretches = Runs(
-        sample_timeline(), TRIP_GAP // MILLISECOND, "level", lambda before, now: F.abs(now - before) >= REFILL_LEVELS
+        sample_timeline(), TRIP_GAP // MILLISECOND, "level", lambda before, now: F.abs(now - before) >= min_jump
     )
-    labelled = stretches.label(_gauge_samples(spark, data_dir))
-    smoothed = exponential_mean(labelled, ["vin", "run_start"], "run_position", "fuel_pct", SMOOTHING_GAIN)
+    labelled = stretches.label(_gauge_samples(records))
+    smoothed = exponential_mean(labelled, ["vin", "run_start"], "run_position", "fuel_pct", gain)
     return smoothed.selectExpr("vin", "ts_ms", "fuel_pct", "run_position = 0 AS restarted", "smoothed AS smoothed_pct")
 
 
-def fuel_efficiency_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Litres per 100 km for each vehicle model and 30 km/h band of speed."""
-    readings = fuel_readings(spark, data_dir).select("vin", "ts_us", "speed_kmh", "fuel_pct")
-    # Steps are summed per vehicle first, so the register is joined to seven rows a vehicle at most.
+def smoothed_fuel_level(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Steady the sloshing fuel gauge with a running filter that starts afresh at pauses and refills."""
+    return steady_gauge(read_input(spark, data_dir, "can_frames"))
+
+
+def consumption(readings: DataFrame, vehicles: DataFrame, band_kmh: int = 30, max_step_seconds: int = 30) -> DataFrame:
+    """Distance and litres per vehicle model and band of speed, summed over the steps between readings.
+
+    A step is driven at its later reading's speed. Small rises of the level count as negative litres,
+    so that sloshing cancels out; refills and steps over ``max_step_seconds`` are left out.
+    """
+    levels = fuel_readings(readings).select("vin", "ts_us", "speed_kmh", "fuel_pct")
+    # Steps are summed per vehicle first, so the register is joined to one row per vehicle and band.
     per_vehicle = (
         reading_timeline()
-        .with_previous(readings, ["ts_us", "fuel_pct"], MAX_STEP)
+        .with_previous(levels, ["ts_us", "fuel_pct"], max_step_seconds * SECOND)
         .where(f"fuel_pct - previous_fuel_pct <= {MAX_SLOSH_PCT}")
-        .groupBy("vin", floor_to("speed_kmh", SPEED_BAND_KMH).cast("int").alias("speed_band"))
+        .groupBy("vin", floor_to("speed_kmh", band_kmh).cast("int").alias("speed_band"))
         .agg(
             F.expr("count(*) AS steps"),
             F.expr(f"sum(speed_kmh * ((ts_us - previous_ts_us) / {HOUR})) AS km"),
@@ -87,7 +99,7 @@ def fuel_efficiency_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     return (
-        per_vehicle.join(vehicles_with_tank(spark, data_dir), "vin")
+        per_vehicle.join(with_known_tank(vehicles), "vin")
         .groupBy("model_name", "speed_band")
         .agg(
             F.expr("sum(steps) AS step_count"),
@@ -96,3 +108,8 @@ def fuel_efficiency_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .withColumn("litres_per_100km", percent("litres", "distance_km"))
     )
+
+
+def fuel_efficiency_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare fuel use per 100 km across vehicle models and 30 km/h bands of speed."""
+    return consumption(read_input(spark, data_dir, "sensor_readings"), read_input(spark, data_dir, "vehicles"))

@@ -1,15 +1,19 @@
 """Keeping the wide table current with one load per arrival date."""
 
+from collections.abc import Sequence
 from datetime import date
+from itertools import groupby
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetframe.functions.clock import utc_date
+from fleetframe.functions.clock import DAY, utc_date
 from fleetframe.functions.layout import SENSORS, Sensor
 from fleetframe.operators import align
 from fleetframe.operators.frames import vehicle_frames
 from fleetframe.sources.inputs import read_input
+from fleetframe.sources.scratch import materialise
 from fleetframe.sources.tables import Table
 from fleetframe.sources.warehouse import Warehouse
 
@@ -25,11 +29,11 @@ def _winner_column(sensor: Sensor) -> str:
 
 def _as_wide_rows(frames: DataFrame) -> DataFrame:
     """Each frame as a wide row in which only its own sensor is filled."""
-    columns = [F.expr("arrival_date AS first_load"), F.expr("arrival_date AS last_load")]
+    columns = [F.date_from_unix_date("load").alias(name) for name in ("first_load", "last_load")]
     for sensor in SENSORS:
         columns.append(align.of_sensor(sensor, "data").alias(sensor.data_column))
         columns.append(align.of_sensor(sensor, "record_id").alias(_winner_column(sensor)))
-    return frames.select("event_date", *_KEY, *columns)
+    return frames.select("load", utc_date("timestamp_millis(ts_ms)").alias("event_date"), *_KEY, *columns)
 
 
 def _merged_columns() -> list[Column]:
@@ -40,15 +44,13 @@ def _merged_columns() -> list[Column]:
     return [F.expr(column) for column in columns]
 
 
-def merge_load(table: Table, frames: DataFrame, load_id: int, event_dates: list[date]) -> bool:
-    """Merge one load into the table. Only ``event_dates`` are read, and only the load's keys are written.
+def merge_load(table: Table, arrived: DataFrame, load_id: int, event_days: Sequence[int]) -> bool:
+    """Merge one load's wide rows into the table. Only ``event_days`` are read, and only the load's keys are written.
 
     The commit is the record that the load has finished; a repeated load returns False.
     """
-    arrived = _as_wide_rows(frames)
-    table.create(arrived.schema, key=_KEY, partition_by=["event_date"])
     # Merging is idempotent, so superseded rows do no harm and need not be filtered out first.
-    stored = table.history().where(F.col("event_date").isin(event_dates)).select(*arrived.columns)
+    stored = table.history().where(F.unix_date("event_date").isin(*event_days))
     merged = (
         arrived.withColumn("touched", F.lit(True))
         .unionByName(stored, allowMissingColumns=True)
@@ -58,29 +60,40 @@ def merge_load(table: Table, frames: DataFrame, load_id: int, event_dates: list[
     return table.commit(merged.where("touched"), load_id)
 
 
-def load_arrival_dates(records: DataFrame, table: Table) -> DataFrame:
-    """Load the arrival dates after the last finished one, in order, and return the stored rows.
+def _start_of_day(day_number: int) -> Column:
+    return F.timestamp_micros(F.lit(day_number * DAY))
 
-    A date is loaded once, so ``records`` should end with a complete day.
+
+def load_arrival_dates(records: DataFrame, table: Table, before: date | None = None) -> DataFrame:
+    """Load the arrival dates after the last finished one and ``before`` a date, in order; return the stored rows.
+
+    A load's id is its date's number of days since 1970.
     """
-    spark = records.sparkSession
-    dated = records.withColumn("arrival_date", utc_date("processed_at")).withColumn("load", F.unix_date("arrival_date"))
     if (last_load := table.last_commit()) is not None:
-        dated = dated.where(F.col("load") > last_load)
-    frames = vehicle_frames(dated).select(
-        "load", "arrival_date", utc_date("event_time").alias("event_date"), *_KEY, "can_id", "record_id", "data"
+        records = records.where(F.col("processed_at") >= _start_of_day(last_load + 1))
+    if before is not None:
+        records = records.where(F.col("processed_at") < _start_of_day((before - date(1970, 1, 1)).days))
+    frames = vehicle_frames(records).select(
+        F.unix_date(utc_date("processed_at")).alias("load"), *_KEY, "can_id", "record_id", "data"
     )
     # One pass files the frames by arrival date, so that no load scans another's rows.
-    arrivals = Warehouse(spark).table("arrivals").replace(frames, partition_by=["load"]).read()
-    table.create(_as_wide_rows(arrivals).schema, key=_KEY, partition_by=["event_date"])
-    calendar = arrivals.select("load", "event_date").distinct().groupBy("load").agg(F.collect_list("event_date"))
-    for load_id, event_dates in sorted(calendar.collect()):
-        merge_load(table, arrivals.where(F.col("load") == load_id), load_id, event_dates)
+    arrivals = _as_wide_rows(materialise(frames, "arrivals", partition_by=["load"]))
+    table.create(arrivals.drop("load").schema, key=_KEY, partition_by=["event_date"])
+    # Pairs of dates are bounded by the calendar, not by the feed.
+    calendar = arrivals.select("load", F.unix_date("event_date")).distinct().collect()
+    for load_id, pairs in groupby(sorted(calendar), key=itemgetter(0)):
+        merge_load(table, arrivals.where(F.col("load") == load_id), load_id, [event_day for _, event_day in pairs])
     return table.read()
 
 
-def incremental_wide_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The wide table after each day's arrivals are merged in, so that late frames complete or correct old rows."""
+def incremental_wide_upsert(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, before: date | None = None
+) -> DataFrame:
+    """Keep the wide table current by merging in each day's arrivals, so that late frames complete or correct old rows.
+
+    A date is loaded once: while records are still arriving, pass today's UTC date as ``before``.
+    Returns the table, with the first and last arrival date that has touched each row.
+    """
     table = Warehouse(spark, output_dir).table(INCREMENTAL_TABLE)
-    stored = load_arrival_dates(read_input(spark, data_dir, "can_frames"), table)
+    stored = load_arrival_dates(read_input(spark, data_dir, "can_frames"), table, before)
     return stored.select(*_KEY, *align.wide_values(), "first_load", "last_load")

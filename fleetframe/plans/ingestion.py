@@ -43,14 +43,8 @@ def load_wide(extract: DataFrame, warehouse: Warehouse) -> int:
     return _replace_checked(warehouse.table(WIDE_TABLE), align.by_position(typed))
 
 
-def batch_ingestion(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Replace the wide and summary tables from their extracts, and return the wide table.
-
-    Rows without a usable time are kept in a table of their own, and the counts go to the ``ingestion`` report.
-    """
-    warehouse = Warehouse(spark, output_dir)
-    frames = read_input(spark, data_dir, "frame_extract")
-    summary = read_input(spark, data_dir, "summary_extract")
+def load_extracts(frames: DataFrame, summary: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Load both extracts, report the rows fetched and written, and return the wide table."""
     has_time = F.expr(f"coalesce(ts_ms BETWEEN 0 AND {MAX_TS_MS}, false)")
     steps = {
         "frames_fetched": frames.count,
@@ -59,13 +53,24 @@ def batch_ingestion(spark: SparkSession, data_dir: str, output_dir: str | None =
         "summary_rows_fetched": summary.count,
         "summary_rows_written": partial(load_summary, summary, warehouse),
     }
-    counts = dict(zip(steps, run_together(spark, steps.values()), strict=True))
-    warehouse.deliver(ingestion=figures(spark, **counts))
-    return warehouse.table(WIDE_TABLE).read()
+    counts = dict(zip(steps, run_together(warehouse.spark, steps.values()), strict=True))
+    warehouse.deliver_figures("ingestion", **counts)
+    return warehouse.read(WIDE_TABLE)
+
+
+def batch_ingestion(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Replace the wide and summary tables from their extracts.
+
+    The frame extract names no vehicle, so its sensors are paired by position, and there are as many
+    wide rows as the rarest sensor has frames. Rows without a usable time are kept in the table
+    ``extract_set_aside``, and the counts go to the report ``ingestion``. Returns the wide table.
+    """
+    frames, summary = read_input(spark, data_dir, "frame_extract"), read_input(spark, data_dir, "summary_extract")
+    return load_extracts(frames, summary, Warehouse(spark, output_dir))
 
 
 def load_summary_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Replace the summary table alone, report its size and newest rows, and return it."""
+    """Replace the summary table alone, with doubles for decimals, and report its size and its ten newest rows."""
     warehouse = Warehouse(spark, output_dir)
     written = load_summary(read_input(spark, data_dir, "summary_extract"), warehouse)
     summary = warehouse.table(SUMMARY_TABLE).read()

@@ -1,4 +1,8 @@
-"""The monitoring job: completeness, value ranges and volume of the wide table."""
+"""The monitoring job: completeness, value ranges and volume of the wide table.
+
+All reports derive from one row of ``measurements``. The job therefore scans the table once, and a
+report that is asked for alone computes only the aggregates that it uses.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,89 +10,108 @@ from pyspark.sql import functions as F
 from fleetframe.functions.clock import seconds_between
 from fleetframe.functions.layout import FRAME_BYTES, SENSORS
 from fleetframe.functions.numbers import BYTES_PER_MB, finite, percent
+from fleetframe.operators import align
+from fleetframe.operators.frames import vehicle_frames
 from fleetframe.operators.summary import measures_as_doubles, newest_first
-from fleetframe.plans.status import measure_tables
+from fleetframe.plans.status import table_sizes
 from fleetframe.sources.inputs import read_input
 from fleetframe.sources.warehouse import SUMMARY_TABLE, WIDE_TABLE, Warehouse
 
 # Display name, column and decimal places of the profiled metrics.
 _METRICS = (("Speed (km/h)", "speed_kmh", 2), ("RPM", "rpm", 0), ("Fuel (%)", "fuel_pct", 1))
+_STATISTICS = ("min", "avg", "max", "stddev")
 _FILL_RATES = {
     "speed_fill_pct": "speed_kmh",
     "rpm_fill_pct": "rpm",
     "fuel_fill_pct": "fuel_pct",
     "gps_fill_pct": "latitude",
 }
-_EXTENT = ("count(*) AS total_records", "min(event_time) AS first_event", "max(event_time) AS last_event")
+_MINUTES_PER_DAY = 24 * 60
+_MB_PER_TB = 1024 * 1024
+
+
+def measurements(wide: DataFrame) -> DataFrame:
+    """One row with the size and time range of the wide table, and statistics of its finite values."""
+    return wide.withColumns({column: finite(column) for column in _FILL_RATES.values()}).selectExpr(
+        "count(*) AS total_records",
+        "min(event_time) AS first_event",
+        "max(event_time) AS last_event",
+        *(f"count({column}) AS count_{column}" for column in _FILL_RATES.values()),
+        *(f"{name}({column}) AS {name}_{column}" for _, column, _ in _METRICS for name in _STATISTICS),
+    )
 
 
-def fill_rates(wide: DataFrame) -> DataFrame:
-    """One row with the time span and the percentage of rows in which each sensor has a finite value."""
-    counts = wide.agg(*map(F.expr, _EXTENT), *(F.count(finite(name)).alias(name) for name in _FILL_RATES.values()))
-    return counts.select(
+def completeness(measured: DataFrame) -> DataFrame:
+    """The time span, and the percentage of rows in which each sensor has a value."""
+    return measured.select(
         "total_records",
         "first_event",
         "last_event",
         F.expr("round((unix_seconds(last_event) - unix_seconds(first_event)) / 60, 1) AS duration_min"),
-        *(F.round(percent(column, "total_records"), 1).alias(name) for name, column in _FILL_RATES.items()),
+        *(F.round(percent(f"count_{column}", "total_records"), 1).alias(name) for name, column in _FILL_RATES.items()),
     )
 
 
-def profile(wide: DataFrame) -> DataFrame:
-    """Count, range, mean and spread per metric. All metrics are aggregated in one scan, then made rows."""
-    values = wide.select(*(finite(column).alias(column) for _, column, _ in _METRICS))
+def profile(measured: DataFrame) -> DataFrame:
+    """One row per metric with its count, range, mean and sample standard deviation."""
     rows = (
         F.struct(
             F.lit(metric).alias("metric"),
-            F.count(column).alias("samples"),
-            *(F.expr(f"round({name}({column}), {places}) AS {name}_val") for name in ("min", "avg", "max", "stddev")),
+            F.col(f"count_{column}").alias("samples"),
+            *(F.round(f"{name}_{column}", places).alias(f"{name}_val") for name in _STATISTICS),
         )
         for metric, column, places in _METRICS
     )
-    return values.agg(F.array(*rows).alias("metrics")).select(F.inline("metrics"))
+    return measured.select(F.inline(F.array(*rows)))
 
 
-def throughput(wide: DataFrame) -> DataFrame:
-    """The rate of wide rows, and the volume of raw frames that it stands for."""
-    row_bytes = len(SENSORS) * FRAME_BYTES
+def throughput(measured: DataFrame) -> DataFrame:
+    """The rate of wide rows, and the volume of raw frames that it stands for; null without a time span."""
     duration = F.coalesce(seconds_between("first_event", "last_event"), F.lit(0.0))
     return (
-        wide.selectExpr(*_EXTENT)
-        .select("total_records", duration.alias("duration_sec"))
+        measured.select("total_records", duration.alias("duration_sec"))
         .withColumn("records_per_sec", F.try_divide("total_records", "duration_sec"))
-        .withColumn("mb_per_min", F.expr(f"records_per_sec * {row_bytes} * 60 / {BYTES_PER_MB}"))
-        .withColumn("tb_per_day", F.expr(f"mb_per_min * {24 * 60} / {1024 * 1024}"))
+        .withColumn("mb_per_min", F.col("records_per_sec") * (len(SENSORS) * FRAME_BYTES) * 60 / BYTES_PER_MB)
+        .withColumn("tb_per_day", F.col("mb_per_min") * _MINUTES_PER_DAY / _MB_PER_TB)
     )
 
 
 def monitor(wide: DataFrame, summary: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Deliver all monitoring reports and return the fill rates."""
     warehouse.deliver(
-        fill_rates=fill_rates(wide),
-        metric_profile=profile(wide),
-        throughput_estimate=throughput(wide),
+        wide_measurements=measurements(wide),
         summary_full=newest_first(measures_as_doubles(summary)),
-        monitored_tables=measure_tables(warehouse.spark, {WIDE_TABLE: lambda: wide, SUMMARY_TABLE: lambda: summary}),
+        monitored_tables=table_sizes({WIDE_TABLE: wide, SUMMARY_TABLE: summary}),
+    )
+    measured = warehouse.report("wide_measurements").read()
+    warehouse.deliver(
+        fill_rates=completeness(measured), metric_profile=profile(measured), throughput_estimate=throughput(measured)
     )
     return warehouse.report("fill_rates").read()
 
 
 def monitoring_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Time span and fill rates of the wide table; profile, throughput, summary and table sizes go to reports."""
+    """Monitor the wide table and the minute summary.
+
+    Returns time span and fill rates. Profile, throughput, the whole summary and table sizes go to reports.
+    """
     wide, summary = read_input(spark, data_dir, "wide_history"), read_input(spark, data_dir, "summary_extract")
     return monitor(wide, summary, Warehouse(spark, output_dir))
 
 
-def metric_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, range, mean and spread of speed, engine speed and fuel level."""
-    return profile(read_input(spark, data_dir, "wide_history"))
+def fill_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the fleet's time span and fill rates straight from the raw records.
 
+    A wide table of complete rows is always filled to 100%; here every vehicle and time with any frame counts.
+    """
+    return completeness(measurements(align.by_key(vehicle_frames(read_input(spark, data_dir, "can_frames")))))
 
-def throughput_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records per second, megabytes per minute and terabytes per day, as the wide table implies them."""
-    return throughput(read_input(spark, data_dir, "wide_history"))
 
+def metric_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile speed, engine speed and fuel level in the wide table: count, range, mean and spread."""
+    return profile(measurements(read_input(spark, data_dir, "wide_history")))
 
-def summary_full(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole minute summary, unrounded, newest window first and then by sensor."""
-    return newest_first(measures_as_doubles(read_input(spark, data_dir, "summary_extract")))
+
+def throughput_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate records per second, megabytes per minute and terabytes per day from the wide table."""
+    return throughput(measurements(read_input(spark, data_dir, "wide_history")))

@@ -1,5 +1,8 @@
 """Where the fleet drives and stands: density maps, thinned routes and depots."""
 
+import math
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,28 +18,28 @@ from fleetframe.operators.timeline import sample_timeline
 from fleetframe.sources.inputs import read_input
 from fleetframe.sources.scratch import materialise
 
-CELL_SIZES = (1_000, 10_000, 100_000)  # in the frame's units of 0.00001 degrees; multiples of the first
-ROUTE_TOLERANCE_DEGREES = 0.0002
-STOP_CELLS_PER_DEGREE = 1000
-MIN_STOPS_PER_CELL = 3
+CELL_SIZES = (1_000, 10_000, 100_000)  # in the frame's units of 0.00001 degrees
 
 
-def _positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return samples(read_input(spark, data_dir, "can_frames"), [GPS]).where(geo.is_on_globe())
+def _positions(records: DataFrame) -> DataFrame:
+    return samples(records, [GPS]).where(geo.is_on_globe())
 
 
-def gps_density_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Positions and distinct vehicles per map cell, at 0.01, 0.1 and 1 degree."""
-    finest = CELL_SIZES[0]
+def density_grid(records: DataFrame, cell_sizes: Sequence[int] = CELL_SIZES) -> DataFrame:
+    """Positions, distinct vehicles and latest time per map cell, counted from the south pole and the date line.
+
+    The feed is reduced to each vehicle's visits to the finest cells before it is repeated per size.
+    """
+    finest = math.gcd(*cell_sizes)
     latitude, longitude = map(decode.field, GPS.signals)
     visits = (
-        _positions(spark, data_dir)
+        _positions(records)
         .withColumns({"y": latitude, "x": longitude})
         .groupBy("vin", F.expr(f"y - y % {finest} AS y"), F.expr(f"x - x % {finest} AS x"))
         .agg(F.count("*").alias("fixes"), F.max("ts_ms").alias("last_ts_ms"))
     )
     return (
-        visits.withColumn("cell_size", F.explode(F.lit(list(CELL_SIZES))))
+        visits.withColumn("cell_size", F.explode(F.lit(list(cell_sizes))))
         .groupBy("cell_size", F.expr("int(y DIV cell_size) AS cell_y"), F.expr("int(x DIV cell_size) AS cell_x"))
         .agg(
             F.sum("fixes").alias("fixes"),
@@ -46,28 +49,38 @@ def gps_density_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def simplify_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The few positions of each driven route from which a map can draw it to within 0.0002 degrees."""
-    positions = _positions(spark, data_dir).select("vin", "ts_ms", "latitude", "longitude")
+def gps_density_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Map where the whole fleet drives, in cells of 0.01, 0.1 and 1 degree."""
+    return density_grid(read_input(spark, data_dir, "can_frames"))
+
+
+def thin_routes(records: DataFrame, tolerance_degrees: float = 0.0002) -> DataFrame:
+    """The positions from which each trip's route can be drawn to within the tolerance, its two ends among them."""
+    positions = _positions(records).select("vin", "ts_ms", "latitude", "longitude")
     routes = Runs(sample_timeline(), TRIP_GAP // MILLISECOND).label(positions)
-    kept = simplify(routes, ["vin", "run_start"], "run_position", "longitude", "latitude", ROUTE_TOLERANCE_DEGREES)
+    kept = simplify(routes, ["vin", "run_start"], "run_position", "longitude", "latitude", tolerance_degrees)
     return kept.selectExpr("vin", "ts_ms", "run_start AS route_start_ms", "latitude", "longitude")
 
 
-def stop_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Depots and parking areas: connected patches of 0.001-degree cells in which vehicles often stand."""
+def simplify_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Thin each driven route to the few positions that a map needs."""
+    return thin_routes(read_input(spark, data_dir, "can_frames"))
+
+
+def find_hotspots(readings: DataFrame, cells_per_degree: int = 1000, min_stops: int = 3) -> DataFrame:
+    """Patches of touching cells with at least ``min_stops`` standing readings each, named by their least cell."""
     visits = materialise(
-        latest_readings(read_input(spark, data_dir, "sensor_readings"))
+        latest_readings(readings)
         .where((F.col("speed_kmh") == 0) & geo.is_on_globe())
         .groupBy(
-            F.expr(f"int(floor(latitude * {STOP_CELLS_PER_DEGREE})) AS y"),
-            F.expr(f"int(floor(longitude * {STOP_CELLS_PER_DEGREE})) AS x"),
+            F.expr(f"int(floor(latitude * {cells_per_degree})) AS y"),
+            F.expr(f"int(floor(longitude * {cells_per_degree})) AS x"),
             "vin",
         )
         .agg(F.count("*").alias("stops")),
         "stops",
     )
-    dense = visits.groupBy("y", "x").agg(F.sum("stops").alias("stops")).where(f"stops >= {MIN_STOPS_PER_CELL}")
+    dense = visits.groupBy("y", "x").agg(F.sum("stops").alias("stops")).where(f"stops >= {min_stops}")
     return (
         visits.join(label_patches(dense), ["y", "x"])
         .groupBy(F.expr("patch.y AS anchor_y"), F.expr("patch.x AS anchor_x"))
@@ -77,3 +90,8 @@ def stop_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count_distinct("vin").alias("vehicles"),
         )
     )
+
+
+def stop_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Discover depots and parking areas as connected patches of places where vehicles stand."""
+    return find_hotspots(read_input(spark, data_dir, "sensor_readings"))

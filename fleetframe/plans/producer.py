@@ -11,7 +11,7 @@ from fleetframe.operators.numbering import sort_into_ranges
 from fleetframe.operators.readings import frames_of, with_data_words
 from fleetframe.sources.inputs import read_input
 from fleetframe.sources.tables import Table
-from fleetframe.sources.warehouse import RECORDS_TABLE, Warehouse, figures
+from fleetframe.sources.warehouse import RECORDS_TABLE, Warehouse
 
 SEND_BATCH_RECORDS = 500  # the most records that a stream service takes in one call
 _SERIALS_PER_PARTITION = 1 << 33  # the spacing of monotonically_increasing_id
@@ -44,25 +44,25 @@ def publish_readings(readings: DataFrame, warehouse: Warehouse, delivery: int =
     if stream.commit(records, delivery):
         sent = tally.get
         megabytes = sent["frames"] * FRAME_BYTES / BYTES_PER_MB
-        warehouse.deliver(produced=figures(warehouse.spark, delivery=delivery, **sent, megabytes=megabytes))
+        warehouse.deliver_figures("produced", delivery=delivery, **sent, megabytes=megabytes)
     return stream
 
 
 def produce_frames(spark: SparkSession, data_dir: str, output_dir: str | None = None, delivery: int = 0) -> DataFrame:
-    """Publish every reading as up to six frames, and return the stream's frames as hex text.
+    """Encode every reading as up to six frames, and publish them by vehicle in send batches of 500.
 
-    Give each new set of readings a higher ``delivery`` number; repeating a number sends nothing twice.
+    A sensor whose values do not fit the wire format gives no frame and is counted in the report
+    ``produced``. Give each new set of readings a higher ``delivery`` number; repeating a number sends
+    nothing twice. Returns the stream's frames as hex text.
     """
     stream = publish_readings(read_input(spark, data_dir, "sensor_readings"), Warehouse(spark, output_dir), delivery)
     published = readable_frames(stream.read())
     return published.select("reading_id", "vin", "sensor_type", decode.payload_hex().alias("payload_hex"))
 
 
-def encode_roundtrip_error(spark: SparkSession, data_dir: str) -> DataFrame:
+def roundtrip_errors(readings: DataFrame) -> DataFrame:
     """Per signal, how many values do not fit the wire format and how far the others come back changed."""
-    fields = read_input(spark, data_dir, "sensor_readings").withColumns(
-        {f"{signal.name}_field": encode.value_to_field(signal) for signal in SIGNALS}
-    )
+    fields = readings.withColumns({f"{signal.name}_field": encode.value_to_field(signal) for signal in SIGNALS})
     per_signal = []
     for signal in SIGNALS:
         field = f"{signal.name}_field"
@@ -77,3 +77,8 @@ def encode_roundtrip_error(spark: SparkSession, data_dir: str) -> DataFrame:
             )
         )
     return fields.agg(F.array(*per_signal).alias("signals")).select(F.inline("signals"))
+
+
+def encode_roundtrip_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure per signal what encoding to the wire format and decoding again loses."""
+    return roundtrip_errors(read_input(spark, data_dir, "sensor_readings"))

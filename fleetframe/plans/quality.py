@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetframe.functions import decode
-from fleetframe.functions.layout import SENSORS, SIGNAL_NAMES
-from fleetframe.functions.numbers import percent
+from fleetframe.functions.layout import FRAME_BYTES, SENSORS, SIGNAL_NAMES
 from fleetframe.operators.frames import intact_frames, signal_rows, valid_frames, with_reject_reason
 from fleetframe.session import run_together
 from fleetframe.sources.inputs import read_input
@@ -18,27 +17,35 @@ QUARANTINE_TABLE = "frames_quarantine"
 UNIQUE_TABLE = "frames_unique"
 
 
-def _count_reasons(judged: DataFrame) -> DataFrame:
+def count_reasons(judged: DataFrame) -> DataFrame:
+    """Records per ``reason`` of rejection, with those that have none as 'valid'."""
     return judged.groupBy(F.expr("coalesce(reason, 'valid') AS reason")).agg(F.count("*").alias("records"))
 
 
 def frame_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many records are valid frames and how many fail each check, without storing any of them."""
-    return _count_reasons(with_reject_reason(read_input(spark, data_dir, "can_frames")))
+    """Count the records that are valid frames and those that fail each check, without storing any of them."""
+    return count_reasons(with_reject_reason(read_input(spark, data_dir, "can_frames")))
 
 
-def frame_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Split the records into a table of valid frames and a quarantine with reasons, and return the quarantine."""
-    warehouse = Warehouse(spark, output_dir)
-    judged = with_reject_reason(read_input(spark, data_dir, "can_frames"))
+def quarantine(records: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Replace the tables of valid and of rejected records, which together are the input, and return the latter."""
+    judged = with_reject_reason(records)
     halves = {
         VALID_TABLE: judged.where("reason IS NULL").drop("reason"),
         QUARANTINE_TABLE: judged.where("reason IS NOT NULL"),
     }
-    run_together(spark, (partial(warehouse.table(name).replace, rows) for name, rows in halves.items()))
-    rejected = warehouse.table(QUARANTINE_TABLE).read()
-    warehouse.deliver(quarantine_reasons=_count_reasons(rejected))
-    return rejected.select(
+    run_together(warehouse.spark, (partial(warehouse.table(name).replace, rows) for name, rows in halves.items()))
+    rejected = warehouse.read(QUARANTINE_TABLE)
+    warehouse.deliver(quarantine_reasons=count_reasons(rejected))
+    return rejected
+
+
+def frame_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Split the records into valid frames and a quarantine that gives the first check that each has failed.
+
+    Returns the quarantine with payloads as hex text; the counts go to the report ``quarantine_reasons``.
+    """
+    return quarantine(read_input(spark, data_dir, "can_frames"), Warehouse(spark, output_dir)).select(
         "record_id",
         "vin",
         "processed_at",
@@ -48,39 +55,33 @@ def frame_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None
     )
 
 
-def vehicle_frame_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per sender, how its records divide into valid and damaged ones, and whether the register lists it."""
-    senders = (
-        with_reject_reason(read_input(spark, data_dir, "can_frames"))
-        .groupBy("vin")
-        .agg(
-            F.expr("count(*) AS records"),
-            F.expr("count_if(reason IN ('null_payload', 'length', 'ts_range')) AS unreadable"),
-            F.expr("count_if(reason = 'dlc') AS bad_dlc"),
-            F.expr("count_if(reason = 'checksum') AS bad_checksum"),
-            F.expr("count_if(reason = 'unknown_id') AS unknown_id"),
-            F.expr("count_if(reason IS NULL) AS valid_frames"),
-        )
-    )
-    listed = read_input(spark, data_dir, "vehicles").selectExpr("vin", "true AS listed")
-    return senders.join(listed, "vin", "left").select(
-        "vin",
-        F.isnotnull("listed").alias("is_registered"),
-        *senders.drop("vin").columns,
-        percent("valid_frames", "records").alias("valid_pct"),
+def unglue(records: DataFrame) -> DataFrame:
+    """One record for each frame's length of the payloads that are a multiple of it, numbered as ``piece`` from 0."""
+    return (
+        records.where(f"length(payload) > {FRAME_BYTES} AND length(payload) % {FRAME_BYTES} = 0")
+        .withColumn("piece", F.expr(f"explode(sequence(0, int(length(payload) DIV {FRAME_BYTES}) - 1))"))
+        .withColumn("payload", F.expr(f"substring(payload, piece * {FRAME_BYTES} + 1, {FRAME_BYTES})"))
     )
 
 
-def signal_range_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per signal, the values outside the dictionary's plausible limits and the vehicles that sent them."""
+def recover_glued_frames(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Win back the valid frames that were quarantined because a gateway sent several as one payload."""
+    recovered = valid_frames(unglue(read_input(spark, data_dir, "can_frames")))
+    payload_hex = decode.payload_hex().alias("payload_hex")
+    return recovered.select("record_id", "piece", "vin", "ts_ms", "sensor_type", payload_hex, "processed_at")
+
+
+def check_ranges(records: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """For each of the ten signals, the values below and above its limits and the vehicles that sent any.
+
+    A limit that is missing, null or NaN restricts nothing, and a value on a limit passes.
+    """
     # Names are unique in the dictionary, so this holds ten rows at most and can be broadcast.
-    limits = (
-        read_input(spark, data_dir, "can_signals")
-        .where(F.col("signal_name").isin(*SIGNAL_NAMES))
-        .selectExpr("signal_name", "nanvl(min_value, NULL) AS min_value", "nanvl(max_value, NULL) AS max_value")
+    limits = dictionary.where(F.col("signal_name").isin(*SIGNAL_NAMES)).selectExpr(
+        "signal_name", "nanvl(min_value, NULL) AS min_value", "nanvl(max_value, NULL) AS max_value"
     )
     per_vehicle = (
-        signal_rows(valid_frames(read_input(spark, data_dir, "can_frames")), "vin")
+        signal_rows(valid_frames(records), "vin")
         .join(F.broadcast(limits), "signal_name", "left")
         .groupBy("signal_name", "vin")
         .agg(
@@ -89,7 +90,7 @@ def signal_range_violations(spark: SparkSession, data_dir: str) -> DataFrame:
             F.expr("count_if(value > max_value) AS above_max"),
         )
     )
-    every_signal = spark.tvf.explode(F.lit(list(SIGNAL_NAMES))).toDF("signal_name")
+    every_signal = records.sparkSession.tvf.explode(F.lit(list(SIGNAL_NAMES))).toDF("signal_name")
     return (
         per_vehicle.unionByName(every_signal, allowMissingColumns=True)
         .groupBy("signal_name")
@@ -100,11 +101,16 @@ def signal_range_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def unknown_id_census(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per bus id that the decoder does not know: how much it is used, and which of its data bits ever change."""
-    unknown = intact_frames(read_input(spark, data_dir, "can_frames").where(~decode.is_from(SENSORS)))
+def signal_range_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check the decoded values against the plausible limits in the signal dictionary."""
+    return check_ranges(read_input(spark, data_dir, "can_frames"), read_input(spark, data_dir, "can_signals"))
+
+
+def describe_unknown_ids(records: DataFrame) -> DataFrame:
+    """Per unknown id of intact frames: how much it is used, and a mask of the data bits that ever change."""
     return (
-        unknown.select("record_id", "can_id", "vin", "data", "processed_at")
+        intact_frames(records.where(~decode.is_from(SENSORS)))
+        .select("record_id", "can_id", "vin", "data", "processed_at")
         .distinct()
         .groupBy("can_id")
         .agg(
@@ -118,8 +124,16 @@ def unknown_id_census(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def unknown_id_census(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the bus ids that the decoder does not know, to decide which of them to add."""
+    return describe_unknown_ids(read_input(spark, data_dir, "can_frames"))
+
+
 def first_arrivals(records: DataFrame) -> DataFrame:
-    """One record per vehicle and payload, the first to arrive, with its numbers of ``deliveries`` and ``sends``."""
+    """One record per vehicle and payload, the first to arrive.
+
+    ``deliveries`` counts all its copies, and ``sends`` those that came under a record id of their own.
+    """
     sends = records.groupBy("vin", "payload", "record_id", "processed_at").agg(F.count("*").alias("deliveries"))
     # This aggregate sorts its input, and payloads differ in their first bytes where vins do not.
     frames = sends.groupBy("payload", "vin").agg(
@@ -131,7 +145,7 @@ def first_arrivals(records: DataFrame) -> DataFrame:
 
 
 def deduplicate_frames(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store each readable frame once, however often it was redelivered or resent, and return the stored frames."""
+    """Store each readable frame once, however often it was redelivered or resent."""
     readable = read_input(spark, data_dir, "can_frames").where(decode.is_readable())
     kept = Warehouse(spark, output_dir).table(UNIQUE_TABLE).replace(first_arrivals(readable)).read()
     payload_hex = decode.payload_hex().alias("payload_hex")

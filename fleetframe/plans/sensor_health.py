@@ -5,43 +5,38 @@ from pyspark.sql import functions as F
 
 from fleetframe.functions import decode, geo
 from fleetframe.functions.clock import HOUR, MILLISECOND
-from fleetframe.functions.layout import GPS, RPM, SENSORS, SPEED
+from fleetframe.functions.layout import GPS, RPM, SENSORS, SPEED, Sensor
 from fleetframe.operators import align
 from fleetframe.operators.frames import samples, vehicle_frames
 from fleetframe.operators.runs import Runs
 from fleetframe.operators.timeline import Measure, sample_timeline
 from fleetframe.sources.inputs import read_input
 
-MIN_MISSED_MOMENTS = 3
-MIN_STUCK_SAMPLES = 8
-MAX_STUCK_GAP_MS = 300_000
-MIN_JUMP_KM = 0.1
 
+def _missed_moments(sensor: Sensor) -> Measure:
+    witness = RPM if sensor is SPEED else SPEED
+    return Measure(F.sum, F.expr(f"bigint({align.has_column(witness)} AND NOT {align.has_column(sensor)})"))
 
-def sensor_dropouts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gaps between two frames of a sensor during which its vehicle was heard at least three times.
+
+def find_dropouts(records: DataFrame, min_missed: int = 3) -> DataFrame:
+    """Gaps between two frames of a sensor during which its vehicle was heard at least ``min_missed`` times.
 
     The speed sensor is the witness that the vehicle was sending; its own witness is the engine speed.
+    Each moment gets a running count of those missed before it, so a gap's count is a difference.
     """
     timeline = sample_timeline()
-    missed = {}
-    for sensor in SENSORS:
-        witness = RPM if sensor is SPEED else SPEED
-        is_missed = f"{align.has_column(witness)} AND NOT {align.has_column(sensor)}"
-        missed[f"missed_{sensor.name}"] = Measure(F.sum, F.expr(f"CAST({is_missed} AS BIGINT)"))
-    moments = timeline.with_earlier(align.presence(vehicle_frames(read_input(spark, data_dir, "can_frames"))), **missed)
+    missed = {f"missed_{sensor.name}": _missed_moments(sensor) for sensor in SENSORS}
+    moments = timeline.with_earlier(align.presence(vehicle_frames(records)), **missed)
 
     # A gap can only begin or end where the set of reporting sensors changes, which leaves few moments.
     mask = F.col("sensor_mask")
-    is_steady = mask.eqNullSafe(F.lag(mask).over(timeline.in_slice)) & mask.eqNullSafe(
-        F.lead(mask).over(timeline.in_slice)
-    )
+    mask_before, mask_after = F.lag(mask).over(timeline.in_slice), F.lead(mask).over(timeline.in_slice)
     per_sensor = ", ".join(
         f"'{sensor.name}', {align.has_column(sensor)}, coalesce({missed_so_far}, 0)"
         for sensor, missed_so_far in zip(SENSORS, missed, strict=True)
     )
     heard = (
-        moments.withColumn("is_steady", is_steady)
+        moments.withColumn("is_steady", mask.eqNullSafe(mask_before) & mask.eqNullSafe(mask_after))
         .where("NOT is_steady")
         .selectExpr("vin", "ts_ms", f"stack({len(SENSORS)}, {per_sensor}) AS (sensor_type, is_heard, missed_so_far)")
         .where("is_heard")
@@ -53,19 +48,22 @@ def sensor_dropouts(spark: SparkSession, data_dir: str) -> DataFrame:
             "missed": F.col("missed_so_far") - F.lag("missed_so_far").over(window),
         },
     )
-    return gaps.where(f"missed >= {MIN_MISSED_MOMENTS}").selectExpr(
+    return gaps.where(f"missed >= {min_missed}").selectExpr(
         "vin", "sensor_type", "gap_start_ms", "ts_ms AS gap_end_ms", "missed"
     )
 
 
-def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stretches of at least eight samples in which speed or engine speed showed one value other than 0."""
-    values = samples(read_input(spark, data_dir, "can_frames"), [SPEED, RPM]).selectExpr(
-        "vin", "can_id", "ts_ms", "coalesce(speed_kmh, rpm) AS value"
-    )
-    runs = Runs(sample_timeline("can_id"), MAX_STUCK_GAP_MS, "value").summarise(
+def sensor_dropouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find stretches where one sensor fell silent while its vehicle kept sending."""
+    return find_dropouts(read_input(spark, data_dir, "can_frames"))
+
+
+def find_stuck_values(records: DataFrame, min_samples: int = 8, max_gap_ms: int = 300_000) -> DataFrame:
+    """Runs of ``min_samples`` or more in which speed or engine speed showed one value; 0 is just standing still."""
+    values = samples(records, [SPEED, RPM]).selectExpr("vin", "can_id", "ts_ms", "coalesce(speed_kmh, rpm) AS value")
+    runs = Runs(sample_timeline("can_id"), max_gap_ms, "value").summarise(
         values,
-        keep=f"run_rows >= {MIN_STUCK_SAMPLES} AND stuck_value <> 0",
+        keep=f"run_rows >= {min_samples} AND stuck_value <> 0",
         stuck_value=Measure(F.max, F.col("value")),
     )
     return runs.withColumn("sensor_type", decode.sensor_type()).selectExpr(
@@ -73,10 +71,18 @@ def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def gps_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Positions more than 100 metres from the one before that could only be reached above 300 km/h."""
+def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find speed and engine speed sensors that froze on one value."""
+    return find_stuck_values(read_input(spark, data_dir, "can_frames"))
+
+
+def find_jumps(records: DataFrame, min_km: float = 0.1, max_kmh: float = geo.FASTEST_DRIVE_KMH) -> DataFrame:
+    """Positions more than ``min_km`` from the one before that could only be reached above ``max_kmh``.
+
+    A single stray position usually gives two rows: the jump there and the jump back.
+    """
     fixes = (
-        samples(read_input(spark, data_dir, "can_frames"), [GPS])
+        samples(records, [GPS])
         .where(geo.is_on_globe())
         .select("vin", "ts_ms", F.struct("latitude", "longitude").alias("position"))
     )
@@ -86,6 +92,11 @@ def gps_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         hops.withColumn("distance_km", geo.distance_km("origin", "position"))
         .withColumn("implied_kmh", F.expr(f"distance_km / ((ts_ms - previous_ms) / {HOUR // MILLISECOND})"))
-        .where(f"distance_km > {MIN_JUMP_KM} AND implied_kmh > {geo.FASTEST_DRIVE_KMH}")
+        .where(f"distance_km > {min_km} AND implied_kmh > {max_kmh}")
         .select("vin", "ts_ms", "previous_ms", "distance_km", "implied_kmh")
     )
+
+
+def gps_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag changes of position that no vehicle could have driven."""
+    return find_jumps(read_input(spark, data_dir, "can_frames"))

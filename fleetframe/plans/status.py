@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Callable, Mapping
-from functools import partial
+from functools import partial, reduce
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -17,6 +17,19 @@ FLOW_TABLES = ("can_frames", "frame_extract", "wide_history", "summary_extract")
 logger = logging.getLogger(__name__)
 
 
+def table_sizes(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Rows and columns of tables that are already open, as one query."""
+    sizes = (
+        table.agg(
+            F.lit(name).alias("table_name"),
+            F.count("*").alias("row_count"),
+            F.lit(len(table.columns)).alias("column_count"),
+        )
+        for name, table in tables.items()
+    )
+    return reduce(DataFrame.union, sizes)
+
+
 def _measure(name: str, open_table: Callable[[], DataFrame]) -> tuple[str, int | None, int | None]:
     try:
         table = open_table()
@@ -41,7 +54,7 @@ def measure_tables(spark: SparkSession, tables: Mapping[str, Callable[[], DataFr
 
 
 def table_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows and columns of each table between the stream and the reports."""
+    """Report rows and columns of each table between the stream and the reports; nulls if it cannot be read."""
     return measure_tables(
         spark, {name: partial(read_input, spark, data_dir, name, declared=False) for name in FLOW_TABLES}
     )

@@ -1,44 +1,43 @@
 """Window summaries in batch, and upkeep of the stored minute summary."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetframe.functions.clock import HOUR, MINUTE, period_start, seconds_between
+from fleetframe.functions.clock import DAY, HOUR, MINUTE, period_start, seconds_between
 from fleetframe.operators.frames import readable_frames
 from fleetframe.operators.summary import (
     SUMMARY_COLUMNS,
     SUMMARY_SENSORS,
     event_time_rollups,
     measures_as_doubles,
+    newest_first,
     window_summary,
 )
+from fleetframe.operators.timeline import Timeline
 from fleetframe.sources.inputs import SUMMARY_KEY, read_input
 from fleetframe.sources.tables import Table
-from fleetframe.sources.warehouse import Warehouse, figures
+from fleetframe.sources.warehouse import Warehouse
 
 MERGED_TABLE = "minute_summary_merged"
 CHANGE_LOG_TABLE = "minute_summary_log"
 WINDOW_MINUTES = (1, 5, 60)
 
 
-def _summarised_frames(spark: SparkSession, data_dir: str) -> DataFrame:
-    return readable_frames(read_input(spark, data_dir, "can_frames"), SUMMARY_SENSORS)
-
-
 def minute_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The summary per sensor and minute of arrival in one batch: what the summary stream keeps up to date."""
-    return window_summary(_summarised_frames(spark, data_dir), "processed_at")
+    """Summarise speed, engine speed and fuel per minute of arrival in one batch, as the summary stream does live."""
+    return window_summary(readable_frames(read_input(spark, data_dir, "can_frames"), SUMMARY_SENSORS), "processed_at")
 
 
 def event_time_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The summary per sensor by event time, in windows of one minute, five minutes and one hour."""
-    return event_time_rollups(_summarised_frames(spark, data_dir), WINDOW_MINUTES)
+    """Summarise speed, engine speed and fuel by event time, in windows of one minute, five minutes and one hour."""
+    frames = readable_frames(read_input(spark, data_dir, "can_frames"), SUMMARY_SENSORS)
+    return event_time_rollups(frames, WINDOW_MINUTES)
 
 
-def window_clock_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per sensor and minute, frame counts and means by arrival time beside those by event time."""
+def compare_clocks(records: DataFrame) -> DataFrame:
+    """Per sensor and minute: count and mean of the frames that arrived in it, and of those that happened in it."""
     minute_pairs = (
-        _summarised_frames(spark, data_dir)
+        readable_frames(records, SUMMARY_SENSORS)
         .groupBy(
             "sensor_type",
             period_start("processed_at", MINUTE).alias("arrived"),
@@ -46,6 +45,10 @@ def window_clock_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .agg(F.expr("count(*) AS frames"), F.expr("sum(coalesce(speed_kmh, rpm, fuel_pct)) AS total"))
     )
+
+    def mean_where(condition: str) -> Column:
+        return F.expr(f"sum(total) FILTER (WHERE {condition}) / sum(frames) FILTER (WHERE {condition})")
+
     return (
         minute_pairs.selectExpr("*", "stack(2, arrived, true, happened, false) AS (window_start, by_arrival)")
         .groupBy(*SUMMARY_KEY)
@@ -53,12 +56,17 @@ def window_clock_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
             F.expr("sum(IF(by_arrival, frames, 0)) AS arrival_count"),
             F.expr("sum(IF(by_arrival, 0, frames)) AS event_count"),
             F.expr("sum(IF(by_arrival AND arrived = happened, frames, 0)) AS both_count"),
-            F.expr("sum(total) FILTER (WHERE by_arrival) / sum(frames) FILTER (WHERE by_arrival) AS arrival_mean"),
-            F.expr("sum(total) FILTER (WHERE NOT by_arrival) / sum(frames) FILTER (WHERE NOT by_arrival) AS event_mean"),
+            mean_where("by_arrival").alias("arrival_mean"),
+            mean_where("NOT by_arrival").alias("event_mean"),
         )
     )
 
 
+def window_clock_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show where the minute summary by arrival time differs from the one by event time."""
+    return compare_clocks(read_input(spark, data_dir, "can_frames"))
+
+
 def _newest_versions(rows: DataFrame, **also: str) -> DataFrame:
     """Per summary key, the row with the greatest ``change_id`` and the aggregates in ``also``.
 
@@ -95,7 +103,10 @@ def upsert_changes(table: Table, changes: DataFrame) -> None:
 
 
 def summary_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The stored summary after the stream's upserts, each row marked as kept, updated or inserted."""
+    """Store the summary's snapshot and apply the stream's upserts to it; the greatest change id wins.
+
+    Returns the stored rows, each with the ``outcome`` kept, updated or inserted.
+    """
     table = Warehouse(spark, output_dir).table(MERGED_TABLE)
     store_snapshot(table, read_input(spark, data_dir, "summary_extract"))
     upsert_changes(table, read_input(spark, data_dir, "summary_changes"))
@@ -113,29 +124,70 @@ def compact_change_log(log: Table) -> dict[str, int]:
 
 
 def compact_summary_changes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The summary's change log shrunk to one row per key, with how long each window kept changing."""
+    """Store the summary's change log and shrink it to the newest version of each key.
+
+    ``settle_seconds`` shows how long after its end a window last changed. The rows before and after
+    go to the report ``change_log_compaction``.
+    """
     warehouse = Warehouse(spark, output_dir)
     changes = read_input(spark, data_dir, "summary_changes").selectExpr("*", "1L AS versions")
     log = warehouse.table(CHANGE_LOG_TABLE).replace(changes)
-    warehouse.deliver(change_log_compaction=figures(spark, **compact_change_log(log)))
+    warehouse.deliver_figures("change_log_compaction", **compact_change_log(log))
     settle_seconds = seconds_between("window_end", "committed_at").alias("settle_seconds")
     return measures_as_doubles(log.read()).select(*SUMMARY_COLUMNS, "change_id", "versions", settle_seconds)
 
 
-def summary_hourly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly figures from the current minute summaries, with means weighted by frame count."""
-    snapshot, changes = (read_input(spark, data_dir, name) for name in ("summary_extract", "summary_changes"))
-    current = measures_as_doubles(_newest_versions(_as_versions(snapshot).unionByName(_as_versions(changes))))
+def current_summary(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
+    """The newest version of every summary row, without storing the merge."""
+    versions = _as_versions(snapshot).unionByName(_as_versions(changes))
+    return measures_as_doubles(_newest_versions(versions)).select(*SUMMARY_COLUMNS)
+
 
-    def weighted_mean(name: str) -> str:
+def _read_current_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return current_summary(*(read_input(spark, data_dir, name) for name in ("summary_extract", "summary_changes")))
+
+
+def summary_full(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the whole minute summary as it stands after all upserts, unrounded and newest first."""
+    return newest_first(_read_current_summary(spark, data_dir))
+
+
+def roll_up_to_hours(summary: DataFrame) -> DataFrame:
+    """Hourly figures from minute rows, with the means weighted by frame count."""
+
+    def weighted_mean(name: str) -> Column:
         counted = f"FILTER (WHERE {name} IS NOT NULL AND frame_count > 0)"
-        return f"sum({name} * frame_count) {counted} / sum(frame_count) {counted} AS {name}"
+        return F.expr(f"sum({name} * frame_count) {counted} / sum(frame_count) {counted} AS {name}")
 
-    return current.groupBy(period_start("window_start", HOUR).alias("hour_start"), "sensor_type").agg(
+    return summary.groupBy(period_start("window_start", HOUR).alias("hour_start"), "sensor_type").agg(
         F.count("*").alias("minute_rows"),
         F.sum("frame_count").alias("frame_count"),
-        F.expr(weighted_mean("avg_speed_kmh")),
+        weighted_mean("avg_speed_kmh"),
         F.max("max_speed_kmh").alias("max_speed_kmh"),
-        F.expr(weighted_mean("avg_rpm")),
+        weighted_mean("avg_rpm"),
         F.min("min_fuel_pct").alias("min_fuel_pct"),
     )
+
+
+def summary_hourly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Roll the current minute summary up to hours, without reading the frames again."""
+    return roll_up_to_hours(_read_current_summary(spark, data_dir))
+
+
+def find_gaps(summary: DataFrame) -> DataFrame:
+    """Per sensor, the stretches without a row from the end of one window to the start of the next."""
+    windows = Timeline(("sensor_type",), "start_us", DAY).with_neighbours(
+        summary.withColumn("start_us", F.unix_micros("window_start")),
+        lambda in_order: {"gap_start": F.lag("window_end").over(in_order)},
+    )
+    return windows.where("gap_start < window_start").selectExpr(
+        "sensor_type",
+        "gap_start",
+        "window_start AS gap_end",
+        f"(start_us - unix_micros(gap_start)) DIV {MINUTE} AS missing_minutes",
+    )
+
+
+def summary_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the minutes that the current summary lacks, which mark outages of the feed or need a backfill."""
+    return find_gaps(_read_current_summary(spark, data_dir))

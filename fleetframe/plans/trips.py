@@ -10,8 +10,6 @@ from fleetframe.operators.runs import Runs
 from fleetframe.operators.timeline import Measure, reading_timeline
 from fleetframe.sources.inputs import read_input
 
-MIN_IDLE = 60 * SECOND
-
 
 def _with_hop(rows: DataFrame, window: WindowSpec, leaving: str, reaching: str, since: str) -> DataFrame:
     """Add ``hop_km``, from the last fix ``leaving`` an earlier row to the fix ``reaching`` this one.
@@ -28,9 +26,9 @@ def _with_hop(rows: DataFrame, window: WindowSpec, leaving: str, reaching: str,
     )
 
 
-def trip_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each vehicle's readings cut into numbered trips at gaps over five minutes, with distance and speeds."""
-    readings = latest_readings(read_input(spark, data_dir, "sensor_readings")).select(
+def cut_into_trips(readings: DataFrame) -> DataFrame:
+    """One row per trip, numbered per vehicle, with its plausible speeds and the distance along its position fixes."""
+    moments = latest_readings(readings).select(
         "vin",
         "ts_us",
         F.when(has_plausible_speed(), F.col("speed_kmh")).alias("speed"),
@@ -44,7 +42,7 @@ def trip_segments(spark: SparkSession, data_dir: str) -> DataFrame:
         "max_speed_kmh": Measure(F.max, F.col("speed")),
     }
     pieces = runs.pieces(
-        _with_hop(runs.cut(readings), runs.timeline.in_slice, "fix", "fix", since="piece_start"),
+        _with_hop(runs.cut(moments), runs.timeline.in_slice, "fix", "fix", since="piece_start"),
         first_fix=Measure(F.min, F.col("fix")),
         last_fix=Measure(F.max, F.col("fix")),
         **measures,
@@ -65,16 +63,21 @@ def trip_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def idle_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stretches of at least a minute in which a vehicle stood with its engine running."""
-    readings = (
-        latest_readings(read_input(spark, data_dir, "sensor_readings"))
+def trip_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut each vehicle's readings into trips at gaps of over five minutes."""
+    return cut_into_trips(read_input(spark, data_dir, "sensor_readings"))
+
+
+def find_idling(readings: DataFrame, min_seconds: int = 60) -> DataFrame:
+    """Runs of ``min_seconds`` or more with an engine speed but no road speed. Readings that lack either are skipped."""
+    states = (
+        latest_readings(readings)
         .where("speed_kmh IS NOT NULL AND rpm IS NOT NULL")
         .selectExpr("vin", "ts_us", "rpm", "speed_kmh = 0 AND rpm > 0 AS idles")
     )
     episodes = Runs(reading_timeline(), TRIP_GAP, "idles").summarise(
-        readings,
-        keep=f"is_idle AND run_end - run_start >= {MIN_IDLE}",
+        states,
+        keep=f"is_idle AND run_end - run_start >= {min_seconds * SECOND}",
         is_idle=Measure(F.max, F.col("idles")),
         rpm_sum=Measure(F.sum, F.col("rpm")),
     )
@@ -86,3 +89,8 @@ def idle_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
         "run_rows AS readings",
         "rpm_sum / run_rows AS avg_rpm",
     )
+
+
+def idle_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find stretches of at least a minute in which a vehicle stood with its engine running."""
+    return find_idling(read_input(spark, data_dir, "sensor_readings"))

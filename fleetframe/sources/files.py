@@ -36,15 +36,28 @@ class Location:
         system, _ = self._hadoop()
         return system.getUri().getScheme() == "file"
 
-    def numbered(self, label: str) -> list[int]:
-        """The numbers of the entries named ``label=<number>``, ascending."""
+    def size(self) -> int:
+        """The bytes of the file, or of all files under the folder."""
         system, path = self._hadoop()
-        if not system.exists(path):
+        return system.getContentSummary(path).getLength()
+
+    def names(self) -> list[str]:
+        """The names of the folder's entries; none if there is no such folder."""
+        system, path = self._hadoop()
+        if not system.isDirectory(path):
             return []
-        # Joined in the JVM, the listing takes one call however many entries there are.
         entries = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(path))
+        if not entries:
+            return []
+        # Rendered in the JVM as "{folder/a,folder/b}", the listing takes one call however long it is.
         listing = self._java("org.apache.commons.lang3.ArrayUtils").toString(entries)
-        return sorted(int(number) for number in re.findall(rf"/{label}=(-?\d+)[,}}]", listing))
+        prefix = entries[0].toString().removesuffix(entries[0].getName())
+        return sorted(listing[1:-1].removeprefix(prefix).split(f",{prefix}"))
+
+    def numbered(self, label: str) -> list[int]:
+        """The numbers of the entries named ``label=<number>``, ascending."""
+        matches = (re.fullmatch(rf"{label}=(-?\d+)", name) for name in self.names())
+        return sorted(int(match[1]) for match in matches if match)
 
     def next_numbered(self, label: str) -> "Location":
         return self / f"{label}={max(self.numbered(label), default=-1) + 1}"
@@ -74,14 +87,16 @@ class Location:
         for status in system.listStatus(path):
             system.setTimes(status.getPath(), now_ms, -1)
 
-    def write_text(self, text: str) -> None:
-        """Create a small file; an existing one is an error."""
-        system, path = self._hadoop()
+    def publish_text(self, name: str, text: str) -> None:
+        """Add a small file to the folder, such that no reader sees half of it."""
+        pending = self.hidden_child()
+        system, path = pending._hadoop()
         stream = system.create(path, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
+        pending.publish_as(self / name)
 
     def read_text(self) -> str:
         system, path = self._hadoop()

@@ -1,16 +1,19 @@
 """The input tables and their declared schemas.
 
-An input is the Parquet file or folder ``<data_dir>/<name>.parquet``. A warehouse can stand in for a
-data folder, so that each job can read what the one before it has written.
+A job's ``data_dir`` is one of three things:
+
+* a folder in which each input is the Parquet file or folder ``<name>.parquet``;
+* a warehouse, so that a job can read what the one before it has written;
+* for batch jobs, ``catalog:<schema>``, a schema of the session's catalog with a table for each input.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetframe.functions.layout import NUMERIC_COLUMNS, SIGNAL_NAMES
 from fleetframe.sources.files import Location
-from fleetframe.sources.tables import Table
-from fleetframe.sources.warehouse import RECORDS_TABLE, SUMMARY_TABLE, WIDE_TABLE
+from fleetframe.sources.warehouse import DECODED_TABLE, RECORDS_TABLE, SUMMARY_TABLE, WIDE_TABLE, Warehouse
 
+CATALOG_PREFIX = "catalog:"
 SUMMARY_KEY = ("window_start", "sensor_type")
 SUMMARY_MEASURES = ("avg_speed_kmh", "max_speed_kmh", "avg_rpm", "min_fuel_pct")
 
@@ -41,24 +44,31 @@ SCHEMAS = {
     "battery_checks": "check_id bigint, vin string, checked_at timestamp, failed boolean",
 }
 
-_WAREHOUSE_NAMES = {"can_frames": RECORDS_TABLE, "wide_history": WIDE_TABLE, "summary_extract": SUMMARY_TABLE}
-
-
-def input_location(spark: SparkSession, data_dir: str, name: str) -> Location:
-    return Location(spark, data_dir) / f"{name}.parquet"
-
-
-def stored_input(spark: SparkSession, data_dir: str, name: str) -> Table | None:
-    """The table that stands in for the input when ``data_dir`` is a warehouse."""
-    if name not in _WAREHOUSE_NAMES:
-        return None
-    table = Table(Location(spark, data_dir) / _WAREHOUSE_NAMES[name])
-    return table if table.exists() else None
+# The warehouse table that stands in for an input.
+_STAND_INS = {
+    "can_frames": RECORDS_TABLE,
+    "frame_extract": DECODED_TABLE,
+    "wide_history": WIDE_TABLE,
+    "summary_extract": SUMMARY_TABLE,
+}
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str, declared: bool = True) -> DataFrame:
-    """An input table, with its declared schema or else with the one that its files have."""
-    if table := stored_input(spark, data_dir, name):
-        return table.read()
+    """An input table. Files are read with the ``declared`` schema, or else with the one that they have."""
+    data_dir = str(data_dir)
+    if data_dir.startswith(CATALOG_PREFIX):
+        return spark.table(f"{data_dir.removeprefix(CATALOG_PREFIX)}.{name}")
+    warehouse = Warehouse(spark, data_dir)
+    if name in _STAND_INS and warehouse.has(_STAND_INS[name]):
+        return warehouse.read(_STAND_INS[name])
     reader = spark.read.schema(SCHEMAS[name]) if declared else spark.read
-    return reader.parquet(input_location(spark, data_dir, name).path)
+    return reader.parquet((warehouse.root / f"{name}.parquet").path)
+
+
+def record_location(spark: SparkSession, data_dir: str) -> Location:
+    """The record files that a stream follows: those of a data folder, or those published in a warehouse."""
+    if str(data_dir).startswith(CATALOG_PREFIX):
+        raise ValueError("streaming jobs follow a folder; give a table's stream to their start functions instead")
+    warehouse = Warehouse(spark, data_dir)
+    published = warehouse.table(RECORDS_TABLE)
+    return published.folder() if published.exists() else warehouse.root / "can_frames.parquet"

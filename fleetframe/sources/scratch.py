@@ -1,6 +1,7 @@
 """Scratch space that every executor can reach and that outlives any one of them."""
 
 import tempfile
+from collections.abc import Sequence
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,8 +25,8 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_scratch_root(spark).rstrip('/')}/fleetframe-{purpose}-{uuid4().hex}"
 
 
-def materialise(rows: DataFrame, purpose: str) -> DataFrame:
+def materialise(rows: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write the rows to scratch space and read them back, which fixes them and cuts their lineage."""
     path = new_folder(rows.sparkSession, purpose)
-    rows.write.parquet(path)
+    rows.write.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

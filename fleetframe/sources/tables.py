@@ -7,17 +7,19 @@
     <table>/version=2/commit=8/
 
 Spark writes into a hidden folder, which is then renamed, so readers see all of a write or none of
-it. A replacement is a new version, and readers take the highest. Nothing is ever deleted: queries
-that are still reading an old version keep working, and expiry is left to the storage's own rules.
-A table has one writer at a time.
+it. A replacement is a new version, and readers take the highest. An upsert writes only the changed
+rows, and readers take each key's latest. Nothing is ever deleted: queries that are still reading an
+old version keep working, and expiry is left to the storage's own rules. A table has one writer at a time.
 """
 
 import json
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import LongType, StructField, StructType
 
 from fleetframe.sources.files import Location
@@ -26,6 +28,8 @@ COMMIT = "commit"
 _VERSION = "version"
 _LAYOUT_FILE = "_table.json"
 
+logger = logging.getLogger(__name__)
+
 
 class MissingTableError(FileNotFoundError):
     """A table or source that a job needs has not been created."""
@@ -33,7 +37,10 @@ class MissingTableError(FileNotFoundError):
 
 @dataclass(frozen=True)
 class Layout:
-    """A table's columns. With a ``key``, a row supersedes the rows of earlier commits with that key."""
+    """A table's columns. With a ``key``, a row supersedes the rows of earlier commits with that key.
+
+    The partition columns of a keyed table must follow from its key.
+    """
 
     schema: StructType
     key: Sequence[str] = ()
@@ -51,19 +58,24 @@ class Layout:
         stored = json.loads((folder / _LAYOUT_FILE).read_text())
         return cls(**{**stored, "schema": StructType.fromJson(stored["schema"])})
 
-    def to_json(self) -> str:
-        return json.dumps({**vars(self), "schema": self.schema.jsonValue()})
-
-    @property
-    def schema_with_commit(self) -> StructType:
-        return StructType([*self.schema, StructField(COMMIT, LongType())])
+    def save(self, folder: Location) -> None:
+        folder.publish_text(_LAYOUT_FILE, json.dumps({**vars(self), "schema": self.schema.jsonValue()}))
 
     def write(self, rows: DataFrame, folder: Location) -> None:
-        writer = rows.select(*self.schema.names).write.format(self.file_format)
+        writer = rows.selectExpr(*self.schema.names).write.format(self.file_format)
         writer.partitionBy(*self.partition_by).save(folder.path)
 
 
+def _latest_per_key(history: DataFrame, layout: Layout) -> DataFrame:
+    """A commit has one row per key, so all columns come from one row, and those not asked for are not read."""
+    key = [name for name in layout.schema.names if name in (*layout.key, *layout.partition_by)]
+    values = (F.expr(f"max_by({name}, {COMMIT}) AS {name}") for name in layout.schema.names if name not in key)
+    return history.groupBy(*key).agg(F.max(COMMIT), *values)
+
+
 class Table:
+    """A table that batch jobs and ``foreachBatch`` handlers write."""
+
     def __init__(self, location: Location, file_format: str = "parquet"):
         self.location = location
         self.file_format = file_format
@@ -87,12 +99,13 @@ class Table:
 
         Commit ids must rise. One that has been seen is a replay: nothing is written and the result is False.
         """
-        last = self.last_commit()
-        if last is not None and commit_id <= last:
+        if self.has_seen(commit_id):
+            logger.info("%s already has commit %d", self.location.path, commit_id)
             return False
         version, pending = self.folder(), self.location.hidden_child()
         Layout.load(version).write(rows, pending)
         pending.publish_as(version / f"{COMMIT}={commit_id}")
+        logger.info("wrote commit %d of %s", commit_id, version.path)
         return True
 
     def compact(self) -> None:
@@ -109,50 +122,57 @@ class Table:
     def last_commit(self) -> int | None:
         return max(self.commits(), default=None)
 
+    def has_seen(self, commit_id: int) -> bool:
+        last = self.last_commit()
+        return last is not None and commit_id <= last
+
+    def folder(self) -> Location:
+        """The current version, which any Parquet reader can open."""
+        versions = self.location.numbered(_VERSION)
+        if not versions:
+            raise MissingTableError(f"there is no table at {self.location.path}")
+        return self.location / f"{_VERSION}={versions[-1]}"
+
     def superseded_folders(self) -> list[str]:
         """Earlier versions, which new readers no longer use."""
         return [(self.location / f"{_VERSION}={number}").path for number in self.location.numbered(_VERSION)[:-1]]
 
+    def read(self) -> DataFrame:
+        """The current rows. Filters on key and partition columns reach the files."""
+        version = self.folder()
+        layout = Layout.load(version)
+        rows = self._load(version.spark.read, version)
+        if layout.key and len(version.numbered(COMMIT)) > 1:
+            rows = _latest_per_key(rows, layout)
+        return rows.selectExpr(*layout.schema.names)
+
     def history(self) -> DataFrame:
         """Every stored row, superseded or not, with the id of its commit."""
-        return self._load(self.location.spark.read)
+        return self._load(self.location.spark.read, self.folder())
 
     def read_commit(self, commit_id: int) -> DataFrame:
         """The rows of one commit, without listing the files of the others."""
-        return self._load(self.location.spark.read, f"{COMMIT}={commit_id}").drop(COMMIT)
-
-    def read(self) -> DataFrame:
-        """The current rows. Filters on key and partition columns reach the files."""
-        layout, rows = self.layout(), self.history()
-        if layout.key and len(self.commits()) > 1:
-            newest_first = Window.partitionBy(*layout.partition_by, *layout.key).orderBy(F.desc(COMMIT))
-            rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
-        return rows.select(*layout.schema.names)
+        return self._load(self.location.spark.read, self.folder(), f"{COMMIT}={commit_id}").drop(COMMIT)
 
     def follow(self, **options: str) -> DataFrame:
         """The commits to the current version as a stream, from the first one on."""
-        return self._load(self.location.spark.readStream.options(**options)).drop(COMMIT)
+        return self._load(self.location.spark.readStream.options(**options), self.folder()).drop(COMMIT)
 
-    def folder(self) -> Location:
-        """The current version, which any Parquet reader can open."""
-        versions = self.location.numbered(_VERSION)
-        if not versions:
-            raise MissingTableError(f"there is no table at {self.location.path}")
-        return self.location / f"{_VERSION}={versions[-1]}"
-
-    def _load(self, reader, subfolder: str = "") -> DataFrame:
-        version = self.folder()
+    @staticmethod
+    def _load(reader: DataFrameReader | DataStreamReader, version: Location, subfolder: str = "") -> DataFrame:
         layout = Layout.load(version)
-        reader = reader.format(layout.file_format).schema(layout.schema_with_commit).option("basePath", version.path)
-        return reader.load((version / subfolder).path).select(*layout.schema.names, COMMIT)
+        schema = StructType([*layout.schema, StructField(COMMIT, LongType())])
+        reader = reader.format(layout.file_format).schema(schema).option("basePath", version.path)
+        return reader.load((version / subfolder).path).selectExpr(*schema.names)
 
     def _publish_version(self, layout: Layout, rows: DataFrame | None = None) -> None:
-        pending = self.location.hidden_child()
-        (pending / _LAYOUT_FILE).write_text(layout.to_json())
+        pending, version = self.location.hidden_child(), self.location.next_numbered(_VERSION)
+        layout.save(pending)
         if rows is not None:
             # Keeping the last commit id lets a stream recognise its replays after a compaction.
             layout.write(rows, pending / f"{COMMIT}={max(self.commits(), default=-1)}")
-        pending.publish_as(self.location.next_numbered(_VERSION))
+        pending.publish_as(version)
+        logger.info("wrote %s", version.path)
 
 
 class SinkTable:
@@ -171,9 +191,7 @@ class SinkTable:
     def create(self, schema: StructType, partition_by: Sequence[str] = ()) -> "SinkTable":
         """Create the table, empty, unless it is already there."""
         if not self.exists():
-            pending = self.location.hidden_child()
-            pending.write_text(Layout.of(schema, (), partition_by, self.file_format).to_json())
-            pending.publish_as(self.location / _LAYOUT_FILE)
+            Layout.of(schema, (), partition_by, self.file_format).save(self.location)
         return self
 
     def layout(self) -> Layout:
@@ -188,6 +206,7 @@ class SinkTable:
         """The committed rows as a stream, from the first one on."""
         return self._load(self.location.spark.readStream.options(**options))
 
-    def _load(self, reader) -> DataFrame:
+    def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         layout = self.layout()
-        return reader.format(layout.file_format).schema(layout.schema).load(self.location.path).select(*layout.schema.names)
+        rows = reader.format(layout.file_format).schema(layout.schema).load(self.location.path)
+        return rows.selectExpr(*layout.schema.names)

@@ -1,5 +1,6 @@
 """The one folder under which jobs keep their tables, reports, models and stream checkpoints."""
 
+import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,9 +13,14 @@ from fleetframe.sources.tables import SinkTable, Table
 
 # Tables that one job writes and another reads.
 RECORDS_TABLE = "can_frames"
+DECODED_TABLE = "frames_decoded"
 WIDE_TABLE = "frames_wide"
 SUMMARY_TABLE = "minute_summary"
 
+_REPORTS = "reports"
+
+logger = logging.getLogger(__name__)
+
 
 class Warehouse:
     """Without a ``root``, a new folder in shared scratch space is used, and the job starts from nothing."""
@@ -30,25 +36,42 @@ class Warehouse:
     def sink(self, name: str) -> SinkTable:
         return SinkTable(self.root / name, self.file_format)
 
+    def report(self, name: str) -> Table:
+        return self.table(f"{_REPORTS}/{name}")
+
+    def checkpoint(self, stream: str) -> Location:
+        return self.root / "checkpoints" / stream
+
+    def has(self, name: str) -> bool:
+        return self.sink(name).exists() or self.table(name).exists()
+
     def read(self, name: str) -> DataFrame:
-        """The current rows of a table of either kind."""
+        """The current rows of a table of either kind, or of ``reports/<report>``."""
         sink = self.sink(name)
         return sink.read() if sink.exists() else self.table(name).read()
 
-    def checkpoint(self, stream: str) -> Location:
-        return self.root / "checkpoints" / stream
+    def names(self) -> list[str]:
+        """Everything that ``read`` can open."""
+        reports = [f"{_REPORTS}/{name}" for name in (self.root / _REPORTS).names()]
+        return [name for name in self.root.names() + reports if self.has(name)]
 
-    def report(self, name: str) -> Table:
-        return self.table(f"reports/{name}")
+    def register_views(self) -> None:
+        """Offer each table, as it is now, to ``spark.sql`` under its name, and each report as ``reports_<name>``."""
+        for name in self.names():
+            self.read(name).createOrReplaceTempView(name.replace("/", "_"))
 
     def deliver(self, **reports: DataFrame) -> None:
         """Replace the named reports."""
         run_together(self.spark, (partial(self.report(name).replace, rows) for name, rows in reports.items()))
 
+    def deliver_figures(self, name: str, **values: int | float | str | None) -> None:
+        """Log figures that a job has measured, and make them the one row of the report ``name``."""
+        logger.info("%s: %s", name, ", ".join(f"{figure}={value}" for figure, value in values.items()))
+        self.report(name).replace(figures(self.spark, **values))
+
 
-def figures(spark: SparkSession, **values: int | float | str) -> DataFrame:
-    """Figures that a job has measured, as a one-row report."""
-    types = {int: "bigint", float: "double", str: "string"}
-    return spark.range(0, 1, 1, 1).select(
-        *(F.lit(value).cast(types[type(value)]).alias(name) for name, value in values.items())
-    )
+def figures(spark: SparkSession, **values: int | float | str | None) -> DataFrame:
+    """One row of constants. None stands for a measurement that could not be taken."""
+    types = {int: "bigint", str: "string"}
+    columns = (F.lit(value).cast(types.get(type(value), "double")).alias(name) for name, value in values.items())
+    return spark.range(1, numPartitions=1).select(*columns)

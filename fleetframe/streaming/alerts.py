@@ -1,6 +1,6 @@
 """Events detected on the stream: sagging batteries, engine speed anomalies and hard braking."""
 
-from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fleetframe.functions import decode
@@ -60,14 +60,18 @@ def start_voltage_alerts(streams: Streams, records: DataFrame) -> None:
         next_carry=lambda samples, open_alerts, alerts: alerts.where("cleared_at IS NULL"),
         key=("vin", "opened_at"),
     )
-    samples = settled_samples(records, BATTERY, streams.warehouse, VOLTAGE_ALERT_TABLE)
+    samples = settled_samples(streams, records, BATTERY, VOLTAGE_ALERT_TABLE)
     start_carried(streams, samples.select("vin", "ts_ms", "battery_v"), VOLTAGE_ALERT_TABLE, logic)
 
 
 def stream_low_voltage_alerts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: StreamSettings = CATCH_UP
 ) -> DataFrame:
-    """Alerts that open when a battery falls below 11.8 V and clear when it is back at 12.1 V."""
+    """Raise an alert when a battery falls below 11.8 V, and clear it when it is back at 12.1 V.
+
+    The distance between the two limits keeps a wavering battery from raising alert after alert.
+    Returns one row per alert with its samples and lowest voltage; ``cleared_at`` is null while it is open.
+    """
     warehouse = Warehouse(spark, output_dir)
     return run_in_arrival_order(warehouse, data_dir, VOLTAGE_ALERT_TABLE, [BATTERY], start_voltage_alerts, settings)
 
@@ -76,7 +80,7 @@ def _rpm_anomalies(samples: DataFrame, baselines: DataFrame) -> DataFrame:
     """Carried samples have fewer than a baseline before them, so none of them is judged again."""
     size = BASELINE_SAMPLES
 
-    def baseline(window: WindowSpec) -> dict:
+    def baseline(window: WindowSpec) -> dict[str, Column]:
         recent = window.rowsBetween(-size, -1)
         return {
             "oldest_ms": F.lag("ts_ms", size).over(window),
@@ -115,14 +119,18 @@ def start_rpm_anomalies(streams: Streams, records: DataFrame) -> None:
         results=_rpm_anomalies,
         next_carry=lambda samples, baselines, anomalies: _last_rows(samples.unionByName(baselines), BASELINE_SAMPLES),
     )
-    samples = settled_samples(records, RPM, streams.warehouse, RPM_ANOMALY_TABLE)
+    samples = settled_samples(streams, records, RPM, RPM_ANOMALY_TABLE)
     start_carried(streams, samples.select("vin", "ts_ms", "rpm"), RPM_ANOMALY_TABLE, logic)
 
 
 def stream_rpm_anomalies(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: StreamSettings = CATCH_UP
 ) -> DataFrame:
-    """Engine speeds more than 500 and four standard deviations away from the vehicle's previous twenty."""
+    """Detect engine speeds that break sharply from the vehicle's previous twenty.
+
+    A sample is an anomaly if it lies more than 500 rpm and more than four standard deviations from
+    their mean. Returns the anomalies with that mean and deviation.
+    """
     warehouse = Warehouse(spark, output_dir)
     return run_in_arrival_order(warehouse, data_dir, RPM_ANOMALY_TABLE, [RPM], start_rpm_anomalies, settings)
 
@@ -155,12 +163,12 @@ def start_braking_locations(streams: Streams, records: DataFrame) -> None:
     it. The carry is every vehicle's last fix.
     """
     frames = (
-        on_time(vehicle_frames(records, [ACCEL, GPS]))
+        on_time(streams, vehicle_frames(records, [ACCEL, GPS]))
         .where(f"can_id = {GPS.can_id} OR accel_x <= -{HARSH_ACCEL}")
         .select("vin", "event_time", "can_id", "record_id", "data")
     )
     events = (
-        with_settling_watermark(frames, streams.warehouse, BRAKING_TABLE)
+        with_settling_watermark(streams, frames, BRAKING_TABLE)
         .groupBy("vin", "event_time", align.of_sensor(ACCEL, "record_id").alias("braking_id"))
         .agg(*(F.max_by("data", align.of_sensor(kind, "record_id")).alias(kind.data_column) for kind in (ACCEL, GPS)))
         .selectExpr(
@@ -174,6 +182,10 @@ def start_braking_locations(streams: Streams, records: DataFrame) -> None:
 def stream_braking_locations(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: StreamSettings = CATCH_UP
 ) -> DataFrame:
-    """Every hard-braking frame with the vehicle's latest position from the ten seconds up to it, if there is one."""
+    """Locate hard braking by matching the acceleration stream with the position stream.
+
+    Returns every frame that shows braking at 3 m/s² or more, with the vehicle's latest position
+    from the ten seconds up to it, or with nulls if there is none.
+    """
     warehouse = Warehouse(spark, output_dir)
     return run_in_arrival_order(warehouse, data_dir, BRAKING_TABLE, [ACCEL, GPS], start_braking_locations, settings)

@@ -39,11 +39,12 @@ def start_carried(streams: Streams, settled: DataFrame, name: str, logic: Carrie
     carries = streams.warehouse.table(f"carries/{name}").create(no_carry.schema)
 
     def advance(batch: DataFrame, batch_id: int) -> None:
-        last = carries.last_commit()
-        if last is not None and batch_id <= last:
-            return run_unwritten(batch)
+        if carries.has_seen(batch_id):
+            run_unwritten(batch)
+            return
         try:
             if batch.persist().count():
+                last = carries.last_commit()
                 carry = no_carry if last is None else carries.read_commit(last)
                 output.commit(logic.results(batch, carry), batch_id)
                 carries.commit(logic.next_carry(batch, carry, output.read_commit(batch_id)), batch_id)

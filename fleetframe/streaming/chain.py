@@ -6,22 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetframe.functions.clock import utc_date
+from fleetframe.functions.numbers import BYTES_PER_MB
 from fleetframe.operators.frames import DECODED_COLUMNS, decoded_rows, newest_frames, unreadable_reason
 from fleetframe.operators.summary import is_summarised, newest_first, window_summary
 from fleetframe.sources.files import Location
-from fleetframe.sources.inputs import SUMMARY_KEY
+from fleetframe.sources.inputs import SUMMARY_KEY, record_location
 from fleetframe.sources.tables import MissingTableError
-from fleetframe.sources.warehouse import SUMMARY_TABLE, Warehouse, figures
-from fleetframe.streaming.progress import ProgressLog, observe_arrivals
-from fleetframe.streaming.records import follow_records, record_location
+from fleetframe.sources.warehouse import DECODED_TABLE, SUMMARY_TABLE, Warehouse, figures
+from fleetframe.streaming.progress import commit_metrics, observe_arrivals
+from fleetframe.streaming.records import existing_source, follow_records
 from fleetframe.streaming.replay import run_continuously
 from fleetframe.streaming.runtime import CATCH_UP, Streams, StreamSettings
 
-DECODED_TABLE = "frames_decoded"
 UNREADABLE_TABLE = "frames_unreadable"
 
-# The size and least number of commits when stored records stand in for a live feed.
-_MEASURED_PACE = {"records_per_core": 500_000, "min_waves": 3}
+_REHEARSAL_BYTES_PER_CORE = 8 * BYTES_PER_MB
 
 
 def start_decode(streams: Streams, records: DataFrame) -> None:
@@ -48,38 +47,42 @@ def start_chain(streams: Streams, records: DataFrame) -> None:
 
 
 def verify_chain(warehouse: Warehouse, source: Location) -> DataFrame:
-    """Compare the decoded and summary tables in one row, and deliver previews of both."""
-    decoded_table, summary_table = warehouse.sink(DECODED_TABLE), warehouse.table(SUMMARY_TABLE)
-    parts = {"source": source, DECODED_TABLE: decoded_table, SUMMARY_TABLE: summary_table}
-    paths = {"source": source.path, **{name: parts[name].location.path for name in (DECODED_TABLE, SUMMARY_TABLE)}}
-    if missing := [f"{name} at {paths[name]}" for name, part in parts.items() if not part.exists()]:
-        raise MissingTableError(f"the stream chain lacks {', '.join(missing)}")
-
-    decoded, summary = decoded_table.read(), summary_table.read()
+    """Compare the stored decoded and summary tables in one row, and deliver previews of both.
+
+    It only reads, so it can be called while the streams are running elsewhere.
+    """
+    tables = (DECODED_TABLE, SUMMARY_TABLE)
+    paths = {"source": existing_source(source).path, **{name: (warehouse.root / name).path for name in tables}}
+    if missing := [paths[name] for name in tables if not warehouse.has(name)]:
+        raise MissingTableError(f"the stream chain has no table at {' or '.join(missing)}")
+
+    decoded, summary = map(warehouse.read, tables)
     warehouse.deliver(
         chain_objects=figures(warehouse.spark, **paths).unpivot([], list(paths), "name", "path"),
         chain_newest_frames=newest_frames(decoded),
         chain_summary=newest_first(summary),
     )
-    of_decoded = decoded.agg(
-        F.count("*").alias("decoded_rows"),
+    both = decoded.select("ts_ms", "sensor_type").unionByName(
+        summary.select("window_start", "frame_count"), allowMissingColumns=True
+    )
+    return both.agg(
+        F.count("ts_ms").alias("decoded_rows"),
+        F.count("window_start").alias("summary_rows"),
         F.count_if(is_summarised()).alias("eligible_frames"),
+        F.coalesce(F.sum("frame_count"), F.lit(0)).alias("summarised_frames"),
         F.max("ts_ms").alias("latest_ts_ms"),
+        F.max("window_start").alias("latest_window_start"),
     )
-    of_summary = summary.selectExpr(
-        "count(*) AS summary_rows",
-        "coalesce(sum(frame_count), 0) AS summarised_frames",
-        "max(window_start) AS latest_window_start",
-    )
-    side_by_side = (name for pair in zip(of_decoded.columns, of_summary.columns, strict=True) for name in pair)
-    both = of_decoded.unionByName(of_summary, allowMissingColumns=True)
-    return both.agg(*(F.max(name).alias(name) for name in side_by_side))
 
 
 def stream_decode_append(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: StreamSettings = CATCH_UP
 ) -> DataFrame:
-    """Decode the record stream into the append-only decoded table, and return that table."""
+    """Decode the record stream into the append-only decoded table.
+
+    Every readable frame gives one typed row, repeats and wrong checksums included. Other records go
+    to the table ``frames_unreadable``. Returns the decoded table.
+    """
     with Streams(Warehouse(spark, output_dir), settings) as streams:
         start_decode(streams, follow_records(streams, data_dir))
     return streams.warehouse.read(DECODED_TABLE).select(*DECODED_COLUMNS)
@@ -88,24 +91,37 @@ def stream_decode_append(
 def stream_summary_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: StreamSettings = CATCH_UP
 ) -> DataFrame:
-    """Keep the summary per sensor and minute of arrival up to date in a keyed table, and return that table."""
+    """Decode the record stream and keep a summary per sensor and minute of arrival up to date.
+
+    Each commit upserts the windows that it has changed. Returns the summary table.
+    """
     with Streams(Warehouse(spark, output_dir), settings) as streams:
         start_chain(streams, follow_records(streams, data_dir))
     return streams.warehouse.read(SUMMARY_TABLE)
 
 
-def stream_verification_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Bring the decoded and summary tables up to date, and show in one row that they are filled and agree."""
-    with Streams(Warehouse(spark, output_dir)) as streams:
-        start_chain(streams, follow_records(streams, data_dir))
-    return verify_chain(streams.warehouse, record_location(streams, data_dir))
+def stream_verification_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, catch_up: bool = True
+) -> DataFrame:
+    """Show in one row that the decoded and summary tables are filled and agree.
+
+    They agree if ``summarised_frames`` equals ``eligible_frames``. The streams are first run to the
+    end of their input; switch ``catch_up`` off if they are running elsewhere.
+    """
+    warehouse = Warehouse(spark, output_dir)
+    if catch_up:
+        with Streams(warehouse) as streams:
+            start_chain(streams, follow_records(streams, data_dir))
+    return verify_chain(warehouse, record_location(spark, data_dir))
 
 
 def stream_progress_metrics(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: StreamSettings = CATCH_UP
 ) -> DataFrame:
-    """Run the decode and summary streams, and return their rates, state size and latency at every commit."""
-    warehouse, settings = Warehouse(spark, output_dir), replace(settings, count_state_rows=True)
-    with ProgressLog(warehouse) as log:
-        run_continuously(warehouse, data_dir, DECODED_TABLE, log.watching(start_chain), settings, **_MEASURED_PACE)
-    return log.commit_metrics()
+    """Run the decode and summary streams, recording rates, state size and latency at every commit.
+
+    Returns one row per stream and commit. Any other streaming job keeps the same log with ``record_progress``.
+    """
+    warehouse, settings = Warehouse(spark, output_dir), replace(settings, record_progress=True)
+    run_continuously(warehouse, data_dir, DECODED_TABLE, start_chain, settings, _REHEARSAL_BYTES_PER_CORE)
+    return commit_metrics(warehouse)

@@ -15,8 +15,7 @@ from fleetframe.functions.layout import MAX_TS_MS, Sensor
 from fleetframe.operators.frames import vehicle_frames
 from fleetframe.sources.files import Location
 from fleetframe.sources.warehouse import Warehouse
-
-ALLOWED_LATENESS_SECONDS = 600
+from fleetframe.streaming.runtime import Streams
 
 _LAG_US = "unix_micros(processed_at) - unix_micros(event_time)"
 _END_SIGNAL = "end_of_input"
@@ -24,24 +23,25 @@ _END_OF_TIME = f"timestamp_micros({MAX_TS_MS * MILLISECOND + DAY})"
 
 
 def is_early() -> Column:
+    """Whether a frame arrived before its own time, which only a wrong clock allows."""
     return F.expr(f"{_LAG_US} < 0")
 
 
-def is_late() -> Column:
-    return F.expr(f"{_LAG_US} > {ALLOWED_LATENESS_SECONDS * SECOND}")
+def is_late(streams: Streams) -> Column:
+    return F.expr(f"{_LAG_US} > {streams.settings.lateness_seconds * SECOND}")
 
 
-def on_time(frames: DataFrame) -> DataFrame:
-    return frames.where(~is_early() & ~is_late())
+def on_time(streams: Streams, frames: DataFrame) -> DataFrame:
+    return frames.where(~is_early() & ~is_late(streams))
 
 
-def with_window_watermark(frames: DataFrame) -> DataFrame:
+def with_window_watermark(streams: Streams, frames: DataFrame) -> DataFrame:
     """A watermark that closes a window once the allowed lateness has passed since its end."""
-    return frames.withWatermark("event_time", f"{ALLOWED_LATENESS_SECONDS} seconds")
+    return frames.withWatermark("event_time", f"{streams.settings.lateness_seconds} seconds")
 
 
 def _signal_folder(warehouse: Warehouse, stream: str) -> Location:
-    return (warehouse.root / "signals" / stream).make_folder()
+    return warehouse.root / "signals" / stream
 
 
 def has_input_ended(warehouse: Warehouse, stream: str) -> bool:
@@ -51,31 +51,28 @@ def has_input_ended(warehouse: Warehouse, stream: str) -> bool:
 def end_input(warehouse: Warehouse, stream: str) -> None:
     """Tell a stream that no more records will ever come, so that it releases what it is holding back."""
     if not has_input_ended(warehouse, stream):
-        folder = _signal_folder(warehouse, stream)
-        pending = folder.hidden_child()
-        pending.write_text("no more records\n")
-        pending.publish_as(folder / _END_SIGNAL)
+        _signal_folder(warehouse, stream).publish_text(_END_SIGNAL, "no more records\n")
 
 
-def with_settling_watermark(rows: DataFrame, warehouse: Warehouse, stream: str) -> DataFrame:
+def with_settling_watermark(streams: Streams, rows: DataFrame, stream: str) -> DataFrame:
     """A watermark that passes an instant once no frame for it can come any more, or once the input has ended."""
-    signals = warehouse.spark.readStream.text(_signal_folder(warehouse, stream).path)
+    signals = streams.spark.readStream.text(_signal_folder(streams.warehouse, stream).make_folder().path)
     return (
         rows.unionByName(signals.selectExpr(f"{_END_OF_TIME} AS event_time"), allowMissingColumns=True)
         # A frame may use all of the allowed lateness, and Spark drops rows that lie on the watermark.
-        .withWatermark("event_time", f"{ALLOWED_LATENESS_SECONDS} seconds 1 millisecond")
+        .withWatermark("event_time", f"{streams.settings.lateness_seconds} seconds 1 millisecond")
         .where(f"event_time < {_END_OF_TIME}")
     )
 
 
-def settled_samples(records: DataFrame, sensor: Sensor, warehouse: Warehouse, stream: str) -> DataFrame:
+def settled_samples(streams: Streams, records: DataFrame, sensor: Sensor, stream: str) -> DataFrame:
     """One sensor's samples, each released once and only when it can no longer change.
 
     All samples of a micro-batch are later than those of the micro-batches before it.
     """
-    frames = on_time(vehicle_frames(records, [sensor])).select("vin", "event_time", "record_id", "data")
+    frames = on_time(streams, vehicle_frames(records, [sensor])).select("vin", "event_time", "record_id", "data")
     winners = (
-        with_settling_watermark(frames, warehouse, stream)
+        with_settling_watermark(streams, frames, stream)
         .groupBy("vin", "event_time")
         .agg(F.max_by("data", "record_id").alias("data"))
     )

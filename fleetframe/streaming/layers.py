@@ -5,7 +5,6 @@ would mean keeping the whole feed for ever. So they hold no state: a micro-batch
 partitions of the target table that it touches, and with no others.
 """
 
-from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,7 +31,7 @@ GOLD_KEY = ("vin", "window_start")
 GOLD_MEASURES = ("frame_count", "avg_speed_kmh", "max_speed_kmh", "avg_rpm", "min_fuel_pct", "min_battery_v")
 
 # Together with the vin, these fields determine a valid frame's payload.
-_FRAME_KEY = ("vin", "ts_ms", "can_id", "data")
+_FRAME_KEY = ["vin", "ts_ms", "can_id", "data"]
 _MAX_LISTED_DATES = 1_000
 
 # What gold stores so that a minute can be continued: how it is taken from frames, and how two parts merge.
@@ -49,24 +48,29 @@ _GOLD_PARTS = {
 
 
 def _stored_near(table: Table, rows: DataFrame, date: str, ordinal: str) -> DataFrame:
-    """The stored rows on the dates of ``rows`` and within their range of the column ``ordinal``."""
-    extents = rows.groupBy(date).agg(F.min(ordinal), F.max(ordinal)).take(_MAX_LISTED_DATES + 1)
+    """The stored rows on the dates of ``rows`` and within their range of the integer ``ordinal``.
+
+    Both limits become constants in the scan, so other partitions and row groups are not read.
+    """
+    day, place = F.unix_date(date), F.expr(ordinal)
+    extents = rows.groupBy(day).agg(F.min(place), F.max(place)).take(_MAX_LISTED_DATES + 1)
     if not extents:
         return table.read().limit(0)
     if len(extents) > _MAX_LISTED_DATES:
         return table.read()
-    dates, lows, highs = zip(*extents, strict=True)
-    return table.read().where(F.col(date).isin(*dates) & F.col(ordinal).between(min(lows), max(highs)))
+    days, lows, highs = zip(*extents, strict=True)
+    return table.read().where(day.isin(*days) & place.between(min(lows), max(highs)))
 
 
-def _append_unseen(table: Table, rows: DataFrame, batch_id: int, key: Sequence[str], date: str, ordinal: str) -> None:
+def _append_unseen(table: Table, rows: DataFrame, batch_id: int, key: list[str], date: str, ordinal: str) -> None:
     """Append those of the distinct ``rows`` whose key the table does not have yet."""
     if not table.commits():
         table.commit(rows, batch_id)
         return
     try:
-        stored = _stored_near(table, rows.persist(), date, ordinal)
-        table.commit(rows.join(stored, list(key), "left_anti"), batch_id)
+        # An anti join can only broadcast the stored side. The semi join lets a small batch be the one that moves.
+        seen = _stored_near(table, rows.persist(), date, ordinal).join(rows, key, "left_semi")
+        table.commit(rows.join(seen, key, "left_anti"), batch_id)
     finally:
         rows.unpersist()
 
@@ -152,7 +156,7 @@ def start_gold(streams: Streams) -> None:
         parts = new = _gold_parts(batch)
         try:
             if gold.commits():
-                stored = _stored_near(gold, new.persist(), "event_date", "vin")
+                stored = _stored_near(gold, new.persist(), "event_date", "unix_seconds(window_start)")
                 parts = new.unionByName(stored.join(new, list(GOLD_KEY), "left_semi").select(*new.columns))
             gold.commit(_gold_rows(parts), batch_id)
         finally:
@@ -175,7 +179,10 @@ def start_layers(streams: Streams, records: DataFrame) -> None:
 def stream_land_raw(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: StreamSettings = CATCH_UP
 ) -> DataFrame:
-    """Land every record once, unvalidated and stamped with its landing time, and return the landed records."""
+    """Land every record exactly once, unvalidated and stamped with its landing time.
+
+    A record that is delivered again is recognised by its id. Returns the landed records, payloads as hex text.
+    """
     with Streams(Warehouse(spark, output_dir), settings) as streams:
         start_landing(streams, follow_records(streams, data_dir))
     landed = streams.warehouse.read(LANDED_TABLE)
@@ -185,7 +192,12 @@ def stream_land_raw(
 def stream_bronze_silver_gold(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: StreamSettings = CATCH_UP
 ) -> DataFrame:
-    """Stream raw records through bronze and silver into a summary per vehicle and minute, and return that."""
+    """Stream raw records through bronze and silver into a summary per vehicle and minute.
+
+    Bronze keeps every record as it came. Silver has each distinct valid frame of a known sender
+    once, decoded; the other records are quarantined, and counted per rule in the report
+    ``silver_rules``. Returns gold, in which no frame is ever too late for its minute.
+    """
     warehouse = Warehouse(spark, output_dir)
     with Streams(warehouse, settings) as streams:
         start_layers(streams, follow_records(streams, data_dir))

@@ -14,15 +14,14 @@ FEED_TABLE = "live_feed"
 LATENCY_BUDGET_MS = 1_000
 CONSUMERS = {"assistance": (SPEED, ACCEL, GPS), "alarms": (RPM, FUEL, BATTERY)}
 
-# When stored records stand in for a live feed, they come in portions that a core decodes well within the budget.
-_REPLAY_PACE = {"records_per_core": 40_000, "min_waves": 4}
+_REHEARSAL_BYTES_PER_CORE = 512 * 1024  # some 50,000 records, which a core decodes well within the budget
 
 
-def start_live_feed(streams: Streams, records: DataFrame) -> None:
-    """Route valid frames to one folder per consumer. With no state and no shuffle, a commit is a single stage."""
-    routes = " ".join(f"WHEN {sensor.can_id} THEN '{name}'" for name, sensors in CONSUMERS.items() for sensor in sensors)
-    frames = valid_frames(records).selectExpr(
-        f"CASE can_id {routes} END AS consumer",
+def routed_frames(records: DataFrame) -> DataFrame:
+    """The valid frames with their values and the ``consumer`` that needs them."""
+    routes = (f"WHEN {sensor.can_id} THEN '{name}'" for name, sensors in CONSUMERS.items() for sensor in sensors)
+    return valid_frames(records).selectExpr(
+        f"CASE can_id {' '.join(routes)} END AS consumer",
         "record_id",
         "vin",
         "event_time",
@@ -31,19 +30,24 @@ def start_live_feed(streams: Streams, records: DataFrame) -> None:
         "processed_at",
         "received_at",
     )
-    streams.append(frames, FEED_TABLE, partition_by=["consumer"])
+
+
+def start_live_feed(streams: Streams, records: DataFrame) -> None:
+    """Route valid frames to one folder per consumer. With no state and no shuffle, a commit is a single stage."""
+    streams.append(routed_frames(records), FEED_TABLE, partition_by=["consumer"])
 
 
 def stream_low_latency_feed(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: StreamSettings = CATCH_UP
 ) -> DataFrame:
-    """Hand each valid frame to the assistance or alarm consumer as soon as it is received, and return what they got.
+    """Hand each valid frame to the assistance or alarm consumer as soon as it is received.
 
-    ``latency_ms`` runs from a record's receipt to the writing of its consumer's file. The report
-    ``feed_latency`` shows how often that stayed within a second.
+    Run it live with a commit interval of "0 seconds". Returns what the consumers got; ``latency_ms``
+    runs from a record's receipt to the writing of its consumer's file. The report ``feed_latency``
+    shows how often that stayed within a second.
     """
     warehouse = Warehouse(spark, output_dir)
-    run_continuously(warehouse, data_dir, FEED_TABLE, start_live_feed, settings, **_REPLAY_PACE)
+    run_continuously(warehouse, data_dir, FEED_TABLE, start_live_feed, settings, _REHEARSAL_BYTES_PER_CORE)
     handed = warehouse.read(FEED_TABLE).selectExpr(
         "*",
         "_metadata.file_modification_time AS handed_at",

@@ -1,15 +1,15 @@
-"""A lasting record of what Spark reports about each commit of a stream."""
+"""A lasting record of what Spark reports about each commit of a stream. ``record_progress`` switches it on."""
 
 import logging
 import threading
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQueryListener
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
+from fleetframe.sources.files import Location
 from fleetframe.sources.warehouse import Warehouse
-from fleetframe.streaming.replay import Start
-from fleetframe.streaming.runtime import Streams
 
 _FLUSH_TIMEOUT_SECONDS = 60
 
@@ -24,84 +24,83 @@ _PROGRESS_SCHEMA = """
 logger = logging.getLogger(__name__)
 
 
+def query_name(warehouse: Warehouse, stream: str) -> str:
+    """A name that is unique in the session and says which warehouse a progress report belongs to."""
+    return f"{stream}@{warehouse.root.path}"
+
+
+def _log_folder(warehouse: Warehouse) -> Location:
+    return (warehouse.root / "progress").make_folder()
+
+
 def observe_arrivals(rows: DataFrame) -> DataFrame:
     """Have each progress report say when its rows were received and when they had arrived."""
     return rows.observe(
         "arrivals",
-        F.unix_millis(F.min("received_at")).alias("first_received_ms"),
-        F.unix_millis(F.max("processed_at")).alias("last_arrival_ms"),
+        F.expr("unix_millis(min(received_at)) AS first_received_ms"),
+        F.expr("unix_millis(max(processed_at)) AS last_arrival_ms"),
     )
 
 
 class ProgressLog(StreamingQueryListener):
-    """Inside a ``with`` block, stores one JSON file in the warehouse for each commit of the watched streams."""
+    """Stores one JSON file for each commit of a warehouse's streams."""
 
     def __init__(self, warehouse: Warehouse):
         self._warehouse = warehouse
-        self._folder = (warehouse.root / "progress").make_folder()
-        self._watched_runs: set[str] = set()
+        self._folder = _log_folder(warehouse)
         self._ended_runs: set[str] = set()
         self._changed = threading.Condition()
 
-    def __enter__(self) -> "ProgressLog":
-        self._warehouse.spark.streams.addListener(self)
-        return self
-
-    def __exit__(self, error_type, error, traceback) -> None:
-        # Events come on another thread and in order, so a run's end means that all its reports are stored.
-        with self._changed:
-            if not self._changed.wait_for(lambda: self._watched_runs <= self._ended_runs, _FLUSH_TIMEOUT_SECONDS):
-                logger.warning("the last progress reports may be missing from %s", self._folder.path)
-        self._warehouse.spark.streams.removeListener(self)
-
-    def watching(self, start: Start) -> Start:
-        """``start``, such that the log is not closed before the queries that it starts have ended."""
-
-        def start_watched(streams: Streams, records: DataFrame) -> None:
-            start(streams, records)
-            self._watched_runs.update(query.runId for query in streams.queries)
-
-        return start_watched
-
     def onQueryStarted(self, event) -> None:
         """A start has no figures to store."""
 
     def onQueryProgress(self, event) -> None:
         progress = event.progress
-        stream, _, root = (progress.name or "").partition("@")
-        if root == self._warehouse.root.path and "addBatch" in progress.durationMs:
-            (self._folder / f"{stream}-{progress.batchId}.json").write_text(progress.json)
+        stream = (progress.name or "").partition("@")[0]
+        if progress.name == query_name(self._warehouse, stream) and "addBatch" in progress.durationMs:
+            self._folder.publish_text(f"{stream}-{progress.batchId}.json", progress.json)
 
     def onQueryTerminated(self, event) -> None:
         with self._changed:
             self._ended_runs.add(str(event.runId))
             self._changed.notify_all()
 
-    def reports(self) -> DataFrame:
-        reports = self._warehouse.spark.read.schema(_PROGRESS_SCHEMA).json(self._folder.path)
-        return reports.withColumn("stream", F.substring_index("name", "@", 1))
-
-    def commit_metrics(self) -> DataFrame:
-        """One row per stream and commit.
-
-        ``latency_ms`` runs from the receipt of the commit's longest-waiting record, at the head of the
-        chain, to the end of the commit. ``backlog_ms`` is how long ago its newest record had arrived.
-        """
-
-        def of_state(field: str) -> str:
-            return f"aggregate(stateOperators.{field}, 0L, (total, part) -> total + part)"
-
-        return self.reports().selectExpr(
-            "stream",
-            "batchId AS batch_id",
-            "timestamp_millis(unix_millis(timestamp) + durationMs.triggerExecution) AS committed_at",
-            "durationMs.triggerExecution AS duration_ms",
-            "numInputRows AS input_rows",
-            "inputRowsPerSecond AS input_rows_per_sec",
-            "processedRowsPerSecond AS processed_rows_per_sec",
-            f"{of_state('numRowsTotal')} AS state_rows",
-            f"{of_state('memoryUsedBytes')} AS state_bytes",
-            f"{of_state('numRowsDroppedByWatermark')} AS rows_behind_watermark",
-            "unix_millis(committed_at) - observedMetrics.arrivals.first_received_ms AS latency_ms",
-            "unix_millis(committed_at) - observedMetrics.arrivals.last_arrival_ms AS backlog_ms",
-        )
+    def wait_for(self, stopped: Iterable[StreamingQuery]) -> None:
+        """Events come on another thread and in order, so a run's end means that all its reports are stored."""
+        runs = {query.runId for query in stopped}
+        with self._changed:
+            if not self._changed.wait_for(lambda: runs <= self._ended_runs, _FLUSH_TIMEOUT_SECONDS):
+                logger.warning("the last progress reports may be missing from %s", self._folder.path)
+
+
+def progress_reports(warehouse: Warehouse) -> DataFrame:
+    """The stored reports, each with the name of its ``stream``."""
+    reports = warehouse.spark.read.schema(_PROGRESS_SCHEMA).json(_log_folder(warehouse).path)
+    return reports.withColumn("stream", F.substring_index("name", "@", 1))
+
+
+def commit_metrics(warehouse: Warehouse) -> DataFrame:
+    """One row per stream and commit; it can be read while the streams are running.
+
+    ``latency_ms`` runs from the receipt of the commit's longest-waiting record, at the head of the
+    chain, to the end of the commit. ``backlog_ms`` is how long ago its newest record had arrived.
+    Both are null for a stream that does not ``observe_arrivals``.
+    """
+
+    def of_state(field: str) -> str:
+        return f"aggregate(stateOperators.{field}, 0L, (total, part) -> total + part)"
+
+    return progress_reports(warehouse).selectExpr(
+        "stream",
+        "batchId AS batch_id",
+        "timestamp_millis(unix_millis(timestamp) + durationMs.triggerExecution) AS committed_at",
+        "durationMs.triggerExecution AS duration_ms",
+        "numInputRows AS input_rows",
+        "inputRowsPerSecond AS input_rows_per_sec",
+        "processedRowsPerSecond AS processed_rows_per_sec",
+        f"{of_state('numRowsTotal')} AS state_rows",
+        f"{of_state('memoryUsedBytes')} AS state_bytes",
+        f"{of_state('numRowsDroppedByWatermark')} AS rows_behind_watermark",
+        "unix_millis(committed_at) - observedMetrics.arrivals.first_received_ms AS latency_ms",
+        "unix_millis(committed_at) - observedMetrics.arrivals.last_arrival_ms AS backlog_ms",
+    )

@@ -8,29 +8,30 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetframe.sources.files import Location
-from fleetframe.sources.inputs import SCHEMAS, input_location, stored_input
+from fleetframe.sources.inputs import SCHEMAS, record_location
 from fleetframe.sources.tables import MissingTableError
 from fleetframe.streaming.runtime import Streams
 
 
-def follow_files(location: Location, **options: str) -> DataFrame:
-    """The records in a folder of Parquet files, or in a single one: those already there, then new ones."""
+def existing_source(location: Location) -> Location:
     if not location.exists():
         raise MissingTableError(f"there is no record source at {location.path}")
-    # The file source takes folders and patterns only, so a single file is named by a pattern.
-    path = f"{location.path[:-1]}[{location.path[-1]}]" if location.is_file() else location.path
-    reader = location.spark.readStream.schema(SCHEMAS["can_frames"]).options(recursiveFileLookup="true", **options)
-    return reader.parquet(path).selectExpr("*", "_metadata.file_modification_time AS received_at")
+    return location
 
 
-def record_location(streams: Streams, data_dir: str) -> Location:
-    """Where the records of a data folder lie, or those that the producer has published in a warehouse."""
-    published = stored_input(streams.spark, data_dir, "can_frames")
-    return published.folder() if published else input_location(streams.spark, data_dir, "can_frames")
+def follow_files(location: Location, **options: str) -> DataFrame:
+    """The records in a folder of Parquet files, or in a single one: those already there, then new ones."""
+    path = existing_source(location).path
+    if location.is_file():
+        # The file source takes folders and patterns only, so a single file is named by a pattern.
+        path = f"{path[:-1]}[{path[-1]}]"
+    reader = location.spark.readStream.schema(SCHEMAS["can_frames"]).options(recursiveFileLookup="true", **options)
+    return reader.parquet(path).selectExpr("*", "_metadata.file_modification_time AS received_at")
 
 
 def follow_records(streams: Streams, data_dir: str) -> DataFrame:
-    return follow_files(record_location(streams, data_dir), **streams.read_options)
+    """The records of a data folder or warehouse, from the earliest, in micro-batches of bounded size."""
+    return follow_files(record_location(streams.spark, data_dir), **streams.read_options)
 
 
 def from_messages(

@@ -1,48 +1,68 @@
-"""Backfills: playing stored records back as a stream, unchanged and in arrival order."""
+"""Backfills: playing stored records back as a stream, unchanged and in arrival order.
 
+A watermark drops whatever comes too long after newer records, so an archive whose files are in no
+particular order cannot simply be followed file by file.
+"""
+
+import logging
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetframe.functions import decode
 from fleetframe.functions.layout import Sensor
 from fleetframe.sources.files import Location
-from fleetframe.sources.inputs import read_input
+from fleetframe.sources.inputs import read_input, record_location
 from fleetframe.sources.warehouse import Warehouse
 from fleetframe.streaming.event_time import end_input, has_input_ended
-from fleetframe.streaming.records import follow_files, follow_records
+from fleetframe.streaming.records import existing_source, follow_files, follow_records
 from fleetframe.streaming.runtime import Streams, StreamSettings
 
 Start = Callable[[Streams, DataFrame], None]
 
-BACKFILL_RECORDS_PER_CORE = 2_000_000
-MIN_WAVES = 2
-MAX_WAVES = 1_000
+MAX_WAVES = 1_000  # a larger archive gets larger waves
+MIN_REHEARSAL_WAVES = 3  # the first commit of a query is slow and has no input rate, so one would show little
 
 _WAVE = "wave"
 _MIN_RECORDS_PER_FILE = 10_000
 
+logger = logging.getLogger(__name__)
+
 
 class Replay:
-    """Records cut by arrival time into waves, which appear one after another in a folder that a stream follows.
+    """Records cut by arrival time into waves, which appear one after another in the folder ``inbox``.
 
-    Every record of a wave arrived before all records of the next. Cutting needs no shuffle, and an
-    interrupted replay goes on with the waves that are still waiting.
+    Every record of a wave arrived before all records of the next. An interrupted replay goes on
+    with the waves that are still waiting.
     """
 
-    def __init__(self, records: DataFrame, folder: Location, records_per_core: int, min_waves: int = MIN_WAVES):
-        self._waiting = folder / "waiting"
-        self._inbox = (folder / "inbox").make_folder()
-        if not self._waiting.exists():
-            pending = folder.hidden_child()
-            _write_waves(records, pending, records_per_core, min_waves)
-            pending.publish_as(self._waiting)
-
-    def stream(self) -> DataFrame:
-        return follow_files(self._inbox)
+    def __init__(self, warehouse: Warehouse, stream: str):
+        self._folder = warehouse.root / "replays" / stream
+        self._waiting = self._folder / "waiting"
+        self.inbox = self._folder / "inbox"
+
+    def is_prepared(self) -> bool:
+        return self._waiting.exists()
+
+    def prepare(self, records: DataFrame, waves: int) -> None:
+        """Write the records as ``waves`` of about equal size, each in enough files to keep all cores busy."""
+        arrival = "unix_seconds(processed_at)"
+        shares = ", ".join(f"{(wave + 1) / waves}D" for wave in range(waves))
+        count, ends = records.selectExpr("count(*)", f"percentile_approx({arrival}, array({shares}))").first()
+        files = waves * records.sparkSession.sparkContext.defaultParallelism
+        pending = self._folder.hidden_child()
+        (
+            records.withColumn(_WAVE, _first_not_below(arrival, ends or [0]))
+            .hint("rebalance", _WAVE)
+            .write.partitionBy(_WAVE)
+            .option("maxRecordsPerFile", max(math.ceil(count / files), _MIN_RECORDS_PER_FILE))
+            .parquet(pending.path)
+        )
+        self.inbox.make_folder()
+        pending.publish_as(self._waiting)
 
     def waves_waiting(self) -> list[int]:
         return self._waiting.numbered(_WAVE)
@@ -50,21 +70,48 @@ class Replay:
     def release(self, wave: int) -> None:
         folder = self._waiting / f"{_WAVE}={wave}"
         folder.touch_files()
-        folder.publish_as(self._inbox / f"{_WAVE}={wave}")
+        folder.publish_as(self.inbox / f"{_WAVE}={wave}")
+
+
+def _first_not_below(value: str, ends: Sequence[int]) -> Column:
+    branches = " ".join(f"WHEN {value} <= {end} THEN {number}" for number, end in enumerate(ends))
+    return F.expr(f"CASE {branches} ELSE {len(ends) - 1} END")
+
+
+def _waves_needed(source: Location, commit_bytes: int) -> int:
+    return min(math.ceil(existing_source(source).size() / commit_bytes), MAX_WAVES)
+
+
+def _follow(warehouse: Warehouse, data_dir: str, name: str, start: Start, settings: StreamSettings) -> None:
+    if has_input_ended(warehouse, name) or Replay(warehouse, name).is_prepared():
+        raise ValueError(f"{name} in {warehouse.root.path} is a backfill; follow new records in another warehouse")
+    with Streams(warehouse, settings) as streams:
+        start(streams, follow_records(streams, data_dir))
 
 
-def _write_waves(records: DataFrame, folder: Location, records_per_core: int, min_waves: int) -> None:
-    cores = records.sparkSession.sparkContext.defaultParallelism
-    arrival = "unix_seconds(processed_at)"
-    shares = ", ".join(f"{step / MAX_WAVES}D" for step in range(MAX_WAVES))
-    count, quantiles = records.selectExpr("count(*)", f"percentile_approx({arrival}, array({shares}))").first()
-    waves = min(max(math.ceil(count / (records_per_core * cores)), min_waves), MAX_WAVES)
-    ends = [quantiles[wave * MAX_WAVES // waves] for wave in range(1, waves)] if count else []
-    branches = "".join(f"WHEN {arrival} <= {end} THEN {wave} " for wave, end in enumerate(ends))
-    wave = F.expr(f"CASE {branches} ELSE {len(ends)} END") if ends else F.lit(0)
-    # Stored records are often in time order already; capping the files keeps every wave spread over all cores.
-    per_file = max(math.ceil(count / (waves * cores)), _MIN_RECORDS_PER_FILE)
-    records.withColumn(_WAVE, wave).write.partitionBy(_WAVE).option("maxRecordsPerFile", per_file).parquet(folder.path)
+def _backfill(
+    warehouse: Warehouse, data_dir: str, name: str, sensors: Sequence[Sensor], start: Start, settings: StreamSettings
+) -> None:
+    spark, replay = warehouse.spark, Replay(warehouse, name)
+    source = record_location(spark, data_dir)
+    if has_input_ended(warehouse, name):
+        logger.warning("the input of %s in %s has ended; records added since may be left out", name, warehouse.root.path)
+    # A stream that has begun keeps its source, and order does not matter within a single micro-batch.
+    has_begun = replay.is_prepared() or warehouse.checkpoint(name).exists() or has_input_ended(warehouse, name)
+    if not has_begun and (waves := _waves_needed(source, settings.commit_bytes(spark))) > 1:
+        replay.prepare(read_input(spark, data_dir, "can_frames").where(decode.is_from(sensors)), waves)
+
+    waiting = replay.waves_waiting()
+    for wave in waiting:
+        replay.release(wave)
+        if wave != waiting[-1]:
+            with Streams(warehouse, settings, more_follows=True) as streams:
+                start(streams, follow_files(replay.inbox))
+    # The end of the input comes in one micro-batch with the last records, so none of them is behind it.
+    last_records = follow_files(replay.inbox if replay.is_prepared() else source)
+    end_input(warehouse, name)
+    with Streams(warehouse, settings) as streams:
+        start(streams, last_records)
 
 
 def run_in_arrival_order(
@@ -76,39 +123,32 @@ def run_in_arrival_order(
     ``sensors`` are played back in that order to their end, which closes the stream for good.
     """
     if settings.is_live or settings.files_in_order:
-        if has_input_ended(warehouse, name):
-            raise ValueError(f"the input of {name} in {warehouse.root.path} has ended; follow new records elsewhere")
-        with Streams(warehouse, settings) as streams:
-            start(streams, follow_records(streams, data_dir))
-        return warehouse.read(name)
-
-    records = read_input(warehouse.spark, data_dir, "can_frames").where(decode.is_from(sensors))
-    replay = Replay(records, warehouse.root / "replays" / name, BACKFILL_RECORDS_PER_CORE)
-    waves = replay.waves_waiting()
-    for wave in waves[:-1]:
-        replay.release(wave)
-        with Streams(warehouse, replace(settings, idle_commits=False)) as streams:
-            start(streams, replay.stream())
-    if waves:
-        replay.release(waves[-1])
-    end_input(warehouse, name)
-    with Streams(warehouse, replace(settings, idle_commits=True)) as streams:
-        start(streams, replay.stream())
+        _follow(warehouse, data_dir, name, start, settings)
+    else:
+        _backfill(warehouse, data_dir, name, sensors, start, settings)
     return warehouse.read(name)
 
 
 def run_continuously(
-    warehouse: Warehouse, data_dir: str, name: str, start: Start, settings: StreamSettings, **pace: int
+    warehouse: Warehouse, data_dir: str, name: str, start: Start, settings: StreamSettings, bytes_per_core: int
 ) -> None:
-    """Run a job whose latency matters: live, or else on stored records released to queries that keep running."""
-    with Streams(warehouse, replace(settings, commit_interval=settings.commit_interval or "0 seconds")) as streams:
-        if settings.is_live:
-            start(streams, follow_records(streams, data_dir))
-            return
-        replay = Replay(read_input(warehouse.spark, data_dir, "can_frames"), warehouse.root / "replays" / name, **pace)
-        start(streams, replay.stream())
+    """Run a job whose latency matters: live, or else as a rehearsal on the stored records.
+
+    A rehearsal releases ``bytes_per_core`` of them at a time to queries that keep running.
+    """
+    if settings.is_live or settings.files_in_order:
+        _follow(warehouse, data_dir, name, start, settings)
+        return
+    spark, replay = warehouse.spark, Replay(warehouse, name)
+    if not replay.is_prepared():
+        if warehouse.checkpoint(name).exists():
+            raise ValueError(f"{name} in {warehouse.root.path} follows a feed; rehearse in another warehouse")
+        waves = _waves_needed(record_location(spark, data_dir), settings.commit_bytes(spark, bytes_per_core))
+        replay.prepare(read_input(spark, data_dir, "can_frames"), max(waves, MIN_REHEARSAL_WAVES))
+    with Streams(warehouse, replace(settings, commit_interval="0 seconds")) as streams:
+        start(streams, follow_files(replay.inbox))
+        streams.drain()
         for wave in replay.waves_waiting():
             replay.release(wave)
-            for query in streams.queries:
-                query.processAllAvailable()
+            streams.drain()
         streams.stop()

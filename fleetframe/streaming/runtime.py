@@ -3,45 +3,50 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from fleetframe.session import session_settings
 from fleetframe.sources.tables import Table
 from fleetframe.sources.warehouse import Warehouse
+from fleetframe.streaming.progress import ProgressLog, query_name
+
+BYTES_PER_CORE = 128 * 1024 * 1024
 
-_BYTES_PER_CORE = 128 * 1024 * 1024
 _WATCH_SECONDS = 1
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 
 
 @dataclass(frozen=True)
 class StreamSettings:
-    """How a streaming job runs. None of this changes its results.
+    """How a streaming job runs. Only ``lateness_seconds`` changes results.
 
-    commit_interval: for instance ``"10 seconds"``; None takes what has arrived and stops.
+    commit_interval: for instance "10 seconds"; without it the job takes what has arrived and stops.
     files_in_order: the record files were written in arrival order, as a live feed writes them, so
-        event-time jobs can follow them directly and stay open for more. Implied by ``commit_interval``.
-    max_bytes_per_commit: input per micro-batch; by default one file split per core.
+        event-time jobs can follow them directly and stay open for more. Implied by commit_interval.
+    lateness_seconds: how long after its own time a frame may arrive and still count in event-time jobs.
+    max_bytes_per_commit: input per micro-batch; by default 128 MB per core.
     state_partitions: fixed at a stream's first start; by default the session's
-        ``spark.sql.shuffle.partitions`` where that is set, else one per core.
+        spark.sql.shuffle.partitions where that is set, else one per core.
     compact_every: commits after which an upserted table is folded into one.
-    idle_commits: whether to commit without new input when the watermark has closed something.
-    count_state_rows: report the exact size of the state, which costs a lookup for each change to it.
+    record_progress: store rates, latency and exact state size of every commit in the warehouse.
     """
 
     commit_interval: str | None = None
     files_in_order: bool = False
+    lateness_seconds: int = 600
     max_bytes_per_commit: int | None = None
     state_partitions: int | None = None
     compact_every: int = 100
-    idle_commits: bool = True
-    count_state_rows: bool = False
+    record_progress: bool = False
 
     @property
     def is_live(self) -> bool:
         return self.commit_interval is not None
 
+    def commit_bytes(self, spark: SparkSession, per_core: int = BYTES_PER_CORE) -> int:
+        return self.max_bytes_per_commit or per_core * spark.sparkContext.defaultParallelism
+
 
 CATCH_UP = StreamSettings()
 
@@ -52,15 +57,22 @@ def run_unwritten(batch: DataFrame) -> None:
 
 
 class Streams:
-    """The queries of one job. Leaving the ``with`` block waits for them; if one fails, all are stopped."""
+    """The queries of one job. Leaving the ``with`` block waits for them; if one fails, all are stopped.
+
+    With ``more_follows``, whatever the watermark has closed is left to the next run, which saves a commit.
+    """
 
-    def __init__(self, warehouse: Warehouse, settings: StreamSettings = CATCH_UP):
+    def __init__(self, warehouse: Warehouse, settings: StreamSettings = CATCH_UP, more_follows: bool = False):
         self.spark = warehouse.spark
         self.warehouse = warehouse
         self.settings = settings
         self.queries: list[StreamingQuery] = []
+        self._more_follows = more_follows
+        self._progress = ProgressLog(warehouse) if settings.record_progress else None
 
     def __enter__(self) -> "Streams":
+        if self._progress:
+            self.spark.streams.addListener(self._progress)
         return self
 
     def __exit__(self, error_type, error, traceback) -> None:
@@ -69,6 +81,9 @@ class Streams:
                 self._wait()
         finally:
             self.stop()
+            if self._progress:
+                self._progress.wait_for(self.queries)
+                self.spark.streams.removeListener(self._progress)
 
     def stop(self) -> None:
         for query in self.queries:
@@ -82,11 +97,15 @@ class Streams:
         if not self.settings.is_live:
             self._wait()
 
+    def drain(self) -> None:
+        """Wait until what has arrived has passed through all live queries, in the order of their starting."""
+        for query in self.queries:
+            query.processAllAvailable()
+
     @property
     def read_options(self) -> dict[str, str]:
         """Options for a file source that keep a backlog from becoming one huge micro-batch."""
-        limit = self.settings.max_bytes_per_commit or _BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
-        return {"maxBytesPerTrigger": str(limit)}
+        return {"maxBytesPerTrigger": str(self.settings.commit_bytes(self.spark))}
 
     def append(self, rows: DataFrame, name: str, partition_by: Sequence[str] = ()) -> None:
         """Append each row exactly once to the table ``name``, which is created if it is missing."""
@@ -118,32 +137,31 @@ class Streams:
     def _start(self, writer: DataStreamWriter, name: str) -> None:
         checkpoint = self.warehouse.checkpoint(name)
         trigger = {"processingTime": self.settings.commit_interval} if self.settings.is_live else {"availableNow": True}
-        writer = writer.queryName(f"{name}@{self.warehouse.root.path}").option("checkpointLocation", checkpoint.path)
+        writer = writer.queryName(query_name(self.warehouse, name)).option("checkpointLocation", checkpoint.path)
         # A query copies the session's settings when it starts, so they need not outlast this call.
         with session_settings(self.spark, self._query_settings(checkpoint.is_posix())):
             self.queries.append(writer.trigger(**trigger).start())
 
     def _query_settings(self, on_posix: bool) -> dict[str, str]:
-        partitions = (
-            self.settings.state_partitions
-            or self.spark.conf.get("spark.sql.shuffle.partitions", None)
-            or self.spark.sparkContext.defaultParallelism
-        )
-        settings = {
-            "spark.sql.shuffle.partitions": str(partitions),
-            "spark.sql.maxConcurrentOutputFileWriters": "16",
-            "spark.sql.streaming.noDataMicroBatches.enabled": str(self.settings.idle_commits),
+        """Defaults for what the session leaves open, and what the stream's own settings decide."""
+        defaults = {
+            "spark.sql.shuffle.partitions": self.spark.sparkContext.defaultParallelism,
+            "spark.sql.maxConcurrentOutputFileWriters": 16,
             "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
-            "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": str(self.settings.is_live),
-            "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": str(self.settings.count_state_rows),
+            "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": self.settings.is_live,
+            "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": self.settings.record_progress,
             # Sessions are merged before the shuffle, so a busy vehicle's samples never meet in one task.
-            "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+            "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": True,
         }
         if on_posix:
             # Renames are atomic there anyway, and the default manager starts a process for each.
             manager = f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
-            settings["spark.sql.streaming.checkpointFileManagerClass"] = manager
-        return settings
+            defaults["spark.sql.streaming.checkpointFileManagerClass"] = manager
+        settings = {name: value for name, value in defaults.items() if self.spark.conf.get(name, None) is None}
+        settings["spark.sql.streaming.noDataMicroBatches.enabled"] = not self._more_follows
+        if self.settings.state_partitions:
+            settings["spark.sql.shuffle.partitions"] = self.settings.state_partitions
+        return {name: str(value) for name, value in settings.items()}
 
     def _wait(self) -> None:
         running = self.queries

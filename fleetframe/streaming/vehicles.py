@@ -18,13 +18,16 @@ STATE_TABLE = "vehicle_state"
 
 
 def start_alignment(streams: Streams, records: DataFrame) -> None:
-    """Gather each sensor's first frame per vehicle and time. Once that time is settled, its state is freed,
-    and the row is appended if all six sensors have come.
+    """Gather each sensor's first frame per vehicle and time.
+
+    Once that time is settled, its state is freed, and the row is appended if all six sensors have come.
     """
-    frames = on_time(vehicle_frames(records)).select("vin", "event_time", "can_id", "processed_at", "record_id", "data")
+    frames = on_time(streams, vehicle_frames(records)).select(
+        "vin", "event_time", "can_id", "processed_at", "record_id", "data"
+    )
     arrival = "struct(processed_at, record_id, data)"
     firsts = (
-        with_settling_watermark(frames, streams.warehouse, ALIGNED_TABLE)
+        with_settling_watermark(streams, frames, ALIGNED_TABLE)
         .groupBy("event_time", "vin")
         .agg(*(F.min(align.of_sensor(sensor, arrival)).alias(f"first_{sensor.name}") for sensor in SENSORS))
         .withColumns({sensor.data_column: F.col(f"first_{sensor.name}.data") for sensor in SENSORS})
@@ -41,7 +44,10 @@ def start_alignment(streams: Streams, records: DataFrame) -> None:
 def stream_align_sensors(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: StreamSettings = CATCH_UP
 ) -> DataFrame:
-    """Wide rows assembled on the stream, for each vehicle and time at which all six sensors arrived on time."""
+    """Assemble wide rows on the stream, for each vehicle and time at which all six sensors arrive on time.
+
+    Of a sensor's differing frames the first to arrive counts. ``completed_at`` is when the last sensor came.
+    """
     warehouse = Warehouse(spark, output_dir)
     return run_in_arrival_order(warehouse, data_dir, ALIGNED_TABLE, SENSORS, start_alignment, settings)
 
@@ -67,7 +73,11 @@ def start_vehicle_state(streams: Streams, records: DataFrame) -> None:
 def stream_vehicle_state(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: StreamSettings = CATCH_UP
 ) -> DataFrame:
-    """Every vehicle's last known sensor values; a late older frame never replaces a newer one."""
+    """Keep a table of every vehicle's last known sensor values, for health monitoring.
+
+    A late older frame never replaces a newer one. Frames from clocks that run ahead are ignored, as
+    they would hide every honest frame after them.
+    """
     with Streams(Warehouse(spark, output_dir), settings) as streams:
         start_vehicle_state(streams, follow_records(streams, data_dir))
     return streams.warehouse.read(STATE_TABLE)

@@ -1,5 +1,6 @@
 """Event-time windows on the stream: closed minutes, a sliding fleet view, and trips as sessions."""
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,7 @@ from fleetframe.operators.summary import SUMMARY_SENSORS, window_summary
 from fleetframe.sources.inputs import read_input
 from fleetframe.sources.warehouse import Warehouse
 from fleetframe.streaming.event_time import is_early, is_late, on_time, settled_samples, with_window_watermark
-from fleetframe.streaming.progress import ProgressLog
+from fleetframe.streaming.progress import progress_reports
 from fleetframe.streaming.replay import run_in_arrival_order
 from fleetframe.streaming.runtime import CATCH_UP, Streams, StreamSettings
 
@@ -24,33 +25,34 @@ TRIP_TABLE = "trips_live"
 
 def start_closed_windows(streams: Streams, records: DataFrame) -> None:
     """Append each event-time minute once the watermark has passed it, which also frees its state."""
-    frames = readable_frames(records, SUMMARY_SENSORS).select(
-        "event_time", "processed_at", "sensor_type", "speed_kmh", "rpm", "fuel_pct"
+    frames = (
+        readable_frames(records, SUMMARY_SENSORS)
+        .select("event_time", "processed_at", "sensor_type", "speed_kmh", "rpm", "fuel_pct")
+        .observe("left_out", F.count_if(is_late(streams)).alias("late"), F.count_if(is_early()).alias("early"))
     )
-    counted = frames.observe("left_out", F.count_if(is_late()).alias("late"), F.count_if(is_early()).alias("early"))
-    streams.append(window_summary(with_window_watermark(on_time(counted)), "event_time"), CLOSED_TABLE)
+    streams.append(window_summary(with_window_watermark(streams, on_time(streams, frames)), "event_time"), CLOSED_TABLE)
 
 
 def stream_closed_windows(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: StreamSettings = CATCH_UP
 ) -> DataFrame:
-    """The minute summary by event time, each window appended once when ten minutes of lateness have passed.
+    """Append the minute summary by event time, each window once, when the allowed lateness has passed.
 
-    Frames that came later than that, or before their own time, are counted in the report ``frames_left_out``.
+    Frames that came later than that, or before their own time, are counted in the report
+    ``frames_left_out``. Returns the closed windows; the newest ones are still open and have no row.
     """
-    warehouse = Warehouse(spark, output_dir)
-    with ProgressLog(warehouse) as log:
-        start = log.watching(start_closed_windows)
-        closed = run_in_arrival_order(warehouse, data_dir, CLOSED_TABLE, SUMMARY_SENSORS, start, settings)
+    warehouse, settings = Warehouse(spark, output_dir), replace(settings, record_progress=True)
+    closed = run_in_arrival_order(warehouse, data_dir, CLOSED_TABLE, SUMMARY_SENSORS, start_closed_windows, settings)
+    commits = progress_reports(warehouse).where(F.col("stream") == CLOSED_TABLE)
     totals = (f"coalesce(sum(observedMetrics.left_out.{kind}), 0) AS {kind}_frames" for kind in ("late", "early"))
-    warehouse.deliver(frames_left_out=log.reports().where(F.col("stream") == CLOSED_TABLE).selectExpr(*totals))
+    warehouse.deliver(frames_left_out=commits.selectExpr(*totals))
     return closed
 
 
 def start_fleet_speed(streams: Streams, records: DataFrame, vehicles: DataFrame) -> None:
     """Upsert each fleet's speed over five-minute windows that start every minute."""
     register = vehicles.where("fleet_id IS NOT NULL").select("vin", "fleet_id")
-    speeds = on_time(vehicle_frames(records, [SPEED])).select("vin", "event_time", "speed_kmh")
+    speeds = on_time(streams, vehicle_frames(records, [SPEED])).select("vin", "event_time", "speed_kmh")
     measures = {
         "frame_count": "count(*)",
         "speeding_frames": f"count_if(speed_kmh > {SPEED_LIMIT_KMH})",
@@ -58,7 +60,7 @@ def start_fleet_speed(streams: Streams, records: DataFrame, vehicles: DataFrame)
         "max_speed_kmh": "max(speed_kmh)",
     }
     windows = (
-        with_window_watermark(look_up(speeds, register, "vin"))
+        with_window_watermark(streams, look_up(speeds, register, "vin"))
         .groupBy("fleet_id", F.window("event_time", "5 minutes", "1 minute"))
         .agg(*(F.expr(aggregate).alias(name) for name, aggregate in measures.items()))
         .selectExpr("fleet_id", "window.start AS window_start", "window.end AS window_end", *measures)
@@ -69,7 +71,10 @@ def start_fleet_speed(streams: Streams, records: DataFrame, vehicles: DataFrame)
 def stream_fleet_sliding_speed(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: StreamSettings = CATCH_UP
 ) -> DataFrame:
-    """Each fleet's last five minutes of speed and speeding, refreshed every minute, for an operator's dashboard."""
+    """Keep each fleet's last five minutes of speed, refreshed every minute, for an operator's dashboard.
+
+    Returns one row per fleet and sliding window with its frames, those above 120 km/h, and mean and top speed.
+    """
     start = partial(start_fleet_speed, vehicles=read_input(spark, data_dir, "vehicles"))
     return run_in_arrival_order(Warehouse(spark, output_dir), data_dir, FLEET_SPEED_TABLE, [SPEED], start, settings)
 
@@ -77,7 +82,7 @@ def stream_fleet_sliding_speed(
 def start_trip_sessions(streams: Streams, records: DataFrame) -> None:
     """Append each trip once no late frame can extend it or bridge it to another, so that none is ever superseded."""
     trips = (
-        settled_samples(records, SPEED, streams.warehouse, TRIP_TABLE)
+        settled_samples(streams, records, SPEED, TRIP_TABLE)
         .groupBy("vin", F.session_window("event_time", f"{TRIP_GAP} microseconds"))
         .agg(
             F.timestamp_millis(F.min("ts_ms")).alias("start_time"),
@@ -93,6 +98,9 @@ def start_trip_sessions(streams: Streams, records: DataFrame) -> None:
 def stream_trip_sessions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: StreamSettings = CATCH_UP
 ) -> DataFrame:
-    """Trips built from the speed frames as they stream in; a gap of over five minutes ends one."""
+    """Build trips from the speed frames as they stream in; a gap of over five minutes ends one.
+
+    Returns one row per trip with its first and last time, its samples, and its mean and top speed.
+    """
     warehouse = Warehouse(spark, output_dir)
     return run_in_arrival_order(warehouse, data_dir, TRIP_TABLE, [SPEED], start_trip_sessions, settings)
