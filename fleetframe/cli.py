@@ -1,4 +1,4 @@
-"""The command line: run a job, list a warehouse's tables, or query them with SQL."""
+"""The command line: run a job; list, query or export a warehouse's tables."""
 
 import argparse
 import dataclasses
@@ -70,6 +70,13 @@ def _query(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     return spark.sql(arguments.statement)
 
 
+def _export(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    warehouse = _existing_warehouse(spark, arguments.warehouse)
+    names = arguments.tables or warehouse.names()
+    targets = [warehouse.export(name, arguments.schema, arguments.format) for name in names]
+    return measure_tables(spark, {target: partial(spark.table, target) for target in targets})
+
+
 def _add_options(group, parameters: Iterable[inspect.Parameter]) -> None:
     """One ``--option`` for each keyword parameter, typed by its annotation."""
     for parameter in parameters:
@@ -125,6 +132,13 @@ def build_parser() -> argparse.ArgumentParser:
     sql.add_argument("warehouse")
     sql.add_argument("statement")
     sql.set_defaults(command=_query)
+
+    export = commands.add_parser("export", parents=[common], help="copy a warehouse's tables into the Spark catalog")
+    export.add_argument("warehouse")
+    export.add_argument("schema", help="an existing schema, for instance lake.telemetry")
+    export.add_argument("tables", nargs="*", help="default: all tables and reports")
+    export.add_argument("--format", default="parquet", help="iceberg or delta can also replace an earlier export")
+    export.set_defaults(command=_export)
     return parser
 
 

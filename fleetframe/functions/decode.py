@@ -64,6 +64,12 @@ def can_id(payload: str = "payload") -> Column:
     return _small_number(_bytes(payload, 8, 2), 2, (sensor.can_id for sensor in SENSORS))
 
 
+def can_id_hex(can_id: str = "can_id") -> Column:
+    """The id in lower-case hex, without leading zeros."""
+    known = " ".join(f"WHEN {sensor.can_id} THEN '{sensor.can_id:x}'" for sensor in SENSORS)
+    return F.expr(f"CASE {can_id} {known} ELSE lower(hex({can_id})) END")
+
+
 def dlc(payload: str = "payload") -> Column:
     return _small_number(_bytes(payload, 10, 1), 1, [DATA_BYTES])
 

@@ -69,14 +69,33 @@ def _squared_distance() -> str:
     return " + ".join(f"pow({component}, 2)" for component in whitened)
 
 
-def multivariate_anomaly_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Each reading's squared Mahalanobis distance from its vehicle model's mean; the learned ranges are stored."""
-    models = read_input(spark, data_dir, "vehicles").where("model_name IS NOT NULL").select("vin", "model_name")
-    complete = latest_readings(read_input(spark, data_dir, "sensor_readings")).dropna(subset=SCORED_SIGNALS)
-    readings = materialise(look_up(complete.select("reading_id", "vin", *SCORED_SIGNALS), models, "vin"), "readings")
-    ranges = Warehouse(spark, output_dir).table(RANGE_TABLE).replace(operating_ranges(readings), key=["model_name"])
+def readings_with_model(readings: DataFrame, vehicles: DataFrame) -> DataFrame:
+    """The readings that have all scored signals and come from a vehicle of a known model, without repeats."""
+    models = vehicles.where("model_name IS NOT NULL").select("vin", "model_name")
+    complete = latest_readings(readings).dropna(subset=SCORED_SIGNALS)
+    return look_up(complete.select("reading_id", "vin", *SCORED_SIGNALS), models, "vin")
+
+
+def score_readings(readings: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Each reading's squared Mahalanobis distance from its model's mean; null where that range is degenerate."""
     return (
-        look_up(readings, ranges.read().select("model_name", "mean", "whitening"), "model_name")
+        look_up(readings, ranges.select("model_name", "mean", "whitening"), "model_name", "left")
         .selectExpr("reading_id", "vin", "model_name", f"{_squared_distance()} AS score")
         .withColumn("is_anomaly", F.col("score") > ANOMALY_SCORE)
     )
+
+
+def multivariate_anomaly_scores(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, retrain: bool = True
+) -> DataFrame:
+    """Score every reading by how far it lies from the normal operating range of its vehicle model.
+
+    This finds values that are each plausible but do not fit together, such as a racing engine in a
+    standing car. The learned ranges are stored, and without ``retrain`` the stored ones are used.
+    """
+    ranges = Warehouse(spark, output_dir).table(RANGE_TABLE)
+    readings = readings_with_model(*(read_input(spark, data_dir, name) for name in ("sensor_readings", "vehicles")))
+    if retrain:
+        readings = materialise(readings, "readings")
+        ranges.replace(operating_ranges(readings), key=["model_name"])
+    return score_readings(readings, ranges.read())

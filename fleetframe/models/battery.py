@@ -1,20 +1,21 @@
 """Predicting from earlier telemetry which batteries will fail their workshop test."""
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetframe.models.training import feature_vector, is_holdout, save_and_load
+from fleetframe.models.training import feature_vector, is_holdout, load_model, save_model
 from fleetframe.operators.readings import has_plausible_voltage, latest_readings
 from fleetframe.operators.timeline import Measure, reading_timeline
 from fleetframe.sources.inputs import read_input
 from fleetframe.sources.scratch import materialise
-from fleetframe.sources.warehouse import Warehouse, figures
+from fleetframe.sources.warehouse import Warehouse
 
 MODEL_NAME = "battery_failure"
 REGULARISATION = 0.01
+TOLERANCE = 1e-4
 
 # Each feature with the typical value that stands in where it is unknown.
 _FEATURES = {"mean_v": 12.4, "min_v": 12.1, "spread_v": 0.1, "mean_soc": 80, "model_year": 2020}
@@ -26,7 +27,7 @@ def features_at_checks(checks: DataFrame, readings: DataFrame) -> DataFrame:
     Checks are set into the timeline of readings and take the running totals at their place, so that
     a vehicle's checks and readings are never multiplied.
     """
-    battery = readings.select(
+    battery = latest_readings(readings).select(
         "vin",
         "ts_us",
         F.lit(True).alias("is_reading"),
@@ -52,37 +53,58 @@ def features_at_checks(checks: DataFrame, readings: DataFrame) -> DataFrame:
     )
 
 
-def _held_out_quality(scored: DataFrame) -> dict[str, int | float]:
+def check_examples(checks: DataFrame, readings: DataFrame, vehicles: DataFrame) -> DataFrame:
+    """One row per check that names a vehicle, with its ``features``, its ``label`` and whether it is held out."""
+    described = features_at_checks(checks.where("vin IS NOT NULL").distinct(), readings)
+    examples = materialise(described.join(vehicles.select("vin", "model_year"), "vin", "left"), "checks")
+    inputs = [f"coalesce({name} - {typical}, 0)" for name, typical in _FEATURES.items()]
+    return examples.withColumns(
+        {
+            "is_holdout": is_holdout(),
+            "label": F.col("failed").cast("double"),
+            "features": feature_vector([*inputs, "mean_v IS NULL"]),
+        }
+    )
+
+
+def score_checks(examples: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Add ``failure_probability`` from the warehouse's newest model."""
+    model = load_model(LogisticRegressionModel, warehouse, MODEL_NAME)
+    return model.transform(examples).withColumn("failure_probability", vector_to_array("probability")[1])
+
+
+def learn_and_score(examples: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Store a model of the verdicts that are not held out, and score all checks with it."""
+    training = examples.where("NOT is_holdout AND failed IS NOT NULL")
+    verdicts, failures = training.selectExpr("count(*)", "count_if(failed)").first()
+    if not 0 < failures < verdicts:
+        # With one kind of verdict or none there is only a base rate to learn.
+        return examples.withColumn("failure_probability", F.lit((failures + 1) / (verdicts + 2)))
+    save_model(LogisticRegression(regParam=REGULARISATION, tol=TOLERANCE).fit(training), warehouse, MODEL_NAME)
+    return score_checks(examples, warehouse)
+
+
+def held_out_quality(scored: DataFrame) -> dict[str, int | float | None]:
+    """The held-out checks and failures, and the area under their ROC curve if both verdicts occur."""
     held_out = scored.where("is_holdout AND failed IS NOT NULL")
     counts = held_out.selectExpr("count(*) AS checks", "count_if(failed) AS failures").first().asDict()
     has_both = 0 < counts["failures"] < counts["checks"]
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="failure_probability")
-    return {**counts, "area_under_roc": evaluator.evaluate(held_out) if has_both else float("nan")}
+    return {**counts, "area_under_roc": evaluator.evaluate(held_out) if has_both else None}
 
 
-def battery_failure_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The probability that each workshop test finds a failed battery, from a logistic model on earlier readings.
+def battery_failure_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, retrain: bool = True
+) -> DataFrame:
+    """Predict which batteries will fail their workshop test, so that they can be replaced before they do.
 
-    The model is stored, and its quality on the held-out vehicles goes to the report ``battery_failure_quality``.
+    A logistic model learns from the voltage and charge that each vehicle reported before a test,
+    and from its age. It is stored, and without ``retrain`` the stored one is used as it is. Its quality
+    on the held-out quarter of the vehicles goes to the report ``battery_failure_quality``.
     """
     warehouse = Warehouse(spark, output_dir)
-    checks = read_input(spark, data_dir, "battery_checks").where("vin IS NOT NULL").distinct()
-    examples = materialise(
-        features_at_checks(checks, latest_readings(read_input(spark, data_dir, "sensor_readings")))
-        .join(read_input(spark, data_dir, "vehicles").select("vin", "model_year"), "vin", "left")
-        .withColumns({"is_holdout": is_holdout(), "label": F.col("failed").cast("double")}),
-        "checks",
-    )
-    inputs = [f"coalesce({name} - {typical}, 0)" for name, typical in _FEATURES.items()]
-    examples = examples.withColumn("features", feature_vector([*inputs, "mean_v IS NULL"]))
-
-    training = examples.where("NOT is_holdout AND failed IS NOT NULL")
-    verdicts, failures = training.selectExpr("count(*)", "count_if(failed)").first()
-    if 0 < failures < verdicts:
-        model = save_and_load(LogisticRegression(regParam=REGULARISATION).fit(training), warehouse, MODEL_NAME)
-        scored = model.transform(examples).withColumn("failure_probability", vector_to_array("probability")[1])
-    else:
-        # With one kind of verdict or none there is only a base rate to learn.
-        scored = examples.withColumn("failure_probability", F.lit((failures + 1) / (verdicts + 2)))
-    warehouse.deliver(battery_failure_quality=figures(spark, **_held_out_quality(scored)))
+    inputs = (read_input(spark, data_dir, name) for name in ("battery_checks", "sensor_readings", "vehicles"))
+    examples = check_examples(*inputs)
+    scored = learn_and_score(examples, warehouse) if retrain else score_checks(examples, warehouse)
+    warehouse.deliver_figures("battery_failure_quality", **held_out_quality(scored))
     return scored.select("check_id", "vin", "failed", "is_holdout", "failure_probability")

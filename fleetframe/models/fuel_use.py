@@ -1,12 +1,12 @@
 """Learning how much fuel a trip should need."""
 
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from fleetframe.functions.clock import HOUR
 from fleetframe.functions.numbers import finite
-from fleetframe.models.training import feature_vector, is_holdout, save_and_load
+from fleetframe.models.training import feature_vector, is_holdout, load_model, save_model
 from fleetframe.operators.readings import TRIP_GAP
 from fleetframe.operators.runs import Runs
 from fleetframe.operators.timeline import Measure, reading_timeline
@@ -48,31 +48,54 @@ def fuel_trips(readings: DataFrame, vehicles: DataFrame) -> DataFrame:
     return described.where("litres > 0")
 
 
-def fuel_use_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Each trip's litres beside what a linear model of duration, distance and drag expects.
-
-    The model is stored, and its error on the held-out vehicles goes to the report ``fuel_use_quality``.
-    """
-    warehouse = Warehouse(spark, output_dir)
-    readings, vehicles = read_input(spark, data_dir, "sensor_readings"), read_input(spark, data_dir, "vehicles")
-    trips = materialise(fuel_trips(readings, vehicles), "trips")
+def trip_examples(readings: DataFrame, vehicles: DataFrame) -> DataFrame:
+    """The trips that used fuel, with their ``features``, their ``weight`` and whether they are held out."""
     # Errors grow with a trip's length; the weight keeps a few long trips from deciding the fit.
-    trips = trips.withColumns(
+    return materialise(fuel_trips(readings, vehicles), "trips").withColumns(
         {"is_holdout": is_holdout(), "features": feature_vector(_FEATURES), "weight": F.expr("1 / (1 + distance_km)")}
     )
-    training = trips.where("NOT is_holdout")
-    examples, mean_litres = training.selectExpr("count(*)", "coalesce(avg(litres), 0)").first()
-    if examples > len(_FEATURES):
-        regression = LinearRegression(labelCol="litres", weightCol="weight", regParam=REGULARISATION, solver="normal")
-        scored = save_and_load(regression.fit(training), warehouse, MODEL_NAME).transform(trips)
-    else:
-        scored = trips.withColumn("prediction", F.lit(mean_litres))
-    litres = F.greatest(finite("prediction"), F.lit(0.0))
-    predicted = scored.select("vin", "start_time", "litres", "is_holdout", litres.alias("predicted_litres"))
-    quality = predicted.where("is_holdout").agg(
+
+
+def _training_trips(trips: DataFrame) -> Row:
+    return trips.where("NOT is_holdout").selectExpr("count(*) AS trips", "coalesce(avg(litres), 0) AS litres").first()
+
+
+def score_trips(trips: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Add ``predicted_litres``, which is never negative, from the warehouse's newest model."""
+    model = load_model(LinearRegressionModel, warehouse, MODEL_NAME)
+    return model.transform(trips).withColumn("predicted_litres", F.greatest(finite("prediction"), F.lit(0.0)))
+
+
+def learn_and_score(trips: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Store a model of the trips that are not held out, and score all trips with it."""
+    training = _training_trips(trips)
+    if training.trips <= len(_FEATURES):
+        return trips.withColumn("predicted_litres", F.lit(training.litres))
+    regression = LinearRegression(labelCol="litres", weightCol="weight", regParam=REGULARISATION, solver="normal")
+    save_model(regression.fit(trips.where("NOT is_holdout")), warehouse, MODEL_NAME)
+    return score_trips(trips, warehouse)
+
+
+def held_out_error(scored: DataFrame) -> DataFrame:
+    """The mean absolute error on the held-out trips, beside that of always predicting the training mean."""
+    return scored.where("is_holdout").agg(
         F.count("*").alias("trips"),
         F.expr("avg(abs(litres - predicted_litres)) AS mean_abs_error"),
-        F.avg(F.abs(F.col("litres") - mean_litres)).alias("error_of_training_mean"),
+        F.avg(F.abs(F.col("litres") - _training_trips(scored).litres)).alias("error_of_training_mean"),
     )
-    warehouse.deliver(fuel_use_quality=quality)
-    return predicted
+
+
+def fuel_use_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, retrain: bool = True
+) -> DataFrame:
+    """Set each trip's litres beside what it should have needed, so that wasteful trips and vehicles stand out.
+
+    A linear model learns from duration, distance and air drag. It is stored, and without ``retrain``
+    the stored one is used as it is. Its error on the held-out quarter of the vehicles goes to the
+    report ``fuel_use_quality``.
+    """
+    warehouse = Warehouse(spark, output_dir)
+    trips = trip_examples(read_input(spark, data_dir, "sensor_readings"), read_input(spark, data_dir, "vehicles"))
+    scored = learn_and_score(trips, warehouse) if retrain else score_trips(trips, warehouse)
+    warehouse.deliver(fuel_use_quality=held_out_error(scored))
+    return scored.select("vin", "start_time", "litres", "is_holdout", "predicted_litres")

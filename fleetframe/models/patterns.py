@@ -16,9 +16,12 @@ from fleetframe.sources.warehouse import Warehouse
 
 PATTERNS = 4
 MIN_MINUTE_READINGS = 5
-STARTS = 3  # k-means can settle in a poor optimum, so the best of several starts is taken
+STARTS = 8  # k-means can settle in a poor optimum, so the best of several starts is taken
 MAX_ITERATIONS = 100
-TOLERANCE = 0.001  # in standard deviations
+
+# In standard deviations.
+TOLERANCE = 0.001
+CELL_WIDTH = 0.05
 
 _TRAITS = ("avg_speed_kmh", "stop_share", "avg_abs_accel")
 
@@ -26,7 +29,8 @@ _TRAITS = ("avg_speed_kmh", "stop_share", "avg_abs_accel")
 def driving_minutes(readings: DataFrame) -> DataFrame:
     """Per vehicle and minute with enough plausible readings: how fast, how often stopped, and how restless."""
     return (
-        readings.where(has_plausible_speed() & F.expr("accel_x BETWEEN -10 AND 10"))
+        latest_readings(readings)
+        .where(has_plausible_speed() & F.expr("accel_x BETWEEN -10 AND 10"))
         .groupBy("vin", period_start("event_time", MINUTE).alias("minute_start"))
         .agg(
             F.expr("count(*) AS readings"),
@@ -39,41 +43,65 @@ def driving_minutes(readings: DataFrame) -> DataFrame:
     )
 
 
-def _standardised(minutes: DataFrame) -> DataFrame:
+def _standardised_traits(minutes: DataFrame) -> list[str]:
+    """Expressions for those traits that vary at all, in standard deviations from their mean."""
     scales = minutes.selectExpr(
         *(f"struct(avg({name}), stddev_pop({name}), min({name}) < max({name}))" for name in _TRAITS)
     ).first()
-    scaled = (
-        f"({name} - {mean!r}D) / {spread!r}D" if varies else "0"
+    return [
+        f"({name} - {mean!r}D) / {spread!r}D"
         for name, (mean, spread, varies) in zip(_TRAITS, scales, strict=True)
+        if varies
+    ]
+
+
+def _weighted_cells(minutes: DataFrame, traits: list[str]) -> DataFrame:
+    """Minutes that are all but equal as one point, at their mean and with their number as its weight."""
+    return (
+        minutes.groupBy(*(F.expr(f"floor({trait} / {CELL_WIDTH}D)") for trait in traits))
+        .agg(feature_vector(f"avg({trait})" for trait in traits).alias("features"), F.count("*").alias("weight"))
+        .select("features", "weight")
     )
-    return minutes.withColumn("features", feature_vector(scaled))
 
 
-def _best_clustering(points: DataFrame) -> KMeansModel:
-    starts = (KMeans(k=PATTERNS, seed=seed, maxIter=MAX_ITERATIONS, tol=TOLERANCE) for seed in range(STARTS))
-    models = run_together(points.sparkSession, [partial(start.fit, points.select("features")) for start in starts])
+def _best_clustering(cells: DataFrame) -> KMeansModel:
+    start = partial(KMeans, k=PATTERNS, weightCol="weight", maxIter=MAX_ITERATIONS, tol=TOLERANCE)
+    models = run_together(cells.sparkSession, [partial(start(seed=seed).fit, cells) for seed in range(STARTS)])
     return min(models, key=lambda model: model.summary.trainingCost)
 
 
-def driving_pattern_clusters(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Each minute of driving with one of four learned patterns, numbered from slow to fast.
+def cluster_minutes(minutes: DataFrame) -> DataFrame:
+    """Add the k-means ``cluster`` of each minute, by its standardised traits.
 
-    The patterns' centres and sizes go to the report ``driving_patterns``.
+    The iterations run on a fine grid of cells in which every minute is counted, so the minutes
+    themselves are read a fixed few times however many starts and iterations there are.
     """
-    warehouse = Warehouse(spark, output_dir)
-    minutes = materialise(driving_minutes(latest_readings(read_input(spark, data_dir, "sensor_readings"))), "minutes")
-    if minutes.isEmpty():
-        clustered = minutes.withColumn("prediction", F.lit(0))
-    else:
-        points = _standardised(minutes)
-        clustered = _best_clustering(points).transform(points)
-    centres = (
-        clustered.groupBy(F.col("prediction").alias("cluster"))
-        .agg(F.count("*").alias("minutes"), *(F.avg(name).alias(name) for name in _TRAITS))
-        .withColumn("pattern", F.row_number().over(Window.orderBy(*_TRAITS)) - 1)
+    minutes = materialise(minutes, "minutes")
+    traits = _standardised_traits(minutes)
+    if not traits:
+        return minutes.withColumn("cluster", F.lit(0))
+    model = _best_clustering(materialise(_weighted_cells(minutes, traits), "cells"))
+    points = minutes.withColumn("features", feature_vector(traits))
+    return model.transform(points).selectExpr(*minutes.columns, "prediction AS cluster")
+
+
+def describe_clusters(clustered: DataFrame) -> DataFrame:
+    """Each cluster's size and centre, and its number as a ``pattern`` when they are ordered from slow to fast."""
+    centres = clustered.groupBy("cluster").agg(
+        F.count("*").alias("minutes"), *(F.avg(name).alias(name) for name in _TRAITS)
     )
-    warehouse.deliver(driving_patterns=centres)
+    # The window sees one row for each of the four clusters.
+    return centres.withColumn("pattern", F.row_number().over(Window.orderBy(*_TRAITS)) - 1)
+
+
+def driving_pattern_clusters(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Group the minutes of driving into four learned patterns, such as standing, town and motorway.
+
+    Patterns are numbered from slow to fast. Their centres and sizes go to the report ``driving_patterns``.
+    """
+    minutes = driving_minutes(read_input(spark, data_dir, "sensor_readings"))
+    clustered = cluster_minutes(minutes)
+    centres = Warehouse(spark, output_dir).report("driving_patterns").replace(describe_clusters(clustered)).read()
     # One row for each of the four patterns.
-    numbers = F.broadcast(warehouse.report("driving_patterns").read().selectExpr("cluster AS prediction", "pattern"))
-    return clustered.join(numbers, "prediction").select(*minutes.columns, "pattern")
+    numbers = F.broadcast(centres.select("cluster", "pattern"))
+    return clustered.join(numbers, "cluster").select(*minutes.columns, "pattern")

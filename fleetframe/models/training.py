@@ -7,8 +7,12 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from fleetframe.sources.files import Location
+from fleetframe.sources.tables import MissingTableError
 from fleetframe.sources.warehouse import Warehouse
 
+_VERSION = "version"
+
 
 def is_holdout() -> Column:
     """A stable quarter of the vehicles, so that no vehicle is both learned from and tested on."""
@@ -19,10 +23,22 @@ def feature_vector(expressions: Iterable[str]) -> Column:
     return array_to_vector(F.array(*(F.expr(f"double({expression})") for expression in expressions)))
 
 
-def save_and_load(model: Model, warehouse: Warehouse, name: str) -> Model:
-    """Store the model as the next version under ``models/<name>``, and return it as loaded from there."""
-    folder = warehouse.root / "models" / name
-    pending, version = folder.hidden_child(), folder.next_numbered("version")
+def _model_folder(warehouse: Warehouse, name: str) -> Location:
+    return warehouse.root / "models" / name
+
+
+def save_model(model: Model, warehouse: Warehouse, name: str) -> None:
+    """Store the model as the next version under ``models/<name>``."""
+    folder = _model_folder(warehouse, name)
+    pending = folder.hidden_child()
     model.save(pending.path)
-    pending.publish_as(version)
-    return type(model).load(version.path)
+    pending.publish_as(folder.next_numbered(_VERSION))
+
+
+def load_model(kind: type[Model], warehouse: Warehouse, name: str) -> Model:
+    """The newest stored version of the model."""
+    folder = _model_folder(warehouse, name)
+    versions = folder.numbered(_VERSION)
+    if not versions:
+        raise MissingTableError(f"there is no model at {folder.path}")
+    return kind.load((folder / f"{_VERSION}={versions[-1]}").path)

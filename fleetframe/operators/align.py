@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetframe.functions import decode
 from fleetframe.functions.layout import ACCEL, BATTERY, NUMERIC_COLUMNS, NUMERIC_SENSORS, SENSORS, SPEED, Sensor
-from fleetframe.operators.numbering import number_rows
+from fleetframe.operators.ordering import number_rows
 from fleetframe.operators.timeline import sample_timeline
 
 DATA_COLUMNS = tuple(sensor.data_column for sensor in SENSORS)
@@ -83,7 +83,9 @@ def by_position(decoded: DataFrame) -> DataFrame:
     def supplied_by(sensor: Sensor, column: str, name: str) -> Column:
         return F.expr(f"max(IF(sensor_type = '{sensor.name}', {column}, NULL)) AS {name}")
 
-    paired = numbered.groupBy("rn").agg(
+    # Rows with one number lie in different ranges, so aggregating before the shuffle would shrink nothing.
+    by_number = numbered.repartition("rn").groupBy("rn")
+    paired = by_number.agg(
         F.count("*").alias("sensors"),
         supplied_by(SPEED, "ts_ms", "ts_ms"),
         *(supplied_by(sensor, signal.name, signal.name) for sensor in NUMERIC_SENSORS for signal in sensor.signals),

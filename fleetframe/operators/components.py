@@ -22,6 +22,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 TILE_CELLS = 256
 
 _AROUND = [step for step in product((-1, 0, 1), repeat=2) if step != (0, 0)]
+_ONWARD = [step for step in _AROUND if step > (0, 0)]  # finds each pair of neighbours once
 
 
 def _least_neighbours(links: DataFrame) -> DataFrame:
@@ -81,7 +82,7 @@ def label_patches(cells: DataFrame, tile_cells: int = TILE_CELLS) -> DataFrame:
     local = materialise(
         tiles.applyInArrow(_label_tile, "cell struct<y: int, x: int>, patch struct<y: int, x: int>"), "patches"
     )
-    onward = ", ".join(f"named_struct('y', cell.y + {dy}, 'x', cell.x + {dx})" for dy, dx in _AROUND if (dy, dx) > (0, 0))
+    onward = ", ".join(f"named_struct('y', cell.y + {dy}, 'x', cell.x + {dx})" for dy, dx in _ONWARD)
     crossings = (
         local.selectExpr("patch AS near", "cell", f"explode(array({onward})) AS neighbour")
         .where(f"{tile_of('cell.y', 'cell.x')} <> {tile_of('neighbour.y', 'neighbour.x')}")

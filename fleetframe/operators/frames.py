@@ -15,6 +15,7 @@ from fleetframe.functions import decode
 from fleetframe.functions.layout import DATA_BYTES, NUMERIC_COLUMNS, SENSORS, Sensor
 
 PREVIEW_FRAMES = 5
+PREVIEW_COLUMNS = ("record_id", "ts_ms", "sensor_type", *NUMERIC_COLUMNS)
 
 # Why a record is not a valid frame, in the order of checking.
 REJECT_REASONS = ("null_payload", "length", "ts_range", "dlc", "checksum", "unknown_id")
@@ -37,6 +38,10 @@ def _header_and_data() -> dict[str, Column]:
     return {"can_id": decode.can_id(), "dlc": decode.dlc(), "data": decode.data_word()}
 
 
+def _all_fields() -> dict[str, Column]:
+    return {"ts_ms": decode.ts_ms(), **_header_and_data()}
+
+
 def _computed_once(records: DataFrame, **columns: Column) -> DataFrame:
     """Add columns through a one-row generator.
 
@@ -57,13 +62,12 @@ def readable_frames(records: DataFrame, sensors: Sequence[Sensor] | None = None)
     """The readable frames of ``sensors``, or of any id, with header fields, data word and values."""
     if sensors:
         records = records.where(decode.is_from(sensors))
-    frames = records.where(decode.is_readable()).withColumns({"ts_ms": decode.ts_ms(), **_header_and_data()})
-    return described(frames, sensors or SENSORS)
+    return described(records.where(decode.is_readable()).withColumns(_all_fields()), sensors or SENSORS)
 
 
 def intact_frames(records: DataFrame) -> DataFrame:
     """The intact frames of any id, with header fields and data word."""
-    frames = _computed_once(records.where(decode.is_readable()), ts_ms=decode.ts_ms(), **_header_and_data())
+    frames = _computed_once(records.where(decode.is_readable()), **_all_fields())
     return frames.where(f"dlc = {DATA_BYTES}").where(decode.checksum_matches())
 
 
@@ -86,24 +90,20 @@ def samples(records: DataFrame, sensors: Sequence[Sensor] = SENSORS) -> DataFram
 
 def decoded_rows(records: DataFrame, *also: str) -> DataFrame:
     """The rows of the decoded table, one per readable frame, and the records' columns named in ``also``."""
-    hex_views = {
-        "can_id_hex": F.lower(F.hex("can_id")),
-        "data_hex": decode.data_hex(),
-        "crc_hex": decode.checksum_hex(),
-    }
+    hex_views = {"can_id_hex": decode.can_id_hex(), "data_hex": decode.data_hex(), "crc_hex": decode.checksum_hex()}
     return readable_frames(records).withColumns(hex_views).select(*DECODED_COLUMNS, *also)
 
 
-def newest_records(records: DataFrame) -> DataFrame:
-    """The readable records that ``newest_frames`` would show, found without decoding any of them."""
-    in_order = records.where(decode.is_readable()).orderBy(decode.time_bytes().desc(), F.desc("record_id"))
-    return in_order.limit(PREVIEW_FRAMES)
+def newest_frames(decoded: DataFrame) -> DataFrame:
+    """A preview of the decoded frames with the latest event times."""
+    return decoded.select(*PREVIEW_COLUMNS).orderBy(F.desc("ts_ms"), F.desc("record_id")).limit(PREVIEW_FRAMES)
 
 
-def newest_frames(decoded: DataFrame) -> DataFrame:
-    """A preview of the frames with the latest event times."""
-    preview = decoded.select("record_id", "ts_ms", "sensor_type", *NUMERIC_COLUMNS)
-    return preview.orderBy(F.desc("ts_ms"), F.desc("record_id")).limit(PREVIEW_FRAMES)
+def newest_records(records: DataFrame) -> DataFrame:
+    """The same preview from raw records, of which only those that it shows are decoded."""
+    in_order = records.where(decode.is_readable()).orderBy(decode.time_bytes().desc(), F.desc("record_id"))
+    # Plain projections would be moved between the limit and its sort, which would then sort all records.
+    return described(_computed_once(in_order.limit(PREVIEW_FRAMES), **_all_fields())).select(*PREVIEW_COLUMNS)
 
 
 def signal_rows(frames: DataFrame, *keep: str) -> DataFrame:

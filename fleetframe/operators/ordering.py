@@ -1,17 +1,36 @@
-"""``row_number`` over a handful of very large groups."""
+"""Sorting, numbering and picking the first rows of tables that are too large for one task."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetframe.session import shuffle_partitions
 from fleetframe.sources.scratch import materialise
 
+_MAX_MERGED_ROWS = 50_000_000
 
-def sort_into_ranges(rows: DataFrame, *order: str) -> DataFrame:
-    """Sorted rows in evenly filled partitions. A mass of equal rows is split by the partitions it comes from."""
+
+def top_rows(rows: DataFrame, count: int, *order: Column | str) -> DataFrame:
+    """The first ``count`` rows by ``order``.
+
+    Spark merges that many rows from every scanning task in a last one. On a table of very many
+    splits, each task therefore scans several, which keeps the merge from growing with the table.
+    """
+    return rows.coalesce(max(_MAX_MERGED_ROWS // count, 1)).orderBy(*order).limit(count)
+
+
+def split_into_ranges(rows: DataFrame, *order: str, ranges: int | None = None) -> DataFrame:
+    """Consecutive ranges of about equally many rows. A mass of equal rows is split by the partitions it comes from.
+
+    Their number is fixed, since adaptive execution goes by compressed size and would gather such rows again.
+    """
     tagged = rows.withColumn("_origin", F.spark_partition_id())
-    return tagged.repartitionByRange(*order, "_origin").sortWithinPartitions(*order).drop("_origin")
+    return tagged.repartitionByRange(ranges or shuffle_partitions(rows.sparkSession), *order, "_origin").drop("_origin")
+
+
+def sort_into_ranges(rows: DataFrame, *order: str, ranges: int | None = None) -> DataFrame:
+    return split_into_ranges(rows, *order, ranges=ranges).sortWithinPartitions(*order)
 
 
 def number_rows(rows: DataFrame, group: str, groups: Sequence[str | int], order: Sequence[str]) -> DataFrame:

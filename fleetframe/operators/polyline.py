@@ -15,6 +15,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SECTION_POINTS = 200_000
 
+_ROUNDING_MARGIN = 1 - 1e-9  # a point that lies on the tolerance is kept, whichever way its distance is rounded
+
 
 def _distance_to_segment(point: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """Points are complex numbers."""
@@ -37,7 +39,7 @@ def _retained(points: np.ndarray, starts_line: np.ndarray, tolerance: float) ->
         first, segment = np.flatnonzero(opens_segment), np.cumsum(opens_segment) - 1
         worst = np.maximum.reduceat(distance, first)[segment]
         split = np.minimum.reduceat(np.where(distance == worst, undecided, len(points)), first)[segment]
-        too_far = worst > tolerance
+        too_far = worst > tolerance * _ROUNDING_MARGIN
         keep[split[too_far]] = True
         left, right = np.where(undecided > split, split, left), np.where(undecided < split, split, right)
         remaining = too_far & (undecided != split)

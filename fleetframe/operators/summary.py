@@ -10,6 +10,8 @@ from fleetframe.functions.layout import FUEL, RPM, SPEED
 from fleetframe.sources.inputs import SUMMARY_MEASURES
 
 SUMMARY_SENSORS = (SPEED, RPM, FUEL)
+SUMMARY_SIGNALS = tuple(signal.name for sensor in SUMMARY_SENSORS for signal in sensor.signals)
+SUMMARY_STATE_PARTITIONS = 2  # a window has three rows, however large the fleet
 SUMMARY_COLUMNS = ("window_start", "window_end", "sensor_type", "frame_count", *SUMMARY_MEASURES)
 
 

@@ -8,7 +8,7 @@ from fleetframe.functions.layout import SENSORS, SPEED
 from fleetframe.functions.numbers import percent
 from fleetframe.operators import align
 from fleetframe.operators.frames import decoded_rows, samples, vehicle_frames
-from fleetframe.operators.numbering import number_rows
+from fleetframe.operators.ordering import number_rows
 from fleetframe.operators.timeline import sample_timeline
 from fleetframe.sources.inputs import read_input
 from fleetframe.sources.warehouse import WIDE_TABLE, Warehouse

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetframe.functions.numbers import finite, floor_to, is_finite
+from fleetframe.operators.ordering import top_rows
 from fleetframe.operators.summary import newest_first
 from fleetframe.plans.status import table_sizes
 from fleetframe.sources.inputs import read_input
@@ -51,19 +52,16 @@ def rounded_for_display(summary: DataFrame) -> DataFrame:
 
 def map_points(wide: DataFrame, points: int = 10_000) -> DataFrame:
     """The newest positions. Ties are ordered by position, so the same table gives the same map."""
-    return (
-        wide.where(F.isnotnull("event_time") & is_finite("latitude") & is_finite("longitude"))
-        .selectExpr("latitude AS lat", "longitude AS lon", "event_time")
-        .orderBy(F.desc("event_time"), "lat", "lon")
-        .limit(points)
-    )
+    located = wide.where(F.isnotnull("event_time") & is_finite("latitude") & is_finite("longitude"))
+    positions = located.selectExpr("latitude AS lat", "longitude AS lon", "event_time")
+    return top_rows(positions, points, F.desc("event_time"), "lat", "lon")
 
 
 def scatter_points(wide: DataFrame, points: int = 5_000) -> DataFrame:
     """The earliest rows that have both a road speed and an engine speed."""
     columns = ["event_time", "speed_kmh", "rpm"]
     paired = wide.where(F.isnotnull("event_time") & is_finite("speed_kmh") & is_finite("rpm"))
-    return paired.select(*columns).orderBy(*columns).limit(points)
+    return top_rows(paired.select(*columns), points, *columns)
 
 
 def analyse(wide: DataFrame, summary: DataFrame, warehouse: Warehouse) -> DataFrame:

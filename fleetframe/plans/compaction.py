@@ -1,28 +1,25 @@
 """Rewriting the decoded table from many small files by arrival into few large ones by event date."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from fleetframe.functions.clock import HOUR, utc_date
-from fleetframe.operators.counting import count_records
 from fleetframe.operators.frames import DECODED_COLUMNS, decoded_rows
-from fleetframe.operators.numbering import sort_into_ranges
-from fleetframe.operators.timeline import Measure
-from fleetframe.session import run_together
+from fleetframe.operators.ordering import sort_into_ranges, split_into_ranges
 from fleetframe.sources.inputs import read_input
 from fleetframe.sources.tables import Table
 from fleetframe.sources.warehouse import DECODED_TABLE, Warehouse
 
 HISTORY_TABLE = "frames_decoded_history"
+ROWS_PER_FILE = 5_000_000  # about 128 MB
+MIN_ROWS_PER_FILE = 50_000  # smaller files are not worth keeping another core busy
 
 
-def store_by_arrival(records: DataFrame, table: Table) -> DataFrame:
-    """Decode stored records into a folder per hour of arrival, as a stream that commits hourly would."""
-    by_hour = records.withColumn("arrival_hour", F.expr(f"unix_micros(processed_at) DIV {HOUR}"))
-    decoded = decoded_rows(by_hour.hint("rebalance", "arrival_hour"), "arrival_hour")
-    return table.replace(decoded, partition_by=["arrival_hour"]).read()
+def store_by_arrival(records: DataFrame, table: Table, commit_hours: int = 4) -> DataFrame:
+    """Decode stored records into a folder per period of arrival, as a stream that commits that often would."""
+    in_order = split_into_ranges(records, "processed_at", "record_id")
+    by_period = in_order.withColumn("arrival_period", F.expr(f"unix_micros(processed_at) DIV {commit_hours * HOUR}"))
+    return table.replace(decoded_rows(by_period, "arrival_period"), partition_by=["arrival_period"]).read()
 
 
 def _files_and_rows(stored: DataFrame) -> Row:
@@ -37,10 +34,10 @@ def rewrite_by_event_date(decoded: DataFrame, table: Table) -> dict[str, int]:
     lets readers skip whole files by sensor and time.
     """
     dated = decoded.select(*DECODED_COLUMNS, utc_date("timestamp_millis(ts_ms)").alias("event_date"))
-    table.replace(sort_into_ranges(dated, "event_date", "can_id", "ts_ms"), partition_by=["event_date"])
-    before, after = run_together(
-        decoded.sparkSession, (partial(_files_and_rows, stored) for stored in (decoded, table.read()))
-    )
+    before, cores = _files_and_rows(decoded), decoded.sparkSession.sparkContext.defaultParallelism
+    ranges = max(before.rows // ROWS_PER_FILE, min(before.rows // MIN_ROWS_PER_FILE, cores), 1)
+    in_order = sort_into_ranges(dated, "event_date", "can_id", "ts_ms", ranges=ranges)
+    after = _files_and_rows(table.replace(in_order, partition_by=["event_date"]).read())
     return {
         "files_before": before.files,
         "files_after": after.files,
@@ -51,15 +48,12 @@ def rewrite_by_event_date(decoded: DataFrame, table: Table) -> dict[str, int]:
 
 def describe_dates(history: DataFrame) -> DataFrame:
     """Rows, distinct records and time range per event date and sensor."""
-    group = ("event_date", "sensor_type")
-    counted = count_records(
-        history,
-        group,
-        row_count=Measure(F.sum, F.lit(1)),
-        first_ts_ms=Measure(F.min, F.col("ts_ms")),
-        last_ts_ms=Measure(F.max, F.col("ts_ms")),
+    return history.groupBy("event_date", "sensor_type").agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("record_id").alias("distinct_records"),
+        F.min("ts_ms").alias("first_ts_ms"),
+        F.max("ts_ms").alias("last_ts_ms"),
     )
-    return counted.selectExpr(*group, "row_count", "records AS distinct_records", "first_ts_ms", "last_ts_ms")
 
 
 def compact_decoded_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetframe.functions import decode
 from fleetframe.functions.layout import ACCEL, BATTERY, DATA_BYTES, SIGNAL_NAMES
-from fleetframe.operators.frames import decoded_rows, intact_frames, newest_frames, newest_records, readable_frames
+from fleetframe.operators.frames import decoded_rows, intact_frames, newest_records, readable_frames
 from fleetframe.operators.lookup import look_up
 from fleetframe.sources.inputs import read_input
 
@@ -24,13 +24,13 @@ def decode_frames(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview the five readable frames with the latest event times, newest first."""
-    return newest_frames(readable_frames(newest_records(read_input(spark, data_dir, "can_frames"))))
+    return newest_records(read_input(spark, data_dir, "can_frames"))
 
 
 def all_signals(records: DataFrame) -> DataFrame:
     """All ten signals of every readable frame, decoded even where ``dlc`` or ``crc_ok`` shows damage."""
-    crc_ok = decode.checksum_matches().alias("crc_ok")
-    return readable_frames(records).select("record_id", "vin", "event_time", "sensor_type", "dlc", crc_ok, *SIGNAL_NAMES)
+    frames = readable_frames(records).withColumn("crc_ok", decode.checksum_matches())
+    return frames.select("record_id", "vin", "event_time", "sensor_type", "dlc", "crc_ok", *SIGNAL_NAMES)
 
 
 def decode_all_signals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,8 +16,10 @@ from fleetframe.sources.warehouse import Warehouse
 
 SKETCH_TABLE = "hourly_vehicle_sketches"
 SKETCH_LOG2_REGISTERS = 14  # 16 KB an hour, with a standard error of 0.8%
+QUANTILE_SKETCH_SIZE = 8192  # some 200 KB, with a rank error below 0.04% in 99 of 100 cases
 PERCENTILES = (1, 25, 50, 75, 95, 99)
 
+_MERGE_LANES = 1024
 _GRAINS = {"hour": HOUR, "day": DAY, "week": WEEK}
 
 
@@ -54,17 +56,25 @@ def approx_active_vehicles(spark: SparkSession, data_dir: str, output_dir: str |
     return vehicles_per_period(stored.read())
 
 
-def signal_quantiles(records: DataFrame, percentiles: Sequence[int] = PERCENTILES, accuracy: int = 4_000) -> DataFrame:
-    """Per signal and percentile, one of its values whose rank is off by at most one ``accuracy``-th of them."""
-    shares = [percentile / 100 for percentile in percentiles]
-    estimates = F.map_from_arrays(F.lit(list(percentiles)), F.percentile_approx("value", shares, accuracy))
-    return (
+def signal_quantiles(records: DataFrame, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
+    """Per signal and percentile, one of its values from a KLL sketch.
+
+    Every scanning task makes a sketch per signal. They are merged in two steps, so that no task gets them all.
+    """
+    sketches = (
         signal_rows(valid_frames(records))
+        .withColumn("lane", F.spark_partition_id() % _MERGE_LANES)
+        .groupBy("signal_name", "lane")
+        .agg(F.kll_sketch_agg_double("value", QUANTILE_SKETCH_SIZE).alias("sketch"))
         .groupBy("signal_name")
-        .agg(F.count("*").alias("samples"), estimates.alias("estimates"))
-        .select("signal_name", "samples", F.explode("estimates").alias("percentile", "approx_value"))
-        .select("signal_name", "percentile", "samples", "approx_value")
+        .agg(F.kll_merge_agg_double("sketch", QUANTILE_SKETCH_SIZE).alias("sketch"))
     )
+    values = F.kll_sketch_get_quantile_double("sketch", F.lit([percentile / 100 for percentile in percentiles]))
+    return sketches.select(
+        "signal_name",
+        F.kll_sketch_get_n_double("sketch").alias("samples"),
+        F.explode(F.map_from_arrays(F.lit(list(percentiles)), values)).alias("percentile", "approx_value"),
+    ).select("signal_name", "percentile", "samples", "approx_value")
 
 
 def approx_signal_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from fleetframe.functions.clock import DAY, HOUR, MINUTE, SECOND, period_start, utc_date
 from fleetframe.functions.numbers import BYTES_PER_MB, percent
-from fleetframe.operators.counting import count_records
 from fleetframe.operators.frames import readable_frames, valid_frames
 from fleetframe.operators.timeline import Measure, Timeline
 from fleetframe.sources.inputs import read_input
@@ -71,32 +70,23 @@ def _shard_of(digest: str, shards: int) -> Column:
     return F.expr(" + ".join(f"int({digest} >= '{start:032x}')" for start in starts)) - 1
 
 
-def _routed(rows: DataFrame, shards: int) -> DataFrame:
-    return rows.withColumn("digest", F.md5("vin")).withColumn("shard", _shard_of("digest", shards))
-
-
 def load_per_shard(records: DataFrame, shards: int) -> DataFrame:
     """Per shard: records, vehicles, the most records in one second, and the busiest sender."""
-    sent = records.where("vin IS NOT NULL")
-    senders = (
-        _routed(sent.groupBy("vin").agg(F.count("*").alias("sent")), shards)
-        .groupBy("shard")
-        .agg(
-            F.expr("sum(sent) AS records"),
-            F.expr("count(*) AS vehicles"),
-            F.expr("min_by(vin, struct(-sent, vin)) AS top_vin"),
-            F.expr("max(sent) AS top_vin_records"),
-        )
+    routed = (
+        records.where("vin IS NOT NULL")
+        .selectExpr("vin", "unix_seconds(processed_at) AS second", "md5(vin) AS digest")
+        .withColumn("shard", _shard_of("digest", shards))
     )
-    peaks = (
-        _routed(sent, shards)
-        .groupBy("shard", F.unix_seconds("processed_at"))
-        .count()
-        .groupBy("shard")
-        .agg(F.max("count").alias("peak_records_per_sec"))
+    # One pass gives a row for each sender of a shard and a row for each second of it.
+    margins = routed.groupingSets([["shard", "vin"], ["shard", "second"]], "shard", "vin", "second").agg(
+        F.expr("IF(vin IS NULL, NULL, count(*)) AS of_sender"), F.expr("IF(vin IS NULL, count(*), NULL) AS in_second")
     )
-    return senders.join(peaks, "shard").select(
-        "shard", "records", "vehicles", "peak_records_per_sec", "top_vin", "top_vin_records"
+    return margins.groupBy("shard").agg(
+        F.expr("sum(of_sender) AS records"),
+        F.expr("count(vin) AS vehicles"),
+        F.expr("max(in_second) AS peak_records_per_sec"),
+        F.expr("min_by(vin, struct(-of_sender, vin)) FILTER (WHERE vin IS NOT NULL) AS top_vin"),
+        F.expr("max(of_sender) AS top_vin_records"),
     )
 
 
@@ -105,6 +95,11 @@ def shard_load(spark: SparkSession, data_dir: str, shards: int = 10) -> DataFram
     return load_per_shard(read_input(spark, data_dir, "can_frames"), shards)
 
 
+def _count_records(frames: DataFrame, *group: str) -> DataFrame:
+    """The number of ``records`` per group; one that was delivered again counts once."""
+    return frames.groupBy(*group).agg(F.count_distinct("record_id").alias("records"))
+
+
 def lag_percentiles(records: DataFrame, percentiles: Sequence[int] = LAG_PERCENTILES) -> DataFrame:
     """Per arrival date and sensor: exact percentiles of the lag, and the frames ``ahead`` or within a second.
 
@@ -114,7 +109,7 @@ def lag_percentiles(records: DataFrame, percentiles: Sequence[int] = LAG_PERCENT
     timed = valid_frames(records).withColumns(
         {"arrival_date": utc_date("processed_at"), "lag_ms": F.expr("unix_millis(processed_at) - ts_ms")}
     )
-    lags = count_records(timed, [*group, "lag_ms"])
+    lags = _count_records(timed, *group, "lag_ms")
     totals = lags.groupBy(*group).agg(F.sum("records").alias("frame_count"))
     ranked = Timeline(group, "lag_ms", _LAGS_PER_SLICE).with_earlier(lags, below=Measure(F.sum, F.col("records")))
     reached = "100 * (coalesce(below, 0) + records)"
@@ -140,7 +135,7 @@ def loss_by_delay(records: DataFrame, delays_seconds: Sequence[int] = CANDIDATE_
     Frames from clocks that run ahead are left out, as the event-time streams leave them out.
     """
     frames = valid_frames(records).where("event_time <= processed_at")
-    arrivals = count_records(frames.withColumn("arrival_us", F.unix_micros("processed_at")), ["arrival_us", "ts_ms"])
+    arrivals = _count_records(frames.withColumn("arrival_us", F.unix_micros("processed_at")), "arrival_us", "ts_ms")
     # Frames of one instant are taken oldest first, so none of them can make another one late.
     judged = Timeline((), "arrival_us", SECOND, ties=("ts_ms",)).with_earlier(
         arrivals,
@@ -148,9 +143,10 @@ def loss_by_delay(records: DataFrame, delays_seconds: Sequence[int] = CANDIDATE_
         newest_ms=Measure(F.max, F.col("ts_ms")),
         earlier_records=Measure(F.sum, F.col("records")),
     )
+    total = "max(coalesce(earlier_records, 0) + records)"
     late = (f"{delay}, sum(IF(newest_ms - ts_ms > {1000 * delay}, records, 0))" for delay in delays_seconds)
     return (
-        judged.selectExpr("max(coalesce(earlier_records, 0) + records) AS frame_count", f"map({', '.join(late)}) AS late")
+        judged.selectExpr(f"{total} AS frame_count", f"map({', '.join(late)}) AS late")
         .selectExpr("frame_count", "explode(late) AS (delay_seconds, late_frames)")
         .fillna(0)
         .select("delay_seconds", "frame_count", "late_frames", percent("late_frames", "frame_count").alias("late_pct"))

@@ -14,7 +14,7 @@ from fleetframe.operators import align
 from fleetframe.operators.frames import vehicle_frames
 from fleetframe.sources.inputs import read_input
 from fleetframe.sources.scratch import materialise
-from fleetframe.sources.tables import Table
+from fleetframe.sources.tables import MAX_LISTED_DATES, Table
 from fleetframe.sources.warehouse import Warehouse
 
 INCREMENTAL_TABLE = "frames_wide_incremental"
@@ -44,13 +44,13 @@ def _merged_columns() -> list[Column]:
     return [F.expr(column) for column in columns]
 
 
-def merge_load(table: Table, arrived: DataFrame, load_id: int, event_days: Sequence[int]) -> bool:
-    """Merge one load's wide rows into the table. Only ``event_days`` are read, and only the load's keys are written.
+def merge_load(table: Table, arrived: DataFrame, load_id: int, event_dates: Sequence[str]) -> bool:
+    """Merge one load's wide rows into the table. Only its ``event_dates`` are read, and only its keys are written.
 
     The commit is the record that the load has finished; a repeated load returns False.
     """
     # Merging is idempotent, so superseded rows do no harm and need not be filtered out first.
-    stored = table.history().where(F.unix_date("event_date").isin(*event_days))
+    stored = table.history(event_dates if len(event_dates) <= MAX_LISTED_DATES else None)
     merged = (
         arrived.withColumn("touched", F.lit(True))
         .unionByName(stored, allowMissingColumns=True)
@@ -80,9 +80,9 @@ def load_arrival_dates(records: DataFrame, table: Table, before: date | None = N
     arrivals = _as_wide_rows(materialise(frames, "arrivals", partition_by=["load"]))
     table.create(arrivals.drop("load").schema, key=_KEY, partition_by=["event_date"])
     # Pairs of dates are bounded by the calendar, not by the feed.
-    calendar = arrivals.select("load", F.unix_date("event_date")).distinct().collect()
+    calendar = arrivals.select("load", F.col("event_date").cast("string")).distinct().collect()
     for load_id, pairs in groupby(sorted(calendar), key=itemgetter(0)):
-        merge_load(table, arrivals.where(F.col("load") == load_id), load_id, [event_day for _, event_day in pairs])
+        merge_load(table, arrivals.where(F.col("load") == load_id), load_id, [event_date for _, event_date in pairs])
     return table.read()
 
 

@@ -7,7 +7,7 @@ from fleetframe.functions import decode, encode
 from fleetframe.functions.layout import FRAME_BYTES, SENSORS, SIGNALS
 from fleetframe.functions.numbers import BYTES_PER_MB
 from fleetframe.operators.frames import readable_frames
-from fleetframe.operators.numbering import sort_into_ranges
+from fleetframe.operators.ordering import sort_into_ranges
 from fleetframe.operators.readings import frames_of, with_data_words
 from fleetframe.sources.inputs import read_input
 from fleetframe.sources.tables import Table

@@ -60,7 +60,7 @@ def unlisted_senders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def find_wrong_clocks(records: DataFrame, max_lag_days: int = 30) -> DataFrame:
-    """The vehicles with valid frames dated ``ahead`` of their arrival, or further ``behind`` than an outage explains."""
+    """The vehicles with valid frames dated ``ahead`` of their arrival, or further ``behind`` than outages explain."""
     is_ahead, is_behind = "lag_us < 0", f"lag_us > {max_lag_days * DAY}"
     return (
         vehicle_frames(records)

@@ -28,6 +28,11 @@ class Location:
         system, path = self._hadoop()
         return system.exists(path)
 
+    def has_matches(self) -> bool:
+        """Whether the path, taken as a glob pattern, names anything."""
+        system, path = self._hadoop()
+        return bool(system.globStatus(path))
+
     def is_file(self) -> bool:
         system, path = self._hadoop()
         return system.isFile(path)
@@ -80,6 +85,10 @@ class Location:
         if not system.rename(path, target_path):
             raise OSError(f"could not publish {self.path} as {target.path}")
 
+    def discard_at_exit(self) -> None:
+        system, path = self._hadoop()
+        system.deleteOnExit(path)
+
     def touch_files(self) -> None:
         """Set the modification time of the folder's files to now."""
         system, path = self._hadoop()

@@ -4,7 +4,8 @@ A job's ``data_dir`` is one of three things:
 
 * a folder in which each input is the Parquet file or folder ``<name>.parquet``;
 * a warehouse, so that a job can read what the one before it has written;
-* for batch jobs, ``catalog:<schema>``, a schema of the session's catalog with a table for each input.
+* for batch jobs, ``catalog:<schema>``, a schema of the session's catalog that holds the inputs or an
+  exported warehouse.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,12 +56,14 @@ _STAND_INS = {
 
 def read_input(spark: SparkSession, data_dir: str, name: str, declared: bool = True) -> DataFrame:
     """An input table. Files are read with the ``declared`` schema, or else with the one that they have."""
-    data_dir = str(data_dir)
+    data_dir, stand_in = str(data_dir), _STAND_INS.get(name)
     if data_dir.startswith(CATALOG_PREFIX):
-        return spark.table(f"{data_dir.removeprefix(CATALOG_PREFIX)}.{name}")
+        schema = data_dir.removeprefix(CATALOG_PREFIX)
+        is_exported = stand_in and spark.catalog.tableExists(f"{schema}.{stand_in}")
+        return spark.table(f"{schema}.{stand_in if is_exported else name}")
     warehouse = Warehouse(spark, data_dir)
-    if name in _STAND_INS and warehouse.has(_STAND_INS[name]):
-        return warehouse.read(_STAND_INS[name])
+    if stand_in and warehouse.has(stand_in):
+        return warehouse.read(stand_in)
     reader = spark.read.schema(SCHEMAS[name]) if declared else spark.read
     return reader.parquet((warehouse.root / f"{name}.parquet").path)
 

@@ -6,6 +6,8 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetframe.sources.files import Location
+
 SCRATCH_SETTING = "spark.checkpoint.dir"
 
 
@@ -26,7 +28,12 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialise(rows: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write the rows to scratch space and read them back, which fixes them and cuts their lineage."""
-    path = new_folder(rows.sparkSession, purpose)
-    rows.write.partitionBy(*partition_by).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    """Write the rows to scratch space and read them back, which fixes them and cuts their lineage.
+
+    The new folder is of no use beyond this application, and is removed when that ends.
+    """
+    spark = rows.sparkSession
+    folder = Location(spark, new_folder(spark, purpose))
+    rows.write.partitionBy(*partition_by).parquet(folder.path, mode="errorifexists")
+    folder.discard_at_exit()
+    return spark.read.schema(rows.schema).parquet(folder.path)

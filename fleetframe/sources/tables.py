@@ -14,10 +14,10 @@ old version keep working, and expiry is left to the storage's own rules. A table
 
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameReader
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import LongType, StructField, StructType
@@ -25,6 +25,8 @@ from pyspark.sql.types import LongType, StructField, StructType
 from fleetframe.sources.files import Location
 
 COMMIT = "commit"
+MAX_LISTED_DATES = 1_000  # to read more dates than this, read the whole table
+
 _VERSION = "version"
 _LAYOUT_FILE = "_table.json"
 
@@ -45,13 +47,12 @@ class Layout:
     schema: StructType
     key: Sequence[str] = ()
     partition_by: Sequence[str] = ()
-    file_format: str = "parquet"
 
     @classmethod
-    def of(cls, schema: StructType, key: Sequence[str], partition_by: Sequence[str], file_format: str) -> "Layout":
+    def of(cls, schema: StructType, key: Sequence[str], partition_by: Sequence[str]) -> "Layout":
         """The layout for a query's output, without that query's nullability and watermark annotations."""
         plain = StructType([StructField(column.name, column.dataType) for column in schema])
-        return cls(plain, key, partition_by, file_format)
+        return cls(plain, key, partition_by)
 
     @classmethod
     def load(cls, folder: Location) -> "Layout":
@@ -62,8 +63,21 @@ class Layout:
         folder.publish_text(_LAYOUT_FILE, json.dumps({**vars(self), "schema": self.schema.jsonValue()}))
 
     def write(self, rows: DataFrame, folder: Location) -> None:
-        writer = rows.selectExpr(*self.schema.names).write.format(self.file_format)
-        writer.partitionBy(*self.partition_by).save(folder.path)
+        rows.selectExpr(*self.schema.names).write.partitionBy(*self.partition_by).parquet(folder.path)
+
+
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty DataFrame that the optimiser knows to be empty."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
+def _with_commit(layout: Layout) -> StructType:
+    return StructType([*layout.schema, StructField(COMMIT, LongType())])
+
+
+def _load(reader: DataFrameReader | DataStreamReader, version: Location, part: Location) -> DataFrame:
+    schema = _with_commit(Layout.load(version))
+    return reader.schema(schema).option("basePath", version.path).parquet(part.path).selectExpr(*schema.names)
 
 
 def _latest_per_key(history: DataFrame, layout: Layout) -> DataFrame:
@@ -76,9 +90,8 @@ def _latest_per_key(history: DataFrame, layout: Layout) -> DataFrame:
 class Table:
     """A table that batch jobs and ``foreachBatch`` handlers write."""
 
-    def __init__(self, location: Location, file_format: str = "parquet"):
+    def __init__(self, location: Location):
         self.location = location
-        self.file_format = file_format
 
     def exists(self) -> bool:
         return bool(self.location.numbered(_VERSION))
@@ -86,12 +99,12 @@ class Table:
     def create(self, schema: StructType, key: Sequence[str] = (), partition_by: Sequence[str] = ()) -> "Table":
         """Create the table, empty, unless it is already there."""
         if not self.exists():
-            self._publish_version(Layout.of(schema, key, partition_by, self.file_format))
+            self._publish_version(Layout.of(schema, key, partition_by))
         return self
 
     def replace(self, rows: DataFrame, key: Sequence[str] = (), partition_by: Sequence[str] = ()) -> "Table":
         """Make ``rows`` the whole table. They may be computed from the table itself."""
-        self._publish_version(Layout.of(rows.schema, key, partition_by, self.file_format), rows)
+        self._publish_version(Layout.of(rows.schema, key, partition_by), rows)
         return self
 
     def commit(self, rows: DataFrame, commit_id: int) -> bool:
@@ -137,33 +150,35 @@ class Table:
         """Earlier versions, which new readers no longer use."""
         return [(self.location / f"{_VERSION}={number}").path for number in self.location.numbered(_VERSION)[:-1]]
 
-    def read(self) -> DataFrame:
-        """The current rows. Filters on key and partition columns reach the files."""
-        version = self.folder()
-        layout = Layout.load(version)
-        rows = self._load(version.spark.read, version)
-        if layout.key and len(version.numbered(COMMIT)) > 1:
+    def read(self, dates: Collection[str] | None = None) -> DataFrame:
+        """The current rows, of all partitions or of some ``dates``. Filters on key columns reach the files."""
+        layout, rows = self.layout(), self.history(dates)
+        if layout.key and len(self.commits()) > 1:
             rows = _latest_per_key(rows, layout)
         return rows.selectExpr(*layout.schema.names)
 
-    def history(self) -> DataFrame:
-        """Every stored row, superseded or not, with the id of its commit."""
-        return self._load(self.location.spark.read, self.folder())
+    def history(self, dates: Collection[str] | None = None) -> DataFrame:
+        """Every stored row, superseded or not, with the id of its commit.
+
+        ``dates`` are values of the partition column, as text. The files of other dates are not even listed.
+        """
+        spark, version = self.location.spark, self.folder()
+        if dates is None:
+            return _load(spark.read, version, version)
+        layout = Layout.load(version)
+        (column,) = layout.partition_by
+        folders = version / f"{COMMIT}=*/{column}={{{','.join(dates)}}}"
+        return _load(spark.read, version, folders) if folders.has_matches() else no_rows(spark, _with_commit(layout))
 
     def read_commit(self, commit_id: int) -> DataFrame:
         """The rows of one commit, without listing the files of the others."""
-        return self._load(self.location.spark.read, self.folder(), f"{COMMIT}={commit_id}").drop(COMMIT)
+        version = self.folder()
+        return _load(version.spark.read, version, version / f"{COMMIT}={commit_id}").drop(COMMIT)
 
     def follow(self, **options: str) -> DataFrame:
         """The commits to the current version as a stream, from the first one on."""
-        return self._load(self.location.spark.readStream.options(**options), self.folder()).drop(COMMIT)
-
-    @staticmethod
-    def _load(reader: DataFrameReader | DataStreamReader, version: Location, subfolder: str = "") -> DataFrame:
-        layout = Layout.load(version)
-        schema = StructType([*layout.schema, StructField(COMMIT, LongType())])
-        reader = reader.format(layout.file_format).schema(schema).option("basePath", version.path)
-        return reader.load((version / subfolder).path).selectExpr(*schema.names)
+        version = self.folder()
+        return _load(version.spark.readStream.options(**options), version, version).drop(COMMIT)
 
     def _publish_version(self, layout: Layout, rows: DataFrame | None = None) -> None:
         pending, version = self.location.hidden_child(), self.location.next_numbered(_VERSION)
@@ -181,9 +196,8 @@ class SinkTable:
     The stored layout lets it be read and followed before the first row has come.
     """
 
-    def __init__(self, location: Location, file_format: str = "parquet"):
+    def __init__(self, location: Location):
         self.location = location
-        self.file_format = file_format
 
     def exists(self) -> bool:
         return (self.location / _LAYOUT_FILE).exists()
@@ -191,7 +205,7 @@ class SinkTable:
     def create(self, schema: StructType, partition_by: Sequence[str] = ()) -> "SinkTable":
         """Create the table, empty, unless it is already there."""
         if not self.exists():
-            Layout.of(schema, (), partition_by, self.file_format).save(self.location)
+            Layout.of(schema, (), partition_by).save(self.location)
         return self
 
     def layout(self) -> Layout:
@@ -207,6 +221,5 @@ class SinkTable:
         return self._load(self.location.spark.readStream.options(**options))
 
     def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        layout = self.layout()
-        rows = reader.format(layout.file_format).schema(layout.schema).load(self.location.path)
-        return rows.selectExpr(*layout.schema.names)
+        schema = self.layout().schema
+        return reader.schema(schema).parquet(self.location.path).selectExpr(*schema.names)

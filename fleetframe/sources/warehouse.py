@@ -22,19 +22,22 @@ _REPORTS = "reports"
 logger = logging.getLogger(__name__)
 
 
+def _sql_name(name: str) -> str:
+    return name.replace("/", "_")
+
+
 class Warehouse:
     """Without a ``root``, a new folder in shared scratch space is used, and the job starts from nothing."""
 
-    def __init__(self, spark: SparkSession, root: str | None = None, file_format: str = "parquet"):
+    def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = Location(spark, root or new_folder(spark, "warehouse"))
-        self.file_format = file_format
 
     def table(self, name: str) -> Table:
-        return Table(self.root / name, self.file_format)
+        return Table(self.root / name)
 
     def sink(self, name: str) -> SinkTable:
-        return SinkTable(self.root / name, self.file_format)
+        return SinkTable(self.root / name)
 
     def report(self, name: str) -> Table:
         return self.table(f"{_REPORTS}/{name}")
@@ -58,7 +61,20 @@ class Warehouse:
     def register_views(self) -> None:
         """Offer each table, as it is now, to ``spark.sql`` under its name, and each report as ``reports_<name>``."""
         for name in self.names():
-            self.read(name).createOrReplaceTempView(name.replace("/", "_"))
+            self.read(name).createOrReplaceTempView(_sql_name(name))
+
+    def export(self, name: str, schema: str, table_format: str = "parquet") -> str:
+        """Copy a table or report into a schema of the session's catalog, and return its name there.
+
+        Replacing an earlier copy takes a format that can do so atomically, such as iceberg or delta.
+        """
+        target = f"{schema}.{_sql_name(name)}"
+        writer = self.read(name).writeTo(target).using(table_format)
+        if self.spark.catalog.tableExists(target):
+            writer.replace()
+        else:
+            writer.create()
+        return target
 
     def deliver(self, **reports: DataFrame) -> None:
         """Replace the named reports."""

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from fleetframe.sources.tables import no_rows
 from fleetframe.streaming.runtime import Streams, run_unwritten
 
 
@@ -33,9 +34,8 @@ def start_carried(streams: Streams, settled: DataFrame, name: str, logic: Carrie
     Output and carry are committed under the batch's id, the carry last, so that a batch which
     fails in between is repeated from the same carry and writes nothing twice.
     """
-    spark = streams.spark
-    no_rows, no_carry = (spark.createDataFrame([], schema).limit(0) for schema in (settled.schema, logic.carry_schema))
-    output = streams.warehouse.table(name).create(logic.results(no_rows, no_carry).schema, logic.key)
+    no_batch, no_carry = no_rows(streams.spark, settled.schema), no_rows(streams.spark, logic.carry_schema)
+    output = streams.warehouse.table(name).create(logic.results(no_batch, no_carry).schema, logic.key)
     carries = streams.warehouse.table(f"carries/{name}").create(no_carry.schema)
 
     def advance(batch: DataFrame, batch_id: int) -> None:

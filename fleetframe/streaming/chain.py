@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 from fleetframe.functions.clock import utc_date
 from fleetframe.functions.numbers import BYTES_PER_MB
 from fleetframe.operators.frames import DECODED_COLUMNS, decoded_rows, newest_frames, unreadable_reason
-from fleetframe.operators.summary import is_summarised, newest_first, window_summary
+from fleetframe.operators.summary import (
+    SUMMARY_SIGNALS,
+    SUMMARY_STATE_PARTITIONS,
+    is_summarised,
+    newest_first,
+    window_summary,
+)
 from fleetframe.sources.files import Location
 from fleetframe.sources.inputs import SUMMARY_KEY, record_location
 from fleetframe.sources.tables import MissingTableError
@@ -36,8 +42,10 @@ def start_summary(streams: Streams, minutes: int = 1) -> None:
 
     There is no watermark, so no frame is ever too late. The state is just three rows per window.
     """
-    decoded = observe_arrivals(streams.warehouse.sink(DECODED_TABLE).follow(**streams.read_options))
-    streams.upsert(window_summary(decoded.where(is_summarised()), "processed_at", minutes), SUMMARY_TABLE, SUMMARY_KEY)
+    stored = streams.warehouse.sink(DECODED_TABLE).follow(**streams.read_options)
+    decoded = observe_arrivals(stored.select("sensor_type", *SUMMARY_SIGNALS, "processed_at", "received_at"))
+    summary = window_summary(decoded.where(is_summarised()), "processed_at", minutes)
+    streams.upsert(summary, SUMMARY_TABLE, SUMMARY_KEY, SUMMARY_STATE_PARTITIONS)
 
 
 def start_chain(streams: Streams, records: DataFrame) -> None:

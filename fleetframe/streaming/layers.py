@@ -7,14 +7,14 @@ partitions of the target table that it touches, and with no others.
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fleetframe.functions import decode
 from fleetframe.functions.clock import MINUTE, period_start, utc_date
 from fleetframe.operators.frames import REJECT_REASONS, described, vehicle_frames, with_reject_reason
 from fleetframe.session import run_together
-from fleetframe.sources.tables import Table
+from fleetframe.sources.tables import MAX_LISTED_DATES, Table
 from fleetframe.sources.warehouse import Warehouse
 from fleetframe.streaming.records import follow_records
 from fleetframe.streaming.runtime import CATCH_UP, Streams, StreamSettings
@@ -32,7 +32,6 @@ GOLD_MEASURES = ("frame_count", "avg_speed_kmh", "max_speed_kmh", "avg_rpm", "mi
 
 # Together with the vin, these fields determine a valid frame's payload.
 _FRAME_KEY = ["vin", "ts_ms", "can_id", "data"]
-_MAX_LISTED_DATES = 1_000
 
 # What gold stores so that a minute can be continued: how it is taken from frames, and how two parts merge.
 _GOLD_PARTS = {
@@ -50,16 +49,16 @@ _GOLD_PARTS = {
 def _stored_near(table: Table, rows: DataFrame, date: str, ordinal: str) -> DataFrame:
     """The stored rows on the dates of ``rows`` and within their range of the integer ``ordinal``.
 
-    Both limits become constants in the scan, so other partitions and row groups are not read.
+    Other dates are not listed, and row groups outside the range are not read.
     """
-    day, place = F.unix_date(date), F.expr(ordinal)
-    extents = rows.groupBy(day).agg(F.min(place), F.max(place)).take(_MAX_LISTED_DATES + 1)
+    place = F.expr(ordinal)
+    extents = rows.groupBy(F.col(date).cast("string")).agg(F.min(place), F.max(place)).take(MAX_LISTED_DATES + 1)
     if not extents:
-        return table.read().limit(0)
-    if len(extents) > _MAX_LISTED_DATES:
+        return table.read(dates=[])
+    if len(extents) > MAX_LISTED_DATES:
         return table.read()
-    days, lows, highs = zip(*extents, strict=True)
-    return table.read().where(day.isin(*days) & place.between(min(lows), max(highs)))
+    dates, lows, highs = zip(*extents, strict=True)
+    return table.read(dates).where(place.between(min(lows), max(highs)))
 
 
 def _append_unseen(table: Table, rows: DataFrame, batch_id: int, key: list[str], date: str, ordinal: str) -> None:
@@ -123,8 +122,10 @@ def start_silver(streams: Streams) -> None:
         _append_unseen(silver, _silver_rows(batch), batch_id, _FRAME_KEY, "event_date", "ts_ms")
 
     def reject(batch: DataFrame, batch_id: int) -> None:
-        rejected.commit(_rejected_rows(batch), batch_id)
-        rule_counts.commit(_rule_counts(rejected.read_commit(batch_id), batch.count()), batch_id)
+        tally = Observation()
+        was_scanned = rejected.commit(_rejected_rows(batch.observe(tally, F.count("*").alias("records"))), batch_id)
+        records = tally.get["records"] if was_scanned else batch.count()
+        rule_counts.commit(_rule_counts(rejected.read_commit(batch_id), records), batch_id)
 
     def refine(batch: DataFrame, batch_id: int) -> None:
         run_together(streams.spark, (partial(step, batch, batch_id) for step in (keep, reject)))
@@ -149,7 +150,8 @@ def _gold_rows(parts: DataFrame) -> DataFrame:
 
 def start_gold(streams: Streams) -> None:
     """From silver: add each micro-batch to the vehicle minutes that it touches, and upsert those."""
-    silver = streams.warehouse.table(SILVER_TABLE).follow(**streams.read_options)
+    stored_frames = streams.warehouse.table(SILVER_TABLE).follow(**streams.read_options)
+    silver = stored_frames.select("event_date", "vin", "event_time", "speed_kmh", "rpm", "fuel_pct", "battery_v")
     gold = streams.warehouse.table(GOLD_TABLE).create(_gold_rows(_gold_parts(silver)).schema, GOLD_KEY, ["event_date"])
 
     def accumulate(batch: DataFrame, batch_id: int) -> None:

@@ -52,13 +52,17 @@ class Replay:
         arrival = "unix_seconds(processed_at)"
         shares = ", ".join(f"{(wave + 1) / waves}D" for wave in range(waves))
         count, ends = records.selectExpr("count(*)", f"percentile_approx({arrival}, array({shares}))").first()
-        files = waves * records.sparkSession.sparkContext.defaultParallelism
+        cores = records.sparkSession.sparkContext.defaultParallelism
+        files = min(count // (waves * _MIN_RECORDS_PER_FILE) + 1, cores)
         pending = self._folder.hidden_child()
         (
             records.withColumn(_WAVE, _first_not_below(arrival, ends or [0]))
-            .hint("rebalance", _WAVE)
+            # The partition's number spreads the copies of one record.
+            .withColumn("file", F.expr(f"pmod(hash(record_id, spark_partition_id()), {files})"))
+            .hint("rebalance", _WAVE, "file")
+            .drop("file")
             .write.partitionBy(_WAVE)
-            .option("maxRecordsPerFile", max(math.ceil(count / files), _MIN_RECORDS_PER_FILE))
+            .option("maxRecordsPerFile", max(math.ceil(count / (waves * files)), _MIN_RECORDS_PER_FILE))
             .parquet(pending.path)
         )
         self.inbox.make_folder()
@@ -95,7 +99,7 @@ def _backfill(
     spark, replay = warehouse.spark, Replay(warehouse, name)
     source = record_location(spark, data_dir)
     if has_input_ended(warehouse, name):
-        logger.warning("the input of %s in %s has ended; records added since may be left out", name, warehouse.root.path)
+        logger.warning("the input of %s in %s has ended; newer records may be left out", name, warehouse.root.path)
     # A stream that has begun keeps its source, and order does not matter within a single micro-batch.
     has_begun = replay.is_prepared() or warehouse.checkpoint(name).exists() or has_input_ended(warehouse, name)
     if not has_begun and (waves := _waves_needed(source, settings.commit_bytes(spark))) > 1:

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from fleetframe.session import session_settings
+from fleetframe.session import session_settings, shuffle_partitions
 from fleetframe.sources.tables import Table
 from fleetframe.sources.warehouse import Warehouse
 from fleetframe.streaming.progress import ProgressLog, query_name
@@ -107,13 +107,18 @@ class Streams:
         """Options for a file source that keep a backlog from becoming one huge micro-batch."""
         return {"maxBytesPerTrigger": str(self.settings.commit_bytes(self.spark))}
 
-    def append(self, rows: DataFrame, name: str, partition_by: Sequence[str] = ()) -> None:
-        """Append each row exactly once to the table ``name``, which is created if it is missing."""
+    def append(
+        self, rows: DataFrame, name: str, partition_by: Sequence[str] = (), state_partitions: int | None = None
+    ) -> None:
+        """Append each row exactly once to the table ``name``, which is created if it is missing.
+
+        A query whose state does not grow with the fleet names the few ``state_partitions`` that it needs.
+        """
         sink = self.warehouse.sink(name).create(rows.schema, partition_by)
-        writer = rows.writeStream.format(sink.layout().file_format).option("path", sink.location.path)
-        self._start(writer.partitionBy(*partition_by) if partition_by else writer, name)
+        writer = rows.writeStream.format("parquet").option("path", sink.location.path)
+        self._start(writer.partitionBy(*partition_by) if partition_by else writer, name, state_partitions)
 
-    def upsert(self, rows: DataFrame, name: str, key: Sequence[str]) -> None:
+    def upsert(self, rows: DataFrame, name: str, key: Sequence[str], state_partitions: int | None = None) -> None:
         """Upsert an aggregation's changed rows into the table ``name`` at each commit; a replay changes nothing."""
         table = self.warehouse.table(name).create(rows.schema, key)
 
@@ -122,30 +127,27 @@ class Streams:
                 run_unwritten(changed)
             self.compact_if_due(table)
 
-        self.each_commit(rows, name, write, "update")
+        self._start(rows.writeStream.outputMode("update").foreachBatch(write), name, state_partitions)
 
-    def each_commit(
-        self, rows: DataFrame, name: str, handle: Callable[[DataFrame, int], None], output_mode: str = "append"
-    ) -> None:
+    def each_commit(self, rows: DataFrame, name: str, handle: Callable[[DataFrame, int], None]) -> None:
         """Call ``handle`` with every micro-batch and its id. After a failure it is called again with the same two."""
-        self._start(rows.writeStream.outputMode(output_mode).foreachBatch(handle), name)
+        self._start(rows.writeStream.foreachBatch(handle), name)
 
     def compact_if_due(self, table: Table) -> None:
         if len(table.commits()) > self.settings.compact_every:
             table.compact()
 
-    def _start(self, writer: DataStreamWriter, name: str) -> None:
+    def _start(self, writer: DataStreamWriter, name: str, state_partitions: int | None = None) -> None:
         checkpoint = self.warehouse.checkpoint(name)
         trigger = {"processingTime": self.settings.commit_interval} if self.settings.is_live else {"availableNow": True}
         writer = writer.queryName(query_name(self.warehouse, name)).option("checkpointLocation", checkpoint.path)
         # A query copies the session's settings when it starts, so they need not outlast this call.
-        with session_settings(self.spark, self._query_settings(checkpoint.is_posix())):
+        with session_settings(self.spark, self._query_settings(checkpoint.is_posix(), state_partitions)):
             self.queries.append(writer.trigger(**trigger).start())
 
-    def _query_settings(self, on_posix: bool) -> dict[str, str]:
+    def _query_settings(self, on_posix: bool, state_partitions: int | None) -> dict[str, str]:
         """Defaults for what the session leaves open, and what the stream's own settings decide."""
         defaults = {
-            "spark.sql.shuffle.partitions": self.spark.sparkContext.defaultParallelism,
             "spark.sql.maxConcurrentOutputFileWriters": 16,
             "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
             "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": self.settings.is_live,
@@ -159,8 +161,8 @@ class Streams:
             defaults["spark.sql.streaming.checkpointFileManagerClass"] = manager
         settings = {name: value for name, value in defaults.items() if self.spark.conf.get(name, None) is None}
         settings["spark.sql.streaming.noDataMicroBatches.enabled"] = not self._more_follows
-        if self.settings.state_partitions:
-            settings["spark.sql.shuffle.partitions"] = self.settings.state_partitions
+        partitions = state_partitions or self.settings.state_partitions or shuffle_partitions(self.spark)
+        settings["spark.sql.shuffle.partitions"] = partitions
         return {name: str(value) for name, value in settings.items()}
 
     def _wait(self) -> None:

@@ -10,7 +10,7 @@ from fleetframe.functions.layout import SPEED
 from fleetframe.operators.frames import readable_frames, vehicle_frames
 from fleetframe.operators.lookup import look_up
 from fleetframe.operators.readings import SPEED_LIMIT_KMH, TRIP_GAP
-from fleetframe.operators.summary import SUMMARY_SENSORS, window_summary
+from fleetframe.operators.summary import SUMMARY_SENSORS, SUMMARY_SIGNALS, SUMMARY_STATE_PARTITIONS, window_summary
 from fleetframe.sources.inputs import read_input
 from fleetframe.sources.warehouse import Warehouse
 from fleetframe.streaming.event_time import is_early, is_late, on_time, settled_samples, with_window_watermark
@@ -27,10 +27,11 @@ def start_closed_windows(streams: Streams, records: DataFrame) -> None:
     """Append each event-time minute once the watermark has passed it, which also frees its state."""
     frames = (
         readable_frames(records, SUMMARY_SENSORS)
-        .select("event_time", "processed_at", "sensor_type", "speed_kmh", "rpm", "fuel_pct")
+        .select("event_time", "processed_at", "sensor_type", *SUMMARY_SIGNALS)
         .observe("left_out", F.count_if(is_late(streams)).alias("late"), F.count_if(is_early()).alias("early"))
     )
-    streams.append(window_summary(with_window_watermark(streams, on_time(streams, frames)), "event_time"), CLOSED_TABLE)
+    summary = window_summary(with_window_watermark(streams, on_time(streams, frames)), "event_time")
+    streams.append(summary, CLOSED_TABLE, state_partitions=SUMMARY_STATE_PARTITIONS)
 
 
 def stream_closed_windows(

@@ -47,6 +47,11 @@ def rows(result: DataFrame | pa.Table | list) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in columns), strict=True))
 
 
+def only_row(result: DataFrame | pa.Table) -> dict:
+    (row,) = as_table(result).to_pylist()
+    return row
+
+
 def _sorted(tuples: list[tuple], inexact: set[int]) -> list[tuple]:
     def key(row: tuple) -> list:
         exact = [(value is not None, value) for index, value in enumerate(row) if index not in inexact]

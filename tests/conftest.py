@@ -1,4 +1,6 @@
 import os
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -7,20 +9,57 @@ from fleetframe.session import get_session
 from fleetframe.sources.warehouse import Warehouse
 from tests import made_up
 
+SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.driver.memory": "6g",
+    # Thousands of tiny queries never repay the optimising compiler.
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+}
+CASES_AT_ONCE = 5
+
 
 @pytest.fixture(scope="session")
 def spark():
-    session = get_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"})
+    session = get_session("local[*]", SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def case_pool(spark) -> Iterator[tuple[ThreadPoolExecutor, dict[str, Future]]]:
+    pool = ThreadPoolExecutor(CASES_AT_ONCE)
+    yield pool, {}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def outcome_of(request, spark, case_pool) -> Callable:
+    """Gives a parametrised test the outcome of ``scenario(session, **parameters)``.
+
+    Jobs on small tables mostly wait, so the test's first case starts the scenario for all its selected cases.
+    """
+    pool, started = case_pool
+
+    def outcome(scenario: Callable):
+        for case in request.session.items:
+            if case.function is request.function and case.nodeid not in started:
+                started[case.nodeid] = pool.submit(scenario, spark.newSession(), **case.callspec.params)
+        return started[request.node.nodeid].result()
+
+    return outcome
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def small_fleet_dir(data_root) -> str:
+    return str(data_root / "sf0.001")
+
+
 @pytest.fixture(scope="session")
 def fleet_dir(data_root) -> str:
     return str(data_root / "sf0.01")
@@ -32,8 +71,13 @@ def large_fleet_dir(data_root) -> str:
 
 
 @pytest.fixture(scope="session")
-def odd_dir(tmp_path_factory) -> str:
-    return made_up.write_tables(tmp_path_factory.mktemp("odd"), **made_up.odd_tables(seed=7))
+def odd_rows() -> dict[str, list[tuple]]:
+    return made_up.odd_tables(seed=7)
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory, odd_rows) -> str:
+    return made_up.write_tables(tmp_path_factory.mktemp("odd"), **odd_rows)
 
 
 @pytest.fixture(scope="session")
@@ -42,5 +86,10 @@ def empty_dir(tmp_path_factory) -> str:
 
 
 @pytest.fixture
-def warehouse(spark, tmp_path) -> Warehouse:
-    return Warehouse(spark, str(tmp_path / "warehouse"))
+def output_dir(tmp_path) -> str:
+    return str(tmp_path / "warehouse")
+
+
+@pytest.fixture
+def warehouse(spark, output_dir) -> Warehouse:
+    return Warehouse(spark, output_dir)

@@ -14,8 +14,9 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 
-from fleetframe.functions.layout import ACCEL, BATTERY, FUEL, GPS, MAX_TS_MS, RPM, SPEED
+from fleetframe.functions.layout import ACCEL, BATTERY, FUEL, GPS, MAX_TS_MS, RPM, SIGNAL_NAMES, SPEED, Sensor
 from fleetframe.sources.inputs import SCHEMAS
 
 START_MS = 1_741_562_400_000  # 2025-03-09 23:20 UTC, shortly before a new day and week
@@ -47,11 +48,42 @@ def frame(ts_ms: int, can_id: int, *fields: tuple[int, int], dlc: int = 8, check
     return ts_ms.to_bytes(8, signed=True) + body + bytes([reduce(xor, body, checksum_error)])
 
 
+def _arrow_table(rows: list[tuple], schema: str) -> pa.Table:
+    columns = dict(column.split(" ") for column in schema.split(", "))
+    types = pa.schema((column, _TYPES[data_type]) for column, data_type in columns.items())
+    return pa.Table.from_pylist([dict(zip(columns, row, strict=True)) for row in rows], types)
+
+
+def data_frame(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """The rows under a schema in DDL, or under that of the input table with this name."""
+    return spark.createDataFrame(_arrow_table(rows, SCHEMAS.get(schema, schema)))
+
+
+def record(record_id: int, vin: str, seconds: float, sensor: Sensor, *fields: int, lag_seconds: float = 0) -> tuple:
+    """A valid record with the sensor's raw ``fields``, dated ``seconds`` after the start."""
+    ts_ms = START_MS + round(1000 * seconds)
+    sized = ((value, signal.byte_count) for value, signal in zip(fields, sensor.signals, strict=True))
+    return record_id, vin, frame(ts_ms, sensor.can_id, *sized), instant(ts_ms + round(1000 * lag_seconds))
+
+
+def reading(reading_id: int, vin: str, seconds: float, **values: float | None) -> tuple:
+    """A reading ``seconds`` after the start; signals that are not named are null."""
+    return reading_id, vin, instant(START_MS + round(1000 * seconds)), *(values.get(name) for name in SIGNAL_NAMES)
+
+
 def write_table(path: Path, name: str, rows: list[tuple]) -> None:
-    columns = dict(column.split(" ") for column in SCHEMAS[name].split(", "))
-    schema = pa.schema((column, _TYPES[data_type]) for column, data_type in columns.items())
+    """The file appears in one step, so that a stream may be following its folder."""
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist([dict(zip(columns, row, strict=True)) for row in rows], schema), path)
+    hidden = path.with_name(f"_{path.name}")
+    pq.write_table(_arrow_table(rows, SCHEMAS[name]), hidden)
+    hidden.rename(path)
+
+
+def deliver(folder: Path, records: list[tuple]) -> str:
+    """Add one more file of records to a data folder."""
+    feed = folder / "can_frames.parquet"
+    write_table(feed / f"{len(list(feed.glob('*')))}.parquet", "can_frames", records)
+    return str(folder)
 
 
 def write_tables(folder: Path, **tables: list[tuple]) -> str:
@@ -133,7 +165,8 @@ def _readings(rng: random.Random) -> list[tuple]:
         ([0.0, 55.5, 100.0, 255.9, 256.0, -0.9], 0.3),
     ]
     logged = []
-    for vin, start_ms, count in [*((vin, START_MS, 250) for vin in VINS), (BUSY_VIN, START_MS, 700), ("OLD", -900_000, 80)]:
+    histories = [*((vin, START_MS, 250) for vin in VINS), (BUSY_VIN, START_MS, 700), ("OLD", -900_000, 80)]
+    for vin, start_ms, count in histories:
         series = [_sticky(rng, values * 8 + unusable, stay) for values, stay in choices]
         for ts_ms in _times(rng, count, start_ms):
             for microseconds in rng.choices([[0], [0, 0], [0, 400]], [30, 1, 1])[0]:
@@ -145,18 +178,21 @@ def _readings(rng: random.Random) -> list[tuple]:
 
 def _extract(rng: random.Random) -> list[tuple]:
     texts = ["1.5", "20", " 7.25 ", "-3", "+.5", "6.", "1e2", "1E-2"] * 3
-    texts += [None, "", " ", "n/a", "NaN", "Infinity", "1e999", "1d", "0x10", "1_0", "\t4", "5\n", "1 2", "9" * 500 + "?"]
+    texts += [None, "", " ", "n/a", "NaN", "Infinity", "1e999", "1d", "0x10", "1_0", "\t4", "5\n", "1 2"]
+    texts += ["9" * 500 + "?"]
     times = [START_MS + step for step in range(6)] * 5 + [None, -1, 0, MAX_TS_MS, MAX_TS_MS + 1]
     sensors = ["SPEED", "RPM", "FUEL", "GPS", "ACCEL", "BATTERY"] * 6 + [None, "UNKNOWN", "speed", "RPM "]
     hexes = [None, "", "00ff000000000000", "00FF000000000000", "é"]
-    extract = [(rng.choice(times), rng.choice(sensors), *rng.choices(texts, k=5), rng.choice(hexes)) for _ in range(900)]
+    extract = [
+        (rng.choice(times), rng.choice(sensors), *rng.choices(texts, k=5), rng.choice(hexes)) for _ in range(900)
+    ]
     return extract + [(START_MS + 2, "GPS", None, None, None, "1", "2", "ab")] * 400
 
 
 def _wide_history(rng: random.Random) -> list[tuple]:
     numbers = [None, NAN, INF, -INF, -0.0, -0.01, -10.0, 9.99, 10.0, 29.999999999999996, 61.3, 180.0, 655.35]
-    hexes = [None, "", "fc187fff80000000", "FC187FFF80000000", "1f401d4c4588000", " 1f401d4c4588000", "1f401d4c4588000g"]
-    hexes += ["1f401d4c45880000\n", "-f401d4c45880000", "ffffffffffffffff"]
+    hexes = [None, "", "fc187fff80000000", "FC187FFF80000000", "1f401d4c4588000", " 1f401d4c4588000"]
+    hexes += ["1f401d4c4588000g", "1f401d4c45880000\n", "-f401d4c45880000", "ffffffffffffffff"]
     times = [None, *(START_MS + 997 * step for step in range(40))]
     return [
         (ts_ms, ts_ms and instant(ts_ms), *rng.choices(numbers, k=5), *rng.choices(hexes, k=2))
@@ -193,10 +229,10 @@ def _signals() -> list[tuple]:
 def odd_tables(seed: int) -> dict[str, list[tuple]]:
     rng = random.Random(seed)
     sensors = ("SPEED", "RPM", "speed")
-    changes = [
-        (change_id, instant(START_MS + rng.randrange(10**7), 1), *_summary_row(rng, rng.randrange(30, 90), rng.choice(sensors)))
-        for change_id in rng.sample(range(-200, 200), 250)
-    ]
+    changes = []
+    for change_id in rng.sample(range(-200, 200), 250):
+        committed_at = instant(START_MS + rng.randrange(10**7), 1)
+        changes.append((change_id, committed_at, *_summary_row(rng, rng.randrange(30, 90), rng.choice(sensors))))
     checks = [
         (number, rng.choice([*VINS, None, "SILENT"]), instant(ts_ms), rng.choice([True, False, None]))
         for number, ts_ms in enumerate(_times(rng, 60))

@@ -1,33 +1,45 @@
 """Every job that has a SQL definition returns what it states."""
 
+from functools import partial
+
 import pytest
 
 from fleetframe.definitions import sql_definition
 from fleetframe.jobs import JOBS
-from fleetframe.session import session_settings
-from tests.compare import assert_same, defined
+from tests.compare import as_table, assert_same, defined
 
-ORDERED = {"latest_frames", "speed_histogram", "summary_rounded", "summary_full", "latest_gps_points", "rpm_speed_points"}
+ORDERED = {
+    "latest_frames",
+    "speed_histogram",
+    "summary_rounded",
+    "summary_full",
+    "latest_gps_points",
+    "rpm_speed_points",
+}
 
 every_defined_job = pytest.mark.parametrize("name", [name for name, job in JOBS.items() if sql_definition(job)])
 
 
+def run_job(spark, name, data_dir, time_zone="UTC"):
+    spark.conf.set("spark.sql.session.timeZone", time_zone)
+    return as_table(JOBS[name](spark, data_dir))
+
+
 @every_defined_job
-def test_on_the_fleet(spark, fleet_dir, name):
+def test_on_the_fleet(outcome_of, fleet_dir, name):
     expected = defined(JOBS[name], fleet_dir)
     assert expected.num_rows > 0
-    assert_same(JOBS[name](spark, fleet_dir), expected, name in ORDERED)
+    assert_same(outcome_of(partial(run_job, data_dir=fleet_dir)), expected, name in ORDERED)
 
 
 @every_defined_job
-def test_on_odd_rows_in_a_foreign_time_zone(spark, odd_dir, name):
+def test_on_odd_rows_in_a_foreign_time_zone(outcome_of, odd_dir, name):
     expected = defined(JOBS[name], odd_dir)
     assert expected.num_rows > 0
-    with session_settings(spark, {"spark.sql.session.timeZone": "Asia/Kathmandu"}):
-        assert_same(JOBS[name](spark, odd_dir), expected, name in ORDERED)
+    assert_same(outcome_of(partial(run_job, data_dir=odd_dir, time_zone="Asia/Kathmandu")), expected, name in ORDERED)
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_on_empty_tables(spark, empty_dir, name):
-    job = JOBS[name]
-    assert_same(job(spark, empty_dir), defined(job, empty_dir) if sql_definition(job) else [])
+def test_on_empty_tables(outcome_of, empty_dir, name):
+    expected = defined(JOBS[name], empty_dir) if sql_definition(JOBS[name]) else []
+    assert_same(outcome_of(partial(run_job, data_dir=empty_dir)), expected)
