@@ -1,5 +1,7 @@
 """Turning one row per frame into one *wide* row with all six sensors."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,13 +14,16 @@ DATA_COLUMNS = tuple(sensor.data_column for sensor in SENSORS)
 _HEX_COLUMNS = {"accel_hex": ACCEL, "battery_hex": BATTERY}
 
 
+def signal_values(sensors: Iterable[Sensor] = SENSORS) -> dict[str, Column]:
+    """The physical values in a row that has a data word for each of the sensors."""
+    per_sensor = (decode.sensor_values(sensor, sensor.data_column) for sensor in sensors)
+    return {name: value for values in per_sensor for name, value in values.items()}
+
+
 def wide_values() -> list[Column]:
     """The value columns of a wide row, from its six data words."""
-    columns = {}
-    for sensor in NUMERIC_SENSORS:
-        columns |= decode.sensor_values(sensor, sensor.data_column)
-    columns |= {name: decode.word_to_hex(sensor.data_column) for name, sensor in _HEX_COLUMNS.items()}
-    return [column.alias(name) for name, column in columns.items()]
+    texts = {name: decode.word_to_hex(sensor.data_column) for name, sensor in _HEX_COLUMNS.items()}
+    return [column.alias(name) for name, column in (signal_values(NUMERIC_SENSORS) | texts).items()]
 
 
 def sensors_present() -> Column:

@@ -59,7 +59,11 @@ def audit_positional_pairs(records: DataFrame) -> DataFrame:
 
 
 def positional_alignment_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how often pairing sensors by position, as the batch load does, mixes vehicles or times."""
+    """Show how far the batch load's wide rows can be trusted, given that it pairs frames by their position.
+
+    The same pairing is made here on records that name their vehicle. Returns per sensor how many of its
+    frames meet the speed frame of their own vehicle and time, and the greatest offset in time.
+    """
     return audit_positional_pairs(read_input(spark, data_dir, "can_frames"))
 
 
@@ -78,7 +82,10 @@ def sensor_fill_rates(records: DataFrame) -> DataFrame:
 
 
 def vehicle_fill_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show per vehicle how completely its six sensors report."""
+    """Reveal missing and intermittent sensors, which a fleet-wide fill rate averages away.
+
+    Returns per vehicle the percentage of its reporting times that have each sensor, and all six.
+    """
     return sensor_fill_rates(read_input(spark, data_dir, "can_frames"))
 
 
@@ -108,5 +115,8 @@ def speed_on_grid(records: DataFrame, step_ms: int = 1_000, max_gap_ms: int = 30
 
 
 def resample_speed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bring vehicles that report at different rates onto one grid of whole seconds."""
+    """Give each vehicle's speed at every whole second, so that fast and slow reporters weigh the same.
+
+    Values between samples are ``interpolated``; gaps of over 30 seconds stay empty.
+    """
     return speed_on_grid(read_input(spark, data_dir, "can_frames"))

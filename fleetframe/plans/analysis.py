@@ -94,20 +94,23 @@ def overall_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def speed_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the distribution of speed in the wide table, in buckets of 10 km/h."""
+    """Count the wide table's rows per 10 km/h of speed, slowest first, for a bar chart."""
     return histogram(read_input(spark, data_dir, "wide_history"))
 
 
 def summary_rounded(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Present the minute summary rounded for display, newest first."""
+    """List the minute summary as people read it: newest minute first, with no more digits than the sensors have."""
     return rounded_for_display(read_input(spark, data_dir, "summary_extract"))
 
 
 def latest_gps_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Select the newest 10,000 positions, for a map."""
+    """Pick the 10,000 most recent positions, which is about what a browser can draw on a map."""
     return map_points(read_input(spark, data_dir, "wide_history"))
 
 
 def rpm_speed_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Select the earliest 5,000 pairs of road speed and engine speed, for a scatter chart."""
+    """Pick the first 5,000 rows with both road speed and engine speed, to plot one against the other.
+
+    They show the start of the table only; ``stratified_scatter_sample`` draws from all of it.
+    """
     return scatter_points(read_input(spark, data_dir, "wide_history"))

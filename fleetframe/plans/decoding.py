@@ -34,7 +34,11 @@ def all_signals(records: DataFrame) -> DataFrame:
 
 
 def decode_all_signals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decode every signal, acceleration and battery included, and verify each frame's checksum."""
+    """Decode all ten values of the readable frames, with a flag that tells whether the checksum holds.
+
+    The decoded table leaves acceleration and battery as hex text and checks nothing. Damaged frames are
+    decoded here too, so that the damage can be studied.
+    """
     return all_signals(read_input(spark, data_dir, "can_frames"))
 
 
@@ -72,7 +76,10 @@ def apply_dictionary(frames: DataFrame, dictionary: DataFrame) -> DataFrame:
 
 
 def decode_by_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decode intact frames into one row per signal of ``can_signals``, so that a new signal needs no new code."""
+    """Decode by the table ``can_signals``, where adding a row is all it takes to read another signal.
+
+    Returns one row per intact record and signal of its bus id, with the value and its unit.
+    """
     frames = intact_frames(read_input(spark, data_dir, "can_frames"))
     delivered_once = frames.select("record_id", "vin", "ts_ms", "can_id", "data").distinct()
     values = apply_dictionary(delivered_once, read_input(spark, data_dir, "can_signals"))
@@ -87,5 +94,8 @@ def unpack_hex(wide: DataFrame) -> DataFrame:
 
 
 def unpack_wide_hex(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backfill the acceleration and battery values that the wide table holds only as hex text."""
+    """Turn the wide table's two hex columns into acceleration, voltage and charge.
+
+    This reaches history for which the raw records are no longer kept.
+    """
     return unpack_hex(read_input(spark, data_dir, "wide_history"))

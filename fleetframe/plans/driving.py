@@ -47,7 +47,11 @@ def find_harsh_events(records: DataFrame, threshold: float = HARSH_ACCEL, max_ga
 
 
 def harsh_driving_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Detect hard braking, acceleration and cornering from the accelerometer frames."""
+    """List the manoeuvres of 3 m/s² or more, for driver coaching.
+
+    Consecutive samples form one event of the kind brake, accelerate or corner, with its time span and
+    peak.
+    """
     return find_harsh_events(read_input(spark, data_dir, "can_frames"))
 
 
@@ -83,7 +87,11 @@ def score_vehicles(readings: DataFrame, vehicles: DataFrame, min_readings: int =
 
 
 def driver_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score each vehicle's driving behaviour, and rank the vehicles within their fleet."""
+    """Rate from 0 to 100 how gently and lawfully each vehicle is driven, with its rank in its fleet.
+
+    Points are lost for the share of moving readings that are harsh or above 120 km/h. Vehicles with
+    fewer than 30 moving readings are not rated.
+    """
     return score_vehicles(read_input(spark, data_dir, "sensor_readings"), read_input(spark, data_dir, "vehicles"))
 
 
@@ -118,7 +126,11 @@ def readings_around_brakings(readings: DataFrame, seconds: int = 10) -> DataFram
 
 
 def braking_event_context(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cut out the ten seconds before and after each emergency braking, for the analysis of assistance systems."""
+    """Extract what happened in the ten seconds before and after each emergency braking.
+
+    These scenes are the material for tuning assistance systems. Returns their readings, each with the
+    ``trigger_time`` of its scene.
+    """
     return readings_around_brakings(read_input(spark, data_dir, "sensor_readings"))
 
 
@@ -141,5 +153,8 @@ def fit_rpm_to_speed(readings: DataFrame, min_readings: int = MIN_READINGS) -> D
 
 
 def rpm_speed_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quantify per vehicle how engine speed follows road speed."""
+    """Fit a line from road speed to engine speed for each vehicle, as a fingerprint of its drive train.
+
+    A weak correlation or an unusual slope hints at a slipping clutch or a faulty sensor.
+    """
     return fit_rpm_to_speed(read_input(spark, data_dir, "sensor_readings"))

@@ -50,7 +50,11 @@ def vehicles_per_period(sketches: DataFrame) -> DataFrame:
 
 
 def approx_active_vehicles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Estimate the sending vehicles per hour, day and week from one small stored sketch per hour."""
+    """Count roughly how many vehicles were heard in each hour, day and week.
+
+    One sketch of 16 KB is stored per hour. Any longer period can be answered from those, to about 1%,
+    without reading the feed again.
+    """
     sketches = hourly_sketches(read_input(spark, data_dir, "can_frames"))
     stored = Warehouse(spark, output_dir).table(SKETCH_TABLE).replace(sketches, key=["hour_start"])
     return vehicles_per_period(stored.read())
@@ -78,7 +82,10 @@ def signal_quantiles(records: DataFrame, percentiles: Sequence[int] = PERCENTILE
 
 
 def approx_signal_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate six percentiles of every signal over the whole feed, from summaries of bounded size."""
+    """Outline the distribution of each of the ten signals by six percentiles, as a basis for setting limits.
+
+    They come from sketches, so the feed is read once and never sorted; ranks are right to about 0.1%.
+    """
     return signal_quantiles(read_input(spark, data_dir, "can_frames"))
 
 
@@ -101,7 +108,7 @@ def heavy_senders(records: DataFrame, share_pct: float = 1) -> DataFrame:
 
 
 def approx_heavy_senders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spot the vehicles that flood the stream with 1% or more of a day's records."""
+    """Name the vehicles behind 1% or more of a day's records, usually test cars or gateways stuck in a loop."""
     return heavy_senders(read_input(spark, data_dir, "can_frames"))
 
 

@@ -32,7 +32,10 @@ def sensor_balance(records: DataFrame) -> DataFrame:
 
 
 def sensor_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count frames and vehicles per sensor, to see whether the sensors are in balance."""
+    """Compare the sensors' shares of the feed; a healthy fleet sends equally many frames from each.
+
+    Returns per sensor its readable frames, their share, and the number of vehicles that sent them.
+    """
     return sensor_balance(read_input(spark, data_dir, "can_frames"))
 
 
@@ -60,7 +63,10 @@ def volume_per_minute(records: DataFrame) -> DataFrame:
 
 
 def ingest_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track the feed's volume per minute, damaged records and repeats included."""
+    """Chart the load on the stream: records and bytes per minute of arrival, and their totals so far.
+
+    Damaged records and repeats count, as they take up capacity like any others.
+    """
     return volume_per_minute(read_input(spark, data_dir, "can_frames"))
 
 
@@ -91,7 +97,11 @@ def load_per_shard(records: DataFrame, shards: int) -> DataFrame:
 
 
 def shard_load(spark: SparkSession, data_dir: str, shards: int = 10) -> DataFrame:
-    """Size the stream: the load on each of its ``shards`` when records are routed by the MD5 of their vin."""
+    """Try out a number of ``shards`` for the stream, routing each record by the MD5 of its vin.
+
+    Returns per shard its records, its vehicles, its busiest second and its busiest sender. A shard that
+    is dominated by one sender will not be relieved by adding more.
+    """
     return load_per_shard(read_input(spark, data_dir, "can_frames"), shards)
 
 
@@ -125,7 +135,11 @@ def lag_percentiles(records: DataFrame, percentiles: Sequence[int] = LAG_PERCENT
 
 
 def arrival_lag_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure the time that valid frames take from vehicle to stream, per day and sensor."""
+    """Measure the time that valid frames take from vehicle to stream, per day and sensor.
+
+    Returns the exact median, 95th and 99th percentile in milliseconds, the frames that came within a
+    second, and those that a wrong clock dates ``ahead`` of their arrival.
+    """
     return lag_percentiles(read_input(spark, data_dir, "can_frames"))
 
 
@@ -154,5 +168,8 @@ def loss_by_delay(records: DataFrame, delays_seconds: Sequence[int] = CANDIDATE_
 
 
 def late_frame_loss(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Help choose an allowed lateness, by counting the frames that each of six choices would find too late."""
+    """Show what watermarks from one second to one day would cost, to choose a stream's ``lateness_seconds``.
+
+    Returns for each of six delays the number and percentage of valid frames that it would drop.
+    """
     return loss_by_delay(read_input(spark, data_dir, "can_frames"))

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetframe.functions.clock import MINUTE, period_start, utc_date
-from fleetframe.operators.frames import samples, vehicle_frames
+from fleetframe.functions.layout import BATTERY, RPM, SPEED
+from fleetframe.operators import align
+from fleetframe.operators.frames import vehicle_frames
 from fleetframe.operators.readings import has_plausible_voltage, latest_readings
 from fleetframe.sources.inputs import read_input
 from fleetframe.sources.warehouse import Warehouse
@@ -43,17 +45,21 @@ def daily_usage(records: DataFrame, vehicles: DataFrame) -> DataFrame:
 
 
 def fleet_daily_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show each operator per day how many of its vehicles were used, for how long and how many at once."""
+    """Tell whether a fleet has the right size, from its vehicles in use per day and in its busiest minute.
+
+    Returns one row per fleet and day with registered and active vehicles, active minutes and the peak.
+    """
     return daily_usage(read_input(spark, data_dir, "can_frames"), read_input(spark, data_dir, "vehicles"))
 
 
 def vehicle_features(records: DataFrame, vehicles: DataFrame) -> DataFrame:
     """One row per vehicle and date with figures of that date and the six before; the window sees days, not samples."""
     days = (
-        samples(records)
-        .groupBy("vin", utc_date("event_time").alias("feature_date"))
+        align.moments(vehicle_frames(records))
+        .withColumns(align.signal_values([SPEED, RPM, BATTERY]))
+        .groupBy("vin", utc_date("timestamp_millis(ts_ms)").alias("feature_date"))
         .agg(
-            F.count("*").alias("samples_1d"),
+            F.sum(align.sensors_present()).alias("samples_1d"),
             F.sum("speed_kmh").alias("speed_sum"),
             F.count("speed_kmh").alias("speeds"),
             F.max("rpm").alias("max_rpm"),
@@ -106,5 +112,9 @@ def voltage_trends(readings: DataFrame, min_days: int = 3) -> DataFrame:
 
 
 def battery_health_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track each vehicle's battery voltage over days, to spot batteries that are fading."""
+    """Fit a trend to each battery's daily mean voltage; a falling one gives warning before it fails.
+
+    Returns, for vehicles seen on at least three days, the slope in volts per day and the latest and
+    lowest voltage.
+    """
     return voltage_trends(read_input(spark, data_dir, "sensor_readings"))

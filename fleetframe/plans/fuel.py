@@ -60,7 +60,11 @@ def find_refills(records: DataFrame, vehicles: DataFrame, min_rise: int = REFILL
 
 
 def refuel_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Detect refuelling from the fuel level, and estimate the litres added."""
+    """List the fill-ups that the fuel gauge shows, to be held against receipts.
+
+    Returns each lasting rise of about a tenth of the tank or more, with the levels before and after
+    and, if the tank's size is known, the litres.
+    """
     return find_refills(read_input(spark, data_dir, "can_frames"), read_input(spark, data_dir, "vehicles"))
 
 
@@ -75,7 +79,10 @@ def steady_gauge(records: DataFrame, gain: float = 0.1, min_jump: int = REFILL_L
 
 
 def smoothed_fuel_level(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Steady the sloshing fuel gauge with a running filter that starts afresh at pauses and refills."""
+    """Give every fuel sample a calm level for display, without the slosh of curves and braking.
+
+    The exponential mean is ``restarted`` after a pause or a jump, so that a refill shows at once.
+    """
     return steady_gauge(read_input(spark, data_dir, "can_frames"))
 
 
@@ -111,5 +118,8 @@ def consumption(readings: DataFrame, vehicles: DataFrame, band_kmh: int = 30, ma
 
 
 def fuel_efficiency_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare fuel use per 100 km across vehicle models and 30 km/h bands of speed."""
+    """Work out real consumption per vehicle model and 30 km/h band, for purchasing and speed policies.
+
+    Returns the distance driven, the litres used and the litres per 100 km.
+    """
     return consumption(read_input(spark, data_dir, "sensor_readings"), read_input(spark, data_dir, "vehicles"))

@@ -2,10 +2,8 @@
 
 from collections.abc import Sequence
 from datetime import date
-from itertools import groupby
-from operator import itemgetter
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from fleetframe.functions.clock import DAY, utc_date
@@ -44,13 +42,13 @@ def _merged_columns() -> list[Column]:
     return [F.expr(column) for column in columns]
 
 
-def merge_load(table: Table, arrived: DataFrame, load_id: int, event_dates: Sequence[str]) -> bool:
+def merge_load(table: Table, arrived: DataFrame, load_id: int, event_dates: Sequence[str] | None = None) -> bool:
     """Merge one load's wide rows into the table. Only its ``event_dates`` are read, and only its keys are written.
 
     The commit is the record that the load has finished; a repeated load returns False.
     """
     # Merging is idempotent, so superseded rows do no harm and need not be filtered out first.
-    stored = table.history(event_dates if len(event_dates) <= MAX_LISTED_DATES else None)
+    stored = table.history(event_dates)
     merged = (
         arrived.withColumn("touched", F.lit(True))
         .unionByName(stored, allowMissingColumns=True)
@@ -64,6 +62,13 @@ def _start_of_day(day_number: int) -> Column:
     return F.timestamp_micros(F.lit(day_number * DAY))
 
 
+def _event_dates_per_load(arrivals: DataFrame) -> list[Row]:
+    """The loads in order, each with the event dates that it touches, or with null if they are too many to list."""
+    listed = F.expr(f"IF(count(*) <= {MAX_LISTED_DATES}, collect_list(string(event_date)), NULL)")
+    # Pairs of dates are bounded by the calendar, not by the feed.
+    return sorted(arrivals.select("load", "event_date").distinct().groupBy("load").agg(listed).collect())
+
+
 def load_arrival_dates(records: DataFrame, table: Table, before: date | None = None) -> DataFrame:
     """Load the arrival dates after the last finished one and ``before`` a date, in order; return the stored rows.
 
@@ -79,10 +84,8 @@ def load_arrival_dates(records: DataFrame, table: Table, before: date | None = N
     # One pass files the frames by arrival date, so that no load scans another's rows.
     arrivals = _as_wide_rows(materialise(frames, "arrivals", partition_by=["load"]))
     table.create(arrivals.drop("load").schema, key=_KEY, partition_by=["event_date"])
-    # Pairs of dates are bounded by the calendar, not by the feed.
-    calendar = arrivals.select("load", F.col("event_date").cast("string")).distinct().collect()
-    for load_id, pairs in groupby(sorted(calendar), key=itemgetter(0)):
-        merge_load(table, arrivals.where(F.col("load") == load_id), load_id, [event_date for _, event_date in pairs])
+    for load_id, event_dates in _event_dates_per_load(arrivals):
+        merge_load(table, arrivals.where(F.col("load") == load_id), load_id, event_dates)
     return table.read()
 
 

@@ -108,10 +108,16 @@ def fill_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def metric_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile speed, engine speed and fuel level in the wide table: count, range, mean and spread."""
+    """Give count, extremes, mean and standard deviation of speed, engine speed and fuel level.
+
+    Implausible values stay in, so that a decoding or scaling fault shows at a glance.
+    """
     return profile(measurements(read_input(spark, data_dir, "wide_history")))
 
 
 def throughput_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate records per second, megabytes per minute and terabytes per day from the wide table."""
+    """Project from the wide table how much raw data the fleet sends, for capacity planning.
+
+    Returns rows per second, megabytes per minute and terabytes per day, with six frames to a row.
+    """
     return throughput(measurements(read_input(spark, data_dir, "wide_history")))

@@ -50,7 +50,7 @@ def density_grid(records: DataFrame, cell_sizes: Sequence[int] = CELL_SIZES) ->
 
 
 def gps_density_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Map where the whole fleet drives, in cells of 0.01, 0.1 and 1 degree."""
+    """Count positions and vehicles per map cell of 0.01, 0.1 and 1 degree, for a heat map that can be zoomed."""
     return density_grid(read_input(spark, data_dir, "can_frames"))
 
 
@@ -63,7 +63,10 @@ def thin_routes(records: DataFrame, tolerance_degrees: float = 0.0002) -> DataFr
 
 
 def simplify_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Thin each driven route to the few positions that a map needs."""
+    """Keep just those positions of each trip that are needed to draw it to within about 20 metres.
+
+    Straight roads and halts shrink to their ends. Each position comes with the start time of its route.
+    """
     return thin_routes(read_input(spark, data_dir, "can_frames"))
 
 
@@ -93,5 +96,9 @@ def find_hotspots(readings: DataFrame, cells_per_degree: int = 1000, min_stops:
 
 
 def stop_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Discover depots and parking areas as connected patches of places where vehicles stand."""
+    """Find the yards and car parks that the fleet uses, without a map of them.
+
+    Cells of about 100 metres in which vehicles keep standing are joined with their neighbours. Returns
+    each such patch with its cells, standing readings and vehicles.
+    """
     return find_hotspots(read_input(spark, data_dir, "sensor_readings"))

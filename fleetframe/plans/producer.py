@@ -80,5 +80,9 @@ def roundtrip_errors(readings: DataFrame) -> DataFrame:
 
 
 def encode_roundtrip_error(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure per signal what encoding to the wire format and decoding again loses."""
+    """Show whether the wire format is fine and wide enough for the values that the sensors deliver.
+
+    Returns one row per signal: how many values fit their field and how many do not, and the mean and
+    greatest distance between a value and what a decoder makes of it.
+    """
     return roundtrip_errors(read_input(spark, data_dir, "sensor_readings"))

@@ -102,7 +102,11 @@ def check_ranges(records: DataFrame, dictionary: DataFrame) -> DataFrame:
 
 
 def signal_range_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the decoded values against the plausible limits in the signal dictionary."""
+    """Count the values that lie outside the limits which ``can_signals`` gives for them.
+
+    Such frames pass every check of the wire format, so they point to a sensor and not to the link.
+    Returns one row per signal, with the number of vehicles concerned.
+    """
     return check_ranges(read_input(spark, data_dir, "can_frames"), read_input(spark, data_dir, "can_signals"))
 
 
@@ -125,7 +129,11 @@ def describe_unknown_ids(records: DataFrame) -> DataFrame:
 
 
 def unknown_id_census(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the bus ids that the decoder does not know, to decide which of them to add."""
+    """Describe the traffic on bus ids that belong to no known sensor, as a start for decoding it.
+
+    Returns one row per id with its frames, senders and time span. The mask of the data bits that change
+    shows where its fields lie.
+    """
     return describe_unknown_ids(read_input(spark, data_dir, "can_frames"))
 
 
@@ -145,7 +153,11 @@ def first_arrivals(records: DataFrame) -> DataFrame:
 
 
 def deduplicate_frames(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store each readable frame once, however often it was redelivered or resent."""
+    """Store each readable frame once, however often it was redelivered or resent.
+
+    The copy that arrived first is kept. ``sends`` counts how often the vehicle sent the frame and
+    ``deliveries`` how often it arrived, which tells a sender's retries from those of the stream.
+    """
     readable = read_input(spark, data_dir, "can_frames").where(decode.is_readable())
     kept = Warehouse(spark, output_dir).table(UNIQUE_TABLE).replace(first_arrivals(readable)).read()
     payload_hex = decode.payload_hex().alias("payload_hex")

@@ -32,7 +32,11 @@ def quality_per_sender(records: DataFrame, vehicles: DataFrame) -> DataFrame:
 
 
 def vehicle_frame_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the senders of damaged frames, and those missing from the vehicle register."""
+    """Break the failed checks down by sender, to trace damage to a gateway or a cable.
+
+    Returns one row per vin with its records by kind of damage, its share of valid frames, and whether
+    it is a registered vehicle.
+    """
     return quality_per_sender(read_input(spark, data_dir, "can_frames"), read_input(spark, data_dir, "vehicles"))
 
 

@@ -54,7 +54,10 @@ def find_dropouts(records: DataFrame, min_missed: int = 3) -> DataFrame:
 
 
 def sensor_dropouts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find stretches where one sensor fell silent while its vehicle kept sending."""
+    """List the outages of single sensors, as opposed to a parked vehicle or a lost connection.
+
+    Returns each gap between two frames of a sensor in which the vehicle was heard at least three times.
+    """
     return find_dropouts(read_input(spark, data_dir, "can_frames"))
 
 
@@ -72,7 +75,10 @@ def find_stuck_values(records: DataFrame, min_samples: int = 8, max_gap_ms: int
 
 
 def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find speed and engine speed sensors that froze on one value."""
+    """List the stretches in which road or engine speed repeats exactly, as a live sensor's hardly ever does.
+
+    Returns each run of at least eight equal samples other than 0, with its time span and value.
+    """
     return find_stuck_values(read_input(spark, data_dir, "can_frames"))
 
 
@@ -98,5 +104,8 @@ def find_jumps(records: DataFrame, min_km: float = 0.1, max_kmh: float = geo.FAS
 
 
 def gps_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag changes of position that no vehicle could have driven."""
+    """List the position fixes that imply more than 300 km/h, which come from the receiver and not from driving.
+
+    Returns each with its distance from the fix before and the speed that this would have taken.
+    """
     return find_jumps(read_input(spark, data_dir, "can_frames"))

@@ -29,7 +29,10 @@ def minute_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def event_time_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise speed, engine speed and fuel by event time, in windows of one minute, five minutes and one hour."""
+    """Summarise speed, engine speed and fuel by the vehicles' own clocks, per minute, five minutes and hour.
+
+    Unlike in the summary by arrival, a frame that was held up counts where it was measured.
+    """
     frames = readable_frames(read_input(spark, data_dir, "can_frames"), SUMMARY_SENSORS)
     return event_time_rollups(frames, WINDOW_MINUTES)
 
@@ -63,7 +66,11 @@ def compare_clocks(records: DataFrame) -> DataFrame:
 
 
 def window_clock_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show where the minute summary by arrival time differs from the one by event time."""
+    """Set each minute's figures by arrival beside those by event time, to see what late frames distort.
+
+    Returns per sensor and minute both counts and both means, and the frames that the two have in
+    common.
+    """
     return compare_clocks(read_input(spark, data_dir, "can_frames"))
 
 
@@ -170,7 +177,10 @@ def roll_up_to_hours(summary: DataFrame) -> DataFrame:
 
 
 def summary_hourly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Roll the current minute summary up to hours, without reading the frames again."""
+    """Condense the up-to-date minute summary to one row per sensor and hour, for long-range charts.
+
+    Means are weighted by frame count, so they equal those of the frames, which are not read.
+    """
     return roll_up_to_hours(_read_current_summary(spark, data_dir))
 
 

@@ -64,7 +64,11 @@ def cut_into_trips(readings: DataFrame) -> DataFrame:
 
 
 def trip_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cut each vehicle's readings into trips at gaps of over five minutes."""
+    """Write up a logbook: one row per trip, where a silence of over five minutes ends a trip.
+
+    Each has its number, time span, distance, and mean and top speed. Implausible speeds and jumps of
+    position are left out of those figures.
+    """
     return cut_into_trips(read_input(spark, data_dir, "sensor_readings"))
 
 
@@ -92,5 +96,8 @@ def find_idling(readings: DataFrame, min_seconds: int = 60) -> DataFrame:
 
 
 def idle_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find stretches of at least a minute in which a vehicle stood with its engine running."""
+    """List where fuel was burnt for nothing: a minute or more at a standstill with the engine on.
+
+    Returns each episode with its time span and mean engine speed.
+    """
     return find_idling(read_input(spark, data_dir, "sensor_readings"))

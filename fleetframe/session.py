@@ -8,11 +8,17 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# Results do not depend on these settings; they make output easier to read and files easier to prune.
+# Results depend on none of these settings.
+FILE_SETTINGS = {
+    # Decoding a megabyte of compressed frames takes far longer than opening a file, so small inputs are split too.
+    "spark.sql.files.openCostInBytes": "1m",
+    # Unlike the default type, this one has statistics by which readers skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
 DEFAULT_SETTINGS = {
+    **FILE_SETTINGS,
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from fleetframe.functions import decode
 from fleetframe.functions.layout import ACCEL, BATTERY, GPS, RPM
 from fleetframe.operators import align
 from fleetframe.operators.frames import vehicle_frames
@@ -141,10 +140,9 @@ def _with_last_fixes(events: DataFrame, last_fixes: DataFrame) -> DataFrame:
 
 def _located_brakings(events: DataFrame, last_fixes: DataFrame) -> DataFrame:
     located = sample_timeline().as_of(_with_last_fixes(events, last_fixes), [GPS.data_column], MAX_FIX_AGE_MS)
-    values = decode.sensor_values(ACCEL, ACCEL.data_column) | decode.sensor_values(GPS, GPS.data_column)
     return (
         located.where("record_id IS NOT NULL")
-        .withColumns({**values, "fix_ms": F.col(f"{GPS.data_column}_at")})
+        .withColumns({**align.signal_values([ACCEL, GPS]), "fix_ms": F.col(f"{GPS.data_column}_at")})
         .select("record_id", "vin", "ts_ms", "accel_x", "fix_ms", "latitude", "longitude")
     )
 

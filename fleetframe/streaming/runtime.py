@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from fleetframe.session import session_settings, shuffle_partitions
+from fleetframe.session import FILE_SETTINGS, session_settings, shuffle_partitions
 from fleetframe.sources.tables import Table
 from fleetframe.sources.warehouse import Warehouse
 from fleetframe.streaming.progress import ProgressLog, query_name
@@ -148,6 +148,7 @@ class Streams:
     def _query_settings(self, on_posix: bool, state_partitions: int | None) -> dict[str, str]:
         """Defaults for what the session leaves open, and what the stream's own settings decide."""
         defaults = {
+            **FILE_SETTINGS,
             "spark.sql.maxConcurrentOutputFileWriters": 16,
             "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
             "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": self.settings.is_live,

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetframe.functions import decode
 from fleetframe.functions.layout import SENSORS, SIGNAL_NAMES
 from fleetframe.operators import align
 from fleetframe.operators.frames import vehicle_frames
@@ -64,9 +63,8 @@ def start_vehicle_state(streams: Streams, records: DataFrame) -> None:
             F.max("processed_at").alias("last_arrival"),
             *(F.max(align.of_sensor(sensor, frame))["data"].alias(sensor.data_column) for sensor in SENSORS),
         )
+        .withColumns(align.signal_values())
     )
-    for sensor in SENSORS:
-        newest = newest.withColumns(decode.sensor_values(sensor, sensor.data_column))
     streams.upsert(newest.select("vin", "last_event_time", "last_arrival", *SIGNAL_NAMES), STATE_TABLE, ["vin"])
 
 

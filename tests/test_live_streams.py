@@ -74,7 +74,7 @@ def test_frames_that_miss_their_window_are_counted_and_a_backfill_stays_closed(s
 def test_verification_delivers_previews_and_nothing_unreadable_is_lost(spark, odd_dir, warehouse, output_dir):
     figures = only_row(chain.stream_verification_report(spark, odd_dir, output_dir))
     assert figures["summarised_frames"] == figures["eligible_frames"] > 0
-    assert [name for name, _ in rows(warehouse.read("reports/chain_objects"))] == ["source", DECODED_TABLE, SUMMARY_TABLE]
+    assert list(dict(rows(warehouse.read("reports/chain_objects")))) == ["source", DECODED_TABLE, SUMMARY_TABLE]
     assert_same(
         warehouse.read("reports/chain_newest_frames").select("record_id"),
         query(odd_dir, "SELECT record_id FROM readable ORDER BY ts_ms DESC, record_id DESC LIMIT 5"),
@@ -112,4 +112,5 @@ def test_each_consumer_gets_its_valid_frames_once(spark, odd_dir, warehouse, out
                    record_id, vin, event_time, sensor_type, {", ".join(SIGNAL_NAMES)}, processed_at FROM valid""",
     )
     assert_same(handed.where("latency_ms >= 0").select(*expected.column_names), expected)
-    assert_same(warehouse.read("reports/feed_latency").select("consumer", "frames"), rows(handed.groupBy("consumer").count()))
+    reported = warehouse.read("reports/feed_latency").select("consumer", "frames")
+    assert_same(reported, rows(handed.groupBy("consumer").count()))

@@ -19,7 +19,7 @@ from tests.made_up import deliver, record, write_tables
 DAY_SECONDS = 86_400
 
 
-def test_a_second_load_leaves_the_same_tables_and_accounts_for_all_rows(spark, odd_rows, odd_dir, warehouse, output_dir):
+def test_a_second_load_leaves_the_same_tables_and_counts_all_rows(spark, odd_rows, odd_dir, warehouse, output_dir):
     wide, summary = defined(ingestion.batch_ingestion, odd_dir), defined(ingestion.load_summary_table, odd_dir)
     timeless = [row for row in odd_rows["frame_extract"] if row[0] is None or not 0 <= row[0] <= MAX_TS_MS]
     for _ in range(2):
@@ -129,15 +129,15 @@ def test_the_files_of_a_decode_stream_are_rewritten_by_event_date(spark, tmp_pat
 
 
 def test_the_whole_flow_doubles_nothing_after_a_stop_at_any_stage(spark, odd_dir, warehouse, output_dir):
-    stages = (f"{RECORDS_TABLE}/version=0/commit", f"{SUMMARY_TABLE}/version=0/commit", WIDE_TABLE, "fill_rates/version")
-    for stage in stages:
+    first_commits = [f"{name}/version=0/commit" for name in (RECORDS_TABLE, SUMMARY_TABLE)]
+    for stage in (*first_commits, WIDE_TABLE, "reports/fill_rates"):
         with stop_before_publishing(stage):
             end_to_end_run(spark, odd_dir, output_dir)
     daily = defined(end_to_end_run, odd_dir)
     assert_same(end_to_end_run(spark, odd_dir, output_dir), daily)
 
-    decoded = warehouse.read(DECODED_TABLE)
-    assert decoded.count() == warehouse.read(RECORDS_TABLE).count() == only_row(warehouse.read("reports/produced"))["frames"]
+    decoded, produced = warehouse.read(DECODED_TABLE), only_row(warehouse.read("reports/produced"))
+    assert decoded.count() == warehouse.read(RECORDS_TABLE).count() == produced["frames"]
     summarised = decoded.where("sensor_type IN ('SPEED', 'RPM', 'FUEL')").count()
     assert rows(warehouse.read(SUMMARY_TABLE).selectExpr("sum(frame_count)")) == [(summarised,)]
     for report in ("overall_stats", "fill_rates"):

@@ -38,7 +38,8 @@ def area_under_roc(scored):
 def test_battery_failures_are_foreseen_for_unseen_vehicles(spark, large_fleet_dir, warehouse, output_dir):
     area = area_under_roc(battery.battery_failure_model(spark, large_fleet_dir, output_dir))
     assert area >= 0.85
-    assert only_row(warehouse.read("reports/battery_failure_quality"))["area_under_roc"] == pytest.approx(area, abs=0.01)
+    report = only_row(warehouse.read("reports/battery_failure_quality"))
+    assert report["area_under_roc"] == pytest.approx(area, abs=0.01)
 
 
 def test_battery_features_use_only_plausible_readings_from_before_the_check(spark):

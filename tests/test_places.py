@@ -46,7 +46,8 @@ def assert_within_tolerance(points, kept, tolerance):
 def test_thinned_routes_stay_close_and_are_about_as_short_as_the_textbook_ones(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     routes, route_key, last_ms = defaultdict(dict), (None, None), None
-    for vin, ts_ms, *position in rows(query(data_dir, "SELECT vin, ts_ms, latitude, longitude FROM fixes ORDER BY ALL")):
+    fixes = query(data_dir, "SELECT vin, ts_ms, latitude, longitude FROM fixes")
+    for vin, ts_ms, *position in sorted(rows(fixes)):
         if vin != route_key[0] or ts_ms - last_ms > ROUTE_GAP_MS:
             route_key = (vin, ts_ms)
         routes[route_key][ts_ms], last_ms = position, ts_ms
@@ -66,7 +67,7 @@ def test_thinned_routes_stay_close_and_are_about_as_short_as_the_textbook_ones(s
 @pytest.fixture(scope="module")
 def wandering_lines():
     rng = random.Random(11)
-    lines = {"point": [(1.0, 1.0)], "standing": [(2.0, 2.0)] * 40, "there and back": [(0.0, 0.0), (9.0, 0.0), (0.0, 0.0)]}
+    lines = {"point": [(1.0, 1.0)], "standing": [(2.0, 2.0)] * 40, "return": [(0.0, 0.0), (9.0, 0.0), (0.0, 0.0)]}
     lines["long"] = [(30 * math.cos(step / 90) + rng.random(), 20 * math.sin(step / 40)) for step in range(1_500)]
     return lines
 

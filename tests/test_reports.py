@@ -13,7 +13,8 @@ def table_sizes(tables):
 
 def test_analysis_delivers_schema_preview_charts_and_sizes(spark, odd_rows, odd_dir, warehouse, output_dir):
     analysis.analysis_report(spark, odd_dir, output_dir)
-    for job in (analysis.speed_histogram, analysis.summary_rounded, analysis.latest_gps_points, analysis.rpm_speed_points):
+    charts = (analysis.speed_histogram, analysis.summary_rounded, analysis.latest_gps_points, analysis.rpm_speed_points)
+    for job in charts:
         assert_same(warehouse.report(job.__name__).read(), defined(job, odd_dir), ordered=True)
     assert rows(warehouse.read("reports/wide_schema")) == read_input(spark, odd_dir, "wide_history").dtypes
     assert warehouse.read("reports/wide_preview").count() == analysis.PREVIEW_ROWS

@@ -117,8 +117,8 @@ def test_rows_know_their_run_and_their_place_in_it(points, histories, timeline):
 
 @pytest.mark.parametrize("gain", [0.1, 0.9])
 def test_smoothing_equals_the_recursion_over_several_blocks(spark, gain):
-    rng = random.Random(5)
-    series = [(key, place, rng.uniform(0, 100)) for key, size in (("long", 12_000), ("one", 1)) for place in range(size)]
+    rng, sizes = random.Random(5), {"long": 12_000, "one": 1}
+    series = [(key, place, rng.uniform(0, 100)) for key, size in sizes.items() for place in range(size)]
     expected = []
     for _, one_series in groupby(series, key=itemgetter(0)):
         smoothed = None
