@@ -1,11 +1,12 @@
-"""Scoring readings by their distance from the normal operating range of their vehicle model."""
+"""Scoring readings by their distance from the normal operating range of their vehicle model.
 
-import sys
+The squared Mahalanobis distance of a deviation d is the squared length of z in L z = d, where L is
+the Cholesky factor of the covariance. With six signals both L and z unroll into native expressions.
+"""
+
+from collections.abc import Iterator
 from itertools import product
 
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,36 +16,41 @@ from fleetframe.sources.inputs import read_input
 from fleetframe.sources.scratch import materialise
 from fleetframe.sources.warehouse import Warehouse
 
-# Tasks receive this module's code with their closure, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 RANGE_TABLE = "model_operating_ranges"
 SCORED_SIGNALS = ("speed_kmh", "rpm", "accel_x", "accel_y", "accel_z", "battery_v")
 ANOMALY_SCORE = 22.46  # exceeded by 0.1% of a six-dimensional normal distribution
 MIN_READINGS = 30
-MIN_DETERMINANT = 1e-9
+MIN_DETERMINANT = 1e-9  # of the correlation matrix; below it, one signal all but follows from the others
 
 _SIZE = len(SCORED_SIGNALS)
+_LOWER_TRIANGLE = [(row, column) for row in range(_SIZE) for column in range(row + 1)]
+
+
+def _covariance(row: int, column: int) -> str:
+    return f"covariance[{row * _SIZE + column}]"
 
 
-def _whitening(covariance: np.ndarray | None) -> np.ndarray | None:
-    """The lower-triangular matrix that turns deviations into independent unit ones, if the covariance has one."""
-    if covariance is None:
-        return None
-    matrix = covariance.reshape(_SIZE, _SIZE)
-    spread = np.sqrt(matrix.diagonal())
-    correlation = matrix / np.outer(spread, spread)
-    if not np.isfinite(correlation).all() or np.linalg.det(correlation) < MIN_DETERMINANT:
-        return None
-    return (np.linalg.inv(np.linalg.cholesky(correlation)) / spread).ravel()
+def _factor(row: int, column: int) -> str:
+    return f"factor[{_LOWER_TRIANGLE.index((row, column))}]"
 
 
-def _whitenings(covariances: pd.Series) -> pd.Series:
-    return covariances.map(_whitening)
+def _cholesky_cells() -> Iterator[str]:
+    """The columns ``l_<row>_<column>``, each in terms of those before it."""
+    for row, column in _LOWER_TRIANGLE:
+        rest = " - ".join([_covariance(row, column), *(f"l_{row}_{k} * l_{column}_{k}" for k in range(column))])
+        cell = f"sqrt({rest})" if row == column else f"try_divide({rest}, l_{column}_{column})"
+        yield f"{cell} AS l_{row}_{column}"
+
+
+def _whitened_deviations() -> Iterator[str]:
+    """The columns ``z_<row>``, each in terms of those before it."""
+    for row, name in enumerate(SCORED_SIGNALS):
+        rest = " - ".join([name, f"mean[{row}]", *(f"{_factor(row, k)} * z_{k}" for k in range(row))])
+        yield f"({rest}) / {_factor(row, row)} AS z_{row}"
 
 
 def operating_ranges(readings: DataFrame) -> DataFrame:
-    """Per model: the ``mean``, and row by row the ``covariance`` and its ``whitening``, null if it is degenerate."""
+    """Per model: the ``mean``, and row by row the ``covariance`` and its ``factor``, null if it is degenerate."""
     # Mirrored cells share an aggregate, which keeps the buffer narrow enough for code generation.
     cells = (
         f"var_samp({a})" if a == b else f"covar_samp({min(a, b)}, {max(a, b)})"
@@ -56,17 +62,12 @@ def operating_ranges(readings: DataFrame) -> DataFrame:
         F.expr(f"array({', '.join(cells)})").alias("covariance"),
         F.expr(" AND ".join(f"min({name}) < max({name})" for name in SCORED_SIGNALS)).alias("all_vary"),
     )
-    usable = F.expr(f"IF(readings >= {MIN_READINGS} AND all_vary, covariance, NULL)")
-    return moments.withColumn("whitening", F.pandas_udf(_whitenings, "array<double>")(usable)).drop("all_vary")
-
-
-def _squared_distance() -> str:
-    deviations = [f"({name} - mean[{column}])" for column, name in enumerate(SCORED_SIGNALS)]
-    whitened = (
-        " + ".join(f"whitening[{row * _SIZE + column}] * {deviations[column]}" for column in range(row + 1))
-        for row in range(_SIZE)
+    determinant = " * ".join(f"try_divide(pow(l_{k}_{k}, 2), {_covariance(k, k)})" for k in range(_SIZE))
+    is_usable = f"readings >= {MIN_READINGS} AND all_vary AND nanvl({determinant}, 0) >= {MIN_DETERMINANT}"
+    factor = ", ".join(f"l_{row}_{column}" for row, column in _LOWER_TRIANGLE)
+    return moments.selectExpr("*", *_cholesky_cells()).selectExpr(
+        "model_name", "readings", "mean", "covariance", f"IF({is_usable}, array({factor}), NULL) AS factor"
     )
-    return " + ".join(f"pow({component}, 2)" for component in whitened)
 
 
 def readings_with_model(readings: DataFrame, vehicles: DataFrame) -> DataFrame:
@@ -78,9 +79,11 @@ def readings_with_model(readings: DataFrame, vehicles: DataFrame) -> DataFrame:
 
 def score_readings(readings: DataFrame, ranges: DataFrame) -> DataFrame:
     """Each reading's squared Mahalanobis distance from its model's mean; null where that range is degenerate."""
+    squared_length = " + ".join(f"z_{row} * z_{row}" for row in range(_SIZE))
     return (
-        look_up(readings, ranges.select("model_name", "mean", "whitening"), "model_name", "left")
-        .selectExpr("reading_id", "vin", "model_name", f"{_squared_distance()} AS score")
+        look_up(readings, ranges.select("model_name", "mean", "factor"), "model_name", "left")
+        .selectExpr("*", *_whitened_deviations())
+        .selectExpr("reading_id", "vin", "model_name", f"{squared_length} AS score")
         .withColumn("is_anomaly", F.col("score") > ANOMALY_SCORE)
     )
 

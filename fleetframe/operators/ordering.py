@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from fleetframe.session import shuffle_partitions
 from fleetframe.sources.scratch import materialise
 
+SERIAL = "_serial"
+SERIALS_PER_PARTITION = 1 << 33  # the spacing of monotonically_increasing_id
+
 _MAX_MERGED_ROWS = 50_000_000
 
 
@@ -33,19 +36,24 @@ def sort_into_ranges(rows: DataFrame, *order: str, ranges: int | None = None) ->
     return split_into_ranges(rows, *order, ranges=ranges).sortWithinPartitions(*order)
 
 
+def with_serials(rows: DataFrame, *order: str) -> DataFrame:
+    """Add ``SERIAL``, a number that rises with ``order``: by one within a range, and by a leap between two.
+
+    The result is written down, since the ranges' bounds come from a sample and would differ in a second pass.
+    """
+    return materialise(sort_into_ranges(rows, *order).withColumn(SERIAL, F.monotonically_increasing_id()), "serials")
+
+
 def number_rows(rows: DataFrame, group: str, groups: Sequence[str | int], order: Sequence[str]) -> DataFrame:
     """The rows whose ``group`` is one of ``groups``, numbered as ``rn`` from 1 by ``order`` within each.
 
     A window would sort each group in one task. Here the rows are range-partitioned and numbered
-    within their range, and each range is shifted by the size of those before it. The ranges are
-    written down first, since their bounds come from a sample and would differ in a second pass.
+    within their range, and each range is shifted by the size of those before it.
     """
-    in_order = sort_into_ranges(rows.where(F.col(group).isin(*groups)), group, *order)
-    ranged = materialise(
-        in_order.withColumns({"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}), "ranges"
-    )
-    sizes = ranged.groupBy(group, "_range").agg(F.count("*").alias("size"), F.max("_serial").alias("last_serial"))
+    in_order = with_serials(rows.where(F.col(group).isin(*groups)), group, *order)
+    ranged = in_order.withColumn("_range", F.expr(f"{SERIAL} DIV {SERIALS_PER_PARTITION}"))
+    sizes = ranged.groupBy(group, "_range").agg(F.count("*").alias("size"), F.max(SERIAL).alias("last_serial"))
     last_number = F.sum("size").over(Window.partitionBy(group).orderBy("_range"))
     # Ranges are contiguous, so there are at most as many shifts as shuffle partitions plus groups.
     shifts = F.broadcast(sizes.select(group, "_range", (last_number - F.col("last_serial")).alias("_shift")))
-    return ranged.join(shifts, [group, "_range"]).selectExpr(*rows.columns, "_serial + _shift AS rn")
+    return ranged.join(shifts, [group, "_range"]).selectExpr(*rows.columns, f"{SERIAL} + _shift AS rn")

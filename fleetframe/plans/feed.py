@@ -7,9 +7,10 @@ from math import ceil
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetframe.functions.clock import DAY, HOUR, MINUTE, SECOND, period_start, utc_date
+from fleetframe.functions.clock import DAY, MINUTE, SECOND, period_start, utc_date
 from fleetframe.functions.numbers import BYTES_PER_MB, percent
 from fleetframe.operators.frames import readable_frames, valid_frames
+from fleetframe.operators.ordering import SERIAL, with_serials
 from fleetframe.operators.timeline import Measure, Timeline
 from fleetframe.sources.inputs import read_input
 
@@ -17,7 +18,7 @@ LAG_PERCENTILES = (50, 95, 99)
 CANDIDATE_DELAYS_SECONDS = (1, 30, 60, 600, 3600, 86400)
 
 _DIGESTS = 1 << 128
-_LAGS_PER_SLICE = 1 << 20
+_SLICE_ROWS = 1 << 16
 
 
 def sensor_balance(records: DataFrame) -> DataFrame:
@@ -105,11 +106,6 @@ def shard_load(spark: SparkSession, data_dir: str, shards: int = 10) -> DataFram
     return load_per_shard(read_input(spark, data_dir, "can_frames"), shards)
 
 
-def _count_records(frames: DataFrame, *group: str) -> DataFrame:
-    """The number of ``records`` per group; one that was delivered again counts once."""
-    return frames.groupBy(*group).agg(F.count_distinct("record_id").alias("records"))
-
-
 def lag_percentiles(records: DataFrame, percentiles: Sequence[int] = LAG_PERCENTILES) -> DataFrame:
     """Per arrival date and sensor: exact percentiles of the lag, and the frames ``ahead`` or within a second.
 
@@ -119,9 +115,9 @@ def lag_percentiles(records: DataFrame, percentiles: Sequence[int] = LAG_PERCENT
     timed = valid_frames(records).withColumns(
         {"arrival_date": utc_date("processed_at"), "lag_ms": F.expr("unix_millis(processed_at) - ts_ms")}
     )
-    lags = _count_records(timed, *group, "lag_ms")
+    lags = timed.groupBy(*group, "lag_ms").agg(F.count_distinct("record_id").alias("records"))
     totals = lags.groupBy(*group).agg(F.sum("records").alias("frame_count"))
-    ranked = Timeline(group, "lag_ms", _LAGS_PER_SLICE).with_earlier(lags, below=Measure(F.sum, F.col("records")))
+    ranked = Timeline(group, "lag_ms", _SLICE_ROWS).with_earlier(lags, below=Measure(F.sum, F.col("records")))
     reached = "100 * (coalesce(below, 0) + records)"
     return (
         ranked.join(totals, list(group))
@@ -149,20 +145,18 @@ def loss_by_delay(records: DataFrame, delays_seconds: Sequence[int] = CANDIDATE_
     Frames from clocks that run ahead are left out, as the event-time streams leave them out.
     """
     frames = valid_frames(records).where("event_time <= processed_at")
-    arrivals = _count_records(frames.withColumn("arrival_us", F.unix_micros("processed_at")), "arrival_us", "ts_ms")
-    # Frames of one instant are taken oldest first, so none of them can make another one late.
-    judged = Timeline((), "arrival_us", SECOND, ties=("ts_ms",)).with_earlier(
-        arrivals,
-        group_slices=HOUR // SECOND,
+    delivered_once = frames.select("record_id", "processed_at", "ts_ms").distinct().drop("record_id")
+    # Frames of one instant are queued oldest first, so none of them can make another one late. The queue
+    # is sliced by place and not by time, as a whole backlog may arrive in one instant.
+    judged = Timeline((), SERIAL, _SLICE_ROWS).with_earlier(
+        with_serials(delivered_once, "processed_at", "ts_ms"),
+        group_slices=_SLICE_ROWS,
         newest_ms=Measure(F.max, F.col("ts_ms")),
-        earlier_records=Measure(F.sum, F.col("records")),
     )
-    total = "max(coalesce(earlier_records, 0) + records)"
-    late = (f"{delay}, sum(IF(newest_ms - ts_ms > {1000 * delay}, records, 0))" for delay in delays_seconds)
+    late = (f"{delay}, count_if(newest_ms - ts_ms > {1000 * delay})" for delay in delays_seconds)
     return (
-        judged.selectExpr(f"{total} AS frame_count", f"map({', '.join(late)}) AS late")
+        judged.selectExpr("count(*) AS frame_count", f"map({', '.join(late)}) AS late")
         .selectExpr("frame_count", "explode(late) AS (delay_seconds, late_frames)")
-        .fillna(0)
         .select("delay_seconds", "frame_count", "late_frames", percent("late_frames", "frame_count").alias("late_pct"))
     )
 

@@ -7,14 +7,13 @@ from fleetframe.functions import decode, encode
 from fleetframe.functions.layout import FRAME_BYTES, SENSORS, SIGNALS
 from fleetframe.functions.numbers import BYTES_PER_MB
 from fleetframe.operators.frames import readable_frames
-from fleetframe.operators.ordering import sort_into_ranges
+from fleetframe.operators.ordering import SERIALS_PER_PARTITION, sort_into_ranges
 from fleetframe.operators.readings import frames_of, with_data_words
 from fleetframe.sources.inputs import read_input
 from fleetframe.sources.tables import Table
 from fleetframe.sources.warehouse import RECORDS_TABLE, Warehouse
 
 SEND_BATCH_RECORDS = 500  # the most records that a stream service takes in one call
-_SERIALS_PER_PARTITION = 1 << 33  # the spacing of monotonically_increasing_id
 
 
 def publish_readings(readings: DataFrame, warehouse: Warehouse, delivery: int = 0) -> Table:
@@ -37,7 +36,7 @@ def publish_readings(readings: DataFrame, warehouse: Warehouse, delivery: int =
             "payload",
             "current_timestamp() AS processed_at",
             "reading_id",
-            f"serial - serial % {_SERIALS_PER_PARTITION} % {SEND_BATCH_RECORDS} AS send_batch",
+            f"serial - serial % {SERIALS_PER_PARTITION} % {SEND_BATCH_RECORDS} AS send_batch",
         )
     )
     stream = warehouse.table(RECORDS_TABLE).create(records.schema)

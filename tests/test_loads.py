@@ -2,8 +2,6 @@
 
 from datetime import date
 
-import pytest
-
 from fleetframe.functions.layout import MAX_TS_MS, RPM, SPEED
 from fleetframe.operators.frames import DECODED_COLUMNS
 from fleetframe.operators.summary import SUMMARY_COLUMNS, measures_as_doubles
