@@ -56,7 +56,8 @@ def features_at_checks(checks: DataFrame, readings: DataFrame) -> DataFrame:
 def check_examples(checks: DataFrame, readings: DataFrame, vehicles: DataFrame) -> DataFrame:
     """One row per check that names a vehicle, with its ``features``, its ``label`` and whether it is held out."""
     described = features_at_checks(checks.where("vin IS NOT NULL").distinct(), readings)
-    examples = materialise(described.join(vehicles.select("vin", "model_year"), "vin", "left"), "checks")
+    years = vehicles.where("model_year BETWEEN 1900 AND 2200").select("vin", "model_year")
+    examples = materialise(described.join(years, "vin", "left"), "checks")
     inputs = [f"coalesce({name} - {typical}, 0)" for name, typical in _FEATURES.items()]
     return examples.withColumns(
         {

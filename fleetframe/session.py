@@ -8,6 +8,8 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Setting = str | int | bool
+
 # Results depend on none of these settings.
 FILE_SETTINGS = {
     # Decoding a megabyte of compressed frames takes far longer than opening a file, so small inputs are split too.
@@ -36,8 +38,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism)
 
 
+def left_open(spark: SparkSession, defaults: Mapping[str, Setting]) -> dict[str, Setting]:
+    """Those of the defaults for which the session has no value of its own."""
+    return {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
+
+
 @contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+def session_settings(spark: SparkSession, settings: Mapping[str, Setting]) -> Iterator[None]:
     """Apply SQL settings for the length of a ``with`` block, then put the caller's back."""
     previous = {name: spark.conf.get(name, None) for name in settings}
     for name, value in settings.items():

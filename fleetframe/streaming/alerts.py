@@ -163,14 +163,14 @@ def start_braking_locations(streams: Streams, records: DataFrame) -> None:
     frames = (
         on_time(streams, vehicle_frames(records, [ACCEL, GPS]))
         .where(f"can_id = {GPS.can_id} OR accel_x <= -{HARSH_ACCEL}")
-        .select("vin", "event_time", "can_id", "record_id", "data")
+        .select("vin", "ts_ms", "can_id", "record_id", "data")
     )
     events = (
         with_settling_watermark(streams, frames, BRAKING_TABLE)
-        .groupBy("vin", "event_time", align.of_sensor(ACCEL, "record_id").alias("braking_id"))
+        .groupBy("vin", "settles_at", align.of_sensor(ACCEL, "record_id").alias("braking_id"))
         .agg(*(F.max_by("data", align.of_sensor(kind, "record_id")).alias(kind.data_column) for kind in (ACCEL, GPS)))
         .selectExpr(
-            "vin", "unix_millis(event_time) AS ts_ms", "braking_id AS record_id", ACCEL.data_column, GPS.data_column
+            "vin", "unix_millis(settles_at) AS ts_ms", "braking_id AS record_id", ACCEL.data_column, GPS.data_column
         )
     )
     logic = CarriedLogic(f"vin string, ts_ms bigint, {GPS.data_column} bigint", _located_brakings, _next_last_fixes)

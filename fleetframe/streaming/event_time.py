@@ -55,13 +55,17 @@ def end_input(warehouse: Warehouse, stream: str) -> None:
 
 
 def with_settling_watermark(streams: Streams, rows: DataFrame, stream: str) -> DataFrame:
-    """A watermark that passes an instant once no frame for it can come any more, or once the input has ended."""
+    """Add ``settles_at``, which the watermark passes once no frame of that ``ts_ms`` can come or the input has ended.
+
+    It lies a microsecond into the frame's millisecond, because Spark drops rows that lie on the
+    watermark, as a frame that uses all of the allowed lateness would.
+    """
     signals = streams.spark.readStream.text(_signal_folder(streams.warehouse, stream).make_folder().path)
     return (
-        rows.unionByName(signals.selectExpr(f"{_END_OF_TIME} AS event_time"), allowMissingColumns=True)
-        # A frame may use all of the allowed lateness, and Spark drops rows that lie on the watermark.
-        .withWatermark("event_time", f"{streams.settings.lateness_seconds} seconds 1 millisecond")
-        .where(f"event_time < {_END_OF_TIME}")
+        rows.withColumn("settles_at", F.expr(f"timestamp_micros(ts_ms * {MILLISECOND} + 1)"))
+        .unionByName(signals.selectExpr(f"{_END_OF_TIME} AS settles_at"), allowMissingColumns=True)
+        .withWatermark("settles_at", f"{streams.settings.lateness_seconds} seconds")
+        .where(f"settles_at < {_END_OF_TIME}")
     )
 
 
@@ -70,11 +74,11 @@ def settled_samples(streams: Streams, records: DataFrame, sensor: Sensor, stream
 
     All samples of a micro-batch are later than those of the micro-batches before it.
     """
-    frames = on_time(streams, vehicle_frames(records, [sensor])).select("vin", "event_time", "record_id", "data")
+    frames = on_time(streams, vehicle_frames(records, [sensor])).select("vin", "ts_ms", "record_id", "data")
     winners = (
         with_settling_watermark(streams, frames, stream)
-        .groupBy("vin", "event_time")
+        .groupBy("vin", "settles_at")
         .agg(F.max_by("data", "record_id").alias("data"))
     )
     values = decode.sensor_values(sensor)
-    return winners.withColumns(values).select("vin", "event_time", F.unix_millis("event_time").alias("ts_ms"), *values)
+    return winners.withColumns(values).select("vin", "settles_at", F.unix_millis("settles_at").alias("ts_ms"), *values)

@@ -1,12 +1,13 @@
 """Starting streaming queries against a warehouse: triggers, checkpoints, state settings and sinks."""
 
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from fleetframe.session import FILE_SETTINGS, session_settings, shuffle_partitions
+from fleetframe.session import FILE_SETTINGS, Setting, left_open, session_settings, shuffle_partitions
 from fleetframe.sources.tables import Table
 from fleetframe.sources.warehouse import Warehouse
 from fleetframe.streaming.progress import ProgressLog, query_name
@@ -15,6 +16,8 @@ BYTES_PER_CORE = 128 * 1024 * 1024
 
 _WATCH_SECONDS = 1
 _STREAMING = "org.apache.spark.sql.execution.streaming"
+# A commit touches few dates, so a task can keep a file open for each instead of sorting its rows.
+_SOURCE_AND_SINK_SETTINGS = {**FILE_SETTINGS, "spark.sql.maxConcurrentOutputFileWriters": 16}
 
 
 @dataclass(frozen=True)
@@ -68,22 +71,23 @@ class Streams:
         self.settings = settings
         self.queries: list[StreamingQuery] = []
         self._more_follows = more_follows
-        self._progress = ProgressLog(warehouse) if settings.record_progress else None
+        self._at_exit = ExitStack()
 
     def __enter__(self) -> "Streams":
-        if self._progress:
-            self.spark.streams.addListener(self._progress)
+        # File sources and sinks consult the session at every commit, so their settings last as long as the block.
+        self._at_exit.enter_context(session_settings(self.spark, left_open(self.spark, _SOURCE_AND_SINK_SETTINGS)))
+        if self.settings.record_progress:
+            progress = ProgressLog(self.warehouse)
+            self.spark.streams.addListener(progress)
+            self._at_exit.callback(self.spark.streams.removeListener, progress)
+            self._at_exit.callback(progress.wait_for, self.queries)
+        self._at_exit.callback(self.stop)
         return self
 
     def __exit__(self, error_type, error, traceback) -> None:
-        try:
+        with self._at_exit:
             if error is None:
                 self._wait()
-        finally:
-            self.stop()
-            if self._progress:
-                self._progress.wait_for(self.queries)
-                self.spark.streams.removeListener(self._progress)
 
     def stop(self) -> None:
         for query in self.queries:
@@ -141,15 +145,13 @@ class Streams:
         checkpoint = self.warehouse.checkpoint(name)
         trigger = {"processingTime": self.settings.commit_interval} if self.settings.is_live else {"availableNow": True}
         writer = writer.queryName(query_name(self.warehouse, name)).option("checkpointLocation", checkpoint.path)
-        # A query copies the session's settings when it starts, so they need not outlast this call.
+        # A query copies these settings when it starts, so they need not outlast this call.
         with session_settings(self.spark, self._query_settings(checkpoint.is_posix(), state_partitions)):
             self.queries.append(writer.trigger(**trigger).start())
 
-    def _query_settings(self, on_posix: bool, state_partitions: int | None) -> dict[str, str]:
+    def _query_settings(self, on_posix: bool, state_partitions: int | None) -> dict[str, Setting]:
         """Defaults for what the session leaves open, and what the stream's own settings decide."""
         defaults = {
-            **FILE_SETTINGS,
-            "spark.sql.maxConcurrentOutputFileWriters": 16,
             "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
             "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": self.settings.is_live,
             "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": self.settings.record_progress,
@@ -160,11 +162,12 @@ class Streams:
             # Renames are atomic there anyway, and the default manager starts a process for each.
             manager = f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
             defaults["spark.sql.streaming.checkpointFileManagerClass"] = manager
-        settings = {name: value for name, value in defaults.items() if self.spark.conf.get(name, None) is None}
-        settings["spark.sql.streaming.noDataMicroBatches.enabled"] = not self._more_follows
         partitions = state_partitions or self.settings.state_partitions or shuffle_partitions(self.spark)
-        settings["spark.sql.shuffle.partitions"] = partitions
-        return {name: str(value) for name, value in settings.items()}
+        return {
+            **left_open(self.spark, defaults),
+            "spark.sql.shuffle.partitions": partitions,
+            "spark.sql.streaming.noDataMicroBatches.enabled": not self._more_follows,
+        }
 
     def _wait(self) -> None:
         running = self.queries

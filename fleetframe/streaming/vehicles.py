@@ -22,18 +22,18 @@ def start_alignment(streams: Streams, records: DataFrame) -> None:
     Once that time is settled, its state is freed, and the row is appended if all six sensors have come.
     """
     frames = on_time(streams, vehicle_frames(records)).select(
-        "vin", "event_time", "can_id", "processed_at", "record_id", "data"
+        "vin", "ts_ms", "can_id", "processed_at", "record_id", "data"
     )
     arrival = "struct(processed_at, record_id, data)"
     firsts = (
         with_settling_watermark(streams, frames, ALIGNED_TABLE)
-        .groupBy("event_time", "vin")
+        .groupBy("settles_at", "vin")
         .agg(*(F.min(align.of_sensor(sensor, arrival)).alias(f"first_{sensor.name}") for sensor in SENSORS))
         .withColumns({sensor.data_column: F.col(f"first_{sensor.name}.data") for sensor in SENSORS})
     )
     complete = firsts.where(align.sensors_present() == len(SENSORS)).select(
         "vin",
-        F.unix_millis("event_time").alias("ts_ms"),
+        F.unix_millis("settles_at").alias("ts_ms"),
         *align.wide_values(),
         F.greatest(*(f"first_{sensor.name}.processed_at" for sensor in SENSORS)).alias("completed_at"),
     )

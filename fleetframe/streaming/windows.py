@@ -84,7 +84,7 @@ def start_trip_sessions(streams: Streams, records: DataFrame) -> None:
     """Append each trip once no late frame can extend it or bridge it to another, so that none is ever superseded."""
     trips = (
         settled_samples(streams, records, SPEED, TRIP_TABLE)
-        .groupBy("vin", F.session_window("event_time", f"{TRIP_GAP} microseconds"))
+        .groupBy("vin", F.session_window("settles_at", f"{TRIP_GAP} microseconds"))
         .agg(
             F.timestamp_millis(F.min("ts_ms")).alias("start_time"),
             F.timestamp_millis(F.max("ts_ms")).alias("end_time"),

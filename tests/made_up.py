@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetframe.functions.layout import ACCEL, BATTERY, FUEL, GPS, MAX_TS_MS, RPM, SIGNAL_NAMES, SPEED, Sensor
+from fleetframe.functions.layout import ACCEL, BATTERY, FUEL, GPS, MAX_TS_MS, RPM, SENSORS, SIGNAL_NAMES, SPEED, Sensor
 from fleetframe.sources.inputs import SCHEMAS
 
 START_MS = 1_741_562_400_000  # 2025-03-09 23:20 UTC, shortly before a new day and week
@@ -145,6 +145,7 @@ def _records(rng: random.Random) -> list[tuple]:
     damaged += [frame(START_MS, can_id, (9, 2), dlc=dlc) for can_id in (RPM.can_id, 0xFFFF) for dlc in (0, 8, 255)]
     damaged += [frame(START_MS, can_id, (9, 2), checksum_error=128) for can_id in (FUEL.can_id, 0x7FF)]
     sent += [(vin, payload, instant(START_MS, 17)) for payload in damaged for vin in (BUSY_VIN, None, "ONLY-DAMAGE")]
+    sent += [("EPOCH", frame(0, sensor.can_id, (900, 2)), instant(0)) for sensor in SENSORS]
     rng.shuffle(sent)
     records = [(number - 100, *record) for number, record in enumerate(sent)]
     return records + rng.sample(records, 150) + [records[0]] * 300
@@ -248,7 +249,7 @@ def odd_tables(seed: int) -> dict[str, list[tuple]]:
         "summary_changes": changes + changes[:40],
         "can_signals": _signals(),
         "vehicles": [
-            *zip(VINS[:-1], fleets, models, [2015, None, 2020, 2024, 2019, 2022, 2021], tanks, strict=True),
+            *zip(VINS[:-1], fleets, models, [2015, None, -(2**31), 2024, 2019, 2022, 2021], tanks, strict=True),
             ("SILENT", 2, "Alpha", 2020, -5.0),
         ],
         "battery_checks": checks + checks[:5],

@@ -1,6 +1,7 @@
 """Streams that stay open: what they show while records keep coming, and what they report about themselves."""
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from fleetframe.functions.layout import BATTERY, RPM, SIGNAL_NAMES, SPEED
@@ -32,6 +33,19 @@ def test_running_streams_follow_new_files(tmp_path, warehouse):
         streams.stop()
 
 
+def test_a_failing_query_stops_the_others_and_the_session_is_left_as_it_was(spark, tmp_path, warehouse):
+    def fail(batch, batch_id):
+        raise ValueError("a failure made up for the test")
+
+    data_dir, settings_before = deliver(tmp_path, [record(1, "A", 0, SPEED, 1)]), spark.conf.getAll
+    live = StreamSettings(commit_interval="1 second", record_progress=True)
+    with pytest.raises(StreamingQueryException, match="made up"), Streams(warehouse, live) as streams:
+        chain.start_chain(streams, follow_records(streams, data_dir))
+        streams.each_commit(follow_records(streams, data_dir), "failing", fail)
+    assert spark.streams.active == []
+    assert spark.conf.getAll == settings_before
+
+
 def test_any_connector_can_supply_the_records(spark, tmp_path, warehouse):
     schema, folder = "position int, key binary, value binary", str(tmp_path / "bus")
     data_frame(spark, [(7, b"A", frame(START_MS, SPEED.can_id, (1_234, 2)))], schema).write.orc(folder)
