@@ -12,6 +12,12 @@ SERIAL = "_serial"
 SERIALS_PER_PARTITION = 1 << 33  # the spacing of monotonically_increasing_id
 
 _MAX_MERGED_ROWS = 50_000_000
+_MAX_PREVIEW_TASKS = 256
+
+
+def any_rows(rows: DataFrame, count: int) -> DataFrame:
+    """A preview that is cheap to write. A bare limit that is not collected opens every split of its table."""
+    return rows.coalesce(_MAX_PREVIEW_TASKS).limit(count)
 
 
 def top_rows(rows: DataFrame, count: int, *order: Column | str) -> DataFrame:

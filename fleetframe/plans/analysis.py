@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetframe.functions.numbers import finite, floor_to, is_finite
-from fleetframe.operators.ordering import top_rows
+from fleetframe.operators.ordering import any_rows, top_rows
 from fleetframe.operators.summary import newest_first
 from fleetframe.plans.status import table_sizes
 from fleetframe.sources.inputs import read_input
@@ -69,7 +69,7 @@ def analyse(wide: DataFrame, summary: DataFrame, warehouse: Warehouse) -> DataFr
     warehouse.deliver(
         overall_stats=overall_statistics(wide),
         wide_schema=figures(warehouse.spark, **dict(wide.dtypes)).unpivot([], wide.columns, "column", "type"),
-        wide_preview=wide.limit(PREVIEW_ROWS),
+        wide_preview=any_rows(wide, PREVIEW_ROWS),
         speed_histogram=histogram(wide),
         summary_rounded=rounded_for_display(summary),
         latest_gps_points=map_points(wide),

@@ -45,10 +45,11 @@ def load_wide(extract: DataFrame, warehouse: Warehouse) -> int:
 
 def load_extracts(frames: DataFrame, summary: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Load both extracts, report the rows fetched and written, and return the wide table."""
-    has_time = F.expr(f"coalesce(ts_ms BETWEEN 0 AND {MAX_TS_MS}, false)")
+    has_time = F.col("ts_ms").between(0, MAX_TS_MS)
+    timeless = frames.where(F.isnull("ts_ms") | ~has_time)
     steps = {
         "frames_fetched": frames.count,
-        "frames_set_aside": partial(_replace_checked, warehouse.table(SET_ASIDE_TABLE), frames.where(~has_time)),
+        "frames_set_aside": partial(_replace_checked, warehouse.table(SET_ASIDE_TABLE), timeless),
         "wide_rows_written": partial(load_wide, frames.where(has_time), warehouse),
         "summary_rows_fetched": summary.count,
         "summary_rows_written": partial(load_summary, summary, warehouse),

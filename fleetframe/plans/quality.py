@@ -1,14 +1,11 @@
 """Data quality of the raw feed: damaged frames, copies, unknown ids and implausible values."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetframe.functions import decode
 from fleetframe.functions.layout import FRAME_BYTES, SENSORS, SIGNAL_NAMES
 from fleetframe.operators.frames import intact_frames, signal_rows, valid_frames, with_reject_reason
-from fleetframe.session import run_together
 from fleetframe.sources.inputs import read_input
 from fleetframe.sources.warehouse import Warehouse
 
@@ -30,11 +27,8 @@ def frame_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine(records: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Replace the tables of valid and of rejected records, which together are the input, and return the latter."""
     judged = with_reject_reason(records)
-    halves = {
-        VALID_TABLE: judged.where("reason IS NULL").drop("reason"),
-        QUARANTINE_TABLE: judged.where("reason IS NOT NULL"),
-    }
-    run_together(warehouse.spark, (partial(warehouse.table(name).replace, rows) for name, rows in halves.items()))
+    target = F.when(F.isnull("reason"), VALID_TABLE).otherwise(QUARANTINE_TABLE)
+    warehouse.split(judged, target, {VALID_TABLE: records.columns, QUARANTINE_TABLE: judged.columns})
     rejected = warehouse.read(QUARANTINE_TABLE)
     warehouse.deliver(quarantine_reasons=count_reasons(rejected))
     return rejected

@@ -16,6 +16,8 @@ FILE_SETTINGS = {
     "spark.sql.files.openCostInBytes": "1m",
     # Unlike the default type, this one has statistics by which readers skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A task's rows go to few folders, so it can keep a file open for each instead of sorting them.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
 }
 DEFAULT_SETTINGS = {
     **FILE_SETTINGS,

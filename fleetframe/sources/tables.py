@@ -14,8 +14,9 @@ old version keep working, and expiry is left to the storage's own rules. A table
 
 import json
 import logging
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -49,7 +50,7 @@ class Layout:
     partition_by: Sequence[str] = ()
 
     @classmethod
-    def of(cls, schema: StructType, key: Sequence[str], partition_by: Sequence[str]) -> "Layout":
+    def of(cls, schema: StructType, key: Sequence[str] = (), partition_by: Sequence[str] = ()) -> "Layout":
         """The layout for a query's output, without that query's nullability and watermark annotations."""
         plain = StructType([StructField(column.name, column.dataType) for column in schema])
         return cls(plain, key, partition_by)
@@ -104,7 +105,13 @@ class Table:
 
     def replace(self, rows: DataFrame, key: Sequence[str] = (), partition_by: Sequence[str] = ()) -> "Table":
         """Make ``rows`` the whole table. They may be computed from the table itself."""
-        self._publish_version(Layout.of(rows.schema, key, partition_by), rows)
+        layout = Layout.of(rows.schema, key, partition_by)
+        self._publish_version(layout, partial(layout.write, rows))
+        return self
+
+    def replace_with_files(self, written: Location, schema: StructType) -> "Table":
+        """Make a folder that was written for this table the whole table; if there is none, it had no rows."""
+        self._publish_version(Layout.of(schema), written.publish_as if written.exists() else None)
         return self
 
     def commit(self, rows: DataFrame, commit_id: int) -> bool:
@@ -124,7 +131,7 @@ class Table:
     def compact(self) -> None:
         """Fold all commits into one, in evenly sized files and without superseded rows."""
         layout = self.layout()
-        self._publish_version(layout, self.read().hint("rebalance", *layout.partition_by))
+        self.replace(self.read().hint("rebalance", *layout.partition_by), layout.key, layout.partition_by)
 
     def layout(self) -> Layout:
         return Layout.load(self.folder())
@@ -180,12 +187,12 @@ class Table:
         version = self.folder()
         return _load(version.spark.readStream.options(**options), version, version).drop(COMMIT)
 
-    def _publish_version(self, layout: Layout, rows: DataFrame | None = None) -> None:
+    def _publish_version(self, layout: Layout, fill: Callable[[Location], None] | None = None) -> None:
         pending, version = self.location.hidden_child(), self.location.next_numbered(_VERSION)
         layout.save(pending)
-        if rows is not None:
+        if fill:
             # Keeping the last commit id lets a stream recognise its replays after a compaction.
-            layout.write(rows, pending / f"{COMMIT}={max(self.commits(), default=-1)}")
+            fill(pending / f"{COMMIT}={max(self.commits(), default=-1)}")
         pending.publish_as(version)
         logger.info("wrote %s", version.path)
 
@@ -205,7 +212,7 @@ class SinkTable:
     def create(self, schema: StructType, partition_by: Sequence[str] = ()) -> "SinkTable":
         """Create the table, empty, unless it is already there."""
         if not self.exists():
-            Layout.of(schema, (), partition_by).save(self.location)
+            Layout.of(schema, partition_by=partition_by).save(self.location)
         return self
 
     def layout(self) -> Layout:

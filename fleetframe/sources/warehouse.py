@@ -1,12 +1,13 @@
 """The one folder under which jobs keep their tables, reports, models and stream checkpoints."""
 
 import logging
+from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetframe.session import run_together
+from fleetframe.session import FILE_SETTINGS, left_open, run_together, session_settings
 from fleetframe.sources.files import Location
 from fleetframe.sources.scratch import new_folder
 from fleetframe.sources.tables import SinkTable, Table
@@ -76,6 +77,14 @@ class Warehouse:
             writer.create()
         return target
 
+    def split(self, rows: DataFrame, target: Column, columns: Mapping[str, Sequence[str]]) -> None:
+        """Replace several tables, each with its ``columns``, in one pass. ``target`` names a row's table."""
+        parts = self.root.hidden_child()
+        with session_settings(self.spark, left_open(self.spark, FILE_SETTINGS)):
+            rows.withColumn("target", target).write.partitionBy("target").parquet(parts.path)
+        for name, kept in columns.items():
+            self.table(name).replace_with_files(parts / f"target={name}", rows.select(*kept).schema)
+
     def deliver(self, **reports: DataFrame) -> None:
         """Replace the named reports."""
         run_together(self.spark, (partial(self.report(name).replace, rows) for name, rows in reports.items()))

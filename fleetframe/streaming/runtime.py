@@ -16,8 +16,6 @@ BYTES_PER_CORE = 128 * 1024 * 1024
 
 _WATCH_SECONDS = 1
 _STREAMING = "org.apache.spark.sql.execution.streaming"
-# A commit touches few dates, so a task can keep a file open for each instead of sorting its rows.
-_SOURCE_AND_SINK_SETTINGS = {**FILE_SETTINGS, "spark.sql.maxConcurrentOutputFileWriters": 16}
 
 
 @dataclass(frozen=True)
@@ -75,7 +73,7 @@ class Streams:
 
     def __enter__(self) -> "Streams":
         # File sources and sinks consult the session at every commit, so their settings last as long as the block.
-        self._at_exit.enter_context(session_settings(self.spark, left_open(self.spark, _SOURCE_AND_SINK_SETTINGS)))
+        self._at_exit.enter_context(session_settings(self.spark, left_open(self.spark, FILE_SETTINGS)))
         if self.settings.record_progress:
             progress = ProgressLog(self.warehouse)
             self.spark.streams.addListener(progress)
