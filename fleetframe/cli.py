@@ -19,7 +19,7 @@ from fleetframe.plans.status import measure_tables
 from fleetframe.session import get_session
 from fleetframe.sources.tables import MissingTableError
 from fleetframe.sources.warehouse import Warehouse
-from fleetframe.streaming.runtime import StreamSettings
+from fleetframe.streaming.runtime import CannotResumeError, StreamSettings
 
 _COMMON_PARAMETERS = ("spark", "data_dir", "output_dir", "settings")
 
@@ -150,7 +150,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = get_session(arguments.master, dict(arguments.conf))
     try:
         arguments.command(spark, arguments).show(arguments.show, truncate=False)
-    except (MissingTableError, AnalysisException) as error:
+    except (MissingTableError, CannotResumeError, AnalysisException) as error:
         logger.error("%s", str(error).partition("\n")[0])
         return 1
     return 0

@@ -30,6 +30,7 @@ MAX_LISTED_DATES = 1_000  # to read more dates than this, read the whole table
 
 _VERSION = "version"
 _LAYOUT_FILE = "_table.json"
+_SINK_LOG = "_spark_metadata"
 
 logger = logging.getLogger(__name__)
 
@@ -81,6 +82,16 @@ def _load(reader: DataFrameReader | DataStreamReader, version: Location, part: L
     return reader.schema(schema).option("basePath", version.path).parquet(part.path).selectExpr(*schema.names)
 
 
+def _stored_rows(version: Location, dates: Collection[str] | None) -> DataFrame:
+    spark = version.spark
+    if dates is None:
+        return _load(spark.read, version, version)
+    layout = Layout.load(version)
+    (column,) = layout.partition_by
+    folders = version / f"{COMMIT}=*/{column}={{{','.join(dates)}}}"
+    return _load(spark.read, version, folders) if folders.has_matches() else no_rows(spark, _with_commit(layout))
+
+
 def _latest_per_key(history: DataFrame, layout: Layout) -> DataFrame:
     """A commit has one row per key, so all columns come from one row, and those not asked for are not read."""
     key = [name for name in layout.schema.names if name in (*layout.key, *layout.partition_by)]
@@ -159,8 +170,10 @@ class Table:
 
     def read(self, dates: Collection[str] | None = None) -> DataFrame:
         """The current rows, of all partitions or of some ``dates``. Filters on key columns reach the files."""
-        layout, rows = self.layout(), self.history(dates)
-        if layout.key and len(self.commits()) > 1:
+        # The version is looked up once, as a compaction may publish the next one at any moment.
+        version = self.folder()
+        layout, rows = Layout.load(version), _stored_rows(version, dates)
+        if layout.key and len(version.numbered(COMMIT)) > 1:
             rows = _latest_per_key(rows, layout)
         return rows.selectExpr(*layout.schema.names)
 
@@ -169,13 +182,7 @@ class Table:
 
         ``dates`` are values of the partition column, as text. The files of other dates are not even listed.
         """
-        spark, version = self.location.spark, self.folder()
-        if dates is None:
-            return _load(spark.read, version, version)
-        layout = Layout.load(version)
-        (column,) = layout.partition_by
-        folders = version / f"{COMMIT}=*/{column}={{{','.join(dates)}}}"
-        return _load(spark.read, version, folders) if folders.has_matches() else no_rows(spark, _with_commit(layout))
+        return _stored_rows(self.folder(), dates)
 
     def read_commit(self, commit_id: int) -> DataFrame:
         """The rows of one commit, without listing the files of the others."""
@@ -209,6 +216,9 @@ class SinkTable:
     def exists(self) -> bool:
         return (self.location / _LAYOUT_FILE).exists()
 
+    def has_commits(self) -> bool:
+        return bool((self.location / _SINK_LOG).names())
+
     def create(self, schema: StructType, partition_by: Sequence[str] = ()) -> "SinkTable":
         """Create the table, empty, unless it is already there."""
         if not self.exists():

@@ -20,8 +20,8 @@ from fleetframe.sources.inputs import SUMMARY_KEY, record_location
 from fleetframe.sources.tables import MissingTableError
 from fleetframe.sources.warehouse import DECODED_TABLE, SUMMARY_TABLE, Warehouse, figures
 from fleetframe.streaming.progress import commit_metrics, observe_arrivals
-from fleetframe.streaming.records import existing_source, follow_records
-from fleetframe.streaming.replay import run_continuously
+from fleetframe.streaming.records import existing_source
+from fleetframe.streaming.replay import run_continuously, run_on_feed
 from fleetframe.streaming.runtime import CATCH_UP, Streams, StreamSettings
 
 UNREADABLE_TABLE = "frames_unreadable"
@@ -91,9 +91,9 @@ def stream_decode_append(
     Every readable frame gives one typed row, repeats and wrong checksums included. Other records go
     to the table ``frames_unreadable``. Returns the decoded table.
     """
-    with Streams(Warehouse(spark, output_dir), settings) as streams:
-        start_decode(streams, follow_records(streams, data_dir))
-    return streams.warehouse.read(DECODED_TABLE).select(*DECODED_COLUMNS)
+    warehouse = Warehouse(spark, output_dir)
+    run_on_feed(warehouse, data_dir, DECODED_TABLE, start_decode, settings)
+    return warehouse.read(DECODED_TABLE).select(*DECODED_COLUMNS)
 
 
 def stream_summary_upsert(
@@ -103,9 +103,9 @@ def stream_summary_upsert(
 
     Each commit upserts the windows that it has changed. Returns the summary table.
     """
-    with Streams(Warehouse(spark, output_dir), settings) as streams:
-        start_chain(streams, follow_records(streams, data_dir))
-    return streams.warehouse.read(SUMMARY_TABLE)
+    warehouse = Warehouse(spark, output_dir)
+    run_on_feed(warehouse, data_dir, DECODED_TABLE, start_chain, settings)
+    return warehouse.read(SUMMARY_TABLE)
 
 
 def stream_verification_report(
@@ -118,8 +118,7 @@ def stream_verification_report(
     """
     warehouse = Warehouse(spark, output_dir)
     if catch_up:
-        with Streams(warehouse) as streams:
-            start_chain(streams, follow_records(streams, data_dir))
+        run_on_feed(warehouse, data_dir, DECODED_TABLE, start_chain, CATCH_UP)
     return verify_chain(warehouse, record_location(spark, data_dir))
 
 
@@ -132,4 +131,4 @@ def stream_progress_metrics(
     """
     warehouse, settings = Warehouse(spark, output_dir), replace(settings, record_progress=True)
     run_continuously(warehouse, data_dir, DECODED_TABLE, start_chain, settings, _REHEARSAL_BYTES_PER_CORE)
-    return commit_metrics(warehouse)
+    return commit_metrics(warehouse).orderBy("stream", "batch_id")

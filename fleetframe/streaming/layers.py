@@ -47,18 +47,19 @@ _GOLD_PARTS = {
 
 
 def _stored_near(table: Table, rows: DataFrame, date: str, ordinal: str) -> DataFrame:
-    """The stored rows on the dates of ``rows`` and within their range of the integer ``ordinal``.
+    """The stored rows on the dates of ``rows`` and within their range of the column ``ordinal``.
 
-    Other dates are not listed, and row groups outside the range are not read.
+    That holds integers or whole seconds. Other dates are not listed, and row groups outside the range are not read.
     """
-    place = F.expr(ordinal)
+    place = F.col(ordinal).cast("bigint")
     extents = rows.groupBy(F.col(date).cast("string")).agg(F.min(place), F.max(place)).take(MAX_LISTED_DATES + 1)
     if not extents:
         return table.read(dates=[])
     if len(extents) > MAX_LISTED_DATES:
         return table.read()
     dates, lows, highs = zip(*extents, strict=True)
-    return table.read(dates).where(place.between(min(lows), max(highs)))
+    low, high = (F.lit(bound).cast(rows.schema[ordinal].dataType) for bound in (min(lows), max(highs)))
+    return table.read(dates).where(F.col(ordinal).between(low, high))
 
 
 def _append_unseen(table: Table, rows: DataFrame, batch_id: int, key: list[str], date: str, ordinal: str) -> None:
@@ -158,7 +159,7 @@ def start_gold(streams: Streams) -> None:
         parts = new = _gold_parts(batch)
         try:
             if gold.commits():
-                stored = _stored_near(gold, new.persist(), "event_date", "unix_seconds(window_start)")
+                stored = _stored_near(gold, new.persist(), "event_date", "window_start")
                 parts = new.unionByName(stored.join(new, list(GOLD_KEY), "left_semi").select(*new.columns))
             gold.commit(_gold_rows(parts), batch_id)
         finally:

@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 
 from fleetframe.functions import decode
 from fleetframe.functions.layout import Sensor
+from fleetframe.session import shuffle_partitions
 from fleetframe.sources.files import Location
 from fleetframe.sources.inputs import read_input, record_location
 from fleetframe.sources.warehouse import Warehouse
 from fleetframe.streaming.event_time import end_input, has_input_ended
 from fleetframe.streaming.records import existing_source, follow_files, follow_records
-from fleetframe.streaming.runtime import Streams, StreamSettings
+from fleetframe.streaming.runtime import CannotResumeError, Streams, StreamSettings
 
 Start = Callable[[Streams, DataFrame], None]
 
@@ -52,17 +53,17 @@ class Replay:
         arrival = "unix_seconds(processed_at)"
         shares = ", ".join(f"{(wave + 1) / waves}D" for wave in range(waves))
         count, ends = records.selectExpr("count(*)", f"percentile_approx({arrival}, array({shares}))").first()
-        cores = records.sparkSession.sparkContext.defaultParallelism
-        files = min(count // (waves * _MIN_RECORDS_PER_FILE) + 1, cores)
+        spark = records.sparkSession
+        files = min(count // (waves * _MIN_RECORDS_PER_FILE) + 1, spark.sparkContext.defaultParallelism)
+        # The partition's number spreads the copies of one record.
+        file_number = F.expr(f"{_WAVE} * {files} + pmod(hash(record_id, spark_partition_id()), {files})")
         pending = self._folder.hidden_child()
         (
             records.withColumn(_WAVE, _first_not_below(arrival, ends or [0]))
-            # The partition's number spreads the copies of one record.
-            .withColumn("file", F.expr(f"pmod(hash(record_id, spark_partition_id()), {files})"))
-            .hint("rebalance", _WAVE, "file")
-            .drop("file")
+            .withColumn("file_number", file_number)
+            .repartitionById(shuffle_partitions(spark), "file_number")
+            .drop("file_number")
             .write.partitionBy(_WAVE)
-            .option("maxRecordsPerFile", max(math.ceil(count / (waves * files)), _MIN_RECORDS_PER_FILE))
             .parquet(pending.path)
         )
         self.inbox.make_folder()
@@ -86,9 +87,10 @@ def _waves_needed(source: Location, commit_bytes: int) -> int:
     return min(math.ceil(existing_source(source).size() / commit_bytes), MAX_WAVES)
 
 
-def _follow(warehouse: Warehouse, data_dir: str, name: str, start: Start, settings: StreamSettings) -> None:
+def run_on_feed(warehouse: Warehouse, data_dir: str, name: str, start: Start, settings: StreamSettings) -> None:
+    """Run the job that keeps the table ``name`` on the record files as they come, unless it has had their replay."""
     if has_input_ended(warehouse, name) or Replay(warehouse, name).is_prepared():
-        raise ValueError(f"{name} in {warehouse.root.path} is a backfill; follow new records in another warehouse")
+        raise CannotResumeError(f"{name} in {warehouse.root.path} is a backfill; follow the feed in another warehouse")
     with Streams(warehouse, settings) as streams:
         start(streams, follow_records(streams, data_dir))
 
@@ -127,7 +129,7 @@ def run_in_arrival_order(
     ``sensors`` are played back in that order to their end, which closes the stream for good.
     """
     if settings.is_live or settings.files_in_order:
-        _follow(warehouse, data_dir, name, start, settings)
+        run_on_feed(warehouse, data_dir, name, start, settings)
     else:
         _backfill(warehouse, data_dir, name, sensors, start, settings)
     return warehouse.read(name)
@@ -141,12 +143,12 @@ def run_continuously(
     A rehearsal releases ``bytes_per_core`` of them at a time to queries that keep running.
     """
     if settings.is_live or settings.files_in_order:
-        _follow(warehouse, data_dir, name, start, settings)
+        run_on_feed(warehouse, data_dir, name, start, settings)
         return
     spark, replay = warehouse.spark, Replay(warehouse, name)
     if not replay.is_prepared():
         if warehouse.checkpoint(name).exists():
-            raise ValueError(f"{name} in {warehouse.root.path} follows a feed; rehearse in another warehouse")
+            raise CannotResumeError(f"{name} in {warehouse.root.path} follows a feed; rehearse in another warehouse")
         waves = _waves_needed(record_location(spark, data_dir), settings.commit_bytes(spark, bytes_per_core))
         replay.prepare(read_input(spark, data_dir, "can_frames"), max(waves, MIN_REHEARSAL_WAVES))
     with Streams(warehouse, replace(settings, commit_interval="0 seconds")) as streams:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from fleetframe.session import FILE_SETTINGS, Setting, left_open, session_settings, shuffle_partitions
+from fleetframe.sources.files import Location
 from fleetframe.sources.tables import Table
 from fleetframe.sources.warehouse import Warehouse
 from fleetframe.streaming.progress import ProgressLog, query_name
@@ -18,6 +19,10 @@ _WATCH_SECONDS = 1
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 
 
+class CannotResumeError(RuntimeError):
+    """Going on with a stream in this warehouse would lose or double rows."""
+
+
 @dataclass(frozen=True)
 class StreamSettings:
     """How a streaming job runs. Only ``lateness_seconds`` changes results.
@@ -139,8 +144,15 @@ class Streams:
         if len(table.commits()) > self.settings.compact_every:
             table.compact()
 
+    def _checkpoint(self, name: str) -> Location:
+        """A new checkpoint counts batches from 0 again, and a filled table would ignore those as replays."""
+        checkpoint, table, sink = self.warehouse.checkpoint(name), self.warehouse.table(name), self.warehouse.sink(name)
+        if not checkpoint.exists() and (table.has_seen(0) or sink.has_commits()):
+            raise CannotResumeError(f"{table.location.path} has lost its checkpoint; use another warehouse")
+        return checkpoint
+
     def _start(self, writer: DataStreamWriter, name: str, state_partitions: int | None = None) -> None:
-        checkpoint = self.warehouse.checkpoint(name)
+        checkpoint = self._checkpoint(name)
         trigger = {"processingTime": self.settings.commit_interval} if self.settings.is_live else {"availableNow": True}
         writer = writer.queryName(query_name(self.warehouse, name)).option("checkpointLocation", checkpoint.path)
         # A query copies these settings when it starts, so they need not outlast this call.

@@ -9,7 +9,7 @@ from fleetframe.sources.tables import MissingTableError
 from fleetframe.sources.warehouse import DECODED_TABLE, SUMMARY_TABLE
 from fleetframe.streaming import alerts, chain, live_feed, windows
 from fleetframe.streaming.records import follow_records, from_messages
-from fleetframe.streaming.runtime import Streams, StreamSettings
+from fleetframe.streaming.runtime import CannotResumeError, Streams, StreamSettings
 from tests.compare import as_table, assert_same, defined, only_row, query, rows
 from tests.made_up import START_MS, data_frame, deliver, frame, record
 
@@ -81,7 +81,7 @@ def test_frames_that_miss_their_window_are_counted_and_a_backfill_stays_closed(s
     counts = """SELECT count(*) FILTER (processed_at > event_time + INTERVAL 600 SECOND) AS late_frames,
                        count(*) FILTER (processed_at < event_time) AS early_frames FROM summarised"""
     assert_same(warehouse.read("reports/frames_left_out"), query(odd_dir, counts))
-    with pytest.raises(ValueError, match="is a backfill"):
+    with pytest.raises(CannotResumeError, match="is a backfill"):
         windows.stream_closed_windows(spark, odd_dir, output_dir, SCHEDULED)
 
 
@@ -108,7 +108,7 @@ def test_verification_names_what_is_missing(spark, tmp_path, odd_dir, output_dir
 
 
 def test_progress_is_recorded_for_every_commit(spark, odd_rows, odd_dir, warehouse, output_dir):
-    commits = as_table(chain.stream_progress_metrics(spark, odd_dir, output_dir)).to_pandas().sort_values("batch_id")
+    commits = as_table(chain.stream_progress_metrics(spark, odd_dir, output_dir)).to_pandas()
     decode, summary = (commits[commits.stream == name] for name in (DECODED_TABLE, SUMMARY_TABLE))
     assert list(decode.batch_id) == list(range(len(decode))) and len(decode) >= 3
     assert decode.input_rows.sum() == len(odd_rows["can_frames"])
@@ -116,6 +116,8 @@ def test_progress_is_recorded_for_every_commit(spark, odd_rows, odd_dir, warehou
     assert (decode.state_rows.max(), summary.state_rows.iloc[-1]) == (0, warehouse.read(SUMMARY_TABLE).count())
     assert (commits[commits.input_rows > 0][["processed_rows_per_sec", "latency_ms"]] > 0).all(axis=None)
     assert_same(warehouse.read(SUMMARY_TABLE), defined(chain.stream_summary_upsert, odd_dir))
+    with pytest.raises(CannotResumeError, match="is a backfill"):
+        chain.stream_decode_append(spark, odd_dir, output_dir)
 
 
 def test_each_consumer_gets_its_valid_frames_once(spark, odd_dir, warehouse, output_dir):

@@ -77,11 +77,13 @@ def test_a_later_load_completes_a_row_but_an_older_frame_does_not_replace_a_newe
 
 def test_loading_resumes_after_the_last_finished_date(spark, odd_dir, warehouse, output_dir):
     job, table = incremental.incremental_wide_upsert, warehouse.table(incremental.INCREMENTAL_TABLE)
-    third_load = (date(2025, 3, 11) - date(1970, 1, 1)).days
-    with stop_before_publishing(f"commit={third_load}"):
+    days = query(odd_dir, "SELECT DISTINCT processed_at::DATE - DATE '1970-01-01' AS day FROM sent ORDER BY day")
+    loads = days["day"].to_pylist()
+    with stop_before_publishing(f"commit={loads[3]}"):
         job(spark, odd_dir, output_dir)
-    assert table.commits() == [third_load - 2, third_load - 1]
+    assert table.commits() == loads[:3]
     assert_same(job(spark, odd_dir, output_dir), defined(job, odd_dir))
+    assert table.commits() == loads
 
 
 def test_an_older_change_never_overwrites_a_newer_one(spark, odd_dir, warehouse):

@@ -1,18 +1,20 @@
 """Neither batch boundaries nor restarts nor failed commits change what a stream writes."""
 
+import shutil
 from dataclasses import replace
 from pathlib import Path
 
 import pytest
 
+from fleetframe.functions.layout import SPEED
 from fleetframe.jobs import JOBS
 from fleetframe.sources.warehouse import Warehouse
 from fleetframe.streaming import alerts, layers
 from fleetframe.streaming.progress import commit_metrics
-from fleetframe.streaming.runtime import StreamSettings
+from fleetframe.streaming.runtime import CannotResumeError, StreamSettings
 from tests.compare import as_table, assert_same, defined, query, rows
 from tests.failures import forget_last_commits, stop_before_publishing
-from tests.made_up import deliver
+from tests.made_up import deliver, record
 
 ANY_ORDER_JOBS = ["stream_decode_append", "stream_summary_upsert", "stream_bronze_silver_gold", "stream_vehicle_state"]
 EVENT_TIME_JOBS = [
@@ -85,6 +87,14 @@ def test_a_stop_inside_silver_loses_and_doubles_nothing(spark, odd_rows, odd_dir
     assert_same(warehouse.read("reports/silver_rules"), expected)
 
 
+@pytest.mark.parametrize("name", ["stream_decode_append", "stream_land_raw"])
+def test_a_table_without_its_checkpoint_is_not_continued(spark, tmp_path, output_dir, name):
+    JOBS[name](spark, deliver(tmp_path, [record(1, "A", 0, SPEED, 1)]), output_dir)
+    copy = shutil.copytree(output_dir, tmp_path / "copy", ignore=shutil.ignore_patterns("checkpoints"))
+    with pytest.raises(CannotResumeError, match="lost its checkpoint"):
+        JOBS[name](spark, deliver(tmp_path, [record(2, "A", 1, SPEED, 1)]), str(copy))
+
+
 def test_a_record_lands_once_and_keeps_its_landing_time(spark, tmp_path, odd_rows, odd_dir, output_dir):
     records = odd_rows["can_frames"]
     first = rows(layers.stream_land_raw(spark, deliver(tmp_path, records[::2]), output_dir))

@@ -1,7 +1,9 @@
 """Stored tables show all of a write or none of it, and a repeated write changes nothing."""
 
+from itertools import chain, repeat
 from pathlib import Path
 from types import SimpleNamespace
+from unittest import mock
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -61,6 +63,14 @@ def test_a_replayed_commit_is_ignored_even_after_compaction(table, things):
     assert rows(table.history()) == [(1, "b", 10)]
 
 
+def test_a_compaction_while_a_reader_opens_the_table_brings_back_no_old_rows(table, things):
+    table.replace(things((1, "old")), key=["key"]).commit(things((1, "new")), 0)
+    before = table.folder()
+    table.compact()
+    with mock.patch.object(table, "folder", side_effect=chain([before, before], repeat(table.folder()))):
+        assert rows(table.read()) == [(1, "new")]
+
+
 def test_a_write_that_fails_midway_leaves_no_trace_for_readers(spark, table, things):
     table.replace(things((1, "a")))
     failing = spark.range(8, numPartitions=4).selectExpr("id AS key", "IF(id < 7, 'x', raise_error('lost')) AS value")
@@ -118,7 +128,7 @@ def test_a_cluster_without_a_shared_folder_is_refused(master):
 
 
 def test_borrowed_settings_are_given_back(spark):
-    names = ["spark.sql.shuffle.partitions", "spark.sql.maxConcurrentOutputFileWriters"]
+    names = ["spark.sql.shuffle.partitions", "spark.sql.files.maxRecordsPerFile"]
     with pytest.raises(KeyError), session_settings(spark, dict.fromkeys(names, "3")):
         raise KeyError
     assert [spark.conf.get(name, None) for name in names] == ["8", None]
