@@ -86,6 +86,7 @@ class Location:
             raise OSError(f"could not publish {self.path} as {target.path}")
 
     def discard_at_exit(self) -> None:
+        """Remove the folder when the application ends. Only for one that this application has made."""
         system, path = self._hadoop()
         system.deleteOnExit(path)
 

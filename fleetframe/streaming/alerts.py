@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from fleetframe.functions.layout import ACCEL, BATTERY, GPS, RPM
 from fleetframe.operators import align
 from fleetframe.operators.frames import vehicle_frames
+from fleetframe.operators.lookup import SALTS
 from fleetframe.operators.readings import HARSH_ACCEL
 from fleetframe.operators.timeline import Measure, sample_timeline
 from fleetframe.sources.warehouse import Warehouse
@@ -134,24 +135,25 @@ def stream_rpm_anomalies(
     return run_in_arrival_order(warehouse, data_dir, RPM_ANOMALY_TABLE, [RPM], start_rpm_anomalies, settings)
 
 
-def _with_last_fixes(events: DataFrame, last_fixes: DataFrame) -> DataFrame:
-    return events.unionByName(last_fixes, allowMissingColumns=True)
+def _fixes(events: DataFrame, last_fixes: DataFrame) -> DataFrame:
+    return events.where(F.isnotnull(GPS.data_column)).select(*last_fixes.columns).union(last_fixes)
 
 
 def _located_brakings(events: DataFrame, last_fixes: DataFrame) -> DataFrame:
-    located = sample_timeline().as_of(_with_last_fixes(events, last_fixes), [GPS.data_column], MAX_FIX_AGE_MS)
+    """A braking frame may be resent without end, so only one copy per salt looks for the fix."""
+    salt, moment = F.pmod(F.hash("record_id"), SALTS).alias("salt"), ["vin", "ts_ms", "salt"]
+    brakings = events.where("record_id IS NOT NULL").select("record_id", "vin", "ts_ms", ACCEL.data_column, salt)
+    timeline = brakings.select(*moment).distinct().unionByName(_fixes(events, last_fixes), allowMissingColumns=True)
     return (
-        located.where("record_id IS NOT NULL")
+        brakings.join(sample_timeline().as_of(timeline, [GPS.data_column], MAX_FIX_AGE_MS), moment)
         .withColumns({**align.signal_values([ACCEL, GPS]), "fix_ms": F.col(f"{GPS.data_column}_at")})
         .select("record_id", "vin", "ts_ms", "accel_x", "fix_ms", "latitude", "longitude")
     )
 
 
 def _next_last_fixes(events: DataFrame, last_fixes: DataFrame, brakings: DataFrame) -> DataFrame:
-    fixes = _with_last_fixes(events, last_fixes).where(F.isnotnull(GPS.data_column))
-    return fixes.groupBy("vin").agg(
-        F.max("ts_ms").alias("ts_ms"), F.max_by(GPS.data_column, "ts_ms").alias(GPS.data_column)
-    )
+    latest = F.max_by(GPS.data_column, "ts_ms").alias(GPS.data_column)
+    return _fixes(events, last_fixes).groupBy("vin").agg(F.max("ts_ms").alias("ts_ms"), latest)
 
 
 def start_braking_locations(streams: Streams, records: DataFrame) -> None:

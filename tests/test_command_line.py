@@ -2,6 +2,7 @@
 
 import inspect
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -80,5 +81,10 @@ def test_options_take_their_types_from_the_job():
     assert parse("stream_trip_sessions", "--lateness-seconds", "30").lateness_seconds == 30
 
 
+def test_the_readme_lists_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in JOBS if f"[`{name}`]" not in readme] == []
+
+
 def test_every_job_says_in_one_sentence_what_it_does():
     assert [name for name, job in JOBS.items() if not inspect.getdoc(job).partition("\n")[0].endswith(".")] == []
