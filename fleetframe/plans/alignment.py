@@ -13,6 +13,8 @@ from fleetframe.operators.timeline import sample_timeline
 from fleetframe.sources.inputs import read_input
 from fleetframe.sources.warehouse import WIDE_TABLE, Warehouse
 
+GRID_STEP_MS = 1_000
+
 
 def align_by_key(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, complete_only: bool = False
@@ -89,7 +91,7 @@ def vehicle_fill_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return sensor_fill_rates(read_input(spark, data_dir, "can_frames"))
 
 
-def speed_on_grid(records: DataFrame, step_ms: int = 1_000, max_gap_ms: int = 30_000) -> DataFrame:
+def speed_on_grid(records: DataFrame, step_ms: int = GRID_STEP_MS, max_gap_ms: int = 30_000) -> DataFrame:
     """Each vehicle's speed at the multiples of ``step_ms``, on a straight line across gaps of up to ``max_gap_ms``."""
     speeds = samples(records, [SPEED]).select("vin", "ts_ms", "speed_kmh")
     steps = sample_timeline().with_previous(speeds, ["ts_ms", "speed_kmh"], max_gap_ms)
@@ -114,9 +116,9 @@ def speed_on_grid(records: DataFrame, step_ms: int = 1_000, max_gap_ms: int = 30
     )
 
 
-def resample_speed(spark: SparkSession, data_dir: str) -> DataFrame:
+def resample_speed(spark: SparkSession, data_dir: str, step_ms: int = GRID_STEP_MS) -> DataFrame:
     """Give each vehicle's speed at every whole second, so that fast and slow reporters weigh the same.
 
     Values between samples are ``interpolated``; gaps of over 30 seconds stay empty.
     """
-    return speed_on_grid(read_input(spark, data_dir, "can_frames"))
+    return speed_on_grid(read_input(spark, data_dir, "can_frames"), step_ms=step_ms)

@@ -93,9 +93,9 @@ def overall_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return overall_statistics(read_input(spark, data_dir, "wide_history"))
 
 
-def speed_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+def speed_histogram(spark: SparkSession, data_dir: str, bucket_kmh: int = SPEED_BUCKET_KMH) -> DataFrame:
     """Count the wide table's rows per 10 km/h of speed, slowest first, for a bar chart."""
-    return histogram(read_input(spark, data_dir, "wide_history"))
+    return histogram(read_input(spark, data_dir, "wide_history"), bucket_kmh=bucket_kmh)
 
 
 def summary_rounded(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from fleetframe.sources.inputs import read_input
 EMERGENCY_BRAKING = "accel_x BETWEEN -15 AND -4"  # in m/s²; anything stronger is a sensor fault
 RUNNING_ENGINE = "rpm BETWEEN 700 AND 7000"
 MIN_READINGS = 30
+SCENE_SECONDS = 10
 
 # Points lost by a vehicle whose moving readings are all harsh, or all above the speed limit.
 HARSH_PENALTY = 500
@@ -46,13 +47,13 @@ def find_harsh_events(records: DataFrame, threshold: float = HARSH_ACCEL, max_ga
     )
 
 
-def harsh_driving_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def harsh_driving_events(spark: SparkSession, data_dir: str, threshold: float = HARSH_ACCEL) -> DataFrame:
     """List the manoeuvres of 3 m/s² or more, for driver coaching.
 
     Consecutive samples form one event of the kind brake, accelerate or corner, with its time span and
     peak.
     """
-    return find_harsh_events(read_input(spark, data_dir, "can_frames"))
+    return find_harsh_events(read_input(spark, data_dir, "can_frames"), threshold=threshold)
 
 
 def score_vehicles(readings: DataFrame, vehicles: DataFrame, min_readings: int = MIN_READINGS) -> DataFrame:
@@ -95,7 +96,7 @@ def driver_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_vehicles(read_input(spark, data_dir, "sensor_readings"), read_input(spark, data_dir, "vehicles"))
 
 
-def readings_around_brakings(readings: DataFrame, seconds: int = 10) -> DataFrame:
+def readings_around_brakings(readings: DataFrame, seconds: int = SCENE_SECONDS) -> DataFrame:
     """The readings up to ``seconds`` before and after each onset: an emergency braking with none that long before it.
 
     Onsets are thus more than ``seconds`` apart, so a reading can serve only the last one up to it and
@@ -125,13 +126,13 @@ def readings_around_brakings(readings: DataFrame, seconds: int = 10) -> DataFram
     )
 
 
-def braking_event_context(spark: SparkSession, data_dir: str) -> DataFrame:
+def braking_event_context(spark: SparkSession, data_dir: str, seconds: int = SCENE_SECONDS) -> DataFrame:
     """Extract what happened in the ten seconds before and after each emergency braking.
 
     These scenes are the material for tuning assistance systems. Returns their readings, each with the
     ``trigger_time`` of its scene.
     """
-    return readings_around_brakings(read_input(spark, data_dir, "sensor_readings"))
+    return readings_around_brakings(read_input(spark, data_dir, "sensor_readings"), seconds=seconds)
 
 
 def fit_rpm_to_speed(readings: DataFrame, min_readings: int = MIN_READINGS) -> DataFrame:

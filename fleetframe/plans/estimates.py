@@ -18,6 +18,7 @@ SKETCH_TABLE = "hourly_vehicle_sketches"
 SKETCH_LOG2_REGISTERS = 14  # 16 KB an hour, with a standard error of 0.8%
 QUANTILE_SKETCH_SIZE = 8192  # some 200 KB, with a rank error below 0.04% in 99 of 100 cases
 PERCENTILES = (1, 25, 50, 75, 95, 99)
+HEAVY_SHARE_PCT = 1
 
 _MERGE_LANES = 1024
 _GRAINS = {"hour": HOUR, "day": DAY, "week": WEEK}
@@ -89,7 +90,7 @@ def approx_signal_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return signal_quantiles(read_input(spark, data_dir, "can_frames"))
 
 
-def heavy_senders(records: DataFrame, share_pct: float = 1) -> DataFrame:
+def heavy_senders(records: DataFrame, share_pct: float = HEAVY_SHARE_PCT) -> DataFrame:
     """The vehicles that sent at least ``share_pct`` of the records that arrived on a day with a vin.
 
     Partial aggregation already shrinks the feed to a row per vehicle and day, so the counts are exact.
@@ -107,9 +108,9 @@ def heavy_senders(records: DataFrame, share_pct: float = 1) -> DataFrame:
     )
 
 
-def approx_heavy_senders(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_heavy_senders(spark: SparkSession, data_dir: str, share_pct: float = HEAVY_SHARE_PCT) -> DataFrame:
     """Name the vehicles behind 1% or more of a day's records, usually test cars or gateways stuck in a loop."""
-    return heavy_senders(read_input(spark, data_dir, "can_frames"))
+    return heavy_senders(read_input(spark, data_dir, "can_frames"), share_pct=share_pct)
 
 
 def scatter_sample(wide: DataFrame, points_per_bucket: int = 250) -> DataFrame:

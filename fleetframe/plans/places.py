@@ -19,6 +19,8 @@ from fleetframe.sources.inputs import read_input
 from fleetframe.sources.scratch import materialise
 
 CELL_SIZES = (1_000, 10_000, 100_000)  # in the frame's units of 0.00001 degrees
+ROUTE_TOLERANCE = 0.0002  # in degrees
+MIN_STOPS = 3
 
 
 def _positions(records: DataFrame) -> DataFrame:
@@ -54,7 +56,7 @@ def gps_density_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return density_grid(read_input(spark, data_dir, "can_frames"))
 
 
-def thin_routes(records: DataFrame, tolerance_degrees: float = 0.0002) -> DataFrame:
+def thin_routes(records: DataFrame, tolerance_degrees: float = ROUTE_TOLERANCE) -> DataFrame:
     """The positions from which each trip's route can be drawn to within the tolerance, its two ends among them."""
     positions = _positions(records).select("vin", "ts_ms", "latitude", "longitude")
     routes = Runs(sample_timeline(), TRIP_GAP // MILLISECOND).label(positions)
@@ -62,15 +64,15 @@ def thin_routes(records: DataFrame, tolerance_degrees: float = 0.0002) -> DataFr
     return kept.selectExpr("vin", "ts_ms", "run_start AS route_start_ms", "latitude", "longitude")
 
 
-def simplify_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+def simplify_routes(spark: SparkSession, data_dir: str, tolerance_degrees: float = ROUTE_TOLERANCE) -> DataFrame:
     """Keep just those positions of each trip that are needed to draw it to within about 20 metres.
 
     Straight roads and halts shrink to their ends. Each position comes with the start time of its route.
     """
-    return thin_routes(read_input(spark, data_dir, "can_frames"))
+    return thin_routes(read_input(spark, data_dir, "can_frames"), tolerance_degrees=tolerance_degrees)
 
 
-def find_hotspots(readings: DataFrame, cells_per_degree: int = 1000, min_stops: int = 3) -> DataFrame:
+def find_hotspots(readings: DataFrame, cells_per_degree: int = 1000, min_stops: int = MIN_STOPS) -> DataFrame:
     """Patches of touching cells with at least ``min_stops`` standing readings each, named by their least cell."""
     visits = materialise(
         latest_readings(readings)
@@ -95,10 +97,10 @@ def find_hotspots(readings: DataFrame, cells_per_degree: int = 1000, min_stops:
     )
 
 
-def stop_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+def stop_hotspots(spark: SparkSession, data_dir: str, min_stops: int = MIN_STOPS) -> DataFrame:
     """Find the yards and car parks that the fleet uses, without a map of them.
 
     Cells of about 100 metres in which vehicles keep standing are joined with their neighbours. Returns
     each such patch with its cells, standing readings and vehicles.
     """
-    return find_hotspots(read_input(spark, data_dir, "sensor_readings"))
+    return find_hotspots(read_input(spark, data_dir, "sensor_readings"), min_stops=min_stops)

@@ -12,13 +12,16 @@ from fleetframe.operators.runs import Runs
 from fleetframe.operators.timeline import Measure, sample_timeline
 from fleetframe.sources.inputs import read_input
 
+MIN_MISSED = 3
+MIN_STUCK = 8
+
 
 def _missed_moments(sensor: Sensor) -> Measure:
     witness = RPM if sensor is SPEED else SPEED
     return Measure(F.sum, F.expr(f"bigint({align.has_column(witness)} AND NOT {align.has_column(sensor)})"))
 
 
-def find_dropouts(records: DataFrame, min_missed: int = 3) -> DataFrame:
+def find_dropouts(records: DataFrame, min_missed: int = MIN_MISSED) -> DataFrame:
     """Gaps between two frames of a sensor during which its vehicle was heard at least ``min_missed`` times.
 
     The speed sensor is the witness that the vehicle was sending; its own witness is the engine speed.
@@ -53,15 +56,15 @@ def find_dropouts(records: DataFrame, min_missed: int = 3) -> DataFrame:
     )
 
 
-def sensor_dropouts(spark: SparkSession, data_dir: str) -> DataFrame:
+def sensor_dropouts(spark: SparkSession, data_dir: str, min_missed: int = MIN_MISSED) -> DataFrame:
     """List the outages of single sensors, as opposed to a parked vehicle or a lost connection.
 
     Returns each gap between two frames of a sensor in which the vehicle was heard at least three times.
     """
-    return find_dropouts(read_input(spark, data_dir, "can_frames"))
+    return find_dropouts(read_input(spark, data_dir, "can_frames"), min_missed=min_missed)
 
 
-def find_stuck_values(records: DataFrame, min_samples: int = 8, max_gap_ms: int = 300_000) -> DataFrame:
+def find_stuck_values(records: DataFrame, min_samples: int = MIN_STUCK, max_gap_ms: int = 300_000) -> DataFrame:
     """Runs of ``min_samples`` or more in which speed or engine speed showed one value; 0 is just standing still."""
     values = samples(records, [SPEED, RPM]).selectExpr("vin", "can_id", "ts_ms", "coalesce(speed_kmh, rpm) AS value")
     runs = Runs(sample_timeline("can_id"), max_gap_ms, "value").summarise(
@@ -74,12 +77,12 @@ def find_stuck_values(records: DataFrame, min_samples: int = 8, max_gap_ms: int
     )
 
 
-def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+def stuck_sensor_runs(spark: SparkSession, data_dir: str, min_samples: int = MIN_STUCK) -> DataFrame:
     """List the stretches in which road or engine speed repeats exactly, as a live sensor's hardly ever does.
 
     Returns each run of at least eight equal samples other than 0, with its time span and value.
     """
-    return find_stuck_values(read_input(spark, data_dir, "can_frames"))
+    return find_stuck_values(read_input(spark, data_dir, "can_frames"), min_samples=min_samples)
 
 
 def find_jumps(records: DataFrame, min_km: float = 0.1, max_kmh: float = geo.FASTEST_DRIVE_KMH) -> DataFrame:

@@ -10,6 +10,8 @@ from fleetframe.operators.runs import Runs
 from fleetframe.operators.timeline import Measure, reading_timeline
 from fleetframe.sources.inputs import read_input
 
+MIN_IDLE_SECONDS = 60
+
 
 def _with_hop(rows: DataFrame, window: WindowSpec, leaving: str, reaching: str, since: str) -> DataFrame:
     """Add ``hop_km``, from the last fix ``leaving`` an earlier row to the fix ``reaching`` this one.
@@ -72,7 +74,7 @@ def trip_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut_into_trips(read_input(spark, data_dir, "sensor_readings"))
 
 
-def find_idling(readings: DataFrame, min_seconds: int = 60) -> DataFrame:
+def find_idling(readings: DataFrame, min_seconds: int = MIN_IDLE_SECONDS) -> DataFrame:
     """Runs of ``min_seconds`` or more with an engine speed but no road speed. Readings that lack either are skipped."""
     states = (
         latest_readings(readings)
@@ -95,9 +97,9 @@ def find_idling(readings: DataFrame, min_seconds: int = 60) -> DataFrame:
     )
 
 
-def idle_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def idle_episodes(spark: SparkSession, data_dir: str, min_seconds: int = MIN_IDLE_SECONDS) -> DataFrame:
     """List where fuel was burnt for nothing: a minute or more at a standstill with the engine on.
 
     Returns each episode with its time span and mean engine speed.
     """
-    return find_idling(read_input(spark, data_dir, "sensor_readings"))
+    return find_idling(read_input(spark, data_dir, "sensor_readings"), min_seconds=min_seconds)

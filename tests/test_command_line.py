@@ -7,11 +7,11 @@ from pathlib import Path
 import pytest
 
 from fleetframe.cli import build_parser, main
-from fleetframe.functions.layout import SIGNAL_NAMES
+from fleetframe.functions.layout import ACCEL, SIGNAL_NAMES
 from fleetframe.jobs import JOBS
 from fleetframe.sources.warehouse import Warehouse
 from tests.compare import only_row
-from tests.made_up import reading, write_tables
+from tests.made_up import reading, record, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -66,6 +66,13 @@ def test_a_job_without_tables_of_its_own_can_store_its_result(small_fleet_dir, p
     assert warehouse.read("reports/shard_load").count() == 2
 
 
+def test_a_threshold_from_the_command_line_reaches_the_job(spark, tmp_path, printed):
+    data_dir = write_tables(tmp_path, can_frames=[record(1, "A", 0, ACCEL, 5_500, 8_000, 17_800)])
+    assert printed("run", "harsh_driving_events", "--data", data_dir) == []
+    (event,) = printed("run", "harsh_driving_events", "--data", data_dir, "--threshold", "2.5")
+    assert (event[1], event[-1]) == ("brake", "2.5")
+
+
 def test_missing_input_gives_a_message_and_a_failing_status(spark, tmp_path, caplog):
     assert main(["run", "speed_histogram", "--data", str(tmp_path)]) == 1
     assert "wide_history.parquet" in caplog.text
