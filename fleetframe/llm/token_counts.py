@@ -1,4 +1,4 @@
-"""Counting the tokens of documents without ever producing their ids.
+"""Counting the tokens of documents without producing the ids of any text.
 
 A document's count is the sum, over its distinct pre-tokens, of their frequency times their number of pieces. The
 tokenizer is asked for that number once for each distinct pre-token of the corpus.
@@ -32,7 +32,7 @@ def _piece_counts(documents: DataFrame, encoder: Callable[[], Encoder]) -> DataF
 
     def count_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            pieces = encoder().count_pieces(batch["pre_token"].to_pylist())
+            pieces = map(len, encoder().piece_ids(batch["pre_token"]))
             yield batch.append_column("pieces", pa.array(pieces, pa.int64()))
 
     uses = documents.select("text").mapInArrow(uses_by_block, "pre_token binary, uses long")

@@ -10,7 +10,8 @@ import json
 import os
 import re
 import unicodedata
-from collections.abc import Callable
+from array import array
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -18,42 +19,49 @@ import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from fleetframe.llm.arrays import byte_strings, translate, utf8
+from fleetframe.llm.arrays import byte_strings, sums, translate, utf8
 
 TOKENIZER_DIR_VARIABLE = "TOKENIZER_DIR"
 ID_TYPE = np.dtype("<u4")
 
 _REMEMBERED_PRE_TOKENS = 1_000_000
 _LONGEST_REMEMBERED_BYTES = 48
-_PRE_TOKENS_PER_CALL = 2048
 
-# Character classes. The first three are visible, and a pre-token ends where one gives way to another.
+# Character classes: a pre-token ends where one of the first four gives way to another.
 _LETTER, _NUMBER, _SYMBOL, _SPACE, _DOUBTFUL = range(5)
 _CLASS_OF_CATEGORY = {"L": _LETTER, "N": _NUMBER, "P": _SYMBOL, "S": _SYMBOL}
 
 # The normaliser and pre-tokenizer steps, as tokenizer files state them, of byte-level BPE and of BPE with word ends.
 _BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True}
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-_KNOWN_RULES = (
-    [{**_BYTE_LEVEL, "use_regex": True}],
-    [
-        {"type": "NFC"},
-        {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
-        {"type": "Lowercase"},
-        {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
-        {**_BYTE_LEVEL, "use_regex": False},
-    ],
-)
-
-
-def _has_known_rules(definition: dict) -> bool:
+_BYTE_RULES = [{**_BYTE_LEVEL, "use_regex": True}]
+_WORD_RULES = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+    {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
+    {**_BYTE_LEVEL, "use_regex": False},
+]
+
+# A byte-level vocabulary spells the bytes that are invisible in Latin-1 with the characters from 256 on.
+_INVISIBLE_BYTES = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
+_SPELLING = "".join(chr(256 + _INVISIBLE_BYTES.index(byte) if byte in _INVISIBLE_BYTES else byte) for byte in range(256))
+
+
+def _rules(definition: dict) -> list[dict] | None:
+    """A tokenizer's steps before its model, or None if matching its added tokens depends on what surrounds them."""
+    options = ("single_word", "lstrip", "rstrip", "normalized")
+    if any(token[option] for token in definition["added_tokens"] for option in options):
+        return None
     steps = []
     for stage, members in (("normalizer", "normalizers"), ("pre_tokenizer", "pretokenizers")):
         if definition.get(stage):
             steps += definition[stage].get(members, [definition[stage]])
-    depends_on_context = ("single_word", "lstrip", "rstrip", "normalized")
-    is_plain = not any(token[option] for token in definition["added_tokens"] for option in depends_on_context)
-    return is_plain and steps in _KNOWN_RULES
+    return steps
+
+
+def _as_list(pre_tokens: pa.Array) -> list[bytes]:
+    return pre_tokens.to_numpy(zero_copy_only=False).tolist()
 
 
 def _character_class(character: str) -> int:
@@ -75,7 +83,7 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
-        self._may_cut = _has_known_rules(json.loads(definition))
+        self._rules = _rules(json.loads(definition))
         self._special = [token.content.encode() for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._class_of = np.array([_character_class(chr(code)) for code in range(0x10000)], np.uint8)
         self._remembered: dict[bytes, bytes] = {}
@@ -99,10 +107,10 @@ class Encoder:
         """The pre-tokens of all texts as bytes, not yet normalised, and the offsets of each text's."""
         data, text_starts = utf8(texts)
         cuts = np.zeros(len(data) + 1, bool)
-        if self._may_cut and len(data):
+        if self._rules in (_BYTE_RULES, _WORD_RULES) and len(data):
             classes = self._classes(data)
             before, after = classes[:-1], classes[1:]
-            begins_run = (before != after) & (after < _SPACE) & (before != _DOUBTFUL)
+            begins_run = (before != after) & (before != _DOUBTFUL) & (after != _DOUBTFUL)
             # A blank belongs to the run after it, and an apostrophe may begin a contraction.
             cuts[1:-1] = begins_run & (data[:-1] != ord(" ")) & (data[:-1] != ord("'"))
             last_space = begins_run & (before == _SPACE)
@@ -112,34 +120,34 @@ class Encoder:
         bounds = np.flatnonzero(cuts)
         return byte_strings(data, bounds).dictionary_encode(), np.searchsorted(bounds, text_starts)
 
-    def _ask_library(self, pre_tokens: list[bytes], answer: Callable) -> list:
-        answers = []
-        for first in range(0, len(pre_tokens), _PRE_TOKENS_PER_CALL):
-            asked = [text.decode(errors="replace") for text in pre_tokens[first : first + _PRE_TOKENS_PER_CALL]]
-            answers += map(answer, self._tokenizer.encode_batch_fast(asked, add_special_tokens=False))
-        return answers
-
-    def count_pieces(self, pre_tokens: list[bytes]) -> list[int]:
-        return self._ask_library(pre_tokens, len)
-
-    def _packed_ids(self, pre_tokens: list[bytes]) -> list[bytes]:
+    def piece_ids(self, pre_tokens: pa.Array) -> Iterator[list[int]]:
+        """Ask the library for the pieces of each pre-token. Those that need no preparing go straight to its model."""
+        data, bounds = utf8(pre_tokens)
+        is_doubtful = sums((self._classes(data) == _DOUBTFUL) | (data == ord("'")), bounds)
+        is_prepared = ~is_doubtful & (self._rules == _BYTE_RULES)
+        model = self._tokenizer.model
+        for pre_token, prepared in zip(_as_list(pre_tokens), is_prepared.tolist(), strict=True):
+            if prepared:
+                yield [piece.id for piece in model.tokenize(pre_token.decode("latin-1").translate(_SPELLING))]
+            else:
+                yield self._tokenizer.encode(pre_token.decode(errors="replace"), add_special_tokens=False).ids
+
+    def _packed_ids(self, pre_tokens: pa.Array) -> pa.Array:
         if len(self._remembered) > _REMEMBERED_PRE_TOKENS:
             self._remembered.clear()
-        packed = list(map(self._remembered.get, pre_tokens))
+        listed = _as_list(pre_tokens)
+        packed = list(map(self._remembered.get, listed))
         unknown = [index for index, ids in enumerate(packed) if ids is None]
-        asked = [pre_tokens[index] for index in unknown]
-        answers = self._ask_library(asked, lambda encoding: np.array(encoding.ids, ID_TYPE).tobytes())
-        for index, pre_token, ids in zip(unknown, asked, answers, strict=True):
-            packed[index] = ids
-            if len(pre_token) <= _LONGEST_REMEMBERED_BYTES:
-                self._remembered[pre_token] = ids
-        return packed
+        for index, ids in zip(unknown, self.piece_ids(pre_tokens.take(np.array(unknown, np.int64))), strict=True):
+            packed[index] = array("I", ids).tobytes()
+            if len(listed[index]) <= _LONGEST_REMEMBERED_BYTES:
+                self._remembered[listed[index]] = packed[index]
+        return pa.array(packed, pa.large_binary())
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, with ``end_id`` after each, and the offsets of each text's."""
         pre_tokens, offsets = self.pre_tokens(texts)
-        distinct_ids = pa.array(self._packed_ids(pre_tokens.dictionary.to_pylist()), pa.large_binary())
-        packed, bounds = utf8(distinct_ids.take(pre_tokens.indices))
+        packed, bounds = utf8(self._packed_ids(pre_tokens.dictionary).take(pre_tokens.indices))
         offsets = bounds[offsets] // ID_TYPE.itemsize
         return np.insert(packed.view(ID_TYPE), offsets[1:], end_id), offsets + np.arange(len(offsets))
 
