@@ -9,7 +9,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from fleetframe.definitions import sql_definition, with_shared_subqueries
-from fleetframe.sources.inputs import SCHEMAS
 
 
 def _without_zones(table: pa.Table) -> pa.Table:
@@ -19,9 +18,8 @@ def _without_zones(table: pa.Table) -> pa.Table:
 
 def _run(data_dir: str, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            path = Path(data_dir) / f"{name}.parquet"
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return _without_zones(connection.sql(statement).to_arrow_table())
 
 

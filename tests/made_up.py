@@ -26,8 +26,10 @@ VINS = (BUSY_VIN, "busy", "BUSY ", "", "Café", "Café", "L" * 300, "UNLISTED")
 
 _TYPES = {
     "bigint": pa.int64(),
+    "long": pa.int64(),
     "int": pa.int32(),
     "double": pa.float64(),
+    "array<double>": pa.list_(pa.float64()),
     "boolean": pa.bool_(),
     "string": pa.string(),
     "binary": pa.binary(),
