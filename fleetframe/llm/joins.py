@@ -19,7 +19,7 @@ def _salt(spread_by: str) -> Column:
     return F.pmod(F.xxhash64(spread_by), F.lit(_SALTS)).cast("int")
 
 
-def group_totals(rows: DataFrame, key: str, spread_by: str, **totals: Column) -> DataFrame:
+def group_totals(rows: DataFrame, key: str | list[str], spread_by: str, **totals: Column) -> DataFrame:
     """One row per key with the named aggregates, and the ``salts`` that ``join_totals`` needs."""
     salts = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), _salt(spread_by)))
     return rows.groupBy(key).agg(salts.alias("salts"), *(total.alias(name) for name, total in totals.items()))

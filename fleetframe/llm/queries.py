@@ -3,7 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetframe.llm.chat import rotate_perspectives
+from fleetframe.llm.decontamination import find_contamination
+from fleetframe.llm.embedding_duplicates import find_embedding_duplicates
+from fleetframe.llm.language_id import identify_languages, train_language_model
 from fleetframe.llm.line_dedup import deduplicate_lines
+from fleetframe.llm.near_duplicates import find_near_duplicates
 from fleetframe.llm.packing import pack_documents
 from fleetframe.llm.secret_scan import find_secrets
 from fleetframe.llm.token_counts import count_tokens
@@ -24,6 +29,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language by a model that has not seen the quarter marked ``held_out``."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+    predicted = identify_languages(docs, train_language_model(docs.where(~held_out)))
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of exact and near copies."""
+    return find_near_duplicates(read_table(spark, data_dir, "documents"))
+
+
 def packed_piece_digests(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of the given documents lies in sequences of 1024 tokens, with a checksum of its ids."""
     pieces = pack_documents(docs, tokenizer_file(BYTE_TOKENIZER, tokenizer_dir), PACKING_END_ID)
@@ -67,6 +85,11 @@ def stored_tokens(
     return store.documents().select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def embedding_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's number of near duplicates, and the component that they connect it to."""
+    return find_embedding_duplicates(read_table(spark, data_dir, "embeddings"))
+
+
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's size in bytes and tokens, and whether it exceeds ``TOKEN_LIMIT``."""
     counts = count_tokens(read_table(spark, data_dir, "documents"), tokenizer_file(WORD_TOKENIZER, tokenizer_dir))
@@ -77,3 +100,22 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines each document has and loses, with a digest of the text that remains."""
     remaining = deduplicate_lines(read_table(spark, data_dir, "documents"))
     return remaining.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document repeat the benchmark, with a digest of the items that they come from."""
+    found = find_contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    items = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.array_size("item_ids").cast("long").alias("n_items"),
+        F.sha2(items, 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every dialogue rendered from each participant's point of view, with the spans to train on."""
+    return rotate_perspectives(read_table(spark, data_dir, "conversations"))

@@ -20,6 +20,7 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from fleetframe.llm.arrays import byte_strings, sums, translate, utf8
+from fleetframe.llm.sharing import per_worker
 
 TOKENIZER_DIR_VARIABLE = "TOKENIZER_DIR"
 ID_TYPE = np.dtype("<u4")
@@ -162,12 +163,5 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 def share_encoder(spark: SparkSession, tokenizer_path: str) -> Callable[[], Encoder]:
     """A function that gives a task its worker's encoder. The tokenizer file need not be on the executors."""
-    shared = spark.sparkContext.broadcast({"definition": Path(tokenizer_path).read_text(encoding="utf-8")})
-
-    def encoder() -> Encoder:
-        # A worker keeps its copy of a broadcast between tasks, and so the encoder with all that it remembers.
-        if "encoder" not in shared.value:
-            shared.value["encoder"] = Encoder(shared.value["definition"])
-        return shared.value["encoder"]
-
-    return encoder
+    definition = Path(tokenizer_path).read_text(encoding="utf-8")
+    return per_worker(spark, lambda: Encoder(definition))

@@ -47,10 +47,10 @@ def split_words(texts: pa.Array, alphabet: bytes = LETTERS_AND_DIGITS) -> Words:
     data, text_starts = utf8(texts)
     folded = translate(data, alphabet)
     inside = folded != 0
-    after_gap = np.concatenate(([True], ~inside))
-    after_gap[text_starts] = True
-    starts = np.flatnonzero(inside & after_gap[:-1])
-    ends = np.flatnonzero(inside & after_gap[1:]) + 1
+    is_edge = np.ones(len(data) + 1, bool)
+    is_edge[1:-1] = inside[1:] != inside[:-1]
+    is_edge[text_starts] = True
+    starts, ends = np.flatnonzero(inside & is_edge[:-1]), np.flatnonzero(inside & is_edge[1:]) + 1
     return Words(folded[inside], offsets_of(ends - starts), np.searchsorted(starts, text_starts))
 
 
