@@ -40,7 +40,8 @@ def _messages(conversations: DataFrame, turns_per_part: int) -> DataFrame:
     orders its messages, so no part grows with the table. Keys are structs, in which nulls compare equal.
     """
     speaker = F.coalesce(F.nullif(F.col("role").cast("string"), F.lit("")), F.lit(UNKNOWN_SPEAKER)).alias("speaker")
-    text, turn = F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"), F.col("turn").cast("long").alias("turn")
+    text = F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
+    turn = F.col("turn").cast("long").alias("turn")
     tie = (F.shiftrightunsigned(F.xxhash64(speaker, text), 12) / 2.0**52).alias("tie")
     rows = conversations.select("conv_id", F.struct(turn, tie, speaker, text).alias("message")).selectExpr(
         "*",
@@ -52,10 +53,11 @@ def _messages(conversations: DataFrame, turns_per_part: int) -> DataFrame:
         F.sum("count").alias("size"),
         F.collect_list(F.struct("place", F.ceil(F.col("count") / turns_per_part).alias("slices"))).alias("turns"),
     )
-    crowded = broadcast_if_small(by_range.where(f"size > {2 * turns_per_part}").select(F.inline("turns")), "crowded-turns")
+    crowded = by_range.where(f"size > {2 * turns_per_part}").select(F.inline("turns"))
     first_turn = F.expr("IF(slices IS NULL, range_start, message.turn)").alias("first_turn")
     own_slice = F.expr("floor(message.tie * coalesce(slices, 1))").alias("slice")
-    return rows.join(crowded, "place", "left").select(F.struct("conv_id", first_turn, own_slice).alias("part"), "message")
+    sliced = rows.join(broadcast_if_small(crowded, "crowded-turns"), "place", "left")
+    return sliced.select(F.struct("conv_id", first_turn, own_slice).alias("part"), "message")
 
 
 def _mask(rendered: Column) -> Column:

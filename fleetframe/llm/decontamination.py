@@ -42,7 +42,7 @@ class _ShingleFilter(NamedTuple):
 
     @classmethod
     def shared(cls, shingles: DataFrame) -> Callable[[], "_ShingleFilter"]:
-        """The filter of a table's ``shingle`` and ``width``. Executors combine the bits, so at most all cells return."""
+        """The filter of a table's ``shingle`` and ``width``. At most one row per cell is collected."""
         count, widths = shingles.agg(F.count("*"), F.collect_set("width")).first()
         cells = np.zeros(np.clip(1 << count.bit_length(), _FILTER_CELLS_AT_LEAST, _FILTER_CELLS_AT_MOST), np.int64)
         bits = " | ".join(f"shiftleft(1L, int(shiftrightunsigned(shingle, {shift}) & 63))" for shift in (46, 52, 58))
@@ -69,7 +69,8 @@ def _item_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     items = benchmark.select("item_id", F.regexp_extract_all(lowered, F.lit(WORD_PATTERN), 0).alias("words"))
     first = F.explode(F.sequence(F.lit(1), F.greatest(F.array_size("words") - window_words + 1, F.lit(1))))
     placed = items.where(F.array_size("words") > 0).withColumn("first", first)
-    return placed.select("item_id", F.array_join(F.slice("words", "first", window_words), " ").alias("window")).distinct()
+    window = F.array_join(F.slice("words", "first", window_words), " ")
+    return placed.select("item_id", window.alias("window")).distinct()
 
 
 def _window_shingles(item_windows: DataFrame, shingle_words: int) -> DataFrame:

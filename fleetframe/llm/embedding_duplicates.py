@@ -74,7 +74,9 @@ def _normalise(embeddings: DataFrame) -> DataFrame:
             yield pa.record_batch({"vec_id": batch["vec_id"], "vector": vector})
 
     typed = embeddings.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
-    return typed.mapInArrow(normalise, "vec_id long, vector binary").withColumn("digest", F.unhex(F.sha2("vector", 256)))
+    return typed.mapInArrow(normalise, "vec_id long, vector binary").withColumn(
+        "digest", F.unhex(F.sha2("vector", 256))
+    )
 
 
 def _sample(nodes: DataFrame, size: int, at_most: int) -> pa.Table:
@@ -83,7 +85,7 @@ def _sample(nodes: DataFrame, size: int, at_most: int) -> pa.Table:
 
 
 def _shards(nodes: DataFrame, cells: Cells, settings: IndexSettings) -> DataFrame:
-    """Each node once for every ``cell`` of its ``cells``, with its ``block`` there and that cell's number of ``blocks``."""
+    """Each node once for every ``cell`` of its ``cells``, with its ``block`` among that cell's ``blocks``."""
     shared = per_worker(nodes.sparkSession, lambda: cells)
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -158,7 +160,9 @@ def _search(shards: DataFrame, threshold: float, settings: IndexSettings) -> Dat
         "*", "explode(sequence(0, blocks - 1)) AS partner"
     )
     by_tile = tiles.withColumns({"upper": F.greatest("block", "partner"), "lower": F.least("block", "partner")})
-    return by_tile.groupBy("cell", "upper", "lower").applyInArrow(search, "node long, root long, partners long, rows long")
+    return by_tile.groupBy("cell", "upper", "lower").applyInArrow(
+        search, "node long, root long, partners long, rows long"
+    )
 
 
 def _true_partners(nodes: DataFrame, audited: pa.Table, threshold: float) -> dict[int, int]:
@@ -179,7 +183,7 @@ def _true_partners(nodes: DataFrame, audited: pa.Table, threshold: float) -> dic
 
 
 def _recall(links: DataFrame, truth: dict[int, int]) -> float:
-    """The lower of the share of all true links found and its mean per node, so that no large group can mask the rest."""
+    """The lower of the share of all true links found and its mean per node, which no large group can mask."""
     if not truth:
         return 1.0
     audited = F.broadcast(links.sparkSession.createDataFrame(pa.table({"node": list(truth)})))
@@ -216,7 +220,12 @@ def find_embedding_duplicates(
     rows = materialise(_normalise(embeddings), "unit-vectors")
     is_usable = F.length("vector") > 0
     distinct = group_totals(
-        rows.where(is_usable), "digest", "vec_id", first=F.min("vec_id"), copies=F.count("*"), vector=F.any_value("vector")
+        rows.where(is_usable),
+        "digest",
+        "vec_id",
+        first=F.min("vec_id"),
+        copies=F.count("*"),
+        vector=F.any_value("vector"),
     )
     nodes = materialise(distinct.withColumn("node", F.monotonically_increasing_id()), "nodes")
 
@@ -232,4 +241,6 @@ def find_embedding_duplicates(
         "vec_id", "coalesce(rows, 0) + copies - 1 AS n_links", "component_id"
     )
     unusable = rows.where(~is_usable).selectExpr("vec_id", "0L AS n_links", "vec_id AS component_id")
-    return usable.union(unusable).withColumns({"kept": F.expr("vec_id <=> component_id"), "audited_recall": F.lit(recall)})
+    return usable.union(unusable).withColumns(
+        {"kept": F.expr("vec_id <=> component_id"), "audited_recall": F.lit(recall)}
+    )

@@ -75,7 +75,8 @@ class LanguageModel:
         encoded = words.strings().dictionary_encode()
         buckets, offsets = _subwords(encoded.dictionary)
         uses = encoded.indices.to_numpy()
-        totals = sums(sums(self.evidence.take(buckets, axis=0), offsets).astype(float).take(uses, axis=0), words.offsets)
+        of_words = sums(self.evidence.take(buckets, axis=0), offsets).astype(float)
+        totals = sums(of_words.take(uses, axis=0), words.offsets)
         lengths = sums(np.diff(offsets).take(uses), words.offsets)
         means = totals / np.maximum(lengths, 1)[:, None]
         return means[:, :-1], lengths, means[:, -1]
@@ -128,7 +129,9 @@ def _excerpt(n_words: int, random: np.random.Generator) -> slice:
     return slice(first, first + length)
 
 
-def _descend(examples: list[list[bytes]], labels: np.ndarray, n_languages: int, random: np.random.Generator) -> np.ndarray:
+def _descend(
+    examples: list[list[bytes]], labels: np.ndarray, n_languages: int, random: np.random.Generator
+) -> np.ndarray:
     """Stochastic gradient descent on the cross-entropy, one example at a time. Returns a model's ``evidence``."""
     features = [_subwords(pa.array(words, pa.binary())) for words in examples]
     # Embeddings start at zero, so a bucket that no example has stays neutral.
@@ -209,7 +212,9 @@ def train_language_model(
 
 
 def _undetermined(rejected: bool) -> Column:
-    return F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(rejected).alias("rejected"))
+    return F.struct(
+        F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(rejected).alias("rejected")
+    )
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:

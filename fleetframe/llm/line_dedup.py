@@ -61,7 +61,7 @@ def deduplicate_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, min_l
 
 
 def drop_repeated_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, min_length: int = MIN_LENGTH) -> DataFrame:
-    """All rows and columns of ``docs``. Rows that lose lines get their new ``text``, and ``n_chars`` if they have it."""
+    """All rows and columns of ``docs``. Rows that lose lines get their new ``text`` and, if there, ``n_chars``."""
     shortened = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         shortened = shortened.withField("n_chars", F.length("text"))

@@ -172,7 +172,8 @@ def _class_roots(documents: DataFrame, nodes: DataFrame, likeness: Likeness, til
     # Buckets that overlap form one region, so that two texts meet once and not once per band.
     regions = component_roots(unsettled.select("node", "pivot"))
     placed = with_root(unsettled.select("node", "root").distinct(), regions, "region").join(texts, "node")
-    return component_roots(roots.union(_links_in_tiles(_tiles(materialise(placed, "regions"), tile_shingles), likeness)))
+    tiles = _tiles(materialise(placed, "regions"), tile_shingles)
+    return component_roots(roots.union(_links_in_tiles(tiles, likeness)))
 
 
 def _classify(documents: DataFrame, likeness: Likeness, tile_shingles: int) -> DataFrame:
@@ -184,7 +185,9 @@ def _classify(documents: DataFrame, likeness: Likeness, tile_shingles: int) -> D
     )
     nodes = materialise(distinct.withColumn("node", F.monotonically_increasing_id()), "nodes")
     roots = _class_roots(documents, nodes, likeness, tile_shingles)
-    classes = with_totals(with_root(nodes, roots), "root", "node", keeper=F.min("first").key, class_size=F.sum("copies"))
+    classes = with_totals(
+        with_root(nodes, roots), "root", "node", keeper=F.min("first").key, class_size=F.sum("copies")
+    )
     return join_totals(sketches, classes, "digest", "key").select("key", "keeper", "class_size")
 
 

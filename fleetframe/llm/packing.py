@@ -46,7 +46,7 @@ class SumOfSquaresPacker:
         self._windows: list[list[list[Piece]]] = [[] for _ in range(capacity)]
 
     def best_level(self, length: int) -> int:
-        """The level, 0 for a new window, at which a piece leaves the least sum of squared counts; the highest on ties."""
+        """The highest level, 0 for a new window, at which a piece leaves the least sum of squared counts."""
         left, entered = self.open_at_level[: self.capacity - length + 1], self.open_at_level[length:]
         change = np.where(left > 0, 1 - 2 * left, np.inf)
         change[0] = 0

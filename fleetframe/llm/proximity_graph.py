@@ -77,7 +77,9 @@ def robust_prune(vectors: np.ndarray, nodes: np.ndarray, candidates: np.ndarray,
     from_chosen, chosen = np.full_like(from_node, np.inf), np.full((len(nodes), degree), NO_NODE)
     second_choice = 4  # the greatest squared distance of two unit vectors
     for slot in range(degree):
-        rank = np.where(_ALPHA**2 * from_chosen > from_node, from_node + second_choice * (from_chosen <= from_node), np.inf)
+        rank = np.where(
+            _ALPHA**2 * from_chosen > from_node, from_node + second_choice * (from_chosen <= from_node), np.inf
+        )
         pick = rank.argmin(axis=1)
         chosen[:, slot] = np.where(np.isfinite(rank[rows, pick]), candidates[rows, pick], NO_NODE)
         from_chosen = np.minimum(from_chosen, squared_distances(points[rows, pick]))

@@ -85,7 +85,9 @@ def _scan(documents: DataFrame) -> DataFrame:
     """For each document its ``matches``, one list per detector. They hold lengths, so no secret is written down."""
     matched = documents.withColumns({name: _matches(detector) for name, detector in _DETECTORS.items()})
     is_suspect = F.array_size(F.concat(*_DETECTORS)) > 0
-    matched = matched.withColumns({name: F.when(is_suspect, _matches(each)) for name, each in _CONTEXT_DETECTORS.items()})
+    matched = matched.withColumns(
+        {name: F.when(is_suspect, _matches(each)) for name, each in _CONTEXT_DETECTORS.items()}
+    )
     lists = (_measured(name, detector) for name, detector in (_DETECTORS | _CONTEXT_DETECTORS).items())
     return matched.select("doc_id", "key", F.array_compact(F.array(*lists)).alias("matches"))
 
@@ -95,7 +97,9 @@ def _candidates(scanned: DataFrame) -> DataFrame:
     suspects = scanned.where(F.array_size("matches") > 0).dropDuplicates(["key"])
     lists = suspects.select("key", F.posexplode("matches").alias("detector", "matches"))
     matches = lists.select("key", "detector", F.posexplode("matches").alias("ordinal", "match"))
-    end = F.sum(F.col("match.gap") + F.col("match.length")).over(Window.partitionBy("key", "detector").orderBy("ordinal"))
+    end = F.sum(F.col("match.gap") + F.col("match.length")).over(
+        Window.partitionBy("key", "detector").orderBy("ordinal")
+    )
     placed = matches.select("key", "match.kind", (end - F.col("match.length")).alias("start"), end.alias("end"))
     is_break = F.col("kind") == _BREAK_KIND
     scope = F.count_if(is_break).over(Window.partitionBy("key").orderBy("start"))

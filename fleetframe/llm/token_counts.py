@@ -49,7 +49,8 @@ def _frequencies(documents: DataFrame, encoder: Callable[[], Encoder]) -> DataFr
             pairs, frequency = np.unique(owners_of(offsets) << 32 | pre_tokens.indices.to_numpy(), return_counts=True)
             keys = pa.table(block.select(["doc_id", "text_hash"]))
             pre_token = pre_tokens.dictionary.cast(pa.binary()).take(pairs & 0xFFFFFFFF)
-            counted = keys.take(pairs >> 32).append_column("pre_token", pre_token).append_column("frequency", [frequency])
+            counted = keys.take(pairs >> 32).append_column("pre_token", pre_token)
+            counted = counted.append_column("frequency", [frequency])
             sizes = keys.append_column("n_bytes", [np.diff(utf8(block["text"])[1])])
             yield from pa.concat_tables([counted, sizes], promote_options="default").to_batches()
 

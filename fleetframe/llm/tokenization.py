@@ -46,7 +46,9 @@ _WORD_RULES = [
 
 # A byte-level vocabulary spells the bytes that are invisible in Latin-1 with the characters from 256 on.
 _INVISIBLE_BYTES = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
-_SPELLING = "".join(chr(256 + _INVISIBLE_BYTES.index(byte) if byte in _INVISIBLE_BYTES else byte) for byte in range(256))
+_SPELLING = "".join(
+    chr(256 + _INVISIBLE_BYTES.index(byte) if byte in _INVISIBLE_BYTES else byte) for byte in range(256)
+)
 
 
 def _rules(definition: dict) -> list[dict] | None:

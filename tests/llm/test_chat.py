@@ -21,7 +21,9 @@ def chat(*messages):
 
 
 def test_each_participant_is_the_assistant_once(spark):
-    turns = [(1, 3, "ann", "Bye"), (1, 0, "system", "Be 😀"), (1, 1, "ann", "Hi"), (1, 2, "bo b", "Yo"), (1, 9, "cy", "?")]
+    turns = [
+        (1, 3, "ann", "Bye"), (1, 0, "system", "Be 😀"), (1, 1, "ann", "Hi"), (1, 2, "bo b", "Yo"), (1, 9, "cy", "?")
+    ]
 
     def view(ann="user name=ann", bob="user name=bo_b", cy="user name=cy"):
         return chat(("system", "Be 😀"), (ann, "Hi"), (bob, "Yo"), (ann, "Bye"), (cy, "?"))

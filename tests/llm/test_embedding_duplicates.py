@@ -63,10 +63,14 @@ def test_odd_vectors(spark):
     def at_cosine(cosine, side):
         return [cosine, side * math.sqrt(1 - cosine**2), 0.0]
 
-    unusable = [None, [], [0.0, 0.0, 0.0], [0.0, 0.0, 0.0], [1.0, None, 0.0], [1.0, math.nan, 0.0], [math.inf, 0.0, 0.0]]
+    unusable = [
+        None, [], [0.0, 0.0, 0.0], [0.0, 0.0, 0.0], [1.0, None, 0.0], [1.0, math.nan, 0.0], [math.inf, 0.0, 0.0]
+    ]
     vectors = [(1, [1e300, 0.0, 0.0]), (2, at_cosine(0.9 + 1e-12, 1)), (3, at_cosine(0.9 - 1e-12, -1))]
     vectors += [(4, [0.0, 0.0, 1e-300]), (4, [0.0, 0.0, 1e-300]), (None, [0.0, 0.1, 1.0]), (5, [1.0, 0.0]), (5, [-1.0])]
-    expected = [(1, 1, 1, True), (2, 1, 1, False), (3, 0, 3, True), (4, 2, 4, True), (4, 2, 4, True), (None, 2, 4, False)]
+    expected = [
+        (1, 1, 1, True), (2, 1, 1, False), (3, 0, 3, True), (4, 2, 4, True), (4, 2, 4, True), (None, 2, 4, False)
+    ]
     expected += [(vec_id, 0, vec_id, True) for vec_id in (5, 5, *range(10, 10 + len(unusable)))]
     found = find_embedding_duplicates(table(spark, [*vectors, *enumerate(unusable, 10)]))
     assert_same(found.drop("audited_recall"), expected)

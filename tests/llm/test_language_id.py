@@ -48,7 +48,9 @@ def test_the_whole_text_decides_and_unknown_scripts_are_rejected(spark, model):
 
 
 def test_odd_rows(spark, model):
-    found = rows(identify_languages(table(spark, odd_documents()), model).select("row.text", "lang_pred", "score", "rejected"))
+    found = rows(
+        identify_languages(table(spark, odd_documents()), model).select("row.text", "lang_pred", "score", "rejected")
+    )
     assert len(found) == len(odd_documents())
     for text, language, score, rejected in found:
         if any(map(str.isalpha, text or "")):

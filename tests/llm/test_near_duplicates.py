@@ -56,7 +56,9 @@ def brute_force(documents):
         return Counter(tuple(split[first : first + 5]) for first in range(max(len(split) - 4, bool(split))))
 
     def are_alike(one, other):
-        overlap = sum(min(bags[one][shingle], bags[other][shingle]) for shingle in bags[one].keys() & bags[other].keys())
+        overlap = sum(
+            min(bags[one][shingle], bags[other][shingle]) for shingle in bags[one].keys() & bags[other].keys()
+        )
         is_copy = (documents[one][1] or "") == (documents[other][1] or "")
         return is_copy or (overlap and 5 * overlap >= 4 * (sizes[one] + sizes[other] - overlap))
 

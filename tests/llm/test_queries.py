@@ -20,7 +20,9 @@ def test_a_query_returns_what_its_sql_states(spark, fleet_dir, query):
 
 
 def test_languages_of_held_out_documents(spark, fleet_dir):
-    found = queries.predicted_languages(spark, fleet_dir).join(queries.read_table(spark, fleet_dir, "documents"), "doc_id")
+    found = queries.predicted_languages(spark, fleet_dir).join(
+        queries.read_table(spark, fleet_dir, "documents"), "doc_id"
+    )
     accuracy, rejected = found.where("held_out").selectExpr("avg(int(lang_pred = lang))", "avg(int(rejected))").first()
     assert accuracy >= 0.98 and rejected <= 0.02
 

@@ -38,7 +38,9 @@ def assert_as_library(encoder: Encoder, library: Tokenizer, texts: list[str | No
 
 @both_tokenizers
 @settings(max_examples=500, deadline=None, database=None)
-@given(texts=st.lists(st.none() | st.text() | st.lists(st.sampled_from(FRAGMENTS)).map("".join), min_size=1, max_size=6))
+@given(
+    texts=st.lists(st.none() | st.text() | st.lists(st.sampled_from(FRAGMENTS)).map("".join), min_size=1, max_size=6)
+)
 def test_awkward_texts(name, texts):
     assert_as_library(*loaded(name), texts)
 

@@ -103,11 +103,15 @@ def test_a_store_gives_back_the_corpus_in_order_and_answers_lookups(spark, tmp_p
     store = TokenStore(spark, tmp_path)
     stored = sorted(rows(store.documents()), key=lambda row: row[1])
     doc_ids, starts, sizes, _ = zip(*stored, strict=True)
-    assert_same([(row[0], unpacked(row[3])) for row in stored], [(each, [*ids_of(text), 2]) for each, text in DOCUMENTS])
+    assert_same(
+        [(row[0], unpacked(row[3])) for row in stored], [(each, [*ids_of(text), 2]) for each, text in DOCUMENTS]
+    )
     assert list(doc_ids) == [None, None, *sorted(doc_ids[2:])]
     assert list(starts) == [0, *accumulate(sizes[:-1])]
 
-    tokens = [(start + n, doc_id, n, token) for doc_id, start, _, ids in stored for n, token in enumerate(unpacked(ids))]
+    tokens = [
+        (start + n, doc_id, n, token) for doc_id, start, _, ids in stored for n, token in enumerate(unpacked(ids))
+    ]
     assert_same(store.tokens(150, 900), tokens[150:900])
     assert_same(store.occurrences(2), [token[:3] for token in tokens if token[3] == 2])
     counts = Counter(token[3] for token in tokens[150:900])
