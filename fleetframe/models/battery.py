@@ -6,7 +6,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetframe.models.training import feature_vector, is_holdout, load_model, save_model
+from fleetframe.models.training import feature_vector, featureless_examples, is_holdout, load_model, save_model
 from fleetframe.operators.readings import has_plausible_voltage, latest_readings
 from fleetframe.operators.timeline import Measure, reading_timeline
 from fleetframe.sources.inputs import read_input
@@ -19,6 +19,7 @@ TOLERANCE = 1e-4
 
 # Each feature with the typical value that stands in where it is unknown.
 _FEATURES = {"mean_v": 12.4, "min_v": 12.1, "spread_v": 0.1, "mean_soc": 80, "model_year": 2020}
+_INPUTS = (*(f"coalesce({name} - {typical}, 0)" for name, typical in _FEATURES.items()), "mean_v IS NULL")
 
 
 def features_at_checks(checks: DataFrame, readings: DataFrame) -> DataFrame:
@@ -58,13 +59,8 @@ def check_examples(checks: DataFrame, readings: DataFrame, vehicles: DataFrame)
     described = features_at_checks(checks.where("vin IS NOT NULL").distinct(), readings)
     years = vehicles.where("model_year BETWEEN 1900 AND 2200").select("vin", "model_year")
     examples = materialise(described.join(years, "vin", "left"), "checks")
-    inputs = [f"coalesce({name} - {typical}, 0)" for name, typical in _FEATURES.items()]
     return examples.withColumns(
-        {
-            "is_holdout": is_holdout(),
-            "label": F.col("failed").cast("double"),
-            "features": feature_vector([*inputs, "mean_v IS NULL"]),
-        }
+        {"is_holdout": is_holdout(), "label": F.col("failed").cast("double"), "features": feature_vector(_INPUTS)}
     )
 
 
@@ -76,12 +72,14 @@ def score_checks(examples: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 def learn_and_score(examples: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Store a model of the verdicts that are not held out, and score all checks with it."""
-    training = examples.where("NOT is_holdout AND failed IS NOT NULL")
+    training = examples.where("NOT is_holdout AND failed IS NOT NULL").withColumn("weight", F.lit(1.0))
     verdicts, failures = training.selectExpr("count(*)", "count_if(failed)").first()
     if not 0 < failures < verdicts:
-        # With one kind of verdict or none there is only a base rate to learn.
-        return examples.withColumn("failure_probability", F.lit((failures + 1) / (verdicts + 2)))
-    save_model(LogisticRegression(regParam=REGULARISATION, tol=TOLERANCE).fit(training), warehouse, MODEL_NAME)
+        # With one kind of verdict or none there is only a smoothed base rate to learn.
+        counts = {0.0: verdicts - failures + 1.0, 1.0: failures + 1.0}
+        training = featureless_examples(examples.sparkSession, len(_INPUTS), counts)
+    regression = LogisticRegression(weightCol="weight", regParam=REGULARISATION, tol=TOLERANCE)
+    save_model(regression.fit(training), warehouse, MODEL_NAME)
     return score_checks(examples, warehouse)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from fleetframe.functions.clock import HOUR
 from fleetframe.functions.numbers import finite
-from fleetframe.models.training import feature_vector, is_holdout, load_model, save_model
+from fleetframe.models.training import feature_vector, featureless_examples, is_holdout, load_model, save_model
 from fleetframe.operators.readings import TRIP_GAP
 from fleetframe.operators.runs import Runs
 from fleetframe.operators.timeline import Measure, reading_timeline
@@ -67,12 +67,15 @@ def score_trips(trips: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 
 def learn_and_score(trips: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Store a model of the trips that are not held out, and score all trips with it."""
-    training = _training_trips(trips)
+    """Store a model of the trips that are not held out, and score all trips with it.
+
+    With no more trips than features a fit would be arbitrary, so the model is then their mean.
+    """
+    training, examples = _training_trips(trips), trips.where("NOT is_holdout").withColumnRenamed("litres", "label")
     if training.trips <= len(_FEATURES):
-        return trips.withColumn("predicted_litres", F.lit(training.litres))
-    regression = LinearRegression(labelCol="litres", weightCol="weight", regParam=REGULARISATION, solver="normal")
-    save_model(regression.fit(trips.where("NOT is_holdout")), warehouse, MODEL_NAME)
+        examples = featureless_examples(trips.sparkSession, len(_FEATURES), {training.litres: 1.0})
+    regression = LinearRegression(weightCol="weight", regParam=REGULARISATION, solver="normal")
+    save_model(regression.fit(examples), warehouse, MODEL_NAME)
     return score_trips(trips, warehouse)
 
 

@@ -18,10 +18,7 @@ PATTERNS = 4
 MIN_MINUTE_READINGS = 5
 STARTS = 8  # k-means can settle in a poor optimum, so the best of several starts is taken
 MAX_ITERATIONS = 100
-
-# In standard deviations.
-TOLERANCE = 0.001
-CELL_WIDTH = 0.05
+TOLERANCE = 0.001  # in standard deviations
 
 _TRAITS = ("avg_speed_kmh", "stop_share", "avg_abs_accel")
 
@@ -55,34 +52,20 @@ def _standardised_traits(minutes: DataFrame) -> list[str]:
     ]
 
 
-def _weighted_cells(minutes: DataFrame, traits: list[str]) -> DataFrame:
-    """Minutes that are all but equal as one point, at their mean and with their number as its weight."""
-    return (
-        minutes.groupBy(*(F.expr(f"floor({trait} / {CELL_WIDTH}D)") for trait in traits))
-        .agg(feature_vector(f"avg({trait})" for trait in traits).alias("features"), F.count("*").alias("weight"))
-        .select("features", "weight")
-    )
-
-
-def _best_clustering(cells: DataFrame) -> KMeansModel:
-    start = partial(KMeans, k=PATTERNS, weightCol="weight", maxIter=MAX_ITERATIONS, tol=TOLERANCE)
-    models = run_together(cells.sparkSession, [partial(start(seed=seed).fit, cells) for seed in range(STARTS)])
+def _best_clustering(points: DataFrame) -> KMeansModel:
+    start = partial(KMeans, k=PATTERNS, maxIter=MAX_ITERATIONS, tol=TOLERANCE)
+    models = run_together(points.sparkSession, [partial(start(seed=seed).fit, points) for seed in range(STARTS)])
     return min(models, key=lambda model: model.summary.trainingCost)
 
 
 def cluster_minutes(minutes: DataFrame) -> DataFrame:
-    """Add the k-means ``cluster`` of each minute, by its standardised traits.
-
-    The iterations run on a fine grid of cells in which every minute is counted, so the minutes
-    themselves are read a fixed few times however many starts and iterations there are.
-    """
+    """Add the k-means ``cluster`` of each minute, fitted on the standardised traits of all minutes."""
     minutes = materialise(minutes, "minutes")
     traits = _standardised_traits(minutes)
     if not traits:
         return minutes.withColumn("cluster", F.lit(0))
-    model = _best_clustering(materialise(_weighted_cells(minutes, traits), "cells"))
     points = minutes.withColumn("features", feature_vector(traits))
-    return model.transform(points).selectExpr(*minutes.columns, "prediction AS cluster")
+    return _best_clustering(points).transform(points).selectExpr(*minutes.columns, "prediction AS cluster")
 
 
 def describe_clusters(clustered: DataFrame) -> DataFrame:

@@ -1,10 +1,10 @@
 """What the learning jobs share: the held-out split, feature vectors and stored models."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.ml import Model
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetframe.sources.files import Location
@@ -23,6 +23,16 @@ def feature_vector(expressions: Iterable[str]) -> Column:
     return array_to_vector(F.array(*(F.expr(f"double({expression})") for expression in expressions)))
 
 
+def featureless_examples(spark: SparkSession, width: int, weights: Mapping[float, float]) -> DataFrame:
+    """Each ``label`` with its ``weight`` and ``width`` zeros as ``features``, from which a model learns a constant."""
+    examples = (
+        F.struct(F.lit(label).alias("label"), F.lit(weight).alias("weight")) for label, weight in weights.items()
+    )
+    return spark.range(1, numPartitions=1).select(
+        F.inline(F.array(*examples)), feature_vector("0" * width).alias("features")
+    )
+
+
 def _model_folder(warehouse: Warehouse, name: str) -> Location:
     return warehouse.root / "models" / name
 

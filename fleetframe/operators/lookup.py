@@ -23,15 +23,20 @@ def measured_bytes(rows: DataFrame) -> int:
 
 
 def look_up(
-    rows: DataFrame, register: DataFrame, key: str, how: str = "inner", limit_bytes: int = BROADCAST_LIMIT_BYTES
+    rows: DataFrame,
+    register: DataFrame,
+    key: str | list[str],
+    how: str = "inner",
+    limit_bytes: int = BROADCAST_LIMIT_BYTES,
 ) -> DataFrame:
-    """An inner or left join in which no key's rows gather in one task. ``rows`` may be a stream.
+    """An inner or left join in which no key's rows gather in one task.
 
-    The register is measured, and broadcast if it is small. A larger one is repeated once per salt,
-    and the rows of a key spread over the salts by the partition that they come from.
+    The register is measured, and broadcast if it is small. Otherwise the rows of a key are spread over
+    salts, and each entry is repeated for just those salts that its key uses.
     """
     if measured_bytes(register) <= limit_bytes:
         return rows.join(F.broadcast(register), key, how)
-    salted = rows.withColumn("_salt", F.spark_partition_id() % SALTS)
-    repeated = register.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return salted.join(repeated.hint("merge"), [key, "_salt"], how).drop("_salt")
+    salted_key = [key, "_salt"] if isinstance(key, str) else [*key, "_salt"]
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), SALTS))
+    repeated = salted.select(*salted_key).distinct().join(register.hint("merge"), key)
+    return salted.join(repeated.hint("merge"), salted_key, how).drop("_salt")

@@ -11,6 +11,7 @@ from fleetframe.sources.scratch import materialise
 SERIAL = "_serial"
 SERIALS_PER_PARTITION = 1 << 33  # the spacing of monotonically_increasing_id
 
+_INPUT_BYTES_PER_RANGE = 32 * 1024 * 1024
 _MAX_MERGED_ROWS = 50_000_000
 _MAX_PREVIEW_TASKS = 256
 
@@ -29,13 +30,22 @@ def top_rows(rows: DataFrame, count: int, *order: Column | str) -> DataFrame:
     return rows.coalesce(max(_MAX_MERGED_ROWS // count, 1)).orderBy(*order).limit(count)
 
 
+def ranges_needed(rows: DataFrame, bytes_per_range: int = _INPUT_BYTES_PER_RANGE) -> int:
+    """The session's shuffle partitions, or more if the tables behind ``rows`` are known to be too large for those."""
+    spark = rows.sparkSession
+    unknown = spark._jsparkSession.sessionState().conf().defaultSizeInBytes()
+    tables = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = (int(str(tables.apply(index).stats().sizeInBytes())) for index in range(tables.size()))
+    return max(shuffle_partitions(spark), sum(size for size in sizes if size < unknown) // bytes_per_range)
+
+
 def split_into_ranges(rows: DataFrame, *order: str, ranges: int | None = None) -> DataFrame:
     """Consecutive ranges of about equally many rows. A mass of equal rows is split by the partitions it comes from.
 
     Their number is fixed, since adaptive execution goes by compressed size and would gather such rows again.
     """
     tagged = rows.withColumn("_origin", F.spark_partition_id())
-    return tagged.repartitionByRange(ranges or shuffle_partitions(rows.sparkSession), *order, "_origin").drop("_origin")
+    return tagged.repartitionByRange(ranges or ranges_needed(rows), *order, "_origin").drop("_origin")
 
 
 def sort_into_ranges(rows: DataFrame, *order: str, ranges: int | None = None) -> DataFrame:

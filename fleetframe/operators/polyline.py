@@ -2,12 +2,16 @@
 
 import sys
 from collections.abc import Iterator, Sequence
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from fleetframe.operators.lookup import look_up
+from fleetframe.sources.scratch import materialise
 
 # Tasks receive this module's code with their closure, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -67,6 +71,41 @@ def _thin(batches: Iterator[pa.RecordBatch], x: str, y: str, tolerance: float) -
             yield from sections.filter(keep).to_batches()
 
 
+def _distance_to_chord(x: str, y: str) -> Column:
+    """``_distance_to_segment`` as an expression, for rows that have been given their section's chord."""
+    offset_x, offset_y, dx, dy = F.col(x) - F.col("_x"), F.col(y) - F.col("_y"), F.col("_dx"), F.col("_dy")
+    along = F.least(F.greatest(F.try_divide(offset_x * dx + offset_y * dy, dx * dx + dy * dy), F.lit(0)), F.lit(1))
+    return F.hypot(offset_x - along * dx, offset_y - along * dy)
+
+
+def _bounded_sections(
+    points: DataFrame, line: Sequence[str], position: str, x: str, y: str, tolerance: float, section_points: int
+) -> Iterator[DataFrame]:
+    """Take the first steps of the algorithm as aggregates, until every section of a line fits into a task.
+
+    A ``_section`` is named after its first position. The point at which one is split goes into both halves.
+    """
+    section, place = [*line, "_section"], F.col(position)
+    chord = [F.max(place).alias("_last")]
+    for axis, name in (("x", x), ("y", y)):
+        start = F.min_by(name, place)
+        chord += [start.alias(f"_{axis}"), (F.max_by(name, place) - start).alias(f"_d{axis}")]
+    is_inner = (place > F.col("_section")) & (place < F.col("_last"))
+    off_centre = F.abs(2 * place - F.col("_section") - F.col("_last"))
+    farthest = F.max_by(place, F.struct(_distance_to_chord(x, y), -off_centre, place)).alias("_split")
+
+    points = materialise(points.withColumn("_section", F.lit(0).cast("bigint")), "sections")
+    while not (long := points.groupBy(*section).agg(*chord).where(f"_last - _section >= {section_points}")).isEmpty():
+        placed = look_up(points, materialise(long, "chords"), section, "left")
+        too_far = placed.where(is_inner & (_distance_to_chord(x, y) > tolerance * _ROUNDING_MARGIN))
+        decided = look_up(placed, materialise(too_far.groupBy(*section).agg(farthest), "splits"), section, "left")
+        yield decided.where(F.isnull("_split") & (F.isnull("_last") | ~is_inner)).select(*points.columns)
+        halves = f"array(IF({position} <= _split, _section, NULL), IF({position} >= _split, _split, NULL))"
+        halved = decided.withColumn("_section", F.explode(F.array_compact(F.expr(halves))))
+        points = materialise(halved.select(*points.columns), "sections")
+    yield points
+
+
 def simplify(
     points: DataFrame,
     line: Sequence[str],
@@ -78,11 +117,11 @@ def simplify(
 ) -> DataFrame:
     """Keep each line's ends, and enough points that all others lie within ``tolerance`` of the kept path.
 
-    ``position`` counts a line's points from 0. A very long line is simplified in sections, which
-    bounds a task's memory at the price of two more kept points per section.
+    ``position`` counts a line's points from 0. A task holds about ``section_points`` of a line at most,
+    however long that is; no point is kept for the sake of this limit.
     """
-    sections = points.selectExpr(
-        "*", f"{position} DIV {section_points} AS _section", f"{position} % {section_points} = 0 AS _starts_section"
-    )
-    in_order = sections.repartition(*line, "_section").sortWithinPartitions(*line, position)
-    return in_order.mapInArrow(partial(_thin, x=x, y=y, tolerance=tolerance), in_order.schema).select(*points.columns)
+    parts = _bounded_sections(points, line, position, x, y, tolerance, section_points)
+    sections = reduce(DataFrame.unionByName, parts).withColumn("_starts_section", F.col(position) == F.col("_section"))
+    in_order = sections.repartition(*line, "_section").sortWithinPartitions(*line, "_section", position)
+    kept = in_order.mapInArrow(partial(_thin, x=x, y=y, tolerance=tolerance), in_order.schema)
+    return kept.where("_section = 0 OR NOT _starts_section").select(*points.columns)

@@ -6,7 +6,7 @@ slice borders from a few rows per slice. The results are exactly those of the un
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -94,11 +94,11 @@ class Timeline:
         """Slices that also borrow the rows up to ``back`` before their start and ``ahead`` after their end.
 
         A window over ``in_slice`` that looks no further is then right for all rows that are not ``BORROWED``.
+        Slices are widened to the overlap if need be, so that a row is borrowed twice at most.
         """
-        if max(back, ahead) > self.slice_width:
-            raise ValueError("the overlap must not be wider than a slice")
-        slices = f"explode(sequence({self._slice_at(-ahead)}, {self._slice_at(back)})) AS {SLICE}"
-        return rows.selectExpr("*", slices).withColumn(BORROWED, F.expr(f"{SLICE} <> {self._slice_at()}"))
+        wide = replace(self, slice_width=max(self.slice_width, back, ahead))
+        slices = f"explode(sequence({wide._slice_at(-ahead)}, {wide._slice_at(back)})) AS {SLICE}"
+        return rows.selectExpr("*", slices).withColumn(BORROWED, F.expr(f"{SLICE} <> {wide._slice_at()}"))
 
     def with_previous(self, rows: DataFrame, names: Sequence[str], max_gap: int) -> DataFrame:
         """Add ``previous_<name>`` from the preceding row; null if that lies more than ``max_gap`` back."""

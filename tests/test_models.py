@@ -76,6 +76,16 @@ def test_with_one_kind_of_verdict_every_battery_gets_the_base_rate(spark, tmp_pa
     assert rows(scored.select("is_holdout", "failure_probability")) == [(False, 0.25)] * 2
 
 
+@pytest.mark.parametrize("job", [battery.battery_failure_model, fuel_use.fuel_use_model])
+def test_a_constant_model_is_stored_like_any_other(spark, tmp_path, output_dir, job):
+    trip = [reading(second, "A", second, speed_kmh=50.0, fuel_pct=50.0 - second) for second in range(11)]
+    tables = {"battery_checks": [(1, "A", instant(START_MS), True)], "vehicles": [("A", 1, "Van", 2020, 50.0)]}
+    data_dir = write_tables(tmp_path, sensor_readings=trip, **tables)
+    learned = rows(job(spark, data_dir, output_dir))
+    assert [row[-1] for row in learned] == [pytest.approx(5 if job is fuel_use.fuel_use_model else 2 / 3)]
+    assert rows(job(spark, data_dir, output_dir, retrain=False)) == learned
+
+
 def test_scoring_without_a_stored_model_says_so(spark, empty_dir, output_dir):
     with pytest.raises(MissingTableError, match="no model"):
         fuel_use.fuel_use_model(spark, empty_dir, output_dir, retrain=False)
@@ -131,6 +141,12 @@ def test_patterns_are_as_tight_as_the_best_of_ten_textbook_runs(spark, request,
     assert_same(report.select("pattern", "minutes", "avg_speed_kmh", "stop_share", "avg_abs_accel"), centres)
 
 
+def test_patterns_that_lie_very_close_together_are_told_apart(spark):
+    speeds = [(speed + step / 1e5, 0.0, 0.0) for speed in (10, 50, 110.2, 110.5) for step in range(200)]
+    minutes = data_frame(spark, speeds, "avg_speed_kmh double, stop_share double, avg_abs_accel double")
+    assert rows(patterns.cluster_minutes(minutes).groupBy("cluster").count().select("count")) == [(200,)] * 4
+
+
 def test_a_fleet_that_only_stands_has_one_pattern(spark, tmp_path):
     readings = [reading(second, "A", second, speed_kmh=0.0, accel_x=0.1) for second in range(180)]
     minutes = patterns.driving_pattern_clusters(spark, write_tables(tmp_path, sensor_readings=readings))

@@ -85,11 +85,9 @@ def test_lines_that_span_several_arrow_batches_are_thinned_as_a_whole(spark, wan
     assert thin(spark, wandering_lines) == {name: douglas_peucker(line, 1.0) for name, line in wandering_lines.items()}
 
 
-def test_a_line_in_sections_keeps_the_tolerance(spark, wandering_lines):
-    kept = thin(spark, wandering_lines, section_points=400)
-    assert {399, 400, 799, 800} <= set(kept["long"])
-    for name, line in wandering_lines.items():
-        assert_within_tolerance(line, kept[name], 1.0)
+def test_lines_that_are_too_long_for_a_task_keep_no_extra_points(spark, wandering_lines):
+    lines = {**wandering_lines, "straight": [(float(step), 0.0) for step in range(1_000)]}
+    assert thin(spark, lines, section_points=400) == {name: douglas_peucker(line, 1.0) for name, line in lines.items()}
 
 
 def flood_fill(cells):

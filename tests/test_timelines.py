@@ -95,9 +95,9 @@ def test_values_are_carried_forward_until_they_are_stale(points, histories, time
     assert_same(timeline.as_of(rare, ["value"], REACH).select("key", "time", "value", "value_at"), expected)
 
 
-def test_an_overlap_wider_than_a_slice_is_refused(points):
-    with pytest.raises(ValueError, match="wider than a slice"):
-        Timeline(("key",), "time", REACH).overlapped(points, REACH + 1)
+def test_an_overlap_may_be_wider_than_a_slice(points):
+    narrow, whole = (Timeline(("key",), "time", width) for width in (REACH, 100_000))
+    assert_same(narrow.with_previous(points, ["time"], 301), whole.with_previous(points, ["time"], 301))
 
 
 def test_runs_are_stitched_together_before_they_are_judged(points, histories, timeline):
