@@ -4,18 +4,20 @@ from collections.abc import Sequence
 from fractions import Fraction
 from math import ceil
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetframe.functions.clock import DAY, MINUTE, SECOND, period_start, utc_date
 from fleetframe.functions.numbers import BYTES_PER_MB, percent
 from fleetframe.operators.frames import readable_frames, valid_frames
-from fleetframe.operators.ordering import SERIAL, with_serials
+from fleetframe.operators.lookup import look_up
 from fleetframe.operators.timeline import Measure, Timeline
 from fleetframe.sources.inputs import read_input
+from fleetframe.sources.scratch import materialise
 
 LAG_PERCENTILES = (50, 95, 99)
 CANDIDATE_DELAYS_SECONDS = (1, 30, 60, 600, 3600, 86400)
+FRAMES_PER_QUEUE = 4_000_000
 
 _DIGESTS = 1 << 128
 _SLICE_ROWS = 1 << 16
@@ -139,20 +141,44 @@ def arrival_lag_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return lag_percentiles(read_input(spark, data_dir, "can_frames"))
 
 
-def loss_by_delay(records: DataFrame, delays_seconds: Sequence[int] = CANDIDATE_DELAYS_SECONDS) -> DataFrame:
+def _with_newest_earlier(frames: DataFrame, frames_per_queue: int) -> DataFrame:
+    """Each distinct frame with ``newest_ms``, the greatest ``ts_ms`` of those that arrived before it.
+
+    What came in earlier seconds follows from one row per second, so frames are queued only within their own. A second
+    that holds a burst gets several queues, and each of those is told the newest time of each of its instants.
+    """
+    frames = frames.selectExpr("record_id", "processed_at", "ts_ms", "unix_seconds(processed_at) AS second")
+    sizes = frames.groupBy("second").agg(
+        F.max("ts_ms").alias("own_ms"), F.ceil(F.count("*") / frames_per_queue).alias("queues")
+    )
+    running = Timeline((), "second", _SLICE_ROWS).with_earlier(
+        materialise(sizes, "seconds"), earlier_ms=Measure(F.max, F.col("own_ms"))
+    )
+    seconds = materialise(running.select("second", "queues", "earlier_ms"), "seconds")
+    queued = look_up(frames, seconds.where("queues = 1"), "second").withColumn("queue", F.lit(0))
+    if not (crowded := seconds.where("queues > 1")).isEmpty():
+        bursts = look_up(frames, crowded, "second")
+        instants = bursts.groupBy("second", "queues", "processed_at").agg(F.max("ts_ms").alias("ts_ms"))
+        queued = queued.unionByName(bursts.distinct().withColumn("queue", F.pmod(F.hash("record_id"), "queues")))
+        queued = queued.unionByName(instants.selectExpr("*", "explode(sequence(0, queues - 1)) AS queue"), True)
+    # Frames of one instant are queued oldest first, so none of them can make another one late, and copies are adjacent.
+    queue = Window.partitionBy("second", "queue").orderBy("processed_at", "ts_ms", "record_id")
+    ahead = F.max("ts_ms").over(queue.rowsBetween(Window.unboundedPreceding, -1))
+    is_copy = F.lag("record_id").over(queue).eqNullSafe(F.col("record_id"))
+    judged = queued.withColumns({"newest_ms": F.greatest("earlier_ms", ahead), "is_copy": is_copy})
+    return judged.where("record_id IS NOT NULL AND NOT is_copy")
+
+
+def loss_by_delay(
+    records: DataFrame,
+    delays_seconds: Sequence[int] = CANDIDATE_DELAYS_SECONDS,
+    frames_per_queue: int = FRAMES_PER_QUEUE,
+) -> DataFrame:
     """Per delay, the valid frames that are older by more than it than the newest frame to arrive before them.
 
     Frames from clocks that run ahead are left out, as the event-time streams leave them out.
     """
-    frames = valid_frames(records).where("event_time <= processed_at")
-    delivered_once = frames.select("record_id", "processed_at", "ts_ms").distinct().drop("record_id")
-    # Frames of one instant are queued oldest first, so none of them can make another one late. The queue
-    # is sliced by place and not by time, as a whole backlog may arrive in one instant.
-    judged = Timeline((), SERIAL, _SLICE_ROWS).with_earlier(
-        with_serials(delivered_once, "processed_at", "ts_ms"),
-        group_slices=_SLICE_ROWS,
-        newest_ms=Measure(F.max, F.col("ts_ms")),
-    )
+    judged = _with_newest_earlier(valid_frames(records).where("event_time <= processed_at"), frames_per_queue)
     late = (f"{delay}, count_if(newest_ms - ts_ms > {1000 * delay})" for delay in delays_seconds)
     return (
         judged.selectExpr("count(*) AS frame_count", f"map({', '.join(late)}) AS late")

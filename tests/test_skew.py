@@ -6,13 +6,16 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from fleetframe.functions.layout import SPEED
 from fleetframe.operators.lookup import look_up
-from fleetframe.operators.ordering import number_rows, sort_into_ranges, top_rows
+from fleetframe.operators.ordering import number_rows, ranges_needed, sort_into_ranges, top_rows
 from fleetframe.operators.runs import Runs
 from fleetframe.operators.timeline import Measure, Timeline
+from fleetframe.plans.feed import late_frame_loss, loss_by_delay
 from fleetframe.session import session_settings
-from tests.compare import assert_same, rows
-from tests.made_up import data_frame
+from fleetframe.sources.inputs import read_input
+from tests.compare import assert_same, defined, rows
+from tests.made_up import data_frame, record, write_tables
 from tests.physical import plan_of
 
 ROWS = 24_000
@@ -62,6 +65,18 @@ def test_a_register_that_is_too_large_to_broadcast_is_salted(spark, lopsided, ho
     assert_same(broadcast, salted)
 
 
+def test_a_burst_of_arrivals_is_judged_in_several_queues(spark, tmp_path):
+    times = ((number, number * 37 % 101 - 100, number % 7 / 4) for number in range(300))
+    records = [record(number, "A", sent, SPEED, 1, lag_seconds=arrived - sent) for number, sent, arrived in times]
+    data_dir = write_tables(tmp_path, can_frames=records + records[:1] * 150)
+    in_queues = loss_by_delay(read_input(spark, data_dir, "can_frames"), frames_per_queue=140)
+    assert_same(in_queues, defined(late_frame_loss, data_dir))
+
+
+def test_a_large_table_is_cut_into_more_ranges_than_the_session_has_partitions(spark):
+    assert [ranges_needed(spark.range(count)) for count in (1_000, 1 << 32)] == [8, 1024]
+
+
 def test_the_last_task_of_a_large_limit_merges_a_bounded_number_of_rows(lopsided):
     assert "Coalesce 5" in plan_of(top_rows(lopsided, 10_000_000, "time"))
     assert rows(top_rows(lopsided.select("time"), 2, F.desc("time"))) == [(ROWS - 1,), (ROWS - 2,)]
