@@ -97,7 +97,7 @@ def store_snapshot(table: Table, snapshot: DataFrame) -> Table:
     return table.replace(_as_versions(snapshot).withColumn("in_snapshot", F.lit(True)), key=SUMMARY_KEY)
 
 
-def upsert_changes(table: Table, changes: DataFrame) -> None:
+def upsert_changes(table: Table, changes: DataFrame, commit_id: int | None = None) -> None:
     """Write the changes that are newer than the stored row of their key, in whatever order they come."""
     stored = table.read().selectExpr(*SUMMARY_KEY, "change_id AS stored_id", "in_snapshot")
     newer = (
@@ -106,7 +106,7 @@ def upsert_changes(table: Table, changes: DataFrame) -> None:
         .where("stored_id IS NULL OR change_id > stored_id")
         .fillna({"in_snapshot": False})
     )
-    table.commit(newer, table.last_commit() + 1)
+    table.commit(newer, table.last_commit() + 1 if commit_id is None else commit_id)
 
 
 def summary_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -159,21 +159,27 @@ def summary_full(spark: SparkSession, data_dir: str) -> DataFrame:
     return newest_first(_read_current_summary(spark, data_dir))
 
 
-def roll_up_to_hours(summary: DataFrame) -> DataFrame:
-    """Hourly figures from minute rows, with the means weighted by frame count."""
+def rolled_up_measures() -> list[Column]:
+    """The aggregates that combine minute rows, with the means weighted by frame count."""
 
     def weighted_mean(name: str) -> Column:
         counted = f"FILTER (WHERE {name} IS NOT NULL AND frame_count > 0)"
         return F.expr(f"sum({name} * frame_count) {counted} / sum(frame_count) {counted} AS {name}")
 
-    return summary.groupBy(period_start("window_start", HOUR).alias("hour_start"), "sensor_type").agg(
+    return [
         F.count("*").alias("minute_rows"),
         F.sum("frame_count").alias("frame_count"),
         weighted_mean("avg_speed_kmh"),
         F.max("max_speed_kmh").alias("max_speed_kmh"),
         weighted_mean("avg_rpm"),
         F.min("min_fuel_pct").alias("min_fuel_pct"),
-    )
+    ]
+
+
+def roll_up_to_hours(summary: DataFrame) -> DataFrame:
+    """Hourly figures from minute rows."""
+    hours = summary.groupBy(period_start("window_start", HOUR).alias("hour_start"), "sensor_type")
+    return hours.agg(*rolled_up_measures())
 
 
 def summary_hourly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

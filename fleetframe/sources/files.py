@@ -1,7 +1,6 @@
 """Folder operations through Hadoop's file system API, so that paths mean what they mean to Spark."""
 
 import re
-import time
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -90,13 +89,6 @@ class Location:
         system, path = self._hadoop()
         system.deleteOnExit(path)
 
-    def touch_files(self) -> None:
-        """Set the modification time of the folder's files to now."""
-        system, path = self._hadoop()
-        now_ms = time.time_ns() // 1_000_000
-        for status in system.listStatus(path):
-            system.setTimes(status.getPath(), now_ms, -1)
-
     def publish_text(self, name: str, text: str) -> None:
         """Add a small file to the folder, such that no reader sees half of it."""
         pending = self.hidden_child()

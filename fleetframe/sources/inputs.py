@@ -11,6 +11,7 @@ A job's ``data_dir`` is one of three things:
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetframe.functions.layout import NUMERIC_COLUMNS, SIGNAL_NAMES
+from fleetframe.sources.compacted import DecodedFiles
 from fleetframe.sources.files import Location
 from fleetframe.sources.warehouse import DECODED_TABLE, RECORDS_TABLE, SUMMARY_TABLE, WIDE_TABLE, Warehouse
 
@@ -63,15 +64,15 @@ def read_input(spark: SparkSession, data_dir: str, name: str, declared: bool = T
         return spark.table(f"{schema}.{stand_in if is_exported else name}")
     warehouse = Warehouse(spark, data_dir)
     if stand_in and warehouse.has(stand_in):
-        return warehouse.read(stand_in)
+        return DecodedFiles(warehouse).read() if stand_in == DECODED_TABLE else warehouse.read(stand_in)
     reader = spark.read.schema(SCHEMAS[name]) if declared else spark.read
     return reader.parquet((warehouse.root / f"{name}.parquet").path)
 
 
-def record_location(spark: SparkSession, data_dir: str) -> Location:
+def record_location(spark: SparkSession, data_dir: str, file_format: str = "parquet") -> Location:
     """The record files that a stream follows: those of a data folder, or those published in a warehouse."""
     if str(data_dir).startswith(CATALOG_PREFIX):
         raise ValueError("streaming jobs follow a folder; give a table's stream to their start functions instead")
     warehouse = Warehouse(spark, data_dir)
     published = warehouse.table(RECORDS_TABLE)
-    return published.folder() if published.exists() else warehouse.root / "can_frames.parquet"
+    return published.folder() if published.exists() else warehouse.root / f"can_frames.{file_format}"

@@ -2,6 +2,7 @@
 
 import tempfile
 from collections.abc import Sequence
+from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,11 @@ from fleetframe.sources.files import Location
 SCRATCH_SETTING = "spark.checkpoint.dir"
 
 
+@cache
+def _folder_for_local_master() -> str:
+    return tempfile.mkdtemp(prefix="fleetframe-")
+
+
 def _scratch_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     shared = spark.conf.get(SCRATCH_SETTING, None) or context.getCheckpointDir()
@@ -18,8 +24,7 @@ def _scratch_root(spark: SparkSession) -> str:
         return shared
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {SCRATCH_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="fleetframe-"))
-    return context.getCheckpointDir()
+    return _folder_for_local_master()
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:

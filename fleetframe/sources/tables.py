@@ -15,7 +15,7 @@ old version keep working, and expiry is left to the storage's own rules. A table
 import json
 import logging
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -43,12 +43,15 @@ class MissingTableError(FileNotFoundError):
 class Layout:
     """A table's columns. With a ``key``, a row supersedes the rows of earlier commits with that key.
 
-    The partition columns of a keyed table must follow from its key.
+    The partition columns of a keyed table must follow from its key. ``base_commit`` stands for all
+    commits up to it, which a replacement or compaction has folded into one.
     """
 
     schema: StructType
     key: Sequence[str] = ()
     partition_by: Sequence[str] = ()
+    file_format: str = "parquet"
+    base_commit: int | None = None
 
     @classmethod
     def of(cls, schema: StructType, key: Sequence[str] = (), partition_by: Sequence[str] = ()) -> "Layout":
@@ -128,7 +131,7 @@ class Table:
     def commit(self, rows: DataFrame, commit_id: int) -> bool:
         """Append rows, or upsert them (one per key) if the table has a key.
 
-        Commit ids must rise. One that has been seen is a replay: nothing is written and the result is False.
+        Ids give the order of upserts. One that has been seen is a replay: nothing is written and the result is False.
         """
         if self.has_seen(commit_id):
             logger.info("%s already has commit %d", self.location.path, commit_id)
@@ -154,11 +157,21 @@ class Table:
         return max(self.commits(), default=None)
 
     def has_seen(self, commit_id: int) -> bool:
-        last = self.last_commit()
-        return last is not None and commit_id <= last
+        """Whether the commit has been made. The other commits are not listed to find out."""
+        if not self.exists():
+            return False
+        version = self.folder()
+        base = Layout.load(version).base_commit
+        return (base is not None and commit_id <= base) or (version / f"{COMMIT}={commit_id}").exists()
+
+    def has_doubled(self) -> bool:
+        """Whether the commits since the last compaction are as large as what that has left."""
+        version = self.folder()
+        base = Layout.load(version).base_commit
+        return base is None or version.size() >= 2 * (version / f"{COMMIT}={base}").size()
 
     def folder(self) -> Location:
-        """The current version, which any Parquet reader can open."""
+        """The current version. Its files include the superseded rows of a keyed table."""
         versions = self.location.numbered(_VERSION)
         if not versions:
             raise MissingTableError(f"there is no table at {self.location.path}")
@@ -177,6 +190,13 @@ class Table:
             rows = _latest_per_key(rows, layout)
         return rows.selectExpr(*layout.schema.names)
 
+    def read_keys(self, keys: DataFrame) -> DataFrame:
+        """The current rows that have one of these keys. Other keys' versions are dropped before they are merged."""
+        version = self.folder()
+        layout = Layout.load(version)
+        wanted = _stored_rows(version, None).join(keys, list(layout.key), "left_semi")
+        return _latest_per_key(wanted, layout).selectExpr(*layout.schema.names)
+
     def history(self, dates: Collection[str] | None = None) -> DataFrame:
         """Every stored row, superseded or not, with the id of its commit.
 
@@ -196,10 +216,11 @@ class Table:
 
     def _publish_version(self, layout: Layout, fill: Callable[[Location], None] | None = None) -> None:
         pending, version = self.location.hidden_child(), self.location.next_numbered(_VERSION)
-        layout.save(pending)
+        # Keeping the last commit id lets a stream recognise its replays after a compaction.
+        base = max(self.commits(), default=-1) if fill else None
+        replace(layout, base_commit=base).save(pending)
         if fill:
-            # Keeping the last commit id lets a stream recognise its replays after a compaction.
-            fill(pending / f"{COMMIT}={max(self.commits(), default=-1)}")
+            fill(pending / f"{COMMIT}={base}")
         pending.publish_as(version)
         logger.info("wrote %s", version.path)
 
@@ -219,10 +240,10 @@ class SinkTable:
     def has_commits(self) -> bool:
         return bool((self.location / _SINK_LOG).names())
 
-    def create(self, schema: StructType, partition_by: Sequence[str] = ()) -> "SinkTable":
+    def create(self, schema: StructType, partition_by: Sequence[str] = (), file_format: str = "parquet") -> "SinkTable":
         """Create the table, empty, unless it is already there."""
         if not self.exists():
-            Layout.of(schema, partition_by=partition_by).save(self.location)
+            replace(Layout.of(schema, partition_by=partition_by), file_format=file_format).save(self.location)
         return self
 
     def layout(self) -> Layout:
@@ -238,5 +259,6 @@ class SinkTable:
         return self._load(self.location.spark.readStream.options(**options))
 
     def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        schema = self.layout().schema
-        return reader.schema(schema).parquet(self.location.path).selectExpr(*schema.names)
+        layout = self.layout()
+        rows = reader.schema(layout.schema).format(layout.file_format).load(self.location.path)
+        return rows.selectExpr(*layout.schema.names)

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetframe.session import FILE_SETTINGS, left_open, run_together, session_settings
+from fleetframe.sources.catalog import CatalogTable
 from fleetframe.sources.files import Location
 from fleetframe.sources.scratch import new_folder
 from fleetframe.sources.tables import SinkTable, Table
@@ -65,17 +66,10 @@ class Warehouse:
             self.read(name).createOrReplaceTempView(_sql_name(name))
 
     def export(self, name: str, schema: str, table_format: str = "parquet") -> str:
-        """Copy a table or report into a schema of the session's catalog, and return its name there.
-
-        Replacing an earlier copy takes a format that can do so atomically, such as iceberg or delta.
-        """
-        target = f"{schema}.{_sql_name(name)}"
-        writer = self.read(name).writeTo(target).using(table_format)
-        if self.spark.catalog.tableExists(target):
-            writer.replace()
-        else:
-            writer.create()
-        return target
+        """Copy a table or report into a schema of the catalog in place of any earlier copy; return its name there."""
+        target = CatalogTable(self.spark, schema, _sql_name(name), table_format)
+        target.replace(self.read(name))
+        return target.name
 
     def split(self, rows: DataFrame, target: Column, columns: Mapping[str, Sequence[str]]) -> None:
         """Replace several tables, each with its ``columns``, in one pass. ``target`` names a row's table."""

@@ -3,5 +3,5 @@
 Each job is a function of ``(spark, data_dir, output_dir, settings)`` that returns the table it keeps.
 By default it works through the records that are there and stops; with a ``commit_interval`` in its
 settings it goes on following new ones. Run again on the same ``output_dir``, it resumes where it
-stopped. The ``start_*`` functions attach the same logic to any stream of records.
+stopped. The ``start_*`` functions attach the same logic to any stream.
 """

@@ -1,5 +1,8 @@
 """Events detected on the stream: sagging batteries, engine speed anomalies and hard braking."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -10,10 +13,10 @@ from fleetframe.operators.lookup import SALTS
 from fleetframe.operators.readings import HARSH_ACCEL
 from fleetframe.operators.timeline import Measure, sample_timeline
 from fleetframe.sources.warehouse import Warehouse
-from fleetframe.streaming.carry import CarriedLogic, start_carried
-from fleetframe.streaming.event_time import on_time, settled_samples, with_settling_watermark
-from fleetframe.streaming.replay import run_in_arrival_order
-from fleetframe.streaming.runtime import CATCH_UP, Streams, StreamSettings
+from fleetframe.streaming.arrivals import EventTimeJob, run_in_arrival_order
+from fleetframe.streaming.carry import CarriedLogic
+from fleetframe.streaming.event_time import bare_frames, settled_samples
+from fleetframe.streaming.runtime import CATCH_UP, StreamSettings
 
 VOLTAGE_ALERT_TABLE = "low_voltage_alerts"
 RPM_ANOMALY_TABLE = "rpm_anomalies"
@@ -27,6 +30,10 @@ ANOMALY_DEVIATIONS = 4
 MAX_FIX_AGE_MS = 10_000
 
 
+def _job(frames: Callable[[DataFrame], DataFrame], logic: CarriedLogic) -> EventTimeJob:
+    return EventTimeJob(logic.name, frames, bare_frames, logic.start, logic.read_with_open)
+
+
 def _voltage_alerts(samples: DataFrame, open_alerts: DataFrame) -> DataFrame:
     """The alerts that are open at some point of the batch. One that is carried in acts as a single, heavier sample."""
     voltages = samples.selectExpr("vin", "ts_ms", "battery_v", "1L AS weight").union(
@@ -52,16 +59,18 @@ def _voltage_alerts(samples: DataFrame, open_alerts: DataFrame) -> DataFrame:
     )
 
 
-def start_voltage_alerts(streams: Streams, records: DataFrame) -> None:
-    """Upsert an alert when it opens and again as it goes on or clears. The carry is the open alerts."""
-    logic = CarriedLogic(
+# An alert is upserted when it opens, and again as it goes on or clears. The carry is the open alerts.
+VOLTAGE_ALERTS = _job(
+    partial(vehicle_frames, sensors=[BATTERY]),
+    CarriedLogic(
+        VOLTAGE_ALERT_TABLE,
+        events=partial(settled_samples, sensor=BATTERY),
         carry_schema="vin string, opened_at timestamp, samples bigint, min_battery_v double",
         results=_voltage_alerts,
         next_carry=lambda samples, open_alerts, alerts: alerts.where("cleared_at IS NULL"),
         key=("vin", "opened_at"),
-    )
-    samples = settled_samples(streams, records, BATTERY, VOLTAGE_ALERT_TABLE)
-    start_carried(streams, samples.select("vin", "ts_ms", "battery_v"), VOLTAGE_ALERT_TABLE, logic)
+    ),
+)
 
 
 def stream_low_voltage_alerts(
@@ -72,8 +81,11 @@ def stream_low_voltage_alerts(
     The distance between the two limits keeps a wavering battery from raising alert after alert.
     Returns one row per alert with its samples and lowest voltage; ``cleared_at`` is null while it is open.
     """
-    warehouse = Warehouse(spark, output_dir)
-    return run_in_arrival_order(warehouse, data_dir, VOLTAGE_ALERT_TABLE, [BATTERY], start_voltage_alerts, settings)
+    return run_in_arrival_order(Warehouse(spark, output_dir), data_dir, VOLTAGE_ALERTS, settings)
+
+
+def _after_baselines(samples: DataFrame, baselines: DataFrame) -> DataFrame:
+    return samples.select("vin", "ts_ms", "rpm").union(baselines.select("vin", F.inline("samples")))
 
 
 def _rpm_anomalies(samples: DataFrame, baselines: DataFrame) -> DataFrame:
@@ -89,7 +101,7 @@ def _rpm_anomalies(samples: DataFrame, baselines: DataFrame) -> DataFrame:
         }
 
     # Engine speeds are whole numbers, so both limits are tested exactly, in multiples of the baseline's size.
-    series = samples.unionByName(baselines).withColumn("whole", F.col("rpm").cast("bigint"))
+    series = _after_baselines(samples, baselines).withColumn("whole", F.col("rpm").cast("bigint"))
     distance, scatter = f"({size} * whole - total)", f"({size} * squares - total * total)"
     return (
         sample_timeline()
@@ -106,21 +118,24 @@ def _rpm_anomalies(samples: DataFrame, baselines: DataFrame) -> DataFrame:
     )
 
 
-def _last_rows(rows: DataFrame, count: int) -> DataFrame:
-    """Each vehicle's latest rows. Spark applies a small limit on a row number before the shuffle as well."""
+def _next_baselines(samples: DataFrame, baselines: DataFrame, anomalies: DataFrame) -> DataFrame:
+    """Each vehicle's latest samples. Spark applies a small limit on a row number before the shuffle as well."""
     recency = F.row_number().over(Window.partitionBy("vin").orderBy(F.desc("ts_ms")))
-    return rows.withColumn("recency", recency).where(f"recency <= {count}").drop("recency")
+    latest = _after_baselines(samples, baselines).withColumn("recency", recency).where(f"recency <= {BASELINE_SAMPLES}")
+    return latest.groupBy("vin").agg(F.collect_list(F.struct("ts_ms", "rpm")).alias("samples"))
 
 
-def start_rpm_anomalies(streams: Streams, records: DataFrame) -> None:
-    """Append each anomalous sample once. The carry is every vehicle's current baseline."""
-    logic = CarriedLogic(
-        carry_schema="vin string, ts_ms bigint, rpm double",
+RPM_ANOMALIES = _job(
+    partial(vehicle_frames, sensors=[RPM]),
+    CarriedLogic(
+        RPM_ANOMALY_TABLE,
+        events=partial(settled_samples, sensor=RPM),
+        carry_schema="vin string, samples array<struct<ts_ms: bigint, rpm: double>>",
         results=_rpm_anomalies,
-        next_carry=lambda samples, baselines, anomalies: _last_rows(samples.unionByName(baselines), BASELINE_SAMPLES),
-    )
-    samples = settled_samples(streams, records, RPM, RPM_ANOMALY_TABLE)
-    start_carried(streams, samples.select("vin", "ts_ms", "rpm"), RPM_ANOMALY_TABLE, logic)
+        next_carry=_next_baselines,
+        carry_by_vehicle=True,
+    ),
+)
 
 
 def stream_rpm_anomalies(
@@ -131,8 +146,7 @@ def stream_rpm_anomalies(
     A sample is an anomaly if it lies more than 500 rpm and more than four standard deviations from
     their mean. Returns the anomalies with that mean and deviation.
     """
-    warehouse = Warehouse(spark, output_dir)
-    return run_in_arrival_order(warehouse, data_dir, RPM_ANOMALY_TABLE, [RPM], start_rpm_anomalies, settings)
+    return run_in_arrival_order(Warehouse(spark, output_dir), data_dir, RPM_ANOMALIES, settings)
 
 
 def _fixes(events: DataFrame, last_fixes: DataFrame) -> DataFrame:
@@ -152,31 +166,39 @@ def _located_brakings(events: DataFrame, last_fixes: DataFrame) -> DataFrame:
 
 
 def _next_last_fixes(events: DataFrame, last_fixes: DataFrame, brakings: DataFrame) -> DataFrame:
-    latest = F.max_by(GPS.data_column, "ts_ms").alias(GPS.data_column)
-    return _fixes(events, last_fixes).groupBy("vin").agg(F.max("ts_ms").alias("ts_ms"), latest)
+    """Each vehicle's last fix, unless that is already too old for any braking still to come."""
+    fresh = _fixes(events, last_fixes).where(F.col("ts_ms") >= events.agg(F.max("ts_ms")).first()[0] - MAX_FIX_AGE_MS)
+    return fresh.groupBy("vin").agg(
+        F.max("ts_ms").alias("ts_ms"), F.max_by(GPS.data_column, "ts_ms").alias(GPS.data_column)
+    )
 
 
-def start_braking_locations(streams: Streams, records: DataFrame) -> None:
-    """Match brakings with positions by an as-of join; an interval join would pair each with a hundred fixes.
+def _braking_and_position_frames(records: DataFrame) -> DataFrame:
+    return vehicle_frames(records, [ACCEL, GPS]).where(f"can_id = {GPS.can_id} OR accel_x <= -{HARSH_ACCEL}")
 
-    Both kinds wait behind one watermark, so a braking is never released before a fix that precedes
-    it. The carry is every vehicle's last fix.
-    """
-    frames = (
-        on_time(streams, vehicle_frames(records, [ACCEL, GPS]))
-        .where(f"can_id = {GPS.can_id} OR accel_x <= -{HARSH_ACCEL}")
-        .select("vin", "ts_ms", "can_id", "record_id", "data")
-    )
-    events = (
-        with_settling_watermark(streams, frames, BRAKING_TABLE)
-        .groupBy("vin", "settles_at", align.of_sensor(ACCEL, "record_id").alias("braking_id"))
+
+def _brakings_and_fixes(frames: DataFrame) -> DataFrame:
+    """Both kinds wait behind one watermark, so a braking is never released before a fix that precedes it."""
+    return (
+        frames.groupBy("vin", "settles_at", align.of_sensor(ACCEL, "record_id").alias("braking_id"))
         .agg(*(F.max_by("data", align.of_sensor(kind, "record_id")).alias(kind.data_column) for kind in (ACCEL, GPS)))
         .selectExpr(
             "vin", "unix_millis(settles_at) AS ts_ms", "braking_id AS record_id", ACCEL.data_column, GPS.data_column
         )
     )
-    logic = CarriedLogic(f"vin string, ts_ms bigint, {GPS.data_column} bigint", _located_brakings, _next_last_fixes)
-    start_carried(streams, events, BRAKING_TABLE, logic)
+
+
+# Brakings meet positions in an as-of join; an interval join would pair each with a hundred fixes.
+BRAKING_LOCATIONS = _job(
+    _braking_and_position_frames,
+    CarriedLogic(
+        BRAKING_TABLE,
+        events=_brakings_and_fixes,
+        carry_schema=f"vin string, ts_ms bigint, {GPS.data_column} bigint",
+        results=_located_brakings,
+        next_carry=_next_last_fixes,
+    ),
+)
 
 
 def stream_braking_locations(
@@ -187,5 +209,4 @@ def stream_braking_locations(
     Returns every frame that shows braking at 3 m/s² or more, with the vehicle's latest position
     from the ten seconds up to it, or with nulls if there is none.
     """
-    warehouse = Warehouse(spark, output_dir)
-    return run_in_arrival_order(warehouse, data_dir, BRAKING_TABLE, [ACCEL, GPS], start_braking_locations, settings)
+    return run_in_arrival_order(Warehouse(spark, output_dir), data_dir, BRAKING_LOCATIONS, settings)

@@ -3,7 +3,7 @@
 A stateful function per vin would hand all of a busy vehicle's rows to one task. Instead the state
 store only holds samples back until they are settled, keyed by vehicle and time. Each micro-batch
 then goes through the sliced batch operators, together with the few rows per vehicle that the
-batch before it has left behind: the *carry*.
+batches before it have left behind: the *carry*.
 """
 
 from collections.abc import Callable
@@ -11,45 +11,75 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from fleetframe.sources.tables import no_rows
+from fleetframe.sources.tables import Table, no_rows
+from fleetframe.sources.warehouse import Warehouse
+from fleetframe.streaming.event_time import with_settling_time, with_settling_watermark
 from fleetframe.streaming.runtime import Streams, run_unwritten
 
+_CARRY_COMPACTION_EVERY = 8  # a carry is read at every commit, so it is kept shorter than other tables
+
 
 @dataclass(frozen=True)
 class CarriedLogic:
-    """``results(batch, carry)`` gives a batch's output, and ``next_carry(batch, carry, results)`` what to pass on.
+    """How the table ``name`` follows from frames.
 
-    With a ``key`` the output is upserted, otherwise appended.
+    events: aggregates frames by ``vin`` and ``settles_at``.
+    results: from a batch of settled events and the carry to the batch's output, which is upserted if
+        there is a ``key`` and appended otherwise.
+    next_carry: from the batch, the carry and the output to the whole new carry. With ``carry_by_vehicle``
+        the carry has one row per vin, and only the rows of the batch's vehicles are given and replaced.
     """
 
+    name: str
+    events: Callable[[DataFrame], DataFrame]
     carry_schema: str
     results: Callable[[DataFrame, DataFrame], DataFrame]
     next_carry: Callable[[DataFrame, DataFrame, DataFrame], DataFrame]
     key: tuple[str, ...] = ()
+    carry_by_vehicle: bool = False
 
+    def _carries(self, warehouse: Warehouse) -> Table:
+        return warehouse.table(f"carries/{self.name}")
 
-def start_carried(streams: Streams, settled: DataFrame, name: str, logic: CarriedLogic) -> None:
-    """Keep the table ``name`` from a stream of settled rows.
+    def _carry_for(self, batch: DataFrame, carries: Table, batch_id: int) -> DataFrame:
+        # Batches without events leave no carry.
+        last = next(filter(carries.has_seen, reversed(range(batch_id))), None)
+        if last is None:
+            return no_rows(batch.sparkSession, self.carry_schema)
+        return carries.read_keys(batch.select("vin").distinct()) if self.carry_by_vehicle else carries.read_commit(last)
 
-    Output and carry are committed under the batch's id, the carry last, so that a batch which
-    fails in between is repeated from the same carry and writes nothing twice.
-    """
-    no_batch, no_carry = no_rows(streams.spark, settled.schema), no_rows(streams.spark, logic.carry_schema)
-    output = streams.warehouse.table(name).create(logic.results(no_batch, no_carry).schema, logic.key)
-    carries = streams.warehouse.table(f"carries/{name}").create(no_carry.schema)
-
-    def advance(batch: DataFrame, batch_id: int) -> None:
-        if carries.has_seen(batch_id):
-            run_unwritten(batch)
-            return
-        try:
-            if batch.persist().count():
-                last = carries.last_commit()
-                carry = no_carry if last is None else carries.read_commit(last)
-                output.commit(logic.results(batch, carry), batch_id)
-                carries.commit(logic.next_carry(batch, carry, output.read_commit(batch_id)), batch_id)
-                streams.compact_if_due(output)
-        finally:
-            batch.unpersist()
-
-    streams.each_commit(settled, name, advance)
+    def start(self, streams: Streams, frames: DataFrame) -> None:
+        """Keep the table from a stream of frames in arrival order.
+
+        Output and carry are committed under the batch's id, the carry last, so that a batch which
+        fails in between is repeated from the same carry and writes nothing twice.
+        """
+        settled = self.events(with_settling_watermark(streams, frames, self.name))
+        no_batch, no_carry = no_rows(streams.spark, settled.schema), no_rows(streams.spark, self.carry_schema)
+        output = streams.warehouse.table(self.name).create(self.results(no_batch, no_carry).schema, self.key)
+        carries = self._carries(streams.warehouse).create(no_carry.schema, ["vin"] if self.carry_by_vehicle else [])
+
+        def advance(batch: DataFrame, batch_id: int) -> None:
+            if carries.has_seen(batch_id):
+                run_unwritten(batch)
+                return
+            try:
+                if batch.persist().count():
+                    carry = self._carry_for(batch, carries, batch_id)
+                    output.commit(self.results(batch, carry), batch_id)
+                    carries.commit(self.next_carry(batch, carry, output.read_commit(batch_id)), batch_id)
+            finally:
+                batch.unpersist()
+            streams.compact_if_due(output, batch_id)
+            if self.carry_by_vehicle:
+                streams.compact_if_due(carries, batch_id, _CARRY_COMPACTION_EVERY)
+
+        streams.each_commit(settled, self.name, advance)
+
+    def read_with_open(self, warehouse: Warehouse, unsettled: DataFrame) -> DataFrame:
+        """The table as it would be after one more batch of the unsettled frames. Nothing is written."""
+        batch = self.events(with_settling_time(unsettled))
+        carries = self._carries(warehouse)
+        stored = warehouse.read(self.name)
+        still_open = self.results(batch, self._carry_for(batch, carries, max(carries.commits(), default=-1) + 1))
+        return (stored.join(still_open, list(self.key), "left_anti") if self.key else stored).unionByName(still_open)

@@ -1,12 +1,12 @@
 """The core streams: raw records feed the decoded table, and the decoded table feeds the minute summary."""
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetframe.functions.clock import utc_date
-from fleetframe.functions.numbers import BYTES_PER_MB
 from fleetframe.operators.frames import DECODED_COLUMNS, decoded_rows, newest_frames, unreadable_reason
 from fleetframe.operators.summary import (
     SUMMARY_SIGNALS,
@@ -20,13 +20,14 @@ from fleetframe.sources.inputs import SUMMARY_KEY, record_location
 from fleetframe.sources.tables import MissingTableError
 from fleetframe.sources.warehouse import DECODED_TABLE, SUMMARY_TABLE, Warehouse, figures
 from fleetframe.streaming.progress import commit_metrics, observe_arrivals
-from fleetframe.streaming.records import existing_source
-from fleetframe.streaming.replay import run_continuously, run_on_feed
+from fleetframe.streaming.records import existing_source, run_on_feed
 from fleetframe.streaming.runtime import CATCH_UP, Streams, StreamSettings
 
 UNREADABLE_TABLE = "frames_unreadable"
 
-_REHEARSAL_BYTES_PER_CORE = 8 * BYTES_PER_MB
+
+def summary_table(minutes: int) -> str:
+    return SUMMARY_TABLE if minutes == 1 else f"summary_{minutes}min"
 
 
 def start_decode(streams: Streams, records: DataFrame) -> None:
@@ -45,13 +46,14 @@ def start_summary(streams: Streams, minutes: int = 1) -> None:
     stored = streams.warehouse.sink(DECODED_TABLE).follow(**streams.read_options)
     decoded = observe_arrivals(stored.select("sensor_type", *SUMMARY_SIGNALS, "processed_at", "received_at"))
     summary = window_summary(decoded.where(is_summarised()), "processed_at", minutes)
-    streams.upsert(summary, SUMMARY_TABLE, SUMMARY_KEY, SUMMARY_STATE_PARTITIONS)
+    interval = streams.settings.summary_interval
+    streams.upsert(summary, summary_table(minutes), SUMMARY_KEY, SUMMARY_STATE_PARTITIONS, interval)
 
 
-def start_chain(streams: Streams, records: DataFrame) -> None:
+def start_chain(streams: Streams, records: DataFrame, minutes: int = 1) -> None:
     start_decode(streams, records)
     streams.catch_up()
-    start_summary(streams)
+    start_summary(streams, minutes)
 
 
 def verify_chain(warehouse: Warehouse, source: Location) -> DataFrame:
@@ -92,20 +94,25 @@ def stream_decode_append(
     to the table ``frames_unreadable``. Returns the decoded table.
     """
     warehouse = Warehouse(spark, output_dir)
-    run_on_feed(warehouse, data_dir, DECODED_TABLE, start_decode, settings)
+    run_on_feed(warehouse, data_dir, start_decode, settings)
     return warehouse.read(DECODED_TABLE).select(*DECODED_COLUMNS)
 
 
 def stream_summary_upsert(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: StreamSettings = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: StreamSettings = CATCH_UP,
+    window_minutes: int = 1,
 ) -> DataFrame:
     """Decode the record stream and keep a summary per sensor and minute of arrival up to date.
 
-    Each commit upserts the windows that it has changed. Returns the summary table.
+    Each commit upserts the windows that it has changed. Wider windows get a table of their own, such
+    as ``summary_5min``, from the same decoded table. Returns the summary table.
     """
     warehouse = Warehouse(spark, output_dir)
-    run_on_feed(warehouse, data_dir, DECODED_TABLE, start_chain, settings)
-    return warehouse.read(SUMMARY_TABLE)
+    run_on_feed(warehouse, data_dir, partial(start_chain, minutes=window_minutes), settings)
+    return warehouse.read(summary_table(window_minutes))
 
 
 def stream_verification_report(
@@ -118,7 +125,7 @@ def stream_verification_report(
     """
     warehouse = Warehouse(spark, output_dir)
     if catch_up:
-        run_on_feed(warehouse, data_dir, DECODED_TABLE, start_chain, CATCH_UP)
+        run_on_feed(warehouse, data_dir, start_chain, CATCH_UP)
     return verify_chain(warehouse, record_location(spark, data_dir))
 
 
@@ -130,5 +137,5 @@ def stream_progress_metrics(
     Returns one row per stream and commit. Any other streaming job keeps the same log with ``record_progress``.
     """
     warehouse, settings = Warehouse(spark, output_dir), replace(settings, record_progress=True)
-    run_continuously(warehouse, data_dir, DECODED_TABLE, start_chain, settings, _REHEARSAL_BYTES_PER_CORE)
+    run_on_feed(warehouse, data_dir, start_chain, settings)
     return commit_metrics(warehouse).orderBy("stream", "batch_id")

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from fleetframe.functions import decode
 from fleetframe.functions.clock import DAY, MILLISECOND, SECOND
 from fleetframe.functions.layout import MAX_TS_MS, Sensor
-from fleetframe.operators.frames import vehicle_frames
 from fleetframe.sources.files import Location
 from fleetframe.sources.warehouse import Warehouse
 from fleetframe.streaming.runtime import Streams
@@ -27,17 +26,19 @@ def is_early() -> Column:
     return F.expr(f"{_LAG_US} < 0")
 
 
-def is_late(streams: Streams) -> Column:
-    return F.expr(f"{_LAG_US} > {streams.settings.lateness_seconds * SECOND}")
+def is_late(lateness_seconds: int) -> Column:
+    return F.expr(f"{_LAG_US} > {lateness_seconds * SECOND}")
 
 
-def on_time(streams: Streams, frames: DataFrame) -> DataFrame:
-    return frames.where(~is_early() & ~is_late(streams))
+def bare_frames(frames: DataFrame) -> DataFrame:
+    """The columns from which everything else about a valid frame follows."""
+    return frames.select("vin", "ts_ms", "can_id", "record_id", "data", "processed_at")
 
 
 def with_window_watermark(streams: Streams, frames: DataFrame) -> DataFrame:
-    """A watermark that closes a window once the allowed lateness has passed since its end."""
-    return frames.withWatermark("event_time", f"{streams.settings.lateness_seconds} seconds")
+    """Add ``event_time`` with a watermark that closes a window once the allowed lateness has passed since its end."""
+    timed = frames.withColumn("event_time", F.timestamp_millis("ts_ms"))
+    return timed.withWatermark("event_time", f"{streams.settings.lateness_seconds} seconds")
 
 
 def _signal_folder(warehouse: Warehouse, stream: str) -> Location:
@@ -54,31 +55,31 @@ def end_input(warehouse: Warehouse, stream: str) -> None:
         _signal_folder(warehouse, stream).publish_text(_END_SIGNAL, "no more records\n")
 
 
-def with_settling_watermark(streams: Streams, rows: DataFrame, stream: str) -> DataFrame:
-    """Add ``settles_at``, which the watermark passes once no frame of that ``ts_ms`` can come or the input has ended.
+def with_settling_time(rows: DataFrame) -> DataFrame:
+    """Add ``settles_at``, which the watermark passes once no frame of that ``ts_ms`` can come.
 
     It lies a microsecond into the frame's millisecond, because Spark drops rows that lie on the
     watermark, as a frame that uses all of the allowed lateness would.
     """
+    return rows.withColumn("settles_at", F.expr(f"timestamp_micros(ts_ms * {MILLISECOND} + 1)"))
+
+
+def with_settling_watermark(streams: Streams, rows: DataFrame, stream: str) -> DataFrame:
+    """Add ``settles_at`` with a watermark that passes all times once the stream's input has been ended."""
     signals = streams.spark.readStream.text(_signal_folder(streams.warehouse, stream).make_folder().path)
     return (
-        rows.withColumn("settles_at", F.expr(f"timestamp_micros(ts_ms * {MILLISECOND} + 1)"))
+        with_settling_time(rows)
         .unionByName(signals.selectExpr(f"{_END_OF_TIME} AS settles_at"), allowMissingColumns=True)
         .withWatermark("settles_at", f"{streams.settings.lateness_seconds} seconds")
         .where(f"settles_at < {_END_OF_TIME}")
     )
 
 
-def settled_samples(streams: Streams, records: DataFrame, sensor: Sensor, stream: str) -> DataFrame:
-    """One sensor's samples, each released once and only when it can no longer change.
+def settled_samples(frames: DataFrame, sensor: Sensor) -> DataFrame:
+    """One sensor's samples. A stream releases each once, and only when it can no longer change.
 
-    All samples of a micro-batch are later than those of the micro-batches before it.
+    All samples of a micro-batch are thus later than those of the micro-batches before it.
     """
-    frames = on_time(streams, vehicle_frames(records, [sensor])).select("vin", "ts_ms", "record_id", "data")
-    winners = (
-        with_settling_watermark(streams, frames, stream)
-        .groupBy("vin", "settles_at")
-        .agg(F.max_by("data", "record_id").alias("data"))
-    )
+    winners = frames.groupBy("vin", "settles_at").agg(F.max_by("data", "record_id").alias("data"))
     values = decode.sensor_values(sensor)
     return winners.withColumns(values).select("vin", "settles_at", F.unix_millis("settles_at").alias("ts_ms"), *values)

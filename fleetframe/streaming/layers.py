@@ -2,7 +2,7 @@
 
 These streams must recognise a copy, or reopen a minute, however late it comes. In a state store that
 would mean keeping the whole feed for ever. So they hold no state: a micro-batch is compared with the
-partitions of the target table that it touches, and with no others.
+stored rows of just the times that it touches, which an index by hour finds.
 """
 
 from functools import partial
@@ -14,9 +14,10 @@ from fleetframe.functions import decode
 from fleetframe.functions.clock import MINUTE, period_start, utc_date
 from fleetframe.operators.frames import REJECT_REASONS, described, vehicle_frames, with_reject_reason
 from fleetframe.session import run_together
-from fleetframe.sources.tables import MAX_LISTED_DATES, Table
+from fleetframe.sources.tables import COMMIT, Table
 from fleetframe.sources.warehouse import Warehouse
-from fleetframe.streaming.records import follow_records
+from fleetframe.streaming.hourly_index import HourlyIndex
+from fleetframe.streaming.records import run_on_feed
 from fleetframe.streaming.runtime import CATCH_UP, Streams, StreamSettings
 
 LANDED_TABLE = "frames_landed"
@@ -46,46 +47,31 @@ _GOLD_PARTS = {
 }
 
 
-def _stored_near(table: Table, rows: DataFrame, date: str, ordinal: str) -> DataFrame:
-    """The stored rows on the dates of ``rows`` and within their range of the column ``ordinal``.
-
-    That holds integers or whole seconds. Other dates are not listed, and row groups outside the range are not read.
-    """
-    place = F.col(ordinal).cast("bigint")
-    extents = rows.groupBy(F.col(date).cast("string")).agg(F.min(place), F.max(place)).take(MAX_LISTED_DATES + 1)
-    if not extents:
-        return table.read(dates=[])
-    if len(extents) > MAX_LISTED_DATES:
-        return table.read()
-    dates, lows, highs = zip(*extents, strict=True)
-    low, high = (F.lit(bound).cast(rows.schema[ordinal].dataType) for bound in (min(lows), max(highs)))
-    return table.read(dates).where(F.col(ordinal).between(low, high))
-
-
-def _append_unseen(table: Table, rows: DataFrame, batch_id: int, key: list[str], date: str, ordinal: str) -> None:
+def _append_unseen(table: Table, index: HourlyIndex, rows: DataFrame, batch_id: int, key: list[str]) -> None:
     """Append those of the distinct ``rows`` whose key the table does not have yet."""
-    if not table.commits():
+    if batch_id == 0:
         table.commit(rows, batch_id)
         return
     try:
         # An anti join can only broadcast the stored side. The semi join lets a small batch be the one that moves.
-        seen = _stored_near(table, rows.persist(), date, ordinal).join(rows, key, "left_semi")
+        seen = index.earlier_near(rows.persist(), batch_id).join(rows, key, "left_semi")
         table.commit(rows.join(seen, key, "left_anti"), batch_id)
     finally:
         rows.unpersist()
 
 
 def start_landing(streams: Streams, records: DataFrame) -> None:
-    """Store each record id once, with its bytes untouched. Redeliveries are equal rows, so they share a date."""
+    """Store each record id once, with its bytes untouched. Redeliveries are equal rows, so they share a time."""
 
     def landed(rows: DataFrame) -> DataFrame:
         return rows.withColumns({"landed_at": F.current_timestamp(), "arrival_date": utc_date("processed_at")})
 
     records = records.drop("received_at")
     table = streams.warehouse.table(LANDED_TABLE).create(landed(records).schema, partition_by=["arrival_date"])
+    index = HourlyIndex(streams.warehouse, LANDED_TABLE, "processed_at", ["record_id"])
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        _append_unseen(table, landed(batch.distinct()), batch_id, ["record_id"], "arrival_date", "record_id")
+        _append_unseen(table, index, landed(batch.distinct()), batch_id, ["record_id"])
 
     streams.each_commit(records, LANDED_TABLE, land)
 
@@ -118,9 +104,10 @@ def start_silver(streams: Streams) -> None:
     silver = warehouse.table(SILVER_TABLE).create(_silver_rows(bronze).schema, partition_by=["event_date"])
     rejected = warehouse.table(REJECTED_TABLE).create(_rejected_rows(bronze).schema)
     rule_counts = warehouse.table(RULE_TABLE).create(_rule_counts(rejected.read(), 0).schema)
+    index = HourlyIndex(warehouse, SILVER_TABLE, "event_time", _FRAME_KEY)
 
     def keep(batch: DataFrame, batch_id: int) -> None:
-        _append_unseen(silver, _silver_rows(batch), batch_id, _FRAME_KEY, "event_date", "ts_ms")
+        _append_unseen(silver, index, _silver_rows(batch), batch_id, _FRAME_KEY)
 
     def reject(batch: DataFrame, batch_id: int) -> None:
         tally = Observation()
@@ -154,17 +141,21 @@ def start_gold(streams: Streams) -> None:
     stored_frames = streams.warehouse.table(SILVER_TABLE).follow(**streams.read_options)
     silver = stored_frames.select("event_date", "vin", "event_time", "speed_kmh", "rpm", "fuel_pct", "battery_v")
     gold = streams.warehouse.table(GOLD_TABLE).create(_gold_rows(_gold_parts(silver)).schema, GOLD_KEY, ["event_date"])
+    index = HourlyIndex(streams.warehouse, GOLD_TABLE, "window_start", _gold_parts(silver).columns)
 
     def accumulate(batch: DataFrame, batch_id: int) -> None:
+        if gold.has_seen(batch_id):
+            return
         parts = new = _gold_parts(batch)
         try:
-            if gold.commits():
-                stored = _stored_near(gold, new.persist(), "event_date", "window_start")
-                parts = new.unionByName(stored.join(new, list(GOLD_KEY), "left_semi").select(*new.columns))
+            if batch_id:
+                versions = index.earlier_near(new.persist(), batch_id).join(new, list(GOLD_KEY), "left_semi")
+                latest = (F.max_by(name, COMMIT).alias(name) for name in _GOLD_PARTS)
+                parts = new.unionByName(versions.groupBy("event_date", *GOLD_KEY).agg(*latest))
             gold.commit(_gold_rows(parts), batch_id)
         finally:
             new.unpersist()
-        streams.compact_if_due(gold)
+        streams.compact_if_due(gold, batch_id)
 
     streams.each_commit(silver, GOLD_TABLE, accumulate)
 
@@ -186,9 +177,9 @@ def stream_land_raw(
 
     A record that is delivered again is recognised by its id. Returns the landed records, payloads as hex text.
     """
-    with Streams(Warehouse(spark, output_dir), settings) as streams:
-        start_landing(streams, follow_records(streams, data_dir))
-    landed = streams.warehouse.read(LANDED_TABLE)
+    warehouse = Warehouse(spark, output_dir)
+    run_on_feed(warehouse, data_dir, start_landing, settings)
+    landed = warehouse.read(LANDED_TABLE)
     return landed.select("record_id", "vin", decode.payload_hex().alias("payload_hex"), "processed_at", "landed_at")
 
 
@@ -202,8 +193,7 @@ def stream_bronze_silver_gold(
     ``silver_rules``. Returns gold, in which no frame is ever too late for its minute.
     """
     warehouse = Warehouse(spark, output_dir)
-    with Streams(warehouse, settings) as streams:
-        start_layers(streams, follow_records(streams, data_dir))
+    run_on_feed(warehouse, data_dir, start_layers, settings)
     totals = (F.sum(name).alias(name) for name in ("passed", "failed"))
     warehouse.deliver(silver_rules=warehouse.read(RULE_TABLE).groupBy("rule").agg(*totals))
     return warehouse.read(GOLD_TABLE).select(*GOLD_KEY, *GOLD_MEASURES)

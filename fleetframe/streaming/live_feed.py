@@ -1,21 +1,25 @@
 """The fast path: decoded frames handed to consumers that cannot wait for the analytic tables."""
 
+import json
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetframe.functions.layout import ACCEL, BATTERY, FUEL, GPS, RPM, SIGNAL_NAMES, SPEED
 from fleetframe.functions.numbers import percent
 from fleetframe.operators.frames import valid_frames
+from fleetframe.operators.lookup import look_up
+from fleetframe.sources.files import Location
+from fleetframe.sources.tables import COMMIT
 from fleetframe.sources.warehouse import Warehouse
-from fleetframe.streaming.replay import run_continuously
+from fleetframe.streaming.records import run_on_feed
 from fleetframe.streaming.runtime import CATCH_UP, Streams, StreamSettings
 
 FEED_TABLE = "live_feed"
 LATENCY_BUDGET_MS = 1_000
 CONSUMERS = {"assistance": (SPEED, ACCEL, GPS), "alarms": (RPM, FUEL, BATTERY)}
 
-_REHEARSAL_BYTES_PER_CORE = 512 * 1024  # some 50,000 records, which a core decodes well within the budget
-
 
 def routed_frames(records: DataFrame) -> DataFrame:
     """The valid frames with their values and the ``consumer`` that needs them."""
@@ -32,9 +36,34 @@ def routed_frames(records: DataFrame) -> DataFrame:
     )
 
 
+def _receipts(warehouse: Warehouse) -> Location:
+    return (warehouse.root / "receipts" / FEED_TABLE).make_folder()
+
+
 def start_live_feed(streams: Streams, records: DataFrame) -> None:
-    """Route valid frames to one folder per consumer. With no state and no shuffle, a commit is a single stage."""
-    streams.append(routed_frames(records), FEED_TABLE, partition_by=["consumer"])
+    """Route valid frames to one folder per consumer. With no state and no shuffle, a commit is a single stage.
+
+    The clock is read once consumers can see the commit, so a failure in between can only overstate its latency.
+    """
+    frames, receipts = routed_frames(records), _receipts(streams.warehouse)
+    table = streams.warehouse.table(FEED_TABLE).create(frames.schema, partition_by=["consumer"])
+
+    def hand_over(batch: DataFrame, batch_id: int) -> None:
+        table.commit(batch, batch_id)
+        receipt = json.dumps({COMMIT: batch_id, "handed_ms": time.time_ns() // 1_000_000})
+        if not (receipts / f"{batch_id}.json").exists():
+            receipts.publish_text(f"{batch_id}.json", receipt)
+
+    streams.each_commit(frames, FEED_TABLE, hand_over)
+
+
+def handed_frames(warehouse: Warehouse) -> DataFrame:
+    """What the consumers have got, with ``handed_at`` and ``latency_ms``. It can be read while the feed is running."""
+    receipts = warehouse.spark.read.schema(f"{COMMIT} bigint, handed_ms bigint").json(_receipts(warehouse).path)
+    timing = {
+        "handed_at": F.timestamp_millis("handed_ms"), "latency_ms": F.expr("handed_ms - unix_millis(received_at)")
+    }
+    return look_up(warehouse.table(FEED_TABLE).history(), receipts, COMMIT).withColumns(timing).drop(*receipts.columns)
 
 
 def stream_low_latency_feed(
@@ -43,16 +72,12 @@ def stream_low_latency_feed(
     """Hand each valid frame to the assistance or alarm consumer as soon as it is received.
 
     Run it live with a commit interval of "0 seconds". Returns what the consumers got; ``latency_ms``
-    runs from a record's receipt to the writing of its consumer's file. The report ``feed_latency``
-    shows how often that stayed within a second.
+    runs from a record's receipt to the commit that shows it to its consumer, so for stored records it
+    includes their time in storage. The report ``feed_latency`` shows how often it stayed within a second.
     """
     warehouse = Warehouse(spark, output_dir)
-    run_continuously(warehouse, data_dir, FEED_TABLE, start_live_feed, settings, _REHEARSAL_BYTES_PER_CORE)
-    handed = warehouse.read(FEED_TABLE).selectExpr(
-        "*",
-        "_metadata.file_modification_time AS handed_at",
-        "unix_millis(handed_at) - unix_millis(received_at) AS latency_ms",
-    )
+    run_on_feed(warehouse, data_dir, start_live_feed, settings)
+    handed = handed_frames(warehouse)
     latency = handed.groupBy("consumer").agg(
         F.count("*").alias("frames"),
         percent(f"count_if(latency_ms <= {LATENCY_BUDGET_MS})", "count(*)").alias("within_budget_pct"),

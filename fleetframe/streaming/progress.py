@@ -1,18 +1,16 @@
 """A lasting record of what Spark reports about each commit of a stream. ``record_progress`` switches it on."""
 
-import logging
 import threading
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from fleetframe.sources.files import Location
 from fleetframe.sources.warehouse import Warehouse
 
-_FLUSH_TIMEOUT_SECONDS = 60
-
 # The parts of Spark's progress report that are read back.
 _PROGRESS_SCHEMA = """
     name string, batchId bigint, timestamp timestamp, numInputRows bigint,
@@ -21,8 +19,6 @@ _PROGRESS_SCHEMA = """
     observedMetrics map<string, map<string, bigint>>
 """
 
-logger = logging.getLogger(__name__)
-
 
 def query_name(warehouse: Warehouse, stream: str) -> str:
     """A name that is unique in the session and says which warehouse a progress report belongs to."""
@@ -48,29 +44,30 @@ class ProgressLog(StreamingQueryListener):
     def __init__(self, warehouse: Warehouse):
         self._warehouse = warehouse
         self._folder = _log_folder(warehouse)
-        self._ended_runs: set[str] = set()
-        self._changed = threading.Condition()
+        self._storing = threading.Lock()
 
     def onQueryStarted(self, event) -> None:
         """A start has no figures to store."""
 
     def onQueryProgress(self, event) -> None:
-        progress = event.progress
-        stream = (progress.name or "").partition("@")[0]
-        if progress.name == query_name(self._warehouse, stream) and "addBatch" in progress.durationMs:
-            self._folder.publish_text(f"{stream}-{progress.batchId}.json", progress.json)
+        self._store(event.progress)
 
     def onQueryTerminated(self, event) -> None:
-        with self._changed:
-            self._ended_runs.add(str(event.runId))
-            self._changed.notify_all()
-
-    def wait_for(self, stopped: Iterable[StreamingQuery]) -> None:
-        """Events come on another thread and in order, so a run's end means that all its reports are stored."""
-        runs = {query.runId for query in stopped}
-        with self._changed:
-            if not self._changed.wait_for(lambda: runs <= self._ended_runs, _FLUSH_TIMEOUT_SECONDS):
-                logger.warning("the last progress reports may be missing from %s", self._folder.path)
+        """Nor has an end."""
+
+    def complete(self, stopped: Iterable[StreamingQuery]) -> None:
+        """Events may be late or lost, so take the last reports from the queries themselves."""
+        for query in stopped:
+            for progress in query.recentProgress:
+                self._store(progress)
+
+    def _store(self, progress: StreamingQueryProgress) -> None:
+        stream = (progress.name or "").partition("@")[0]
+        if progress.name == query_name(self._warehouse, stream) and "addBatch" in progress.durationMs:
+            name = f"{stream}-{progress.batchId}.json"
+            with self._storing:
+                if not (self._folder / name).exists():
+                    self._folder.publish_text(name, progress.json)
 
 
 def progress_reports(warehouse: Warehouse) -> DataFrame:

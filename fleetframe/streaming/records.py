@@ -4,13 +4,19 @@
 available to this job, which is much later in a backfill; latency is measured from there.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetframe.sources.catalog import FILE_FORMATS
 from fleetframe.sources.files import Location
 from fleetframe.sources.inputs import SCHEMAS, record_location
 from fleetframe.sources.tables import MissingTableError
-from fleetframe.streaming.runtime import Streams
+from fleetframe.sources.warehouse import Warehouse
+from fleetframe.streaming.runtime import Streams, StreamSettings
+
+_FROM_EARLIEST = {"startingOffsets": "earliest"}  # as Spark's Kafka connector spells it
 
 
 def existing_source(location: Location) -> Location:
@@ -19,19 +25,38 @@ def existing_source(location: Location) -> Location:
     return location
 
 
-def follow_files(location: Location, **options: str) -> DataFrame:
-    """The records in a folder of Parquet files, or in a single one: those already there, then new ones."""
+def follow_files(
+    location: Location, schema: str = SCHEMAS["can_frames"], file_format: str = "parquet", **options: str
+) -> DataFrame:
+    """The rows in a folder of files, or in a single one: those already there, then new ones."""
     path = existing_source(location).path
     if location.is_file():
         # The file source takes folders and patterns only, so a single file is named by a pattern.
         path = f"{path[:-1]}[{path[-1]}]"
-    reader = location.spark.readStream.schema(SCHEMAS["can_frames"]).options(recursiveFileLookup="true", **options)
-    return reader.parquet(path).selectExpr("*", "_metadata.file_modification_time AS received_at")
+    reader = location.spark.readStream.format(file_format).schema(schema).options(recursiveFileLookup="true", **options)
+    return reader.load(path).selectExpr("*", "_metadata.file_modification_time AS received_at")
+
+
+def follow_records(streams: Streams, data_dir: str, at_once: bool = False) -> DataFrame:
+    """The records of the source that the settings name: a message bus, or the files of a data folder or warehouse.
+
+    Files are read from the earliest, in micro-batches of bounded size unless all new ones are wanted ``at_once``.
+    """
+    source_format = streams.settings.source_format
+    options = dict(each.split("=", 1) for each in streams.settings.source_options)
+    if source_format not in FILE_FORMATS:
+        messages = streams.spark.readStream.format(source_format).options(**(_FROM_EARLIEST | options)).load()
+        return from_messages(messages, *map(F.expr, streams.settings.source_columns))
+    location, limits = record_location(streams.spark, data_dir, source_format), {} if at_once else streams.read_options
+    return follow_files(location, file_format=source_format, **(limits | options))
 
 
-def follow_records(streams: Streams, data_dir: str) -> DataFrame:
-    """The records of a data folder or warehouse, from the earliest, in micro-batches of bounded size."""
-    return follow_files(record_location(streams.spark, data_dir), **streams.read_options)
+def run_on_feed(
+    warehouse: Warehouse, data_dir: str, start: Callable[[Streams, DataFrame], None], settings: StreamSettings
+) -> None:
+    """Run a job that can take its records in any order."""
+    with Streams(warehouse, settings) as streams:
+        start(streams, follow_records(streams, data_dir))
 
 
 def from_messages(

@@ -1,14 +1,18 @@
 """Starting streaming queries against a warehouse: triggers, checkpoints, state settings and sinks."""
 
+import re
 from collections.abc import Callable, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from fleetframe.session import FILE_SETTINGS, Setting, left_open, session_settings, shuffle_partitions
 from fleetframe.sources.files import Location
+from fleetframe.sources.scratch import materialise
 from fleetframe.sources.tables import Table
 from fleetframe.sources.warehouse import Warehouse
 from fleetframe.streaming.progress import ProgressLog, query_name
@@ -17,6 +21,7 @@ BYTES_PER_CORE = 128 * 1024 * 1024
 
 _WATCH_SECONDS = 1
 _STREAMING = "org.apache.spark.sql.execution.streaming"
+_STATE_STORE = {"spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider"}
 
 
 class CannotResumeError(RuntimeError):
@@ -28,19 +33,31 @@ class StreamSettings:
     """How a streaming job runs. Only ``lateness_seconds`` changes results.
 
     commit_interval: for instance "10 seconds"; without it the job takes what has arrived and stops.
-    files_in_order: the record files were written in arrival order, as a live feed writes them, so
-        event-time jobs can follow them directly and stay open for more. Implied by commit_interval.
+    summary_commit_interval: that of the summary table in a live job; by default twice commit_interval.
+    source_format: a file format of can_frames.<format> in the data folder, or a connector such as kafka.
+    source_options: NAME=VALUE for that reader, such as a bus's address, topic and starting position.
+    source_columns: SQL over a connector's columns for record id, vin, payload and, optionally, arrival.
+    sink_format: the file format of new append-only tables.
+    files_in_order: the records come in arrival order, as a live feed writes them, so that event-time
+        jobs need not sort all new ones at once.
     lateness_seconds: how long after its own time a frame may arrive and still count in event-time jobs.
+    end_input: have an event-time job store all that it holds back, and refuse any later records.
     max_bytes_per_commit: input per micro-batch; by default 128 MB per core.
     state_partitions: fixed at a stream's first start; by default the session's
         spark.sql.shuffle.partitions where that is set, else one per core.
-    compact_every: commits after which an upserted table is folded into one.
+    compact_every: commits after which an upserted table is folded into one, if it has doubled in size.
     record_progress: store rates, latency and exact state size of every commit in the warehouse.
     """
 
     commit_interval: str | None = None
+    summary_commit_interval: str | None = None
+    source_format: str = "parquet"
+    source_options: tuple[str, ...] = ()
+    source_columns: tuple[str, ...] = ("shiftleft(offset, 16) | partition", "key", "value", "timestamp")
+    sink_format: str = "parquet"
     files_in_order: bool = False
     lateness_seconds: int = 600
+    end_input: bool = False
     max_bytes_per_commit: int | None = None
     state_partitions: int | None = None
     compact_every: int = 100
@@ -50,8 +67,15 @@ class StreamSettings:
     def is_live(self) -> bool:
         return self.commit_interval is not None
 
-    def commit_bytes(self, spark: SparkSession, per_core: int = BYTES_PER_CORE) -> int:
-        return self.max_bytes_per_commit or per_core * spark.sparkContext.defaultParallelism
+    @property
+    def summary_interval(self) -> str | None:
+        if not self.is_live:
+            return None
+        doubled = re.sub(r"[\d.]+", lambda number: str(2 * Decimal(number[0])), self.commit_interval)
+        return self.summary_commit_interval or doubled
+
+    def commit_bytes(self, spark: SparkSession) -> int:
+        return self.max_bytes_per_commit or BYTES_PER_CORE * spark.sparkContext.defaultParallelism
 
 
 CATCH_UP = StreamSettings()
@@ -62,6 +86,21 @@ def run_unwritten(batch: DataFrame) -> None:
     batch.write.format("noop").mode("append").save()
 
 
+def read_state(warehouse: Warehouse, name: str) -> DataFrame | None:
+    """A copy of what a stream's last aggregation holds, in numbered columns; None before its first commit."""
+    spark, checkpoint = warehouse.spark, warehouse.checkpoint(name)
+    if not (checkpoint / "commits").names():
+        return None
+    with session_settings(spark, left_open(spark, _STATE_STORE)):
+        state = spark.read.format("statestore").load(checkpoint.path)
+        # Spark names these columns after their functions, so names may repeat.
+        types = (
+            f"_{number}: {column.dataType.simpleString()}"
+            for number, column in enumerate(state.schema["value"].dataType)
+        )
+        return materialise(state.select(F.inline(F.array(F.col("value").cast(f"struct<{', '.join(types)}>")))), "state")
+
+
 class Streams:
     """The queries of one job. Leaving the ``with`` block waits for them; if one fails, all are stopped.
 
@@ -83,7 +122,7 @@ class Streams:
             progress = ProgressLog(self.warehouse)
             self.spark.streams.addListener(progress)
             self._at_exit.callback(self.spark.streams.removeListener, progress)
-            self._at_exit.callback(progress.wait_for, self.queries)
+            self._at_exit.callback(progress.complete, self.queries)
         self._at_exit.callback(self.stop)
         return self
 
@@ -121,48 +160,68 @@ class Streams:
 
         A query whose state does not grow with the fleet names the few ``state_partitions`` that it needs.
         """
-        sink = self.warehouse.sink(name).create(rows.schema, partition_by)
-        writer = rows.writeStream.format("parquet").option("path", sink.location.path)
-        self._start(writer.partitionBy(*partition_by) if partition_by else writer, name, state_partitions)
+        sink = self.warehouse.sink(name).create(rows.schema, partition_by, self.settings.sink_format)
+        writer = rows.writeStream.format(sink.layout().file_format).option("path", sink.location.path)
+        self.start(writer.partitionBy(*partition_by) if partition_by else writer, name, state_partitions)
+
+    def upsert(
+        self,
+        rows: DataFrame,
+        name: str,
+        key: Sequence[str] = (),
+        state_partitions: int | None = None,
+        interval: str | None = None,
+    ) -> None:
+        """Upsert an aggregation's changed rows into the table ``name`` at each commit; a replay changes nothing.
 
-    def upsert(self, rows: DataFrame, name: str, key: Sequence[str], state_partitions: int | None = None) -> None:
-        """Upsert an aggregation's changed rows into the table ``name`` at each commit; a replay changes nothing."""
+        An aggregation that gives each row only once needs no ``key``, which spares readers the merge.
+        """
         table = self.warehouse.table(name).create(rows.schema, key)
 
         def write(changed: DataFrame, batch_id: int) -> None:
             if not table.commit(changed, batch_id):
                 run_unwritten(changed)
-            self.compact_if_due(table)
+            if key:
+                self.compact_if_due(table, batch_id)
 
-        self._start(rows.writeStream.outputMode("update").foreachBatch(write), name, state_partitions)
+        self.start(rows.writeStream.outputMode("update").foreachBatch(write), name, state_partitions, interval)
 
     def each_commit(self, rows: DataFrame, name: str, handle: Callable[[DataFrame, int], None]) -> None:
         """Call ``handle`` with every micro-batch and its id. After a failure it is called again with the same two."""
-        self._start(rows.writeStream.foreachBatch(handle), name)
+        self.start(rows.writeStream.foreachBatch(handle), name)
 
-    def compact_if_due(self, table: Table) -> None:
-        if len(table.commits()) > self.settings.compact_every:
+    def compact_if_due(self, table: Table, batch_id: int, every: int | None = None) -> None:
+        """Waiting until a table has doubled keeps all rewriting in proportion to what the commits have written."""
+        if batch_id and batch_id % (every or self.settings.compact_every) == 0 and table.has_doubled():
             table.compact()
 
     def _checkpoint(self, name: str) -> Location:
         """A new checkpoint counts batches from 0 again, and a filled table would ignore those as replays."""
         checkpoint, table, sink = self.warehouse.checkpoint(name), self.warehouse.table(name), self.warehouse.sink(name)
-        if not checkpoint.exists() and (table.has_seen(0) or sink.has_commits()):
+        if not checkpoint.exists() and (max(table.commits(), default=-1) >= 0 or sink.has_commits()):
             raise CannotResumeError(f"{table.location.path} has lost its checkpoint; use another warehouse")
         return checkpoint
 
-    def _start(self, writer: DataStreamWriter, name: str, state_partitions: int | None = None) -> None:
-        checkpoint = self._checkpoint(name)
-        trigger = {"processingTime": self.settings.commit_interval} if self.settings.is_live else {"availableNow": True}
+    def start(
+        self,
+        writer: DataStreamWriter,
+        name: str,
+        state_partitions: int | None = None,
+        interval: str | None = None,
+        to_table: str | None = None,
+    ) -> None:
+        """Start a query with the checkpoint ``name``. A live one may have a commit ``interval`` of its own."""
+        checkpoint, interval = self._checkpoint(name), interval or self.settings.commit_interval
+        writer = writer.trigger(processingTime=interval) if self.settings.is_live else writer.trigger(availableNow=True)
         writer = writer.queryName(query_name(self.warehouse, name)).option("checkpointLocation", checkpoint.path)
         # A query copies these settings when it starts, so they need not outlast this call.
         with session_settings(self.spark, self._query_settings(checkpoint.is_posix(), state_partitions)):
-            self.queries.append(writer.trigger(**trigger).start())
+            self.queries.append(writer.toTable(to_table) if to_table else writer.start())
 
     def _query_settings(self, on_posix: bool, state_partitions: int | None) -> dict[str, Setting]:
         """Defaults for what the session leaves open, and what the stream's own settings decide."""
         defaults = {
-            "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
+            **_STATE_STORE,
             "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": self.settings.is_live,
             "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": self.settings.record_progress,
             # Sessions are merged before the shuffle, so a busy vehicle's samples never meet in one task.

@@ -1,43 +1,49 @@
 """Live views of whole vehicles: complete six-sensor rows, and each vehicle's last known values."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetframe.functions.layout import SENSORS, SIGNAL_NAMES
 from fleetframe.operators import align
 from fleetframe.operators.frames import vehicle_frames
 from fleetframe.sources.warehouse import Warehouse
-from fleetframe.streaming.event_time import is_early, on_time, with_settling_watermark
-from fleetframe.streaming.records import follow_records
-from fleetframe.streaming.replay import run_in_arrival_order
+from fleetframe.streaming.arrivals import EventTimeJob, run_in_arrival_order
+from fleetframe.streaming.event_time import bare_frames, is_early, with_settling_watermark
+from fleetframe.streaming.records import run_on_feed
 from fleetframe.streaming.runtime import CATCH_UP, Streams, StreamSettings
 
 ALIGNED_TABLE = "frames_wide_live"
 STATE_TABLE = "vehicle_state"
 
+# Arrival and then record id as one number. Unlike a struct, that can be aggregated without sorting.
+_ARRIVAL_ORDER = f"CAST(unix_micros(processed_at) AS DECIMAL(18, 0)) * {1 << 64} + record_id"
 
-def start_alignment(streams: Streams, records: DataFrame) -> None:
-    """Gather each sensor's first frame per vehicle and time.
 
-    Once that time is settled, its state is freed, and the row is appended if all six sensors have come.
+def _start_alignment(streams: Streams, frames: DataFrame) -> None:
+    """Gather each sensor's first frame per vehicle and time, and append the row in the commit that brings the sixth.
+
+    The state notes in which commit each sensor was first seen, so a resend adds no second row. It is freed, complete
+    or not, once its time is settled.
     """
-    frames = on_time(streams, vehicle_frames(records)).select(
-        "vin", "ts_ms", "can_id", "processed_at", "record_id", "data"
-    )
-    arrival = "struct(processed_at, record_id, data)"
-    firsts = (
-        with_settling_watermark(streams, frames, ALIGNED_TABLE)
-        .groupBy("settles_at", "vin")
-        .agg(*(F.min(align.of_sensor(sensor, arrival)).alias(f"first_{sensor.name}") for sensor in SENSORS))
-        .withColumns({sensor.data_column: F.col(f"first_{sensor.name}.data") for sensor in SENSORS})
+
+    def when_all_had_come(time: str) -> Column:
+        return F.greatest(*(F.min(align.of_sensor(sensor, time)) for sensor in SENSORS))
+
+    stamped = frames.withColumns({"arrival_order": F.expr(_ARRIVAL_ORDER), "commit_time": F.current_timestamp()})
+    moments = with_settling_watermark(streams, stamped, ALIGNED_TABLE).groupBy("settles_at", "vin")
+    firsts = moments.agg(
+        *(F.min_by("data", align.of_sensor(sensor, "arrival_order")).alias(sensor.data_column) for sensor in SENSORS),
+        when_all_had_come("processed_at").alias("completed_at"),
+        when_all_had_come("commit_time").alias("completed_in"),
     )
-    complete = firsts.where(align.sensors_present() == len(SENSORS)).select(
-        "vin",
-        F.unix_millis("settles_at").alias("ts_ms"),
-        *align.wide_values(),
-        F.greatest(*(f"first_{sensor.name}.processed_at" for sensor in SENSORS)).alias("completed_at"),
+    completed = firsts.where(
+        (align.sensors_present() == len(SENSORS)) & (F.col("completed_in") == F.current_timestamp())
     )
-    streams.append(complete, ALIGNED_TABLE)
+    wide = completed.select("vin", F.unix_millis("settles_at").alias("ts_ms"), *align.wide_values(), "completed_at")
+    streams.upsert(wide, ALIGNED_TABLE)
+
+
+ALIGNMENT = EventTimeJob(ALIGNED_TABLE, vehicle_frames, bare_frames, _start_alignment)
 
 
 def stream_align_sensors(
@@ -45,10 +51,10 @@ def stream_align_sensors(
 ) -> DataFrame:
     """Assemble wide rows on the stream, for each vehicle and time at which all six sensors arrive on time.
 
-    Of a sensor's differing frames the first to arrive counts. ``completed_at`` is when the last sensor came.
+    Of a sensor's differing frames the first to arrive counts, so a row is written as soon as its last
+    sensor has come. ``completed_at`` is when that was.
     """
-    warehouse = Warehouse(spark, output_dir)
-    return run_in_arrival_order(warehouse, data_dir, ALIGNED_TABLE, SENSORS, start_alignment, settings)
+    return run_in_arrival_order(Warehouse(spark, output_dir), data_dir, ALIGNMENT, settings)
 
 
 def start_vehicle_state(streams: Streams, records: DataFrame) -> None:
@@ -76,6 +82,6 @@ def stream_vehicle_state(
     A late older frame never replaces a newer one. Frames from clocks that run ahead are ignored, as
     they would hide every honest frame after them.
     """
-    with Streams(Warehouse(spark, output_dir), settings) as streams:
-        start_vehicle_state(streams, follow_records(streams, data_dir))
-    return streams.warehouse.read(STATE_TABLE)
+    warehouse = Warehouse(spark, output_dir)
+    run_on_feed(warehouse, data_dir, start_vehicle_state, settings)
+    return warehouse.read(STATE_TABLE)

@@ -1,39 +1,55 @@
 """Event-time windows on the stream: closed minutes, a sliding fleet view, and trips as sessions."""
 
-from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetframe.functions.clock import MINUTE, period_start
 from fleetframe.functions.layout import SPEED
 from fleetframe.operators.frames import readable_frames, vehicle_frames
-from fleetframe.operators.lookup import look_up
 from fleetframe.operators.readings import SPEED_LIMIT_KMH, TRIP_GAP
 from fleetframe.operators.summary import SUMMARY_SENSORS, SUMMARY_SIGNALS, SUMMARY_STATE_PARTITIONS, window_summary
 from fleetframe.sources.inputs import read_input
 from fleetframe.sources.warehouse import Warehouse
-from fleetframe.streaming.event_time import is_early, is_late, on_time, settled_samples, with_window_watermark
-from fleetframe.streaming.progress import progress_reports
-from fleetframe.streaming.replay import run_in_arrival_order
-from fleetframe.streaming.runtime import CATCH_UP, Streams, StreamSettings
+from fleetframe.streaming.arrivals import ArrivalLog, EventTimeJob, run_in_arrival_order
+from fleetframe.streaming.event_time import (
+    bare_frames,
+    settled_samples,
+    with_settling_time,
+    with_settling_watermark,
+    with_window_watermark,
+)
+from fleetframe.streaming.runtime import CATCH_UP, Streams, StreamSettings, read_state
 
 CLOSED_TABLE = "minute_summary_closed"
 FLEET_SPEED_TABLE = "fleet_speed"
 TRIP_TABLE = "trips_live"
 
+# What describes part of a trip: its value for one sample, and how two parts merge.
+_TRIP_PARTS = {
+    "start_ms": ("ts_ms", F.min),
+    "ts_ms": ("ts_ms", F.max),
+    "samples": ("1L", F.sum),
+    "speed_sum": ("speed_kmh", F.sum),
+    "max_speed_kmh": ("speed_kmh", F.max),
+}
 
-def start_closed_windows(streams: Streams, records: DataFrame) -> None:
+
+def _start_closed_windows(streams: Streams, frames: DataFrame) -> None:
     """Append each event-time minute once the watermark has passed it, which also frees its state."""
-    frames = (
-        readable_frames(records, SUMMARY_SENSORS)
-        .select("event_time", "processed_at", "sensor_type", *SUMMARY_SIGNALS)
-        .observe("left_out", F.count_if(is_late(streams)).alias("late"), F.count_if(is_early()).alias("early"))
-    )
-    summary = window_summary(with_window_watermark(streams, on_time(streams, frames)), "event_time")
+    summary = window_summary(with_window_watermark(streams, frames), "event_time")
     streams.append(summary, CLOSED_TABLE, state_partitions=SUMMARY_STATE_PARTITIONS)
 
 
+CLOSED_WINDOWS = EventTimeJob(
+    CLOSED_TABLE,
+    frames=partial(readable_frames, sensors=SUMMARY_SENSORS),
+    condense=lambda frames: frames.select("ts_ms", "processed_at", "sensor_type", *SUMMARY_SIGNALS),
+    start=_start_closed_windows,
+)
+
+
 def stream_closed_windows(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: StreamSettings = CATCH_UP
 ) -> DataFrame:
@@ -42,26 +58,35 @@ def stream_closed_windows(
     Frames that came later than that, or before their own time, are counted in the report
     ``frames_left_out``. Returns the closed windows; the newest ones are still open and have no row.
     """
-    warehouse, settings = Warehouse(spark, output_dir), replace(settings, record_progress=True)
-    closed = run_in_arrival_order(warehouse, data_dir, CLOSED_TABLE, SUMMARY_SENSORS, start_closed_windows, settings)
-    commits = progress_reports(warehouse).where(F.col("stream") == CLOSED_TABLE)
-    totals = (f"coalesce(sum(observedMetrics.left_out.{kind}), 0) AS {kind}_frames" for kind in ("late", "early"))
-    warehouse.deliver(frames_left_out=commits.selectExpr(*totals))
+    warehouse = Warehouse(spark, output_dir)
+    closed = run_in_arrival_order(warehouse, data_dir, CLOSED_WINDOWS, settings)
+    warehouse.deliver(frames_left_out=ArrivalLog(warehouse, CLOSED_WINDOWS, settings).left_out())
     return closed
 
 
-def start_fleet_speed(streams: Streams, records: DataFrame, vehicles: DataFrame) -> None:
+def _vehicle_minutes(frames: DataFrame, vehicles: DataFrame) -> DataFrame:
+    """Speed totals per vehicle and minute, with the fleet. No vehicle has many of these, so a plain join will do."""
+    minutes = frames.groupBy("vin", period_start("event_time", MINUTE).alias("minute")).agg(
+        F.max("ts_ms").alias("ts_ms"),
+        F.max("processed_at").alias("processed_at"),
+        F.count("*").alias("frames"),
+        F.count_if(F.col("speed_kmh") > SPEED_LIMIT_KMH).alias("speeding"),
+        F.sum("speed_kmh").alias("speed_sum"),
+        F.max("speed_kmh").alias("top_speed"),
+    )
+    return minutes.join(vehicles.where("fleet_id IS NOT NULL").select("vin", "fleet_id"), "vin").drop("vin", "minute")
+
+
+def _start_fleet_speed(streams: Streams, minutes: DataFrame) -> None:
     """Upsert each fleet's speed over five-minute windows that start every minute."""
-    register = vehicles.where("fleet_id IS NOT NULL").select("vin", "fleet_id")
-    speeds = on_time(streams, vehicle_frames(records, [SPEED])).select("vin", "event_time", "speed_kmh")
     measures = {
-        "frame_count": "count(*)",
-        "speeding_frames": f"count_if(speed_kmh > {SPEED_LIMIT_KMH})",
-        "avg_speed_kmh": "avg(speed_kmh)",
-        "max_speed_kmh": "max(speed_kmh)",
+        "frame_count": "sum(frames)",
+        "speeding_frames": "sum(speeding)",
+        "avg_speed_kmh": "sum(speed_sum) / sum(frames)",
+        "max_speed_kmh": "max(top_speed)",
     }
     windows = (
-        with_window_watermark(streams, look_up(speeds, register, "vin"))
+        with_window_watermark(streams, minutes)
         .groupBy("fleet_id", F.window("event_time", "5 minutes", "1 minute"))
         .agg(*(F.expr(aggregate).alias(name) for name, aggregate in measures.items()))
         .selectExpr("fleet_id", "window.start AS window_start", "window.end AS window_end", *measures)
@@ -76,24 +101,44 @@ def stream_fleet_sliding_speed(
 
     Returns one row per fleet and sliding window with its frames, those above 120 km/h, and mean and top speed.
     """
-    start = partial(start_fleet_speed, vehicles=read_input(spark, data_dir, "vehicles"))
-    return run_in_arrival_order(Warehouse(spark, output_dir), data_dir, FLEET_SPEED_TABLE, [SPEED], start, settings)
+    condense = partial(_vehicle_minutes, vehicles=read_input(spark, data_dir, "vehicles"))
+    job = EventTimeJob(FLEET_SPEED_TABLE, partial(vehicle_frames, sensors=[SPEED]), condense, _start_fleet_speed)
+    return run_in_arrival_order(Warehouse(spark, output_dir), data_dir, job, settings)
 
 
-def start_trip_sessions(streams: Streams, records: DataFrame) -> None:
-    """Append each trip once no late frame can extend it or bridge it to another, so that none is ever superseded."""
-    trips = (
-        settled_samples(streams, records, SPEED, TRIP_TABLE)
-        .groupBy("vin", F.session_window("settles_at", f"{TRIP_GAP} microseconds"))
-        .agg(
-            F.timestamp_millis(F.min("ts_ms")).alias("start_time"),
-            F.timestamp_millis(F.max("ts_ms")).alias("end_time"),
-            F.count("*").alias("samples"),
-            F.avg("speed_kmh").alias("avg_speed_kmh"),
-            F.max("speed_kmh").alias("max_speed_kmh"),
-        )
+def _trip_parts(frames: DataFrame) -> DataFrame:
+    of_sample = (f"{value} AS {name}" for name, (value, _) in _TRIP_PARTS.items())
+    return settled_samples(frames, SPEED).selectExpr("vin", "settles_at", *of_sample)
+
+
+def _trips(parts: DataFrame) -> DataFrame:
+    sessions = parts.groupBy("vin", F.session_window("settles_at", f"{TRIP_GAP} microseconds"))
+    return sessions.agg(*(merge(name).alias(name) for name, (_, merge) in _TRIP_PARTS.items())).selectExpr(
+        "vin",
+        "timestamp_millis(start_ms) AS start_time",
+        "timestamp_millis(ts_ms) AS end_time",
+        "samples",
+        "speed_sum / samples AS avg_speed_kmh",
+        "max_speed_kmh",
     )
-    streams.append(trips.drop("session_window"), TRIP_TABLE)
+
+
+def _start_trip_sessions(streams: Streams, frames: DataFrame) -> None:
+    """Append each trip once no late frame can extend it or bridge it to another, so that none is ever superseded."""
+    streams.append(_trips(_trip_parts(with_settling_watermark(streams, frames, TRIP_TABLE))), TRIP_TABLE)
+
+
+def _read_with_open_trips(warehouse: Warehouse, unsettled: DataFrame) -> DataFrame:
+    """A session that the stream still holds acts as one heavier sample at its end."""
+    parts = _trip_parts(with_settling_time(unsettled))
+    if (state := read_state(warehouse, TRIP_TABLE)) is not None:
+        parts = parts.unionByName(with_settling_time(state.toDF("vin", "session", *_TRIP_PARTS).drop("session")))
+    return warehouse.read(TRIP_TABLE).union(_trips(parts))
+
+
+TRIP_SESSIONS = EventTimeJob(
+    TRIP_TABLE, partial(vehicle_frames, sensors=[SPEED]), bare_frames, _start_trip_sessions, _read_with_open_trips
+)
 
 
 def stream_trip_sessions(
@@ -101,7 +146,7 @@ def stream_trip_sessions(
 ) -> DataFrame:
     """Build trips from the speed frames as they stream in; a gap of over five minutes ends one.
 
-    Returns one row per trip with its first and last time, its samples, and its mean and top speed.
+    Returns one row per trip, stored or still open, with its first and last time, its samples, and its
+    mean and top speed.
     """
-    warehouse = Warehouse(spark, output_dir)
-    return run_in_arrival_order(warehouse, data_dir, TRIP_TABLE, [SPEED], start_trip_sessions, settings)
+    return run_in_arrival_order(Warehouse(spark, output_dir), data_dir, TRIP_SESSIONS, settings)

@@ -1,15 +1,21 @@
 """Streams that stay open: what they show while records keep coming, and what they report about themselves."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from unittest import mock
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from fleetframe.functions.layout import BATTERY, RPM, SIGNAL_NAMES, SPEED
+from fleetframe.functions.layout import BATTERY, RPM, SENSORS, SIGNAL_NAMES, SPEED
 from fleetframe.sources.tables import MissingTableError
 from fleetframe.sources.warehouse import DECODED_TABLE, SUMMARY_TABLE
-from fleetframe.streaming import alerts, chain, live_feed, windows
+from fleetframe.streaming import alerts, chain, live_feed, vehicles, windows
+from fleetframe.streaming.progress import ProgressLog
 from fleetframe.streaming.records import follow_records, from_messages
-from fleetframe.streaming.runtime import CannotResumeError, Streams, StreamSettings
+from fleetframe.streaming.runtime import Streams, StreamSettings
 from tests.compare import as_table, assert_same, defined, only_row, query, rows
 from tests.made_up import START_MS, data_frame, deliver, frame, record
 
@@ -56,19 +62,44 @@ def test_any_connector_can_supply_the_records(spark, tmp_path, warehouse):
     assert rows(decoded.select("record_id", "vin", "speed_kmh")) == [(7, "A", 12.34)]
 
 
-def test_an_alert_is_written_while_it_is_open_and_updated_when_it_clears(spark, tmp_path, output_dir):
+def wait_until(condition, what: str) -> None:
+    deadline = time.monotonic() + 120
+    while not condition():
+        assert time.monotonic() < deadline, f"gave up waiting for {what}"
+        time.sleep(0.1)
+
+
+@contextmanager
+def running(spark, job, data_dir, output_dir):
+    """Run a job live for the length of the block."""
+    with ThreadPoolExecutor(1) as pool:
+        run = pool.submit(job, spark, data_dir, output_dir, StreamSettings("50 milliseconds", state_partitions=2))
+        try:
+            yield
+        finally:
+            while not run.done():
+                for stream in spark.streams.active:
+                    stream.processAllAvailable()
+                    stream.stop()
+                time.sleep(0.1)
+        run.result()
+
+
+def test_an_alert_is_written_while_it_is_open_and_updated_when_it_clears(spark, tmp_path, warehouse, output_dir):
     def alerts_after(*volts_by_second):
         records = [record(second, "A", second, BATTERY, centivolts, 80) for second, centivolts in volts_by_second]
-        table = alerts.stream_low_voltage_alerts(spark, deliver(tmp_path, records), output_dir, SCHEDULED)
+        alerts.stream_low_voltage_alerts(spark, deliver(tmp_path, records), output_dir, SCHEDULED)
+        table = warehouse.read(alerts.VOLTAGE_ALERT_TABLE)
         return rows(table.selectExpr("unix_seconds(cleared_at) - unix_seconds(opened_at)", "samples", "min_battery_v"))
 
     assert alerts_after((0, 1_250), (10, 1_170), (20, 1_200), (700, 1_150)) == [(None, 2, 11.7)]
     assert alerts_after((710, 1_210), (2_000, 1_250)) == [(700, 3, 11.5)]
 
 
-def test_a_late_frame_bridges_two_trips_and_leaves_no_fragment(spark, tmp_path, output_dir):
+def test_a_late_frame_bridges_two_trips_and_leaves_no_fragment(spark, tmp_path, warehouse, output_dir):
     def trips_after(*records):
-        trips = windows.stream_trip_sessions(spark, deliver(tmp_path, list(records)), output_dir, SCHEDULED)
+        windows.stream_trip_sessions(spark, deliver(tmp_path, list(records)), output_dir, SCHEDULED)
+        trips = warehouse.read(windows.TRIP_TABLE)
         return rows(trips.selectExpr("unix_seconds(end_time) - unix_seconds(start_time)", "samples", "max_speed_kmh"))
 
     assert trips_after(*(record(second, "A", second, SPEED, 1_000) for second in (0, 600, 900))) == []
@@ -76,13 +107,38 @@ def test_a_late_frame_bridges_two_trips_and_leaves_no_fragment(spark, tmp_path,
     assert trips_after(bridge, record(902, "B", 5_000, SPEED, 0)) == [(900, 4, 50.0)]
 
 
-def test_frames_that_miss_their_window_are_counted_and_a_backfill_stays_closed(spark, odd_dir, warehouse, output_dir):
+def test_a_wide_row_comes_with_its_sixth_sensor_and_a_resend_adds_none(spark, tmp_path, warehouse, output_dir):
+    def rows_after(sensors, value, lag):
+        records = [
+            record(100 * lag + number, "A", 0, sensor, *[value] * len(sensor.signals), lag_seconds=lag)
+            for number, sensor in enumerate(sensors)
+        ]
+        vehicles.stream_align_sensors(spark, deliver(tmp_path, records), output_dir, SCHEDULED)
+        return rows(warehouse.read(vehicles.ALIGNED_TABLE).selectExpr("speed_kmh", "unix_millis(completed_at) - ts_ms"))
+
+    assert rows_after(SENSORS[:5], 100, lag=1) == []
+    assert rows_after(SENSORS[::5], 200, lag=2) == rows_after(SENSORS, 50, lag=3) == [(1.0, 2_000)]
+
+
+def test_an_event_time_job_goes_live_after_a_backfill(spark, tmp_path, warehouse, output_dir):
+    def closed_minutes():
+        return rows(warehouse.read(windows.CLOSED_TABLE).select("frame_count"))
+
+    data_dir = deliver(tmp_path, [record(2, "A", 700, SPEED, 1), record(1, "A", 0, SPEED, 1)])
+    assert windows.stream_closed_windows(spark, data_dir, output_dir).count() == 1
+    with running(spark, windows.stream_closed_windows, data_dir, output_dir):
+        for minutes, seconds in enumerate(([701, 2_000], [2_001, 2_002, 4_000]), start=2):
+            deliver(tmp_path, [record(second, "A", second, SPEED, 1) for second in seconds])
+            wait_until(lambda minutes=minutes: len(closed_minutes()) == minutes, "a closed minute")
+    assert_same(closed_minutes(), [(1,), (2,), (3,)])
+
+
+def test_frames_that_miss_their_window_are_counted(spark, odd_dir, warehouse, output_dir):
     windows.stream_closed_windows(spark, odd_dir, output_dir)
     counts = """SELECT count(*) FILTER (processed_at > event_time + INTERVAL 600 SECOND) AS late_frames,
-                       count(*) FILTER (processed_at < event_time) AS early_frames FROM summarised"""
+                       count(*) FILTER (processed_at < event_time) AS early_frames, 0::BIGINT AS overtaken_frames
+                FROM summarised"""
     assert_same(warehouse.read("reports/frames_left_out"), query(odd_dir, counts))
-    with pytest.raises(CannotResumeError, match="is a backfill"):
-        windows.stream_closed_windows(spark, odd_dir, output_dir, SCHEDULED)
 
 
 def test_verification_delivers_previews_and_nothing_unreadable_is_lost(spark, odd_dir, warehouse, output_dir):
@@ -107,8 +163,13 @@ def test_verification_names_what_is_missing(spark, tmp_path, odd_dir, output_dir
         chain.stream_verification_report(spark, str(tmp_path / "nowhere"), output_dir)
 
 
-def test_progress_is_recorded_for_every_commit(spark, odd_rows, odd_dir, warehouse, output_dir):
-    commits = as_table(chain.stream_progress_metrics(spark, odd_dir, output_dir)).to_pandas()
+def test_progress_is_recorded_for_every_commit(spark, tmp_path, odd_rows, odd_dir, warehouse, output_dir):
+    for part in range(3):
+        data_dir = deliver(tmp_path, odd_rows["can_frames"][part::3])
+    settings = StreamSettings(max_bytes_per_commit=(tmp_path / "can_frames.parquet/0.parquet").stat().st_size * 3 // 2)
+    # The listener hears nothing, as if all its events were lost.
+    with mock.patch.object(ProgressLog, "onQueryProgress"):
+        commits = as_table(chain.stream_progress_metrics(spark, data_dir, output_dir, settings)).to_pandas()
     decode, summary = (commits[commits.stream == name] for name in (DECODED_TABLE, SUMMARY_TABLE))
     assert list(decode.batch_id) == list(range(len(decode))) and len(decode) >= 3
     assert decode.input_rows.sum() == len(odd_rows["can_frames"])
@@ -116,8 +177,24 @@ def test_progress_is_recorded_for_every_commit(spark, odd_rows, odd_dir, warehou
     assert (decode.state_rows.max(), summary.state_rows.iloc[-1]) == (0, warehouse.read(SUMMARY_TABLE).count())
     assert (commits[commits.input_rows > 0][["processed_rows_per_sec", "latency_ms"]] > 0).all(axis=None)
     assert_same(warehouse.read(SUMMARY_TABLE), defined(chain.stream_summary_upsert, odd_dir))
-    with pytest.raises(CannotResumeError, match="is a backfill"):
-        chain.stream_decode_append(spark, odd_dir, output_dir)
+
+
+def test_a_running_feed_hands_frames_over_within_seconds(spark, tmp_path, warehouse, output_dir):
+    data_dir, feed = deliver(tmp_path, [record(0, "A", 0, SPEED, 1)]), warehouse.table(live_feed.FEED_TABLE)
+    with running(spark, live_feed.stream_low_latency_feed, data_dir, output_dir):
+        wait_until(lambda: feed.has_seen(0), "the first commit")
+        for number in range(1, 21):
+            deliver(tmp_path, [record(number, "A", number, SPEED, 1)])
+            time.sleep(0.2)
+    latencies = [
+        latency for (latency,) in rows(live_feed.handed_frames(warehouse).where("record_id > 0").select("latency_ms"))
+    ]
+    assert len(latencies) == 20 and 0 < min(latencies) and max(latencies) < 5_000
+
+
+def test_the_summary_is_committed_half_as_often_unless_it_has_its_own_interval():
+    assert StreamSettings("1 minute 0.5 seconds").summary_interval == "2 minute 1.0 seconds"
+    assert StreamSettings("10 seconds", summary_commit_interval="1 hour").summary_interval == "1 hour"
 
 
 def test_each_consumer_gets_its_valid_frames_once(spark, odd_dir, warehouse, output_dir):

@@ -2,35 +2,35 @@
 
 import shutil
 from dataclasses import replace
-from pathlib import Path
+from operator import itemgetter
 
 import pytest
 
-from fleetframe.functions.layout import SPEED
+from fleetframe.functions.layout import BATTERY, FUEL, GPS, RPM, SENSORS, SPEED
 from fleetframe.jobs import JOBS
 from fleetframe.sources.warehouse import Warehouse
-from fleetframe.streaming import alerts, layers
+from fleetframe.streaming import alerts, layers, windows
+from fleetframe.streaming.arrivals import FRAME_BYTES
 from fleetframe.streaming.progress import commit_metrics
 from fleetframe.streaming.runtime import CannotResumeError, StreamSettings
 from tests.compare import as_table, assert_same, defined, query, rows
 from tests.failures import forget_last_commits, stop_before_publishing
-from tests.made_up import deliver, record
+from tests.made_up import deliver, record, write_table, write_tables
 
 ANY_ORDER_JOBS = ["stream_decode_append", "stream_summary_upsert", "stream_bronze_silver_gold", "stream_vehicle_state"]
-EVENT_TIME_JOBS = [
-    "stream_closed_windows",
-    "stream_fleet_sliding_speed",
-    "stream_trip_sessions",
-    "stream_align_sensors",
-    "stream_low_voltage_alerts",
-    "stream_rpm_anomalies",
-    "stream_braking_locations",
-]
+EVENT_TIME_JOBS = {
+    "stream_closed_windows": [SPEED, RPM, FUEL],
+    "stream_fleet_sliding_speed": [SPEED],
+    "stream_trip_sessions": [SPEED],
+    "stream_align_sensors": SENSORS,
+    "stream_low_voltage_alerts": [BATTERY],
+    "stream_rpm_anomalies": [RPM],
+    "stream_braking_locations": [GPS],
+}
 
 
-def in_waves(data_dir: str, waves: int) -> StreamSettings:
-    size = (Path(data_dir) / "can_frames.parquet").stat().st_size
-    return StreamSettings(max_bytes_per_commit=size // waves + 1, state_partitions=2, compact_every=2)
+def in_waves(frames: int) -> StreamSettings:
+    return StreamSettings(max_bytes_per_commit=frames * FRAME_BYTES, state_partitions=2, compact_every=2)
 
 
 @pytest.mark.parametrize("name", ANY_ORDER_JOBS)
@@ -46,24 +46,63 @@ def test_records_may_come_in_any_order_and_every_commit_may_be_repeated(outcome_
     assert_same(outcome_of(scenario), defined(JOBS[name], odd_dir))
 
 
+@pytest.mark.parametrize("waves", [1, 6])
 @pytest.mark.parametrize("name", EVENT_TIME_JOBS)
-def test_an_archive_may_be_replayed_in_waves_with_a_restart_after_each(outcome_of, tmp_path, odd_dir, name):
-    def scenario(spark, name):
-        settings, output_dir = replace(in_waves(odd_dir, 6), record_progress=True), str(tmp_path / name)
-        JOBS[name](spark, odd_dir, output_dir, settings)
-        forget_last_commits(output_dir)
-        table = as_table(JOBS[name](spark, odd_dir, output_dir, settings))
-        return table, as_table(commit_metrics(Warehouse(spark, output_dir)).orderBy("batch_id")).to_pydict()
+def test_half_a_feed_and_then_the_rest_give_the_result_of_one_run(outcome_of, tmp_path, odd_rows, odd_dir, name, waves):
+    by_arrival = sorted(odd_rows["can_frames"], key=itemgetter(3, 0))
+    on_time = dict(rows(query(odd_dir, "SELECT sensor_type, count(*) FROM on_time GROUP BY ALL")))
+
+    def scenario(spark, name, waves):
+        folder, frames = tmp_path / f"{name}-{waves}", sum(on_time[sensor.name] for sensor in EVENT_TIME_JOBS[name])
+        settings = replace(in_waves(frames // waves) if waves > 1 else StreamSettings(), record_progress=True)
+        arguments = (spark, deliver(folder, by_arrival[: len(by_arrival) // 2]), str(folder / "warehouse"), settings)
+        write_tables(folder, vehicles=odd_rows["vehicles"])
+        assert_same(JOBS[name](*arguments), defined(JOBS[name], str(folder)))
+        forget_last_commits(str(folder / "warehouse"))
+        deliver(folder, by_arrival[len(by_arrival) // 2 :])
+        table, commits = as_table(JOBS[name](*arguments)), commit_metrics(Warehouse(spark, str(folder / "warehouse")))
+        return table, as_table(commits.where("stream NOT LIKE '%arrivals'").orderBy("batch_id")).to_pydict()
 
     table, commits = outcome_of(scenario)
     assert_same(table, defined(JOBS[name], odd_dir))
-    assert sum(count > 0 for count in commits["input_rows"]) >= 5
+    assert sum(count > 0 for count in commits["input_rows"]) >= max(waves - 1, 2)
     assert not any(commits["rows_behind_watermark"])
-    assert commits["state_rows"][-1] <= 40
+
+
+def test_ending_the_input_stores_the_open_rows_and_later_records_are_refused(spark, tmp_path, warehouse, output_dir):
+    job, settings = windows.stream_trip_sessions, StreamSettings(state_partitions=2, record_progress=True)
+    data_dir = deliver(tmp_path, [record(second, "A", second, SPEED, 100) for second in (0, 300, 600, 700)])
+    so_far = rows(job(spark, data_dir, output_dir, settings))
+    assert (len(so_far), rows(warehouse.read(windows.TRIP_TABLE))) == (1, [])
+    assert rows(job(spark, data_dir, output_dir, replace(settings, end_input=True))) == so_far
+    assert rows(warehouse.read(windows.TRIP_TABLE)) == so_far
+    assert commit_metrics(warehouse).orderBy("batch_id").tail(1)[0].state_rows == 0
+    deliver(tmp_path, [record(1, "A", 800, SPEED, 100)])
+    for _ in range(2):
+        with pytest.raises(CannotResumeError, match="was ended"):
+            job(spark, data_dir, output_dir, settings)
+
+
+def test_frames_that_come_a_run_after_much_newer_ones_are_counted(spark, tmp_path, warehouse, output_dir):
+    for seconds in ([1_000], [399.999, 400]):
+        records = [record(int(second), "A", second, SPEED, 100) for second in seconds]
+        windows.stream_closed_windows(spark, deliver(tmp_path, records), output_dir)
+        forget_last_commits(output_dir)
+    assert rows(warehouse.read("reports/frames_left_out")) == [(0, 0, 1)]
+
+
+def test_rollups_take_changes_in_any_order_across_stops(spark, tmp_path, odd_rows, odd_dir, output_dir):
+    job, changes = JOBS["stream_summary_rollups"], sorted(odd_rows["summary_changes"], key=itemgetter(0))
+    write_table(tmp_path / "summary_extract.parquet", "summary_extract", odd_rows["summary_extract"])
+    for number, part in enumerate((changes[::2], [], changes[1::2], changes[:20])):
+        write_table(tmp_path / "summary_changes.parquet" / f"{number}.parquet", "summary_changes", part)
+        result = as_table(job(spark, str(tmp_path), output_dir, StreamSettings(compact_every=1)))
+        forget_last_commits(output_dir)
+    assert_same(result, defined(job, odd_dir))
 
 
 def test_a_stop_between_an_alert_and_its_carry_raises_nothing_twice(spark, odd_dir, output_dir):
-    job, settings = alerts.stream_low_voltage_alerts, in_waves(odd_dir, 3)
+    job, settings = alerts.stream_low_voltage_alerts, in_waves(500)
     with stop_before_publishing(f"carries/{alerts.VOLTAGE_ALERT_TABLE}/version=0/commit=1"):
         job(spark, odd_dir, output_dir, settings)
     assert_same(job(spark, odd_dir, output_dir, settings), defined(job, odd_dir))

@@ -121,6 +121,11 @@ def test_scratch_space_lies_in_the_folder_that_the_session_names():
     assert scratch.new_folder(session_on("yarn", "hdfs:///shared/"), "x").startswith("hdfs:///shared/fleetframe-x-")
 
 
+def test_local_scratch_space_leaves_the_sessions_checkpoint_folder_alone(spark):
+    assert Path(scratch.new_folder(spark, "x")).parent.is_dir()
+    assert spark.sparkContext.getCheckpointDir() is None
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_without_a_shared_folder_is_refused(master):
     with pytest.raises(RuntimeError, match=scratch.SCRATCH_SETTING):
