@@ -8,13 +8,14 @@ from collections.abc import Iterable, Sequence
 from datetime import date
 from functools import partial
 from types import NoneType
-from typing import get_args
+from typing import get_args, get_origin
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 import fleetframe
 from fleetframe.jobs import JOBS, Job
+from fleetframe.plans.producer import DeliveryConflictError
 from fleetframe.plans.status import measure_tables
 from fleetframe.session import get_session
 from fleetframe.sources.tables import MissingTableError
@@ -81,11 +82,13 @@ def _add_options(group, parameters: Iterable[inspect.Parameter]) -> None:
     """One ``--option`` for each keyword parameter, typed by its annotation."""
     for parameter in parameters:
         flag = "--" + parameter.name.replace("_", "-")
-        (kind,) = set(get_args(parameter.annotation) or [parameter.annotation]) - {NoneType}
+        (kind,) = set(get_args(parameter.annotation) or [parameter.annotation]) - {NoneType, ...}
         if kind is bool:
             parsing = {"action": argparse.BooleanOptionalAction}
         else:
             parsing = {"type": date.fromisoformat if kind is date else kind, "metavar": kind.__name__.upper()}
+        if get_origin(parameter.annotation) is tuple:
+            parsing["nargs"] = "+"
         group.add_argument(flag, default=parameter.default, help="default: %(default)s", **parsing)
 
 
@@ -137,7 +140,7 @@ def build_parser() -> argparse.ArgumentParser:
     export.add_argument("warehouse")
     export.add_argument("schema", help="an existing schema, for instance lake.telemetry")
     export.add_argument("tables", nargs="*", help="default: all tables and reports")
-    export.add_argument("--format", default="parquet", help="iceberg or delta can also replace an earlier export")
+    export.add_argument("--format", default="parquet", help="a file format, or a table format such as iceberg")
     export.set_defaults(command=_export)
     return parser
 
@@ -150,7 +153,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = get_session(arguments.master, dict(arguments.conf))
     try:
         arguments.command(spark, arguments).show(arguments.show, truncate=False)
-    except (MissingTableError, CannotResumeError, AnalysisException) as error:
+    except (MissingTableError, CannotResumeError, DeliveryConflictError, AnalysisException) as error:
         logger.error("%s", str(error).partition("\n")[0])
         return 1
     return 0

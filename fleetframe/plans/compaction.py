@@ -1,16 +1,18 @@
 """Rewriting the decoded table from many small files by arrival into few large ones by event date."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from fleetframe.functions.clock import HOUR, utc_date
 from fleetframe.operators.frames import DECODED_COLUMNS, decoded_rows
 from fleetframe.operators.ordering import sort_into_ranges, split_into_ranges
+from fleetframe.sources.compacted import DecodedFiles
 from fleetframe.sources.inputs import read_input
 from fleetframe.sources.tables import Table
 from fleetframe.sources.warehouse import DECODED_TABLE, Warehouse
 
-HISTORY_TABLE = "frames_decoded_history"
 ROWS_PER_FILE = 5_000_000  # about 128 MB
 MIN_ROWS_PER_FILE = 50_000  # smaller files are not worth keeping another core busy
 
@@ -27,8 +29,8 @@ def _files_and_rows(stored: DataFrame) -> Row:
     return per_file.selectExpr("count(*) AS files", "coalesce(sum(count), 0) AS rows").first()
 
 
-def rewrite_by_event_date(decoded: DataFrame, table: Table) -> dict[str, int]:
-    """Make stored decoded rows the table's next version, and return files and rows before and after.
+def _rewrite(decoded: DataFrame, store: Callable[[DataFrame], DataFrame]) -> dict[str, int]:
+    """Have ``store`` write decoded rows by event date and read them back; return files and rows before and after.
 
     Ranges spread a busy date over many tasks and give a quiet one a single file, and their order
     lets readers skip whole files by sensor and time.
@@ -36,8 +38,7 @@ def rewrite_by_event_date(decoded: DataFrame, table: Table) -> dict[str, int]:
     dated = decoded.select(*DECODED_COLUMNS, utc_date("timestamp_millis(ts_ms)").alias("event_date"))
     before, cores = _files_and_rows(decoded), decoded.sparkSession.sparkContext.defaultParallelism
     ranges = max(before.rows // ROWS_PER_FILE, min(before.rows // MIN_ROWS_PER_FILE, cores), 1)
-    in_order = sort_into_ranges(dated, "event_date", "can_id", "ts_ms", ranges=ranges)
-    after = _files_and_rows(table.replace(in_order, partition_by=["event_date"]).read())
+    after = _files_and_rows(store(sort_into_ranges(dated, "event_date", "can_id", "ts_ms", ranges=ranges)))
     return {
         "files_before": before.files,
         "files_after": after.files,
@@ -46,6 +47,24 @@ def rewrite_by_event_date(decoded: DataFrame, table: Table) -> dict[str, int]:
     }
 
 
+def rewrite_by_event_date(decoded: DataFrame, table: Table) -> dict[str, int]:
+    """Make stored decoded rows the table's next version."""
+    return _rewrite(decoded, lambda rows: table.replace(rows, partition_by=["event_date"]).read())
+
+
+def rewrite_new_files(files: DecodedFiles) -> dict[str, int]:
+    """Add the rows that the decode stream has written since the last rewrite to the history."""
+    number, decoded = files.claim_new()
+
+    def store(rows: DataFrame) -> DataFrame:
+        if number == 0:
+            files.history.replace(rows.limit(0), partition_by=["event_date"])
+        files.history.commit(rows, number)
+        return files.history.read_commit(number)
+
+    return _rewrite(decoded, store)
+
+
 def describe_dates(history: DataFrame) -> DataFrame:
     """Rows, distinct records and time range per event date and sensor."""
     return history.groupBy("event_date", "sensor_type").agg(
@@ -59,15 +78,17 @@ def describe_dates(history: DataFrame) -> DataFrame:
 def compact_decoded_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rewrite the small files that streaming commits leave into a decoded table laid out by event date.
 
-    The files are those of the warehouse's decode stream. If it has none, the records in ``data_dir``
-    are first stored by arrival. Files and rows go to the report ``decoded_compaction``, and the
-    result describes each date and sensor of the rewritten table.
+    The files are those that the warehouse's decode stream has added since the last run, and batch jobs
+    then read the rewritten ones. Without such a stream, the records in ``data_dir`` are first stored by
+    arrival. Files and rows go to the report ``decoded_compaction``, and the result describes each date
+    and sensor of the rewritten table.
     """
     warehouse = Warehouse(spark, output_dir)
-    history = warehouse.table(HISTORY_TABLE)
+    files = DecodedFiles(warehouse)
     if warehouse.has(DECODED_TABLE):
-        decoded = warehouse.read(DECODED_TABLE)
+        counts = rewrite_new_files(files)
     else:
-        decoded = store_by_arrival(read_input(spark, data_dir, "can_frames"), history)
-    warehouse.deliver_figures("decoded_compaction", **rewrite_by_event_date(decoded, history))
-    return describe_dates(history.read())
+        decoded = store_by_arrival(read_input(spark, data_dir, "can_frames"), files.history)
+        counts = rewrite_by_event_date(decoded, files.history)
+    warehouse.deliver_figures("decoded_compaction", **counts)
+    return describe_dates(files.history.read())

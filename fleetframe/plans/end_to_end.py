@@ -11,7 +11,7 @@ from fleetframe.operators import align
 from fleetframe.operators.readings import latest_readings
 from fleetframe.plans.analysis import analyse
 from fleetframe.plans.monitoring import monitor
-from fleetframe.plans.producer import publish_readings
+from fleetframe.plans.producer import publish_readings, register_delivery
 from fleetframe.session import run_together
 from fleetframe.sources.inputs import read_input
 from fleetframe.sources.warehouse import DECODED_TABLE, SUMMARY_TABLE, WIDE_TABLE, Warehouse
@@ -35,18 +35,20 @@ def daily_figures(wide: DataFrame) -> DataFrame:
     )
 
 
-def end_to_end_run(spark: SparkSession, data_dir: str, output_dir: str | None = None, delivery: int = 0) -> DataFrame:
+def end_to_end_run(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, delivery: int | None = None
+) -> DataFrame:
     """Run the core jobs in order: produce, decode and summarise, load, analyse, monitor.
 
-    Returns daily figures of the wide table. A rerun on the same ``output_dir`` doubles nothing: the
-    ``delivery`` is not sent again, the streams resume from their checkpoints, and every later stage
-    replaces its output. To add new readings, give them a higher delivery number.
+    Returns daily figures of the wide table. A rerun on the same ``output_dir`` doubles nothing: the same
+    readings are not sent again, the streams resume from their checkpoints, and every later stage
+    replaces its output. Other readings are added as the next ``delivery``.
     """
     warehouse = Warehouse(spark, output_dir)
     readings = read_input(spark, data_dir, "sensor_readings")
     # A frame's clock counts milliseconds, so readings within one of them are repeats.
     per_millisecond = latest_readings(readings.withColumn("event_time", period_start("event_time", MILLISECOND)))
-    published = publish_readings(per_millisecond, warehouse, delivery)
+    published = publish_readings(per_millisecond, warehouse, register_delivery(readings, warehouse, delivery))
 
     with Streams(warehouse) as streams:
         start_chain(streams, follow_files(published.folder(), **streams.read_options))

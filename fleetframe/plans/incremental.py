@@ -1,6 +1,5 @@
 """Keeping the wide table current with one load per arrival date."""
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -10,14 +9,17 @@ from fleetframe.functions.clock import DAY, utc_date
 from fleetframe.functions.layout import SENSORS, Sensor
 from fleetframe.operators import align
 from fleetframe.operators.frames import vehicle_frames
+from fleetframe.operators.lookup import BROADCAST_LIMIT_BYTES
 from fleetframe.sources.inputs import read_input
 from fleetframe.sources.scratch import materialise
-from fleetframe.sources.tables import MAX_LISTED_DATES, Table
+from fleetframe.sources.tables import COMMIT, MAX_LISTED_DATES, Table
 from fleetframe.sources.warehouse import Warehouse
 
 INCREMENTAL_TABLE = "frames_wide_incremental"
+COMMITS_PER_DATE = 100_000  # a commit id is its arrival date's number times this, plus how often that was loaded before
 
 _KEY = ("vin", "ts_ms")
+_KEY_OVERHEAD_BYTES = 40
 
 
 def _winner_column(sensor: Sensor) -> str:
@@ -35,47 +37,55 @@ def _as_wide_rows(frames: DataFrame) -> DataFrame:
 
 
 def _merged_columns() -> list[Column]:
-    columns = ["min(first_load) AS first_load", "max(last_load) AS last_load"]
-    for sensor in SENSORS:
-        data, winner = sensor.data_column, _winner_column(sensor)
-        columns += [f"max_by({data}, {winner}) AS {data}", f"max({winner}) AS {winner}"]
-    return [F.expr(column) for column in columns]
-
-
-def merge_load(table: Table, arrived: DataFrame, load_id: int, event_dates: Sequence[str] | None = None) -> bool:
-    """Merge one load's wide rows into the table. Only its ``event_dates`` are read, and only its keys are written.
-
-    The commit is the record that the load has finished; a repeated load returns False.
-    """
+    """The merge of a key's arrived and stored rows, and whether it ``differs`` from that of the stored ones alone."""
+    marks = {"first_load": "min", "last_load": "max", **{_winner_column(sensor): "max" for sensor in SENSORS}}
+    is_same = (f"{pick}({name}) <=> {pick}({name}) FILTER (WHERE {COMMIT} IS NOT NULL)" for name, pick in marks.items())
+    return [
+        *(F.expr(f"{pick}({name}) AS {name}") for name, pick in marks.items()),
+        *(F.max_by(sensor.data_column, _winner_column(sensor)).alias(sensor.data_column) for sensor in SENSORS),
+        F.expr(f"NOT ({' AND '.join(is_same)}) AS differs"),
+    ]
+
+
+def _stored_versions(table: Table, arrived: DataFrame, load: Row) -> DataFrame:
+    """The stored rows that a load may change: those of its own date, and of other dates those with one of its keys."""
+    stored, is_own_date = table.history(load.event_dates), F.unix_date("event_date") == load.load
+    late_keys = arrived.where(~is_own_date).select(*_KEY)
+    if load.late_bytes <= BROADCAST_LIMIT_BYTES:
+        late_keys = F.broadcast(late_keys)
+    return stored.where(is_own_date).unionByName(stored.where(~is_own_date).join(late_keys, list(_KEY), "left_semi"))
+
+
+def _merge_load(table: Table, arrived: DataFrame, load: Row) -> None:
+    """Write the rows that one date's arrivals add or change. The commit is the record that the date was loaded."""
     # Merging is idempotent, so superseded rows do no harm and need not be filtered out first.
-    stored = table.history(event_dates)
-    merged = (
-        arrived.withColumn("touched", F.lit(True))
-        .unionByName(stored, allowMissingColumns=True)
-        .groupBy("event_date", *_KEY)
-        .agg(F.max("touched").alias("touched"), *_merged_columns())
-    )
-    return table.commit(merged.where("touched"), load_id)
+    versions = arrived.unionByName(_stored_versions(table, arrived, load), allowMissingColumns=True)
+    merged = versions.groupBy("event_date", *_KEY).agg(*_merged_columns())
+    first_id, last_id = load.load * COMMITS_PER_DATE, table.last_commit()
+    table.commit(merged.where("differs"), first_id if last_id is None else max(first_id, last_id + 1))
 
 
 def _start_of_day(day_number: int) -> Column:
     return F.timestamp_micros(F.lit(day_number * DAY))
 
 
-def _event_dates_per_load(arrivals: DataFrame) -> list[Row]:
-    """The loads in order, each with the event dates that it touches, or with null if they are too many to list."""
-    listed = F.expr(f"IF(count(*) <= {MAX_LISTED_DATES}, collect_list(string(event_date)), NULL)")
+def _loads(arrivals: DataFrame) -> list[Row]:
+    """Each ``load`` in order, its ``event_dates`` unless too many, and the ``late_bytes`` of other dates' keys."""
+    key_bytes = F.sum(F.octet_length("vin") + _KEY_OVERHEAD_BYTES).alias("key_bytes")
     # Pairs of dates are bounded by the calendar, not by the feed.
-    return sorted(arrivals.select("load", "event_date").distinct().groupBy("load").agg(listed).collect())
+    loads = arrivals.groupBy("load", "event_date").agg(key_bytes).groupBy("load")
+    listed = F.expr(f"IF(count(*) <= {MAX_LISTED_DATES}, collect_list(string(event_date)), NULL) AS event_dates")
+    late_bytes = F.expr("sum(IF(unix_date(event_date) = load, 0, key_bytes)) AS late_bytes")
+    return sorted(loads.agg(listed, late_bytes).collect())
 
 
 def load_arrival_dates(records: DataFrame, table: Table, before: date | None = None) -> DataFrame:
-    """Load the arrival dates after the last finished one and ``before`` a date, in order; return the stored rows.
+    """Load the arrival dates ``before`` a date in order, and return the stored rows.
 
-    A load's id is its date's number of days since 1970.
+    Loading begins with the last date loaded, of which more records may have come since.
     """
-    if (last_load := table.last_commit()) is not None:
-        records = records.where(F.col("processed_at") >= _start_of_day(last_load + 1))
+    if (last_id := table.last_commit()) is not None:
+        records = records.where(F.col("processed_at") >= _start_of_day(last_id // COMMITS_PER_DATE))
     if before is not None:
         records = records.where(F.col("processed_at") < _start_of_day((before - date(1970, 1, 1)).days))
     frames = vehicle_frames(records).select(
@@ -84,8 +94,8 @@ def load_arrival_dates(records: DataFrame, table: Table, before: date | None = N
     # One pass files the frames by arrival date, so that no load scans another's rows.
     arrivals = _as_wide_rows(materialise(frames, "arrivals", partition_by=["load"]))
     table.create(arrivals.drop("load").schema, key=_KEY, partition_by=["event_date"])
-    for load_id, event_dates in _event_dates_per_load(arrivals):
-        merge_load(table, arrivals.where(F.col("load") == load_id), load_id, event_dates)
+    for load in _loads(arrivals):
+        _merge_load(table, arrivals.where(F.col("load") == load.load), load)
     return table.read()
 
 
@@ -94,7 +104,7 @@ def incremental_wide_upsert(
 ) -> DataFrame:
     """Keep the wide table current by merging in each day's arrivals, so that late frames complete or correct old rows.
 
-    A date is loaded once: while records are still arriving, pass today's UTC date as ``before``.
+    It may run at any time of day, as it loads its newest date again; ``before`` keeps later dates out.
     Returns the table, with the first and last arrival date that has touched each row.
     """
     table = Warehouse(spark, output_dir).table(INCREMENTAL_TABLE)

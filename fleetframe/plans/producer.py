@@ -16,8 +16,32 @@ from fleetframe.sources.warehouse import RECORDS_TABLE, Warehouse
 SEND_BATCH_RECORDS = 500  # the most records that a stream service takes in one call
 
 
-def publish_readings(readings: DataFrame, warehouse: Warehouse, delivery: int = 0) -> Table:
-    """Encode the readings and add the records to the stream's folder; a repeated ``delivery`` adds nothing.
+class DeliveryConflictError(ValueError):
+    """A delivery number has already been used for other readings."""
+
+
+def register_delivery(readings: DataFrame, warehouse: Warehouse, delivery: int | None = None) -> int:
+    """Note which readings a delivery stands for, and return its number.
+
+    Readings are recognised by their count and checksum. Without a number, those that have been
+    registered before get their earlier one, and others the next.
+    """
+    checksum = F.sum(F.xxhash64(*readings.columns).cast("decimal(38, 0)"))
+    fingerprint = "{}_{}".format(*readings.agg(F.count("*"), checksum).first())
+    folder = (warehouse.root / "deliveries").make_folder()
+    entries = (name.split("=") for name in folder.names() if not name.startswith("_"))
+    known = {int(number): its_fingerprint for number, its_fingerprint in entries}
+    if delivery is None:
+        delivery = max((number for number in known if known[number] == fingerprint), default=max(known, default=-1) + 1)
+    if delivery not in known and not warehouse.table(RECORDS_TABLE).has_seen(delivery):
+        folder.publish_text(f"{delivery}={fingerprint}", "")
+    elif known.get(delivery) != fingerprint:
+        raise DeliveryConflictError(f"delivery {delivery} in {warehouse.root.path} was made of other readings")
+    return delivery
+
+
+def publish_readings(readings: DataFrame, warehouse: Warehouse, delivery: int) -> Table:
+    """Encode the readings of a registered delivery and add them to the stream's folder, unless they are there.
 
     Records are laid out in ranges of vehicle and time. A vehicle's records thus lie together and in
     order, and those of a very busy one run on through consecutive files instead of filling one task.
@@ -47,14 +71,17 @@ def publish_readings(readings: DataFrame, warehouse: Warehouse, delivery: int =
     return stream
 
 
-def produce_frames(spark: SparkSession, data_dir: str, output_dir: str | None = None, delivery: int = 0) -> DataFrame:
+def produce_frames(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, delivery: int | None = None
+) -> DataFrame:
     """Encode every reading as up to six frames, and publish them by vehicle in send batches of 500.
 
     A sensor whose values do not fit the wire format gives no frame and is counted in the report
-    ``produced``. Give each new set of readings a higher ``delivery`` number; repeating a number sends
-    nothing twice. Returns the stream's frames as hex text.
+    ``produced``. A rerun on the same readings sends nothing twice, unless it is given an unused
+    ``delivery`` number; any other set of readings is sent whole. Returns the stream's frames as hex text.
     """
-    stream = publish_readings(read_input(spark, data_dir, "sensor_readings"), Warehouse(spark, output_dir), delivery)
+    readings, warehouse = read_input(spark, data_dir, "sensor_readings"), Warehouse(spark, output_dir)
+    stream = publish_readings(readings, warehouse, register_delivery(readings, warehouse, delivery))
     published = readable_frames(stream.read())
     return published.select("reading_id", "vin", "sensor_type", decode.payload_hex().alias("payload_hex"))
 

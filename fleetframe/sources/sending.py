@@ -2,6 +2,7 @@
 
 import sys
 import time
+from collections import Counter
 from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import groupby
@@ -9,12 +10,16 @@ from operator import itemgetter
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetframe.sources.scratch import materialise
+
 # Tasks receive this module's code with their closure, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+RECORDS_PER_SENDER = 1_000_000
+
 Message = tuple[str, bytes]  # the vin, by which the service routes, and the payload
 Put = Callable[[list[Message]], list[Message]]  # sends messages and returns those that were refused
 
@@ -46,14 +51,32 @@ def _send(
     yield pa.record_batch({"records": [records], "calls": [calls]})
 
 
+def _in_turns(delivery: DataFrame) -> Iterator[DataFrame]:
+    """Cut the delivery into stretches for one task each. Turn n has each vehicle's records in its n-th stretch."""
+    records = delivery.selectExpr(
+        "send_batch", "vin", "payload", "record_id", f"send_batch DIV {RECORDS_PER_SENDER} AS stretch"
+    )
+    turn = F.row_number().over(Window.partitionBy("vin").orderBy("stretch"))
+    turns = records.select("vin", "stretch").distinct().withColumn("turn", turn)
+    filed = materialise(records.join(turns, ["vin", "stretch"]), "turns", partition_by=["turn"])
+    for number in range(filed.agg(F.max("turn")).first()[0] or 0):
+        own = filed.where(F.col("turn") == number + 1).repartition("stretch")
+        # A payload begins with its time.
+        yield own.sortWithinPartitions("send_batch", "vin", F.substring("payload", 1, 8), "record_id")
+
+
 def send_records(
     delivery: DataFrame, connect: Callable[[], Put], retries: int = 6, pause_seconds: float = 0.1
 ) -> dict[str, int]:
-    """Send one delivery of the producer, a call per send batch, and return the ``records`` and ``calls``.
+    """Send one delivery of the producer in its send batches, and return the ``records`` and ``calls``.
 
-    Each task calls ``connect`` once. A task that is repeated sends its records again, which the
-    jobs that remove resent frames make up for.
+    Vehicles are sent in parallel, but each one's records are offered in time order, also if they fill
+    many tasks. Each task calls ``connect`` once. A task that is repeated sends its records again, which
+    the jobs that remove resent frames make up for.
     """
     send = partial(_send, connect=connect, retries=retries, pause_seconds=pause_seconds)
-    per_task = delivery.select("send_batch", "vin", "payload").mapInArrow(send, "records bigint, calls bigint")
-    return per_task.agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in per_task.columns)).first().asDict()
+    totals = Counter(records=0, calls=0)
+    for records in _in_turns(delivery):
+        per_task = records.select("send_batch", "vin", "payload").mapInArrow(send, "records bigint, calls bigint")
+        totals.update(per_task.agg(*(F.sum(name).alias(name) for name in totals)).first().asDict())
+    return dict(totals)

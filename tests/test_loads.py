@@ -7,6 +7,7 @@ from fleetframe.operators.frames import DECODED_COLUMNS
 from fleetframe.operators.summary import SUMMARY_COLUMNS, measures_as_doubles
 from fleetframe.plans import alignment, compaction, decoding, incremental, ingestion, quality, summaries
 from fleetframe.plans.end_to_end import end_to_end_run
+from fleetframe.sources.compacted import HISTORY_TABLE
 from fleetframe.sources.inputs import read_input
 from fleetframe.sources.warehouse import DECODED_TABLE, RECORDS_TABLE, SUMMARY_TABLE, WIDE_TABLE
 from fleetframe.streaming.chain import stream_decode_append
@@ -78,12 +79,12 @@ def test_a_later_load_completes_a_row_but_an_older_frame_does_not_replace_a_newe
 def test_loading_resumes_after_the_last_finished_date(spark, odd_dir, warehouse, output_dir):
     job, table = incremental.incremental_wide_upsert, warehouse.table(incremental.INCREMENTAL_TABLE)
     days = query(odd_dir, "SELECT DISTINCT processed_at::DATE - DATE '1970-01-01' AS day FROM sent ORDER BY day")
-    loads = days["day"].to_pylist()
+    loads = [day * incremental.COMMITS_PER_DATE for day in days["day"].to_pylist()]
     with stop_before_publishing(f"commit={loads[3]}"):
         job(spark, odd_dir, output_dir)
     assert table.commits() == loads[:3]
     assert_same(job(spark, odd_dir, output_dir), defined(job, odd_dir))
-    assert table.commits() == loads
+    assert table.commits() == sorted([*loads, loads[2] + 1])
 
 
 def test_an_older_change_never_overwrites_a_newer_one(spark, odd_dir, warehouse):
@@ -108,12 +109,12 @@ def test_a_stopped_compaction_leaves_the_whole_log_and_can_be_repeated(spark, od
 
 def test_a_stopped_rewrite_leaves_all_rows_and_a_finished_one_has_fewer_files(spark, fleet_dir, warehouse, output_dir):
     decoded = defined(decoding.decode_frames, fleet_dir)
-    with stop_before_publishing(f"{compaction.HISTORY_TABLE}/version=1"):
+    with stop_before_publishing(f"{HISTORY_TABLE}/version=1"):
         compaction.compact_decoded_table(spark, fleet_dir, output_dir)
-    assert_same(warehouse.read(compaction.HISTORY_TABLE).select(*DECODED_COLUMNS), decoded)
+    assert_same(warehouse.read(HISTORY_TABLE).select(*DECODED_COLUMNS), decoded)
 
     compaction.compact_decoded_table(spark, fleet_dir, output_dir)
-    history, report = warehouse.read(compaction.HISTORY_TABLE), only_row(warehouse.read("reports/decoded_compaction"))
+    history, report = warehouse.read(HISTORY_TABLE), only_row(warehouse.read("reports/decoded_compaction"))
     assert_same(history.select(*DECODED_COLUMNS), decoded)
     assert report["rows_before"] == report["rows_after"] == decoded.num_rows
     assert len(history.inputFiles()) == report["files_after"] < report["files_before"] / 2
@@ -127,6 +128,15 @@ def test_the_files_of_a_decode_stream_are_rewritten_by_event_date(spark, tmp_pat
     assert rows(described.select("event_date", "row_count")) == [(date(2025, 3, 9), 3)]
     assert rows(warehouse.read("reports/decoded_compaction")) == [(3, 1, 3, 3)]
 
+    stream_decode_append(spark, deliver(tmp_path, [record(3, "A", 0, SPEED, 100)]), output_dir)
+    with stop_before_publishing(f"warehouse/{HISTORY_TABLE}/version=0/commit=1"):
+        compaction.compact_decoded_table(spark, "unused", output_dir)
+    decoded = read_input(spark, output_dir, "frame_extract")
+    assert (decoded.count(), len(decoded.inputFiles())) == (4, 2)
+    assert rows(compaction.compact_decoded_table(spark, "unused", output_dir).select("row_count")) == [(4,)]
+    assert rows(warehouse.read("reports/decoded_compaction")) == [(1, 1, 1, 1)]
+    assert read_input(spark, output_dir, "frame_extract").count() == 4
+
 
 def test_the_whole_flow_doubles_nothing_after_a_stop_at_any_stage(spark, odd_dir, warehouse, output_dir):
     first_commits = [f"{name}/version=0/commit" for name in (RECORDS_TABLE, SUMMARY_TABLE)]

@@ -1,5 +1,6 @@
 """Publishing readings as records, and sending them on. The stream service here is made up."""
 
+import time
 from collections import Counter
 from itertools import groupby
 from pathlib import Path
@@ -11,7 +12,7 @@ import pytest
 from pyspark.errors import PythonException
 
 from fleetframe.functions.layout import FRAME_BYTES, SENSORS
-from fleetframe.plans.producer import SEND_BATCH_RECORDS, produce_frames
+from fleetframe.plans.producer import SEND_BATCH_RECORDS, DeliveryConflictError, produce_frames
 from fleetframe.sources.sending import send_records
 from fleetframe.sources.warehouse import RECORDS_TABLE, Warehouse
 from tests.compare import only_row
@@ -58,22 +59,32 @@ def test_only_a_new_delivery_number_adds_records(spark, tmp_path, output_dir):
     assert [produce_frames(spark, data_dir, output_dir, delivery).count() for delivery in (0, 0, 1)] == [1, 1, 2]
 
 
-def test_refused_records_are_offered_again(produced, records, tmp_path):
+def test_other_readings_are_a_new_delivery_and_cannot_reuse_a_number(spark, tmp_path, output_dir):
+    one, other = (write_tables(tmp_path / vin, sensor_readings=[reading(1, vin, 0, speed_kmh=5.0)]) for vin in "AB")
+    assert [produce_frames(spark, data_dir, output_dir).count() for data_dir in (one, other, one)] == [1, 2, 2]
+    with pytest.raises(DeliveryConflictError, match="other readings"):
+        produce_frames(spark, other, output_dir, delivery=0)
+
+
+def test_each_vehicles_records_arrive_in_order_and_refused_ones_are_offered_again(produced, records, tmp_path):
     def connect():
         def put(messages):
             assert len(messages) <= SEND_BATCH_RECORDS
             taken, refused = messages[:400], messages[400:]
-            (tmp_path / uuid4().hex).write_text("".join(f"{vin.encode().hex()} {data.hex()}\n" for vin, data in taken))
+            call = tmp_path / f"{time.time_ns()}-{uuid4().hex}"
+            call.write_text("".join(f"{vin.encode().hex()} {data.hex()}\n" for vin, data in taken))
             return refused
 
         return put
 
     sent = send_records(produced.table(RECORDS_TABLE).read_commit(0), connect, pause_seconds=0)
-    calls = [path.read_text().splitlines() for path in tmp_path.iterdir()]
+    calls = [path.read_text().splitlines() for path in sorted(tmp_path.iterdir())]
     assert sent == {"records": len(records), "calls": len(calls)}
     assert Counter(line for call in calls for line in call) == Counter(
         f"{record['vin'].encode().hex()} {record['payload'].hex()}" for record in records
     )
+    arrived = [(vin, payload[:16]) for call in calls for vin, payload in (line.split(" ") for line in call)]
+    assert sorted(arrived, key=lambda message: message[0]) == sorted(arrived)
 
 
 def test_a_service_that_keeps_refusing_fails_the_job(produced):
