@@ -12,8 +12,7 @@ from importlib.resources import files
 def sql_definition(job: Callable) -> str | None:
     """The job's definition as one statement, or None where the result is approximate, learned or measured."""
     package = job.__module__.rpartition(".")[0]
-    definition = files(package) / "sql" / f"{job.__name__}.sql"
-    if not definition.is_file():
+    if not package or not (definition := files(package) / "sql" / f"{job.__name__}.sql").is_file():
         return None
     return with_shared_subqueries(definition.read_text(encoding="utf-8"))
 

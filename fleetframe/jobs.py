@@ -10,6 +10,7 @@ from fleetframe.plans import (
     analysis,
     compaction,
     decoding,
+    drift,
     driving,
     end_to_end,
     estimates,
@@ -27,8 +28,9 @@ from fleetframe.plans import (
     status,
     summaries,
     trips,
+    wear,
 )
-from fleetframe.streaming import alerts, chain, layers, live_feed, vehicles, windows
+from fleetframe.streaming import alerts, catalog_sinks, chain, layers, live_feed, rollups, vehicles, windows
 
 Job = Callable[..., DataFrame]
 
@@ -41,6 +43,8 @@ JOBS: dict[str, Job] = {
         chain.stream_summary_upsert,
         chain.stream_verification_report,
         chain.stream_progress_metrics,
+        catalog_sinks.stream_catalog_sinks,
+        rollups.stream_summary_rollups,
         ingestion.batch_ingestion,
         ingestion.load_summary_table,
         analysis.analysis_report,
@@ -105,6 +109,8 @@ JOBS: dict[str, Job] = {
         fleet.fleet_daily_usage,
         fleet.vehicle_feature_table,
         fleet.battery_health_trend,
+        wear.engine_load_cycles,
+        drift.signal_drift,
         places.gps_density_grid,
         places.simplify_routes,
         places.stop_hotspots,

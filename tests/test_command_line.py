@@ -3,15 +3,17 @@
 import inspect
 from datetime import date
 from pathlib import Path
+from unittest import mock
 
 import pytest
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from fleetframe.cli import build_parser, main
-from fleetframe.functions.layout import ACCEL, SIGNAL_NAMES
+from fleetframe.functions.layout import ACCEL, SIGNAL_NAMES, SPEED
 from fleetframe.jobs import JOBS
 from fleetframe.sources.warehouse import Warehouse
 from tests.compare import only_row
-from tests.made_up import reading, record, write_tables
+from tests.made_up import data_frame, reading, record, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -57,7 +59,8 @@ def test_tables_and_reports_are_listed_and_can_be_queried(flow, printed):
 
 def test_an_export_can_be_analysed_from_the_catalog(spark, flow, printed, tmp_path):
     spark.sql(f"CREATE SCHEMA exported LOCATION '{tmp_path / 'catalog'}'")
-    assert printed("export", flow, "exported", "frames_wide") == [["exported.frames_wide", "2", "10"]]
+    for _ in range(2):
+        assert printed("export", flow, "exported", "frames_wide") == [["exported.frames_wide", "2", "10"]]
     assert printed("run", "speed_histogram", "--data", "catalog:exported") == [["10", "1"], ["20", "1"]]
 
 
@@ -73,6 +76,34 @@ def test_a_threshold_from_the_command_line_reaches_the_job(spark, tmp_path, prin
     assert (event[1], event[-1]) == ("brake", "2.5")
 
 
+def test_a_stream_takes_its_formats_and_window_width_from_the_command_line(spark, tmp_path, printed, output_dir):
+    records = [record(1, "A", 0, SPEED, 1_000), record(2, "A", 299, SPEED, 2_000)]
+    data_frame(spark, records, "can_frames").write.orc(str(tmp_path / "can_frames.orc"))
+    options = ["--source-format", "orc", "--sink-format", "orc", "--window-minutes", "5"]
+    (window,) = printed("run", "stream_summary_upsert", "--data", str(tmp_path), "--output", output_dir, *options)
+    assert window[1:5] == ["2025-03-09 23:25:00", "SPEED", "2", "15.0"]
+    assert list(Path(output_dir).glob("frames_decoded/*/*.orc"))
+
+
+def test_a_connector_can_be_named_as_the_source(spark, printed, output_dir):
+    """Spark's built-in generator of numbered rows stands in for a message bus."""
+    payload = record(0, "A", 0, SPEED, 1_234)[2].hex()
+    source = ["--source-format", "rate-micro-batch", "--source-options", "rowsPerBatch=2"]
+    columns = ["--source-columns", "value", "'A'", f"X'{payload}'"]
+    decoded = printed("run", "stream_decode_append", "--data", "unused", "--output", output_dir, *source, *columns)
+    assert sorted((row[0], row[7]) for row in decoded) == [("0", "12.34"), ("1", "12.34")]
+
+
+def test_each_sink_commits_at_its_own_interval(spark, empty_dir, output_dir):
+    intervals = ["--commit-interval", "3 seconds", "--summary-commit-interval", "7 seconds"]
+    with (
+        mock.patch.object(DataStreamWriter, "trigger", autospec=True, side_effect=DataStreamWriter.trigger) as trigger,
+        mock.patch.object(StreamingQuery, "awaitTermination", return_value=True),
+    ):
+        assert main(["run", "stream_catalog_sinks", "--data", empty_dir, "--output", output_dir, *intervals]) == 0
+    assert [call.kwargs["processingTime"] for call in trigger.call_args_list] == ["3 seconds", "7 seconds"]
+
+
 def test_missing_input_gives_a_message_and_a_failing_status(spark, tmp_path, caplog):
     assert main(["run", "speed_histogram", "--data", str(tmp_path)]) == 1
     assert "wide_history.parquet" in caplog.text

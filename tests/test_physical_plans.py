@@ -3,8 +3,10 @@
 import inspect
 import re
 from functools import partial
+from unittest import mock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from fleetframe.jobs import JOBS
 from fleetframe.operators import align
@@ -37,13 +39,47 @@ def test_no_job_gathers_a_group_into_one_value(plans):
     assert not jobs_with(plans, r"collect_list|collect_set|percentile\(")
 
 
-def test_only_route_thinning_leaves_the_jvm(plans):
-    assert jobs_with(plans, "Python|Pandas|Arrow") == {"simplify_routes"}
+def test_only_route_thinning_and_cycle_counting_leave_the_jvm(plans):
+    assert jobs_with(plans, "Python|Pandas|Arrow") == {"simplify_routes", "engine_load_cycles"}
 
 
 def test_only_tables_of_a_known_size_are_broadcast(plans):
     bounded = {"decode_by_dictionary", "signal_range_violations", "stratified_scatter_sample"}
-    assert jobs_with(plans, "BroadcastExchange") == bounded | {"align_positional", "positional_alignment_audit"}
+    numbered, measured = {"align_positional", "positional_alignment_audit"}, {"late_frame_loss", "signal_drift"}
+    assert jobs_with(plans, "BroadcastExchange") == bounded | numbered | measured
+
+
+def test_frames_are_shuffled_once_to_find_the_late_ones(plans):
+    assert plans["late_frame_loss"].count("Exchange hashpartitioning") == 1
+
+
+@pytest.mark.parametrize(
+    ("name", "most_shuffles"),
+    [
+        ("frame_quarantine", 1),
+        ("deduplicate_frames", 2),
+        ("align_by_key", 1),
+        ("produce_frames", 1),
+        ("batch_ingestion", 3),
+        ("incremental_wide_upsert", 1),
+        ("compact_decoded_table", 1),
+        ("stream_low_latency_feed", 1),
+        ("stream_fleet_sliding_speed", 3),
+    ],
+)
+def test_no_write_of_a_job_pairs_all_rows_or_shuffles_more_than_it_must(spark, small_fleet_dir, name, most_shuffles):
+    written, write = [], DataFrameWriter.parquet
+
+    def recorded(writer, *arguments, **options):
+        written.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, *arguments, **options)
+
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    with mock.patch.object(DataFrameWriter, "parquet", recorded):
+        JOBS[name](session, small_fleet_dir)
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|Python|Pandas", "".join(written))
+    assert max(len(re.findall("Exchange (hash|range)partitioning", plan)) for plan in written) <= most_shuffles
 
 
 def test_no_filter_repeats_a_costly_expression(plans):
