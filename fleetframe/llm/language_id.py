@@ -31,7 +31,6 @@ _EPOCHS = 4
 _LEARNING_RATE = 2.0
 _HELD_BACK_EVERY = 5
 _LEAST_CONFIDENCE = 0.5
-_SCORED_BYTES_AT_ONCE = 8 << 20  # text bytes times languages
 _ANY_LETTER = r"\p{L}"
 
 
@@ -57,8 +56,8 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
 class LanguageModel:
     """A fitted classifier.
 
-    Averaging and the softmax layer are both linear, so ``evidence`` holds their product: for each bucket one logit
-    per language, and in a last column 1 if training has seen the bucket. Logits are multiplied by ``sharpness``,
+    Averaging and the softmax layer are both linear, so ``evidence`` holds their product: for each language a row of
+    logits by bucket, and a last row with 1 where training has seen the bucket. Logits are multiplied by ``sharpness``,
     of which a text of ``half_length`` n-grams gets half.
     """
 
@@ -75,8 +74,9 @@ class LanguageModel:
         encoded = words.strings().dictionary_encode()
         buckets, offsets = _subwords(encoded.dictionary)
         uses = encoded.indices.to_numpy()
-        of_words = sums(self.evidence.take(buckets, axis=0), offsets).astype(float)
-        totals = sums(of_words.take(uses, axis=0), words.offsets)
+        # Row by row, so that memory does not grow with the number of languages.
+        of_words = (sums(row.astype(float).take(buckets), offsets) for row in self.evidence)
+        totals = np.column_stack([sums(row.take(uses), words.offsets) for row in of_words])
         lengths = sums(np.diff(offsets).take(uses), words.offsets)
         means = totals / np.maximum(lengths, 1)[:, None]
         return means[:, :-1], lengths, means[:, -1]
@@ -152,7 +152,7 @@ def _descend(
     is_seen = np.zeros((_BUCKETS, 1), np.float32)
     for buckets, _ in features:
         is_seen[buckets] = 1
-    return np.hstack([embeddings @ output, is_seen])
+    return np.hstack([embeddings @ output, is_seen]).T.copy()
 
 
 def _calibrate(
@@ -200,7 +200,7 @@ def train_language_model(
     sample = sorted(_sample(labelled, max_examples, words_per_example), key=lambda example: example[0])
     languages = tuple(dict.fromkeys(lang for lang, _ in sample))
     if not languages:
-        return LanguageModel((), np.zeros((0, 1)))
+        return LanguageModel((), np.zeros((1, 0)))
     labels, random = np.array([languages.index(lang) for lang, _ in sample]), np.random.default_rng(seed)
     is_held_back = ranges(1, np.bincount(labels)) % _HELD_BACK_EVERY == 0
 
@@ -228,7 +228,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     @F.arrow_udf("lang_pred string, score double, rejected boolean")
     def predict(texts: pa.Array) -> pa.Array:
-        blocks = text_blocks([pa.record_batch({"text": texts})], _SCORED_BYTES_AT_ONCE // shared().evidence.shape[1])
+        blocks = text_blocks([pa.record_batch({"text": texts})])
         return pa.concat_arrays([shared().predict(block["text"]) for block in blocks])
 
     predicted = predict(F.make_valid_utf8("text")) if model.languages else _undetermined(rejected=False)

@@ -39,7 +39,7 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of exact and near copies."""
-    return find_near_duplicates(read_table(spark, data_dir, "documents"))
+    return find_near_duplicates(read_table(spark, data_dir, "documents")).select("doc_id", "class_id", "kept")
 
 
 def packed_piece_digests(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
