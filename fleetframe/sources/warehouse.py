@@ -29,11 +29,13 @@ def _sql_name(name: str) -> str:
 
 
 class Warehouse:
-    """Without a ``root``, a new folder in shared scratch space is used, and the job starts from nothing."""
+    """Without a ``root``, a job starts from nothing in a scratch folder that lasts as long as the application."""
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = Location(spark, root or new_folder(spark, "warehouse"))
+        if not root:
+            self.root.make_folder().discard_at_exit()
 
     def table(self, name: str) -> Table:
         return Table(self.root / name)

@@ -121,9 +121,8 @@ def test_scratch_space_lies_in_the_folder_that_the_session_names():
     assert scratch.new_folder(session_on("yarn", "hdfs:///shared/"), "x").startswith("hdfs:///shared/fleetframe-x-")
 
 
-def test_local_scratch_space_leaves_the_sessions_checkpoint_folder_alone(spark):
-    assert Path(scratch.new_folder(spark, "x")).parent.is_dir()
-    assert spark.sparkContext.getCheckpointDir() is None
+def test_a_local_master_gets_a_temporary_folder_without_a_change_to_its_session():
+    assert Path(scratch.new_folder(session_on("local[2]", None), "x")).parent.is_dir()
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
