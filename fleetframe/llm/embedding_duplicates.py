@@ -25,7 +25,7 @@ from fleetframe.llm.components import component_roots, contract, with_root
 from fleetframe.llm.joins import group_totals, join_totals, with_totals
 from fleetframe.llm.proximity_graph import NO_NODE, build_graph, graph_of, range_search
 from fleetframe.llm.sharing import per_worker
-from fleetframe.llm.vector_cells import Cells
+from fleetframe.llm.vector_cells import Cells, one_per_clump
 from fleetframe.sources.scratch import materialise
 
 THRESHOLD = 0.9
@@ -195,7 +195,7 @@ def _audited_links(nodes: DataFrame, size: int, threshold: float, settings: Inde
     sample = _sample(nodes, size, max(settings.fit_rows, settings.audit_rows))
     truth = _true_partners(nodes, sample[-settings.audit_rows :], threshold)
     n_cells = math.ceil(size * settings.overlap / settings.shard_rows)
-    cells = Cells.fit(_matrix(sample["vector"][: settings.fit_rows]), n_cells)
+    cells = Cells.fit(one_per_clump(_matrix(sample["vector"][: settings.fit_rows]), threshold), n_cells)
     for _ in range(settings.attempts):
         links = materialise(_search(_shards(nodes, cells, settings), threshold, settings), "vector-links")
         recall = _recall(links, truth)

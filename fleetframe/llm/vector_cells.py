@@ -29,6 +29,18 @@ def _k_means(points: np.ndarray, count: int) -> np.ndarray:
     return centroids
 
 
+def one_per_clump(vectors: np.ndarray, threshold: float) -> np.ndarray:
+    """The vectors that reach the threshold with no earlier one.
+
+    K-means would spend many centroids on a mass of near copies, and so cut through the very links that are sought.
+    """
+    rough, is_repeat = vectors.astype(np.float32), []
+    for first in range(0, len(rough), _ROWS_AT_ONCE):
+        similarities = rough[first : first + _ROWS_AT_ONCE] @ rough[: first + _ROWS_AT_ONCE].T
+        is_repeat.append(np.tril(similarities >= threshold, first - 1).any(axis=1))
+    return vectors[~np.concatenate(is_repeat)]
+
+
 class Cells(NamedTuple):
     coarse: np.ndarray
     fine: np.ndarray

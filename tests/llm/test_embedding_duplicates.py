@@ -5,6 +5,7 @@ import pytest
 
 from fleetframe.llm.embedding_duplicates import IndexSettings, find_embedding_duplicates
 from fleetframe.llm.proximity_graph import NO_NODE, build_graph, range_search, robust_prune
+from fleetframe.llm.vector_cells import Cells, one_per_clump
 from tests.compare import assert_same, rows
 from tests.llm.corpus import with_clashing_columns
 from tests.llm.graphs import components
@@ -39,6 +40,13 @@ def test_range_search_from_the_medoid_finds_far_more_than_its_width():
     assert found[:200].sum() >= 0.99 * truth[:200].sum() and found[230:].sum() >= 0.95 * truth[230:].sum()
 
 
+def test_cells_do_not_cut_through_a_mass_of_near_copies():
+    vectors = clumps([2_000, *[1] * 4_000], noise=0.15)
+    sample = one_per_clump(vectors, 0.9)
+    assert len(sample) == 4_001
+    assert np.bincount(Cells.fit(sample, 400).nearest(vectors[:2_000], 3).ravel()).max() >= 1_990
+
+
 def test_a_third_of_all_vectors_in_one_clump_over_small_shards(spark):
     vectors = clumps([300, 40, *[3] * 100, *[1] * 260], noise=0.15)
     vectors = np.vstack((vectors, vectors[:5], vectors[-5:] * 2))
