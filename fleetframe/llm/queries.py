@@ -42,16 +42,16 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_near_duplicates(read_table(spark, data_dir, "documents")).select("doc_id", "class_id", "kept")
 
 
-def packed_piece_digests(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of the given documents lies in sequences of 1024 tokens, with a checksum of its ids."""
+def pieces_with_checksums(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The pieces of the given documents in sequences of 1024 tokens, each with its ids and their checksum."""
     pieces = pack_documents(docs, tokenizer_file(BYTE_TOKENIZER, tokenizer_dir), PACKING_END_ID)
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids")
 
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """All documents packed into training sequences, one row per piece."""
-    return packed_piece_digests(read_table(spark, data_dir, "documents"), tokenizer_dir)
+    return pieces_with_checksums(read_table(spark, data_dir, "documents"), tokenizer_dir).drop("ids")
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,6 +19,7 @@ from fleetframe.llm.arrays import byte_strings, offsets_of, text_blocks
 from fleetframe.llm.documents import keyed
 from fleetframe.llm.tokenization import ID_TYPE, share_encoder
 from fleetframe.llm.wavelet_matrix import BitPlane, WaveletMatrix
+from fleetframe.operators.lookup import look_up
 from fleetframe.operators.ordering import sort_into_ranges
 
 SHARD_TOKENS = 1 << 21
@@ -122,9 +123,8 @@ class TokenStore:
                 for row in batch.to_struct_array():
                     yield pa.record_batch(ask(_Shard.of(row)))
 
-        # Two numbers for each task that wrote the store.
-        parts = F.broadcast(self.spark.read.schema("part int, part_start long").parquet(f"{self.path}/parts"))
-        shards = self._stored_shards().join(parts, "part").withColumn("start", F.expr("part_start + start_in_part"))
+        parts = self.spark.read.schema("part int, part_start long").parquet(f"{self.path}/parts")
+        shards = look_up(self._stored_shards(), parts, "part").withColumn("start", F.expr("part_start + start_in_part"))
         return shards.where(f"start < {end} AND start + n_tokens > {start}").mapInArrow(answers, schema)
 
     def documents(self) -> DataFrame:
