@@ -11,7 +11,7 @@ from fleetframe.llm.decontamination import drop_contaminated
 from fleetframe.llm.language_id import drop_unidentified, train_language_model
 from fleetframe.llm.line_dedup import drop_repeated_lines
 from fleetframe.llm.near_duplicates import drop_near_duplicates
-from fleetframe.llm.queries import packed_piece_digests, read_table
+from fleetframe.llm.queries import pieces_with_checksums, read_table
 from fleetframe.sources.scratch import materialise
 
 
@@ -39,8 +39,11 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row into sequences of 1024 tokens, and return the pieces. A null or empty text is one end token."""
-    return packed_piece_digests(docs)
+    """Pack every row into sequences of 1024 tokens, and return the pieces with their ids.
+
+    A null or empty text is one end token. ``assemble_sequences`` turns the pieces into one row per sequence.
+    """
+    return pieces_with_checksums(docs)
 
 
 STAGES = [
