@@ -67,6 +67,8 @@ def test_half_a_feed_and_then_the_rest_give_the_result_of_one_run(outcome_of, tm
     assert_same(table, defined(JOBS[name], odd_dir))
     assert sum(count > 0 for count in commits["input_rows"]) >= max(waves - 1, 2)
     assert not any(commits["rows_behind_watermark"])
+    unsettled = query(odd_dir, "FROM on_time QUALIFY ts_ms >= max(ts_ms) OVER (PARTITION BY can_id) - 600000")
+    assert commits["state_rows"][-1] <= 40 + unsettled.num_rows
 
 
 def test_ending_the_input_stores_the_open_rows_and_later_records_are_refused(spark, tmp_path, warehouse, output_dir):
