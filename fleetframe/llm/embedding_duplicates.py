@@ -17,12 +17,13 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType
 
-from fleetframe.llm.arrays import byte_strings, offsets_of, owners_of, sums, utf8
+from fleetframe.llm.arrays import byte_strings, offsets_of, owners_of
 from fleetframe.llm.components import component_roots, contract, with_root
-from fleetframe.llm.joins import group_totals, join_totals, with_totals
+from fleetframe.llm.joins import broadcast_if_small, group_totals, join_totals, with_totals
 from fleetframe.llm.proximity_graph import NO_NODE, build_graph, graph_of, range_search
 from fleetframe.llm.sharing import per_worker
 from fleetframe.llm.vector_cells import Cells, one_per_clump
@@ -30,6 +31,8 @@ from fleetframe.sources.scratch import materialise
 
 THRESHOLD = 0.9
 
+_IN_ORDER = [("rank", "ascending"), ("node", "ascending")]
+
 
 class IndexSettings(NamedTuple):
     """How the index is built and audited. Only the cells and the audit use samples; every row is indexed.
@@ -52,31 +55,32 @@ DEFAULT_INDEX = IndexSettings()
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """Vectors travel as the bytes of their doubles, which Spark moves faster than arrays."""
-    return utf8(pa.chunked_array(vectors).combine_chunks())[0].view(np.float64).reshape(len(vectors), -1)
+    """Usable vectors of one length as unit rows of doubles. They are scaled first, so that no square overflows."""
+    rows = pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1).astype(np.float64)
+    rows /= np.abs(rows).max(axis=1, keepdims=True)
+    return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def _normalise(embeddings: DataFrame) -> DataFrame:
-    """Each row's ``vec_id``, its unit ``vector``, which is empty if it has no direction, and a ``digest`` of that."""
+def _digested(embeddings: DataFrame) -> DataFrame:
+    """Each row's ``vec_id``, its ``vector`` in its own precision, and a ``digest`` of its direction if it has one."""
 
-    def normalise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def directions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lengths = pc.list_value_length(batch["embedding"]).fill_null(0).to_numpy()
-            values, offsets = batch["embedding"].flatten().fill_null(np.nan).to_numpy(), offsets_of(lengths)
-            owners, largest = owners_of(offsets), np.zeros(len(batch))
-            np.maximum.at(largest, owners, np.where(np.isnan(values), np.inf, np.abs(values)))
+            lengths = pc.list_value_length(batch["vector"]).fill_null(0).to_numpy()
+            values, owners = batch["vector"].flatten().fill_null(np.nan).to_numpy(), owners_of(offsets_of(lengths))
+            largest = np.zeros(len(batch))
+            np.maximum.at(largest, owners, np.where(np.isnan(values), np.inf, np.abs(values, dtype=np.float64)))
             is_usable = np.isfinite(largest) & (largest > 0)
-            values, offsets = values[is_usable[owners]], offsets_of(lengths * is_usable)
-            # Scaled first, so that the squares neither overflow nor vanish.
-            scaled = values / largest[owners_of(offsets)]
-            unit = scaled / np.sqrt(sums(scaled**2, offsets))[owners_of(offsets)]
-            vector = byte_strings(unit.view(np.uint8), offsets * unit.itemsize).cast(pa.binary())
-            yield pa.record_batch({"vec_id": batch["vec_id"], "vector": vector})
-
-    typed = embeddings.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
-    return typed.mapInArrow(normalise, "vec_id long, vector binary").withColumn(
-        "digest", F.unhex(F.sha2("vector", 256))
+            scaled = values[is_usable[owners]] / largest[owners[is_usable[owners]]]
+            direction = byte_strings(scaled.view(np.uint8), offsets_of(lengths * is_usable) * scaled.itemsize)
+            yield batch.append_column("direction", direction.cast(pa.binary()))
+
+    named = embeddings.select(F.col("vec_id").cast("long"), F.col("embedding").alias("vector"))
+    vector_type = "array<float>" if dict(named.dtypes)["vector"] == "array<float>" else "array<double>"
+    directed = named.withColumn("vector", F.col("vector").cast(vector_type)).mapInArrow(
+        directions, f"vec_id long, vector {vector_type}, direction binary"
     )
+    return directed.selectExpr("vec_id", "vector", "unhex(sha2(nullif(direction, X''), 256)) AS digest")
 
 
 def _sample(nodes: DataFrame, size: int, at_most: int) -> pa.Table:
@@ -84,33 +88,43 @@ def _sample(nodes: DataFrame, size: int, at_most: int) -> pa.Table:
     return drawn.orderBy("draw").limit(at_most).select("node", "vector").toArrow()
 
 
-def _shards(nodes: DataFrame, cells: Cells, settings: IndexSettings) -> DataFrame:
-    """Each node once for every ``cell`` of its ``cells``, with its ``block`` among that cell's ``blocks``."""
+def _routed(nodes: DataFrame, cells: Cells, overlap: int) -> DataFrame:
+    """Each node with its ``cells``, and a ``rank`` that orders nodes alike in every run."""
     shared = per_worker(nodes.sparkSession, lambda: cells)
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            nearest = shared().nearest(_matrix(batch["vector"]), settings.overlap)
+            nearest = shared().nearest(_matrix(batch["vector"]), overlap)
             listed = pa.ListArray.from_arrays(np.arange(len(batch) + 1) * nearest.shape[1], nearest.ravel())
             yield batch.append_column("cells", listed)
 
-    schema = "node long, copies long, rank long, vector binary, cells array<long>"
     ranked = nodes.select("node", "copies", F.xxhash64("digest").alias("rank"), "vector")
-    entries = materialise(ranked.mapInArrow(route, schema), "routes").withColumn("cell", F.explode("cells"))
-    counted = with_totals(entries, "cell", "node", blocks=F.ceil(F.count("*") / (2 * settings.shard_rows)))
-    return counted.withColumn("block", F.pmod("rank", "blocks"))
+    return ranked.mapInArrow(route, ranked.schema.toNullable().add("cells", ArrayType(LongType())))
+
+
+def _by_tile(routed: DataFrame, crowded: DataFrame) -> GroupedData:
+    """Group nodes by each of their cells, and there by every ``upper`` and ``lower`` block of which one is theirs."""
+    entries = routed.withColumn("cell", F.explode("cells")).join(crowded, "cell", "left").fillna({"blocks": 1})
+    paired = entries.selectExpr("*", "pmod(rank, blocks) AS block", "explode(sequence(0, blocks - 1)) AS partner")
+    tiles = paired.withColumns({"upper": F.greatest("block", "partner"), "lower": F.least("block", "partner")})
+    return tiles.drop("blocks", "partner").groupBy("cell", "upper", "lower")
 
 
-def _united_adjacency(shards: DataFrame, settings: IndexSettings) -> DataFrame:
-    def build(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by("rank")
-        graph = build_graph(_matrix(shard["vector"]), settings.degree, settings.width)
-        nodes, is_edge = shard["node"].to_numpy(), graph != NO_NODE
-        neighbours = pa.ListArray.from_arrays(offsets_of(is_edge.sum(axis=1)), nodes[graph[is_edge]])
-        return pa.table({"node": nodes, "neighbours": neighbours})
+def _united_adjacency(tiles: GroupedData, settings: IndexSettings) -> DataFrame:
+    """Build each shard's graph in the tile that has only this shard, and unite every node's ``neighbours``."""
 
-    lists = shards.groupBy("cell", "block").applyInArrow(build, "node long, neighbours array<long>")
-    return lists.groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("neighbours"))).alias("neighbours"))
+    def build(tile: pa.Table) -> pa.Table:
+        shard = tile.filter(pc.equal(tile["upper"], tile["lower"])).sort_by(_IN_ORDER)
+        neighbours = pa.array([], pa.list_(pa.int64()))
+        if len(shard):
+            graph = build_graph(_matrix(shard["vector"]), settings.degree, settings.width)
+            nodes, is_edge = shard["node"].to_numpy(), graph != NO_NODE
+            neighbours = pa.ListArray.from_arrays(offsets_of(is_edge.sum(axis=1)), nodes[graph[is_edge]])
+        return shard.select(["node", "rank", "cells"]).append_column("neighbours", neighbours)
+
+    lists = tiles.applyInArrow(build, "node long, rank long, cells array<long>, neighbours array<long>")
+    united = F.sort_array(F.array_distinct(F.flatten(F.collect_list("neighbours"))))
+    return lists.groupBy("node", "rank", "cells").agg(united.alias("neighbours"))
 
 
 class _Block(NamedTuple):
@@ -121,10 +135,10 @@ class _Block(NamedTuple):
     graph: np.ndarray
 
     @classmethod
-    def of(cls, tile: pa.Table, number: int) -> "_Block":
+    def of(cls, tile: pa.Table, adjacency: pa.Table, number: int) -> "_Block":
         """One block of a tile, with those edges of the united graph that stay within it."""
-        rows = tile.filter(pc.equal(tile["block"], number)).sort_by("rank")
-        nodes, neighbours = rows["node"].combine_chunks(), rows["neighbours"].combine_chunks()
+        rows, lists = (side.filter(pc.equal(side["block"], number)).sort_by(_IN_ORDER) for side in (tile, adjacency))
+        nodes, neighbours = rows["node"].combine_chunks(), lists["neighbours"].combine_chunks()
         targets = pc.index_in(neighbours.flatten(), nodes)
         sources = neighbours.value_parent_indices().filter(targets.is_valid())
         graph = graph_of(sources.to_numpy(), targets.drop_null().to_numpy(), len(rows))
@@ -132,15 +146,15 @@ class _Block(NamedTuple):
         return cls(nodes.to_numpy(), rows["copies"].to_numpy(), cells, _matrix(rows["vector"]), graph)
 
 
-def _search(shards: DataFrame, threshold: float, settings: IndexSettings) -> DataFrame:
+def _search(routed: DataFrame, threshold: float, settings: IndexSettings) -> DataFrame:
     """For each tile and linked ``node`` there: its ``partners``, their number of ``rows``, and a connected ``root``."""
     no_links = pa.table(dict.fromkeys(("node", "root", "partners", "rows"), np.zeros(0, np.int64)))
 
-    def search(key: tuple, tile: pa.Table) -> pa.Table:
+    def search(key: tuple, tile: pa.Table, adjacency: pa.Table) -> pa.Table:
         cell, *numbers = (part.as_py() for part in key)
         if set(numbers) != set(pc.unique(tile["block"]).to_pylist()):
             return no_links
-        one, other = (_Block.of(tile, number) for number in numbers)
+        one, other = (_Block.of(tile, adjacency, number) for number in numbers)
         if numbers[0] == numbers[1]:
             found = range_search(one.vectors, one.graph, None, threshold, settings.width)
             found = np.triu(found | found.T, 1)
@@ -156,13 +170,13 @@ def _search(shards: DataFrame, threshold: float, settings: IndexSettings) -> Dat
         rows = np.bincount(ends, np.concatenate((other.copies[right], one.copies[left]))).astype(np.int64)
         return pa.table([nodes, roots, np.bincount(ends), rows], no_links.schema)
 
-    tiles = shards.join(_united_adjacency(shards, settings), "node").selectExpr(
-        "*", "explode(sequence(0, blocks - 1)) AS partner"
-    )
-    by_tile = tiles.withColumns({"upper": F.greatest("block", "partner"), "lower": F.least("block", "partner")})
-    return by_tile.groupBy("cell", "upper", "lower").applyInArrow(
-        search, "node long, root long, partners long, rows long"
-    )
+    blocks = F.ceil(F.count("*") / (2 * settings.shard_rows)).alias("blocks")
+    cells = routed.select(F.explode("cells").alias("cell")).groupBy("cell").agg(blocks)
+    crowded = broadcast_if_small(cells.where("blocks > 1"), "crowded-cells")
+    # Building and searching read the same shuffle of the vectors.
+    tiles = _by_tile(routed, crowded)
+    with_edges = tiles.cogroup(_by_tile(_united_adjacency(tiles, settings), crowded))
+    return with_edges.applyInArrow(search, "node long, root long, partners long, rows long")
 
 
 def _true_partners(nodes: DataFrame, audited: pa.Table, threshold: float) -> dict[int, int]:
@@ -197,7 +211,8 @@ def _audited_links(nodes: DataFrame, size: int, threshold: float, settings: Inde
     n_cells = math.ceil(size * settings.overlap / settings.shard_rows)
     cells = Cells.fit(one_per_clump(_matrix(sample["vector"][: settings.fit_rows]), threshold), n_cells)
     for _ in range(settings.attempts):
-        links = materialise(_search(_shards(nodes, cells, settings), threshold, settings), "vector-links")
+        routed = materialise(_routed(nodes, cells, settings.overlap), "routes")
+        links = materialise(_search(routed, threshold, settings), "vector-links")
         recall = _recall(links, truth)
         if recall >= settings.min_recall:
             return links, recall
@@ -217,8 +232,7 @@ def find_embedding_duplicates(
     different lengths are indexed apart and never link. Repeated rows link with each other, and rows that share an id
     are separate vectors. A null id loses to any other. Other columns are ignored, and an empty table gives no rows.
     """
-    rows = materialise(_normalise(embeddings), "unit-vectors")
-    is_usable = F.length("vector") > 0
+    rows, is_usable = materialise(_digested(embeddings), "vectors"), F.isnotnull("digest")
     distinct = group_totals(
         rows.where(is_usable),
         "digest",
@@ -230,8 +244,8 @@ def find_embedding_duplicates(
     nodes = materialise(distinct.withColumn("node", F.monotonically_increasing_id()), "nodes")
 
     links, recall = nodes.selectExpr("node", "node AS root", "0L AS partners", "0L AS rows").where("false"), 1.0
-    for length, size in nodes.groupBy(F.length("vector")).count().where("count > 1").collect():
-        found, own_recall = _audited_links(nodes.where(F.length("vector") == length), size, threshold, settings)
+    for length, size in nodes.groupBy(F.array_size("vector")).count().where("count > 1").collect():
+        found, own_recall = _audited_links(nodes.where(F.array_size("vector") == length), size, threshold, settings)
         links, recall = links.unionByName(found), min(recall, own_recall)
 
     linked = nodes.drop("vector").join(links.groupBy("node").agg(F.sum("rows").alias("rows")), "node", "left")

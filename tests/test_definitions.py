@@ -39,7 +39,12 @@ def test_on_odd_rows_in_a_foreign_time_zone(outcome_of, odd_dir, name):
     assert_same(outcome_of(partial(run_job, data_dir=odd_dir, time_zone="Asia/Kathmandu")), expected, name in ORDERED)
 
 
-@pytest.mark.parametrize("name", JOBS)
+@pytest.mark.parametrize("name", [name for name in JOBS if name != "stream_progress_metrics"])
 def test_on_empty_tables(outcome_of, empty_dir, name):
     expected = defined(JOBS[name], empty_dir) if sql_definition(JOBS[name]) else []
     assert_same(outcome_of(partial(run_job, data_dir=empty_dir)), expected)
+
+
+def test_an_empty_file_makes_commits_without_input(spark, empty_dir):
+    commits = JOBS["stream_progress_metrics"](spark, empty_dir)
+    assert_same(commits.select("batch_id", "input_rows", "latency_ms").distinct(), [(0, 0, None)])
