@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from fleetframe.functions.clock import DAY, FIRST_MONDAY, HOUR, WEEK, period_start, utc_date
 from fleetframe.functions.numbers import floor_to, is_finite
 from fleetframe.operators.frames import signal_rows, valid_frames
+from fleetframe.operators.lookup import look_up
 from fleetframe.operators.readings import has_plausible_speed
 from fleetframe.operators.sampling import sample_strata
 from fleetframe.plans.analysis import SPEED_BUCKET_KMH
 from fleetframe.sources.inputs import read_input
+from fleetframe.sources.scratch import materialise
 from fleetframe.sources.warehouse import Warehouse
 
 SKETCH_TABLE = "hourly_vehicle_sketches"
@@ -95,14 +97,11 @@ def heavy_senders(records: DataFrame, share_pct: float = HEAVY_SHARE_PCT) -> Dat
 
     Partial aggregation already shrinks the feed to a row per vehicle and day, so the counts are exact.
     """
-    senders = (
-        records.where("vin IS NOT NULL")
-        .groupBy(utc_date("processed_at").alias("arrival_date"), "vin")
-        .agg(F.count("*").alias("approx_records"))
-    )
+    by_sender = records.where("vin IS NOT NULL").groupBy(utc_date("processed_at").alias("arrival_date"), "vin")
+    senders = materialise(by_sender.agg(F.count("*").alias("approx_records")), "senders")
     days = senders.groupBy("arrival_date").agg(F.sum("approx_records").alias("day_records"))
     return (
-        senders.join(days, "arrival_date")
+        look_up(senders, days, "arrival_date")
         .where(f"100 * approx_records >= {share_pct} * day_records")
         .select("arrival_date", "vin", "day_records", "approx_records")
     )

@@ -117,12 +117,12 @@ def lag_percentiles(records: DataFrame, percentiles: Sequence[int] = LAG_PERCENT
     timed = valid_frames(records).withColumns(
         {"arrival_date": utc_date("processed_at"), "lag_ms": F.expr("unix_millis(processed_at) - ts_ms")}
     )
-    lags = timed.groupBy(*group, "lag_ms").agg(F.count_distinct("record_id").alias("records"))
+    lags = materialise(timed.groupBy(*group, "lag_ms").agg(F.count_distinct("record_id").alias("records")), "lags")
     totals = lags.groupBy(*group).agg(F.sum("records").alias("frame_count"))
     ranked = Timeline(group, "lag_ms", _SLICE_ROWS).with_earlier(lags, below=Measure(F.sum, F.col("records")))
     reached = "100 * (coalesce(below, 0) + records)"
     return (
-        ranked.join(totals, list(group))
+        look_up(ranked, totals, list(group))
         .groupBy(*group, "frame_count")
         .agg(
             F.expr("sum(IF(lag_ms < 0, records, 0)) AS ahead"),

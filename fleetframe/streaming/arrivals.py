@@ -7,6 +7,7 @@ feeds alike, so that a job can be stopped, given more records, and go live at an
 """
 
 import json
+import logging
 import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
@@ -29,6 +30,8 @@ _BATCH, _WAVE = "batch", "wave"
 _TALLY_FILE = "tally.json"
 _LEFT_OUT = ("late_frames", "early_frames", "overtaken_frames")
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class EventTimeJob:
@@ -105,6 +108,8 @@ class ArrivalLog:
         tally = {"watermark_ms": watermark_ms, **{name: fates[name][0] for name in _LEFT_OUT}}
         pending.publish_text(_TALLY_FILE, json.dumps(tally))
         pending.publish_as(self._batch(batch_id))
+        if tally[overtaken]:
+            logger.warning("%s leaves out %d frames that came after much newer ones", self._job.name, tally[overtaken])
 
     def waiting(self, batch_ids: Sequence[int]) -> Iterator[tuple[int, int]]:
         """The waves of these batches that are not in the inbox yet, in order."""

@@ -45,7 +45,8 @@ def test_only_route_thinning_and_cycle_counting_leave_the_jvm(plans):
 
 def test_only_tables_of_a_known_size_are_broadcast(plans):
     bounded = {"decode_by_dictionary", "signal_range_violations", "stratified_scatter_sample"}
-    numbered, measured = {"align_positional", "positional_alignment_audit"}, {"late_frame_loss", "signal_drift"}
+    numbered = {"align_positional", "positional_alignment_audit"}
+    measured = {"approx_heavy_senders", "arrival_lag_percentiles", "late_frame_loss", "signal_drift"}
     assert jobs_with(plans, "BroadcastExchange") == bounded | numbered | measured
 
 
