@@ -7,7 +7,7 @@
    with more overlap and a wider search.
 
 Tasks return counts and spanning links, never the pairs within a group. A pair that meets in several cells is counted
-in the lowest of them.
+in the lowest of them. Vectors travel in their own precision, and one shuffle of them serves steps 2 and 3.
 """
 
 import math
