@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 20
 GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)  # the step of the SplitMix64 generator
 
 _LEAST_ROW_BYTES = 1024

@@ -12,6 +12,7 @@ import re
 import unicodedata
 from array import array
 from collections.abc import Callable, Iterator
+from itertools import islice
 from pathlib import Path
 
 import numpy as np
@@ -25,7 +26,7 @@ from fleetframe.llm.sharing import per_worker
 TOKENIZER_DIR_VARIABLE = "TOKENIZER_DIR"
 ID_TYPE = np.dtype("<u4")
 
-_REMEMBERED_PRE_TOKENS = 1_000_000
+_REMEMBERED_PRE_TOKENS = 300_000  # about 45 MB
 _LONGEST_REMEMBERED_BYTES = 48
 
 # Character classes: a pre-token ends where one of the first four gives way to another.
@@ -137,7 +138,8 @@ class Encoder:
 
     def _packed_ids(self, pre_tokens: pa.Array) -> pa.Array:
         if len(self._remembered) > _REMEMBERED_PRE_TOKENS:
-            self._remembered.clear()
+            # The frequent ones were met first.
+            self._remembered = dict(islice(self._remembered.items(), _REMEMBERED_PRE_TOKENS // 2))
         listed = _as_list(pre_tokens)
         packed = list(map(self._remembered.get, listed))
         unknown = [index for index, ids in enumerate(packed) if ids is None]
