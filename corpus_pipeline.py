@@ -12,29 +12,47 @@ from fleetframe.llm.language_id import drop_unidentified, train_language_model
 from fleetframe.llm.line_dedup import drop_repeated_lines
 from fleetframe.llm.near_duplicates import drop_near_duplicates
 from fleetframe.llm.queries import pieces_with_checksums, read_table
+from fleetframe.session import left_open, session_settings
 from fleetframe.sources.scratch import materialise
 
+# Spark sizes its batches for rows of a few bytes. With whole documents those take hundreds of megabytes per executor,
+# much of it outside the heap. Results depend on none of these settings.
+BATCH_SETTINGS = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
+}
+
+
+def _use_small_batches(spark: SparkSession) -> None:
+    """Apply the batch sizes that the session leaves open. They stay, since a stage's result is computed later."""
+    for name, value in left_open(spark, BATCH_SETTINGS).items():
+        spark.conf.set(name, value)
+
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled rows, and drop the texts that the model rejects or that have no letter.
 
     A null ``lang`` only keeps a row out of training. If no row has a label, all texts with a letter stay.
     """
+    _use_small_batches(spark)
     return drop_unidentified(docs, train_language_model(docs))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut lines that three or more documents share out of all but the largest id. Every row stays, even if emptied."""
+    _use_small_batches(spark)
     return drop_repeated_lines(docs)
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the least id of each class of near copies, as one row. Null and empty texts are copies of each other."""
+    _use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop every row that repeats ten consecutive words of a benchmark item. Texts without words stay."""
+    _use_small_batches(spark)
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
@@ -43,6 +61,7 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null or empty text is one end token. ``assemble_sequences`` turns the pieces into one row per sequence.
     """
+    _use_small_batches(spark)
     return pieces_with_checksums(docs)
 
 
@@ -58,6 +77,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents. Each result is written to shared scratch space and read back."""
     rows = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        rows = materialise(stage(spark, rows, sf_dir), name)
+    with session_settings(spark, left_open(spark, BATCH_SETTINGS)):
+        for name, stage in STAGES:
+            rows = materialise(stage(spark, rows, sf_dir), name)
     return rows
