@@ -4,7 +4,7 @@
 2. A graph is built for each such *shard*, and each node's adjacency lists from all its shards are united.
 3. Every node runs a range-expanding greedy search from the medoid of every block of its cells.
 4. A sample of nodes is compared with all others. While too few of their true links were found, all is done again
-   with more overlap and a wider search.
+   with cells that keep clumps whole, more overlap and a wider search.
 
 Tasks return counts and spanning links, never the pairs within a group. A pair that meets in several cells is counted
 in the lowest of them. Vectors travel in their own precision, and one shuffle of them serves steps 2 and 3.
@@ -209,8 +209,9 @@ def _audited_links(nodes: DataFrame, size: int, threshold: float, settings: Inde
     sample = _sample(nodes, size, max(settings.fit_rows, settings.audit_rows))
     truth = _true_partners(nodes, sample[-settings.audit_rows :], threshold)
     n_cells = math.ceil(size * settings.overlap / settings.shard_rows)
-    cells = Cells.fit(one_per_clump(_matrix(sample["vector"][: settings.fit_rows]), threshold), n_cells)
-    for _ in range(settings.attempts):
+    examples = _matrix(sample["vector"][: settings.fit_rows])
+    for attempt in range(settings.attempts):
+        cells = Cells.fit(one_per_clump(examples, threshold) if attempt else examples, n_cells)
         routed = materialise(_routed(nodes, cells, settings.overlap), "routes")
         links = materialise(_search(routed, threshold, settings), "vector-links")
         recall = _recall(links, truth)
