@@ -115,6 +115,19 @@ class TokenStore:
     def _stored_shards(self) -> DataFrame:
         return self.spark.read.schema(from_arrow_schema(_SHARD_SCHEMA)).parquet(f"{self.path}/shards")
 
+    def _shards_between(self, start: int, end: int) -> DataFrame:
+        """The shards that hold a position from ``start`` to before ``end``, each with its own ``start``."""
+        parts = self.spark.read.schema("part int, part_start long").parquet(f"{self.path}/parts")
+        shards = self._stored_shards()
+        if start > 0 or end < _NO_END:
+            # Bounds on a stored column reach the scan, which then reads only the footers of other parts' files.
+            first, last = parts.selectExpr(
+                f"max(IF(part_start <= {start}, part, 0))", f"max(IF(part_start < {end}, part, -1))"
+            ).first()
+            shards = shards.where(F.col("part").between(first, last))
+        placed = look_up(shards, parts, "part").withColumn("start", F.expr("part_start + start_in_part"))
+        return placed.where(f"start < {end} AND start + n_tokens > {start}")
+
     def _ask_shards(self, ask: Callable[[_Shard], dict], schema: str, start: int = 0, end: int = _NO_END) -> DataFrame:
         """The answers of all shards that hold a position from ``start`` to before ``end``."""
 
@@ -123,9 +136,7 @@ class TokenStore:
                 for row in batch.to_struct_array():
                     yield pa.record_batch(ask(_Shard.of(row)))
 
-        parts = self.spark.read.schema("part int, part_start long").parquet(f"{self.path}/parts")
-        shards = look_up(self._stored_shards(), parts, "part").withColumn("start", F.expr("part_start + start_in_part"))
-        return shards.where(f"start < {end} AND start + n_tokens > {start}").mapInArrow(answers, schema)
+        return self._shards_between(start, end).mapInArrow(answers, schema)
 
     def documents(self) -> DataFrame:
         """``doc_id``, ``start`` position, ``n_tokens`` and ``ids`` as little-endian unsigned 32-bit integers."""

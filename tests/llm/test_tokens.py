@@ -118,6 +118,17 @@ def test_a_store_gives_back_the_corpus_in_order_and_answers_lookups(spark, tmp_p
     assert_same(store.counts([2, 262, 60_000], 150, 900), [(2, counts[2]), (262, counts[262])])
 
 
+def test_a_range_of_positions_is_read_only_from_the_parts_that_hold_it(spark, tmp_path):
+    store = TokenStore.write(table(spark, PLAIN), tmp_path, tokenizer_file(BYTE_TOKENIZER), end_id=2, shard_tokens=200)
+    tokens = list(enumerate(token for _, text in sorted(PLAIN) for token in [*ids_of(text), 2]))
+    (before, _), (part, first), (after, end) = sorted(rows(spark.read.parquet(f"{tmp_path}/parts")))[2:5]
+    for start, stop, least, greatest in [(first, end, part, part), (first - 1, end + 1, before, after)]:
+        found = store.tokens(start, stop)
+        assert f"GreaterThanOrEqual(part,{least}), LessThanOrEqual(part,{greatest})" in plan_of(found)
+        assert_same(found.select("position", "token_id"), tokens[start:stop])
+    assert rows(store.tokens(0, 0)) == rows(store.tokens(len(tokens), len(tokens) + 5)) == []
+
+
 @pytest.mark.parametrize(
     ("name", "broadcast_bytes"), [(WORD_TOKENIZER, BROADCAST_LIMIT_BYTES), (WORD_TOKENIZER, 500), (BYTE_TOKENIZER, 0)]
 )
@@ -131,4 +142,5 @@ def test_tables_without_any_text(spark, tmp_path, documents):
     docs, tokenizer = table(spark, documents), tokenizer_file(BYTE_TOKENIZER)
     assert rows(pack_documents(docs, tokenizer, 0).select("length", "ids")) == [(1, bytes(4))] * len(documents)
     assert rows(TokenStore.write(docs, tmp_path, tokenizer, 0).documents()) == [(1, 0, 1, bytes(4))] * len(documents)
+    assert rows(TokenStore(spark, tmp_path).tokens(0, 5)) == [(0, 1, 0, 0)] * len(documents)
     assert rows(count_tokens(docs, tokenizer)) == [(1, 0, 0)] * len(documents)
