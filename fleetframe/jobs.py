@@ -13,6 +13,7 @@ from fleetframe.plans import (
     drift,
     driving,
     end_to_end,
+    erasure,
     estimates,
     feed,
     fleet,
@@ -89,6 +90,7 @@ JOBS: dict[str, Job] = {
         summaries.summary_hourly_rollup,
         summaries.summary_gaps,
         compaction.compact_decoded_table,
+        erasure.erase_vehicle_data,
         feed.sensor_counts,
         feed.ingest_rate,
         feed.shard_load,

@@ -84,6 +84,11 @@ class Location:
         if not system.rename(path, target_path):
             raise OSError(f"could not publish {self.path} as {target.path}")
 
+    def discard(self) -> None:
+        """Remove the folder now. Only for one that the caller has made itself in the same run."""
+        system, path = self._hadoop()
+        system.delete(path, True)
+
     def discard_at_exit(self) -> None:
         """Remove the folder when the application ends. Only for one that this application has made."""
         system, path = self._hadoop()

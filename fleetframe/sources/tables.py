@@ -170,12 +170,16 @@ class Table:
         base = Layout.load(version).base_commit
         return base is None or version.size() >= 2 * (version / f"{COMMIT}={base}").size()
 
-    def folder(self) -> Location:
-        """The current version. Its files include the superseded rows of a keyed table."""
+    def version(self) -> int:
+        """The number of the current version. The first is 0, and every replacement adds one."""
         versions = self.location.numbered(_VERSION)
         if not versions:
             raise MissingTableError(f"there is no table at {self.location.path}")
-        return self.location / f"{_VERSION}={versions[-1]}"
+        return versions[-1]
+
+    def folder(self) -> Location:
+        """The current version. Its files include the superseded rows of a keyed table."""
+        return self.location / f"{_VERSION}={self.version()}"
 
     def superseded_folders(self) -> list[str]:
         """Earlier versions, which new readers no longer use."""
