@@ -8,6 +8,9 @@
 
 Tasks return counts and spanning links, never the pairs within a group. A pair that meets in several cells is counted
 in the lowest of them. Vectors travel in their own precision, and one shuffle of them serves steps 2 and 3.
+
+A clump that outgrows a shard gets a *core*, whose members are certain to link. They are indexed and searched like all
+others, but the core's blocks do not search each other, so its cost grows with its size and not with the square.
 """
 
 import math
@@ -27,6 +30,7 @@ from fleetframe.llm.joins import broadcast_if_small, group_totals, join_totals,
 from fleetframe.llm.proximity_graph import NO_NODE, build_graph, graph_of, range_search
 from fleetframe.llm.sharing import per_worker
 from fleetframe.llm.vector_cells import Cells, one_per_clump
+from fleetframe.llm.vector_cores import NO_CORE, Cores
 from fleetframe.sources.scratch import materialise
 
 THRESHOLD = 0.9
@@ -35,10 +39,11 @@ _IN_ORDER = [("rank", "ascending"), ("node", "ascending")]
 
 
 class IndexSettings(NamedTuple):
-    """How the index is built and audited. Only the cells and the audit use samples; every row is indexed.
+    """How the index is built and audited. Only cells, cores and the audit use samples; every row is indexed.
 
     ``shard_rows`` is the size that cells aim at, and half the size at which they are cut. The cells are fitted on at
-    most ``fit_rows`` vectors, and recall is measured for at most ``audit_rows``.
+    most ``fit_rows`` vectors, and recall is measured for at most ``audit_rows``. Those of the latter that have at
+    least ``shard_rows`` partners are the seeds of the cores.
     """
 
     shard_rows: int = 1024
@@ -88,26 +93,48 @@ def _sample(nodes: DataFrame, size: int, at_most: int) -> pa.Table:
     return drawn.orderBy("draw").limit(at_most).select("node", "vector").toArrow()
 
 
-def _routed(nodes: DataFrame, cells: Cells, overlap: int) -> DataFrame:
-    """Each node with its ``cells``, and a ``rank`` that orders nodes alike in every run."""
-    shared = per_worker(nodes.sparkSession, lambda: cells)
+def _routed(nodes: DataFrame, cells: Cells, cores: Cores, overlap: int) -> DataFrame:
+    """Each node with its ``cells``, its ``core``, and a ``rank`` that orders nodes alike in every run."""
+    shared = per_worker(nodes.sparkSession, lambda: (cells, cores))
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        all_cells, all_cores = shared()
         for batch in batches:
-            nearest = shared().nearest(_matrix(batch["vector"]), overlap)
+            vectors = _matrix(batch["vector"])
+            nearest = all_cells.nearest(vectors, overlap)
             listed = pa.ListArray.from_arrays(np.arange(len(batch) + 1) * nearest.shape[1], nearest.ravel())
-            yield batch.append_column("cells", listed)
+            yield batch.append_column("cells", listed).append_column("core", pa.array(all_cores.of(vectors)))
 
     ranked = nodes.select("node", "copies", F.xxhash64("digest").alias("rank"), "vector")
-    return ranked.mapInArrow(route, ranked.schema.toNullable().add("cells", ArrayType(LongType())))
+    schema = ranked.schema.toNullable().add("cells", ArrayType(LongType())).add("core", LongType())
+    return ranked.mapInArrow(route, schema)
+
+
+def _crowded_cells(routed: DataFrame, block_rows: int) -> DataFrame:
+    """The cells to cut, into ``core_blocks`` for their largest or ``main_core`` and ``blocks`` for the rest."""
+    sizes = routed.select(F.explode("cells").alias("cell"), "core").groupBy("cell", "core").count()
+    largest_core = F.max(F.when(F.col("core") != NO_CORE, F.struct("count", "core")))
+    cells = sizes.groupBy("cell").agg(F.sum("count").alias("size"), largest_core.alias("main"))
+    return cells.where(F.col("size") > block_rows).selectExpr(
+        "cell",
+        "main.core AS main_core",
+        f"ceil(coalesce(main.count, 0) / {block_rows}) AS core_blocks",
+        f"greatest(ceil((size - coalesce(main.count, 0)) / {block_rows}), 1) AS blocks",
+    )
 
 
 def _by_tile(routed: DataFrame, crowded: DataFrame) -> GroupedData:
-    """Group nodes by each of their cells, and there by every ``upper`` and ``lower`` block of which one is theirs."""
-    entries = routed.withColumn("cell", F.explode("cells")).join(crowded, "cell", "left").fillna({"blocks": 1})
-    paired = entries.selectExpr("*", "pmod(rank, blocks) AS block", "explode(sequence(0, blocks - 1)) AS partner")
+    """Group nodes by each of their cells, and there by every ``upper`` and ``lower`` block of which one is theirs.
+
+    The main core has the negative block numbers. Each of those meets itself and the blocks outside the core only.
+    """
+    entries = routed.withColumn("cell", F.explode("cells")).join(crowded, "cell", "left")
+    block = F.expr("IF(core = main_core, -1 - pmod(rank, core_blocks), pmod(rank, blocks))")
+    partners = F.expr("IF(block < 0, array_append(sequence(0, blocks - 1), block), sequence(-core_blocks, blocks - 1))")
+    placed = entries.fillna({"core_blocks": 0, "blocks": 1}).withColumn("block", block)
+    paired = placed.withColumn("partner", F.explode(partners))
     tiles = paired.withColumns({"upper": F.greatest("block", "partner"), "lower": F.least("block", "partner")})
-    return tiles.drop("blocks", "partner").groupBy("cell", "upper", "lower")
+    return tiles.drop("main_core", "core_blocks", "blocks", "partner").groupBy("cell", "upper", "lower")
 
 
 def _united_adjacency(tiles: GroupedData, settings: IndexSettings) -> DataFrame:
@@ -120,17 +147,18 @@ def _united_adjacency(tiles: GroupedData, settings: IndexSettings) -> DataFrame:
             graph = build_graph(_matrix(shard["vector"]), settings.degree, settings.width)
             nodes, is_edge = shard["node"].to_numpy(), graph != NO_NODE
             neighbours = pa.ListArray.from_arrays(offsets_of(is_edge.sum(axis=1)), nodes[graph[is_edge]])
-        return shard.select(["node", "rank", "cells"]).append_column("neighbours", neighbours)
+        return shard.select(["node", "rank", "cells", "core"]).append_column("neighbours", neighbours)
 
-    lists = tiles.applyInArrow(build, "node long, rank long, cells array<long>, neighbours array<long>")
+    lists = tiles.applyInArrow(build, "node long, rank long, cells array<long>, core long, neighbours array<long>")
     united = F.sort_array(F.array_distinct(F.flatten(F.collect_list("neighbours"))))
-    return lists.groupBy("node", "rank", "cells").agg(united.alias("neighbours"))
+    return lists.groupBy("node", "rank", "cells", "core").agg(united.alias("neighbours"))
 
 
 class _Block(NamedTuple):
     nodes: np.ndarray
     copies: np.ndarray
     cells: np.ndarray
+    cores: np.ndarray
     vectors: np.ndarray
     graph: np.ndarray
 
@@ -143,16 +171,20 @@ class _Block(NamedTuple):
         sources = neighbours.value_parent_indices().filter(targets.is_valid())
         graph = graph_of(sources.to_numpy(), targets.drop_null().to_numpy(), len(rows))
         cells = pc.list_flatten(rows["cells"]).to_numpy().reshape(len(rows), -1)
-        return cls(nodes.to_numpy(), rows["copies"].to_numpy(), cells, _matrix(rows["vector"]), graph)
+        copies, cores = (rows[name].to_numpy() for name in ("copies", "core"))
+        return cls(nodes.to_numpy(), copies, cells, cores, _matrix(rows["vector"]), graph)
 
 
 def _search(routed: DataFrame, threshold: float, settings: IndexSettings) -> DataFrame:
-    """For each tile and linked ``node`` there: its ``partners``, their number of ``rows``, and a connected ``root``."""
+    """For each tile and linked ``node`` there: its ``partners``, their number of ``rows``, and a connected ``root``.
+
+    Links between the members of one core are left to ``_links_in_cores``.
+    """
     no_links = pa.table(dict.fromkeys(("node", "root", "partners", "rows"), np.zeros(0, np.int64)))
 
     def search(key: tuple, tile: pa.Table, adjacency: pa.Table) -> pa.Table:
         cell, *numbers = (part.as_py() for part in key)
-        if set(numbers) != set(pc.unique(tile["block"]).to_pylist()):
+        if max(numbers) < 0 or set(numbers) != set(pc.unique(tile["block"]).to_pylist()):
             return no_links
         one, other = (_Block.of(tile, adjacency, number) for number in numbers)
         if numbers[0] == numbers[1]:
@@ -161,7 +193,7 @@ def _search(routed: DataFrame, threshold: float, settings: IndexSettings) -> Dat
         else:
             found = range_search(other.vectors, other.graph, one.vectors, threshold, settings.width)
             found |= range_search(one.vectors, one.graph, other.vectors, threshold, settings.width).T
-        left, right = np.nonzero(found)
+        left, right = np.nonzero(found & ((one.cores[:, None] != other.cores) | (other.cores == NO_CORE)))
         for lower_cell in np.where(one.cells < cell, one.cells, -1).T:
             meets_here_first = (lower_cell[left, None] != other.cells[right]).all(axis=1)
             left, right = left[meets_here_first], right[meets_here_first]
@@ -170,15 +202,20 @@ def _search(routed: DataFrame, threshold: float, settings: IndexSettings) -> Dat
         rows = np.bincount(ends, np.concatenate((other.copies[right], one.copies[left]))).astype(np.int64)
         return pa.table([nodes, roots, np.bincount(ends), rows], no_links.schema)
 
-    blocks = F.ceil(F.count("*") / (2 * settings.shard_rows)).alias("blocks")
-    cells = routed.select(F.explode("cells").alias("cell")).groupBy("cell").agg(blocks)
-    crowded = broadcast_if_small(cells.where("blocks > 1"), "crowded-cells")
+    crowded = broadcast_if_small(_crowded_cells(routed, 2 * settings.shard_rows), "crowded-cells")
     # Building and searching read the same shuffle of the vectors.
     tiles = _by_tile(routed, crowded)
     with_edges = tiles.cogroup(_by_tile(_united_adjacency(tiles, settings), crowded))
     return with_edges.applyInArrow(search, "node long, root long, partners long, rows long")
 
 
+def _links_in_cores(routed: DataFrame) -> DataFrame:
+    """The rows of ``_search`` for the links within cores: every member has all the others as partners."""
+    members = routed.where(F.col("core") != NO_CORE).select("node", "core", "copies")
+    sized = with_totals(members, "core", "node", root=F.min("node"), nodes=F.count("*"), all_rows=F.sum("copies"))
+    return sized.selectExpr("node", "root", "nodes - 1 AS partners", "all_rows - copies AS rows")
+
+
 def _true_partners(nodes: DataFrame, audited: pa.Table, threshold: float) -> dict[int, int]:
     """By brute force over all nodes, the number of partners of each audited node that has any."""
     shared = nodes.sparkSession.sparkContext.broadcast((audited["node"].to_numpy(), _matrix(audited["vector"])))
@@ -207,13 +244,16 @@ def _recall(links: DataFrame, truth: dict[int, int]) -> float:
 
 def _audited_links(nodes: DataFrame, size: int, threshold: float, settings: IndexSettings) -> tuple[DataFrame, float]:
     sample = _sample(nodes, size, max(settings.fit_rows, settings.audit_rows))
-    truth = _true_partners(nodes, sample[-settings.audit_rows :], threshold)
+    audited = sample[-settings.audit_rows :]
+    truth = _true_partners(nodes, audited, threshold)
     n_cells = math.ceil(size * settings.overlap / settings.shard_rows)
     examples = _matrix(sample["vector"][: settings.fit_rows])
+    is_seed = [truth.get(node, 0) >= settings.shard_rows for node in audited["node"].to_pylist()]
+    cores = Cores.around(_matrix(audited["vector"])[is_seed], examples, threshold)
     for attempt in range(settings.attempts):
-        cells = Cells.fit(one_per_clump(examples, threshold) if attempt else examples, n_cells)
-        routed = materialise(_routed(nodes, cells, settings.overlap), "routes")
-        links = materialise(_search(routed, threshold, settings), "vector-links")
+        cells = Cells.fit(one_per_clump(examples, threshold) if attempt else cores.collapsed(examples), n_cells)
+        routed = materialise(_routed(nodes, cells, cores, settings.overlap), "routes")
+        links = materialise(_search(routed, threshold, settings).union(_links_in_cores(routed)), "vector-links")
         recall = _recall(links, truth)
         if recall >= settings.min_recall:
             return links, recall

@@ -3,9 +3,10 @@ import math
 import numpy as np
 import pytest
 
-from fleetframe.llm.embedding_duplicates import IndexSettings, find_embedding_duplicates
+from fleetframe.llm.embedding_duplicates import IndexSettings, _by_tile, _crowded_cells, find_embedding_duplicates
 from fleetframe.llm.proximity_graph import NO_NODE, build_graph, range_search, robust_prune
 from fleetframe.llm.vector_cells import Cells, one_per_clump
+from fleetframe.llm.vector_cores import NO_CORE, Cores
 from tests.compare import assert_same, rows
 from tests.llm.corpus import with_clashing_columns
 from tests.llm.graphs import components
@@ -26,6 +27,12 @@ def table(spark, vectors):
     return with_clashing_columns(data_frame(spark, list(vectors), "vec_id long, embedding array<double>"))
 
 
+def by_brute_force(vectors):
+    is_link = unit(vectors) @ unit(vectors).T >= 0.9
+    groups = components(len(vectors), zip(*np.nonzero(is_link), strict=True))
+    return [(n, is_link[n].sum() - 1, min(group), n == min(group), 1.0) for n, group in enumerate(groups)]
+
+
 def test_pruning_drops_the_candidates_that_a_nearer_one_leads_to():
     angles = np.radians([0, 10, 20, 30, -15])
     vectors = np.column_stack((np.cos(angles), np.sin(angles)))
@@ -51,10 +58,31 @@ def test_a_third_of_all_vectors_in_one_clump_over_small_shards(spark):
     vectors = clumps([300, 40, *[3] * 100, *[1] * 260], noise=0.15)
     vectors = np.vstack((vectors, vectors[:5], vectors[-5:] * 2))
     found = find_embedding_duplicates(table(spark, enumerate(vectors.tolist())), settings=IndexSettings(shard_rows=64))
-    is_link = unit(vectors) @ unit(vectors).T >= 0.9
-    groups = components(len(vectors), zip(*np.nonzero(is_link), strict=True))
-    expected = [(n, is_link[n].sum() - 1, min(group), n == min(group), 1.0) for n, group in enumerate(groups)]
-    assert_same(found, expected)
+    assert_same(found, by_brute_force(vectors))
+
+
+def test_a_core_ends_at_half_the_angle_of_the_threshold():
+    angles = math.acos(0.9) / 2 * np.array([0, 0.999, -0.999, 1.001, -1.001])
+    vectors = np.column_stack((np.cos(angles), np.sin(angles)))
+    assert Cores.around(vectors[:3], vectors, 0.9).of(vectors).tolist() == [0, 0, 0, NO_CORE, NO_CORE]
+    assert Cores.around(vectors[:0], vectors, 0.9).of(vectors).tolist() == [NO_CORE] * 5
+
+
+@pytest.mark.parametrize("members", [1_000, 10_000])
+def test_the_tiles_of_a_core_grow_only_with_its_size(spark, members):
+    routed = spark.range(members + 50).selectExpr(
+        "id AS node", "id AS rank", "array(7L) AS cells", f"IF(id < {members}, 0L, {NO_CORE}L) AS core"
+    )
+    sizes = [size for *_, size in rows(_by_tile(routed, _crowded_cells(routed, 100)).count())]
+    assert sorted(sizes) == [50] + [100] * (members // 100) + [150] * (members // 100)
+
+
+def test_links_between_cores_and_their_fringes_are_counted_once(spark):
+    vectors = np.vstack([clumps([300, 200], noise=0.15), clumps([40, 40], noise=0.4), clumps([1] * 200, 0.0, seed=2)])
+    vectors = np.vstack((vectors, vectors[295:305], vectors[500:505]))
+    settings = IndexSettings(shard_rows=64, min_recall=1.0)
+    found = find_embedding_duplicates(table(spark, enumerate(vectors.tolist())), settings=settings)
+    assert_same(found, by_brute_force(vectors))
 
 
 def test_the_audit_widens_an_index_that_misses_links(spark):
