@@ -5,6 +5,11 @@ folder with the ``documents`` and ``benchmark`` tables. All stages but the last
 including any extra ones, and an empty table passes through all of them.
 """
 
+import argparse
+import logging
+from collections.abc import Callable, Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetframe.llm.decontamination import drop_contaminated
@@ -12,7 +17,8 @@ from fleetframe.llm.language_id import drop_unidentified, train_language_model
 from fleetframe.llm.line_dedup import drop_repeated_lines
 from fleetframe.llm.near_duplicates import drop_near_duplicates
 from fleetframe.llm.queries import pieces_with_checksums, read_table
-from fleetframe.session import left_open, session_settings
+from fleetframe.session import get_session, left_open, session_settings
+from fleetframe.sources.files import Location
 from fleetframe.sources.scratch import materialise
 
 # Spark sizes its batches for rows of a few bytes. With whole documents those take hundreds of megabytes per executor,
@@ -22,6 +28,10 @@ BATCH_SETTINGS = {
     "spark.sql.parquet.columnarReaderBatchSize": "256",
 }
 
+_INPUT_NOTE = "_input.txt"
+
+logger = logging.getLogger(__name__)
+
 
 def _use_small_batches(spark: SparkSession) -> None:
     """Apply the batch sizes that the session leaves open. They stay, since a stage's result is computed later."""
@@ -74,10 +84,51 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each result is written to shared scratch space and read back."""
-    rows = read_table(spark, sf_dir, "documents")
+def _claim(output: Location, sf_dir: str) -> None:
+    """Note which input the folder's stages come from, and refuse to go on with another."""
+    tables = (Location(output.spark, sf_dir) / f"{name}.parquet" for name in ("documents", "benchmark"))
+    described = "".join(f"{table.path}: {table.size()} bytes\n" for table in tables)
+    if not (output / _INPUT_NOTE).exists():
+        output.publish_text(_INPUT_NOTE, described)
+    elif (output / _INPUT_NOTE).read_text() != described:
+        raise ValueError(f"{output.path} holds the stages of another input; use a new folder")
+
+
+def _stored(output: Location, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """The stage's rows, computed unless an earlier run has finished them. Its folder appears only when it is whole."""
+    if not (output / name).exists():
+        pending = output.hidden_child()
+        compute().write.parquet(pending.path)
+        pending.publish_as(output / name)
+    rows = output.spark.read.parquet((output / name).path)
+    logger.info("%s has %d rows", name, rows.count())
+    return rows
+
+
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's documents. Each result is written as Parquet and read back.
+
+    They go to shared scratch space, or else to ``<output_dir>/<stage>``, where a run that was stopped goes on after
+    its last finished stage. That is refused if the input tables have another path or size by then.
+    """
+    rows, output = read_table(spark, sf_dir, "documents"), output_dir and Location(spark, output_dir)
+    if output:
+        _claim(output, sf_dir)
     with session_settings(spark, left_open(spark, BATCH_SETTINGS)):
         for name, stage in STAGES:
-            rows = materialise(stage(spark, rows, sf_dir), name)
+            compute = partial(stage, spark, rows, sf_dir)
+            rows = _stored(output, name, compute) if output else materialise(compute(), name)
     return rows
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("data_dir", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output_dir", help="the folder for the stages' results; give it again to resume")
+    options = parser.parse_args(arguments)
+    logging.basicConfig(level=logging.INFO, format="%(asctime)s %(message)s")
+    run(get_session(), options.data_dir, options.output_dir)
+
+
+if __name__ == "__main__":
+    main()

@@ -6,6 +6,7 @@ import corpus_pipeline
 from fleetframe.llm import queries
 from fleetframe.sources.scratch import materialise
 from tests.compare import assert_same, defined, rows
+from tests.failures import stop_before_publishing
 from tests.llm.corpus import odd_documents, prose, with_clashing_columns
 from tests.made_up import data_frame
 
@@ -54,3 +55,18 @@ def test_the_pipeline_on_empty_tables(spark, tmp_path):
     for name, schema in (("documents", DOCUMENTS), ("benchmark", "item_id long, text string")):
         data_frame(spark, [], schema).write.parquet(f"{tmp_path}/{name}.parquet")
     assert rows(corpus_pipeline.run(spark, str(tmp_path))) == []
+
+
+def test_a_stopped_pipeline_goes_on_after_its_last_finished_stage(spark, small_fleet_dir, fleet_dir, tmp_path):
+    with stop_before_publishing("/decontamination"):
+        corpus_pipeline.main([small_fleet_dir, str(tmp_path)])
+    finished = set(tmp_path.glob("[a-z]*/*"))
+    assert {path.parent.name for path in finished} == {"language_id", "line_dedup", "near_dedup"}
+
+    pieces = corpus_pipeline.run(spark, small_fleet_dir, str(tmp_path))
+    assert {path.parent.name for path in set(tmp_path.glob("[a-z]*/*")) - finished} == {"decontamination", "packing"}
+    kept = spark.read.parquet(f"{tmp_path}/decontamination").select("doc_id")
+    assert kept.count() > 0
+    assert_same(pieces.select("doc_id").distinct(), kept)
+    with pytest.raises(ValueError, match="another input"):
+        corpus_pipeline.run(spark, fleet_dir, str(tmp_path))
