@@ -4,7 +4,8 @@
 2. Nodes that agree in a band share a *bucket*. Each is verified against the bucket's most central node only, so a
    large group of near copies costs about one comparison per member.
 3. That settles a bucket unless its other members are still in different classes. Of those, the ones that share too
-   few shingles with other classes are ruled out, which disposes of texts that merely quote the same passage.
+   few shingles with other classes are ruled out, which disposes of texts that merely quote the same passage or fill
+   in the same template.
 4. The rest are compared in tiles of bounded size, which return spanning links and not pairs.
 
 No bucket is capped, so a link is lost only if two texts agree in no band: once in 17,000 times at a similarity of
@@ -97,8 +98,8 @@ def _unsettled(members: DataFrame) -> DataFrame:
     return materialise(mixed.drop("is_mixed"), "unsettled")
 
 
-def _able_to_link(texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """The nodes that have enough shingles in common with all texts of other roots together."""
+def _shared_shingles(texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """The nodes that have enough ``shared`` shingles with all texts of other roots together, and their ``size``."""
 
     def units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
@@ -108,8 +109,20 @@ def _able_to_link(texts: DataFrame, likeness: Likeness) -> DataFrame:
 
     held = texts.mapInArrow(units, "node long, root long, size long, unit long")
     shared = with_totals(held, "unit", "node", having="is_mixed", is_mixed=F.min("root") != F.max("root"))
-    counted = shared.groupBy("node", "size").count()
-    return counted.where(likeness.is_reached(F.col("count"), F.col("size"), F.col("count"))).select("node")
+    counted = shared.groupBy("node", "size").agg(F.count("*").alias("shared"))
+    return counted.where(likeness.is_reached(F.col("shared"), F.col("size"), F.col("shared")))
+
+
+def _able_to_link(members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """The members that would reach the threshold with the best partner that their bucket could hold.
+
+    That partner has all of the member's shared shingles, and as few of its own as any text in the bucket.
+    """
+    suspects = texts.join(members.select("node", "root").distinct(), "node")
+    counted = members.join(materialise(_shared_shingles(suspects, likeness), "shared-shingles"), "node")
+    bounded = with_totals(counted, "bucket", "node", fewest_own=F.min(F.col("size") - F.col("shared")))
+    partner_size = F.col("shared") + F.col("fewest_own")
+    return bounded.where(likeness.is_reached(F.col("shared"), F.col("size"), partner_size)).select(*members.columns)
 
 
 def _tiles(texts: DataFrame, tile_shingles: int) -> DataFrame:
@@ -165,8 +178,7 @@ def _class_roots(documents: DataFrame, nodes: DataFrame, likeness: Likeness, til
 
     unsettled = _unsettled(with_root(members, roots))
     if not unsettled.isEmpty():
-        suspects = texts.join(unsettled.select("node", "root").distinct(), "node")
-        unsettled = _unsettled(unsettled.join(materialise(_able_to_link(suspects, likeness), "linkable"), "node"))
+        unsettled = _unsettled(_able_to_link(unsettled, texts, likeness))
     if unsettled.isEmpty():
         return roots
     # Buckets that overlap form one region, so that two texts meet once and not once per band.

@@ -107,3 +107,11 @@ def test_exactly_one_row_of_each_class_stays(spark):
 
 def test_an_empty_table(spark):
     assert rows(find_near_duplicates(table(spark, []))) == []
+
+
+@pytest.mark.parametrize(("own_words", "classes"), [(10, 1), (11, 200)])
+def test_texts_that_fill_in_one_template_need_no_tiles(spark, monkeypatch, own_words, classes):
+    """With 80 shingles in common, 10 of each text's own make a similarity of exactly 0.8."""
+    monkeypatch.delattr("fleetframe.llm.near_duplicates._tiles")
+    documents = [(doc_id, f"{prose(84, 777_777)} {prose(own_words, doc_id)}") for doc_id in range(200)]
+    assert find_near_duplicates(table(spark, documents)).where("kept").count() == classes
