@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetframe.llm.joins import with_totals
+from fleetframe.llm.joins import materialise_compactly, with_totals
 from fleetframe.sources.scratch import materialise
 
 LINKS_PER_TASK = 500_000
@@ -53,7 +53,7 @@ def _star_steps(links: DataFrame) -> DataFrame:
     both_ways = links.selectExpr("stack(2, node, root, root, node) AS (node, root)")
     around = with_totals(both_ways, "node", "root", least=F.min("root"))
     moved = around.where("root > node").selectExpr("root AS node", "least(least, node) AS root")
-    below = with_totals(materialise(moved, "links"), "node", "root", least=F.min("root"))
+    below = with_totals(materialise_compactly(moved, "links"), "node", "root", least=F.min("root"))
     return below.selectExpr("IF(root = least, node, root) AS node", "least AS root").distinct()
 
 
@@ -64,9 +64,9 @@ def _are_stars(links: DataFrame) -> bool:
 
 def component_roots(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """For two columns of linked longs, each ``node`` that is not the least of its component, with that ``root``."""
-    links = materialise(_contract_in_tasks(materialise(links, "links"), links_per_task), "links")
+    links = materialise(_contract_in_tasks(materialise_compactly(links, "links"), links_per_task), "links")
     while not _are_stars(links):
-        links = materialise(_star_steps(links), "links")
+        links = materialise_compactly(_star_steps(links), "links")
     return links
 
 

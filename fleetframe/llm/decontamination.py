@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from fleetframe.llm.arrays import offsets_of, owners_of, ranges, text_blocks
 from fleetframe.llm.documents import KEY_TYPE, keyed
-from fleetframe.llm.joins import broadcast_if_small, salted_join
+from fleetframe.llm.joins import broadcast_if_small, materialise_compactly, salted_join
 from fleetframe.llm.sharing import per_worker
 from fleetframe.llm.words import Words, shingle_hashes, split_words
 from fleetframe.sources.scratch import materialise
@@ -148,9 +148,9 @@ def _search(
     documents: DataFrame, benchmark: DataFrame, window_words: int, shingle_words: int
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Each row's ``key`` and ``n_words``; the occurrences of windows; and the windows of each item."""
-    item_windows = materialise(_item_windows(benchmark, window_words), "item-windows")
-    window_shingles = materialise(_window_shingles(item_windows, shingle_words), "window-shingles")
-    prefixes = materialise(_prefixes(window_shingles, documents), "prefixes")
+    item_windows = materialise_compactly(_item_windows(benchmark, window_words), "item-windows")
+    window_shingles = materialise_compactly(_window_shingles(item_windows, shingle_words), "window-shingles")
+    prefixes = materialise_compactly(_prefixes(window_shingles, documents), "prefixes")
     probes = materialise(_probe(documents, prefixes, window_words), "probes")
     occurrences = materialise(_verify(probes, prefixes), "occurrences")
     return probes.where("shingle IS NULL").select("key", "n_words"), occurrences, item_windows

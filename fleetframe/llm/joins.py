@@ -54,8 +54,16 @@ def _bytes_in_memory(value: Column, data_type: DataType) -> Column:
     return 8 + nothing
 
 
+def materialise_compactly(rows: DataFrame, purpose: str) -> DataFrame:
+    """``materialise`` in one file per core, for rows that are few or narrow beside the shuffle that has made them.
+
+    A file per shuffle partition would be nearly empty, and cost more to create and to list than dealing the rows anew.
+    """
+    return materialise(rows.repartition(rows.sparkSession.sparkContext.defaultParallelism), purpose)
+
+
 def broadcast_if_small(rows: DataFrame, purpose: str) -> DataFrame:
     """The rows, written down and measured: to be broadcast up to ``BROADCAST_LIMIT_BYTES``, and shuffled beyond."""
-    rows = materialise(rows, purpose)
+    rows = materialise_compactly(rows, purpose)
     size = rows.select(F.sum(_bytes_in_memory(F.struct(*rows.columns), rows.schema))).first()[0] or 0
     return rows.hint("broadcast" if size <= BROADCAST_LIMIT_BYTES else "merge")

@@ -17,14 +17,21 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetframe.llm.arrays import mix, offsets_of, owners_of, text_blocks
 from fleetframe.llm.bag_minhash import shingle_bags, signatures
 from fleetframe.llm.components import component_roots, contract, with_root
 from fleetframe.llm.documents import KEY_TYPE, keyed
-from fleetframe.llm.joins import broadcast_if_small, group_totals, join_totals, salted_join, with_totals
+from fleetframe.llm.joins import (
+    broadcast_if_small,
+    group_totals,
+    join_totals,
+    materialise_compactly,
+    salted_join,
+    with_totals,
+)
 from fleetframe.sources.scratch import materialise
 
 TILE_SHINGLES = 400_000
@@ -71,7 +78,8 @@ def _bucket_members(nodes: DataFrame) -> DataFrame:
     """``bucket``, ``node`` and ``pivot`` for all members of a bucket but its pivot, the one that meets most others."""
     entries = nodes.select("node", F.explode("buckets").alias("bucket"))
     shared = with_totals(entries, "bucket", "node", having="members > 1", members=F.count("*"))
-    rated = materialise(shared.withColumn("met", F.sum("members").over(Window.partitionBy("node"))), "buckets")
+    met = F.sum("members").over(Window.partitionBy("node"))
+    rated = materialise_compactly(shared.withColumn("met", met), "buckets")
     led = with_totals(rated, "bucket", "node", pivot=F.max_by("node", F.struct("met", "node")))
     return led.where("node <> pivot").select("bucket", "node", "pivot")
 
@@ -85,17 +93,17 @@ def _links_to_pivots(members: DataFrame, texts: DataFrame, likeness: Likeness) -
             is_alike = likeness.is_reached(overlap, np.diff(own_offsets), np.diff(other_offsets))
             yield block.select(["node", "pivot"]).filter(is_alike)
 
-    pairs = materialise(members.select("node", "pivot").distinct(), "pairs")
+    pairs = materialise_compactly(members.select("node", "pivot").distinct(), "pairs")
     pivot_texts = texts.selectExpr("node AS pivot", "size AS pivot_size", "text AS pivot_text")
     both = salted_join(pairs, pivot_texts, "pivot", "node").join(texts, "node")
     sizes = F.col("size"), F.col("pivot_size")
     return both.where(likeness.is_reached(F.least(*sizes), *sizes)).mapInArrow(verify, "node long, pivot long")
 
 
-def _unsettled(members: DataFrame) -> DataFrame:
-    """The members of the buckets that hold more than one ``root``."""
-    mixed = with_totals(members, "bucket", "node", having="is_mixed", is_mixed=F.min("root") != F.max("root"))
-    return materialise(mixed.drop("is_mixed"), "unsettled")
+def _unsettled(members: DataFrame, **totals: Column) -> DataFrame:
+    """The members of the buckets that hold more than one ``root``, with any further ``totals`` of their bucket."""
+    is_mixed = F.min("root") != F.max("root")
+    return with_totals(members, "bucket", "node", having="is_mixed", is_mixed=is_mixed, **totals).drop("is_mixed")
 
 
 def _shared_shingles(texts: DataFrame, likeness: Likeness) -> DataFrame:
@@ -119,8 +127,8 @@ def _able_to_link(members: DataFrame, texts: DataFrame, likeness: Likeness) -> D
     That partner has all of the member's shared shingles, and as few of its own as any text in the bucket.
     """
     suspects = texts.join(members.select("node", "root").distinct(), "node")
-    counted = members.join(materialise(_shared_shingles(suspects, likeness), "shared-shingles"), "node")
-    bounded = with_totals(counted, "bucket", "node", fewest_own=F.min(F.col("size") - F.col("shared")))
+    counted = members.join(materialise_compactly(_shared_shingles(suspects, likeness), "shared-shingles"), "node")
+    bounded = _unsettled(counted, fewest_own=F.min(F.col("size") - F.col("shared")))
     partner_size = F.col("shared") + F.col("fewest_own")
     return bounded.where(likeness.is_reached(F.col("shared"), F.col("size"), partner_size)).select(*members.columns)
 
@@ -137,7 +145,7 @@ def _tiles(texts: DataFrame, tile_shingles: int) -> DataFrame:
         F.ceil(F.max("load") / tile_shingles).alias("main_blocks"),
         F.ceil((F.sum("load") - F.max("load")) / tile_shingles).alias("blocks"),
     )
-    placed = join_totals(texts, regions, "region", "node").selectExpr(
+    placed = join_totals(texts, regions.where("blocks > 0"), "region", "node").selectExpr(
         "*",
         "IF(root = main_root, -1 - pmod(hash(node), main_blocks), pmod(hash(node), blocks)) AS block",
         "explode(sequence(IF(root = main_root, 0, -main_blocks), blocks - 1)) AS partner",
@@ -170,15 +178,15 @@ def _links_in_tiles(tiles: DataFrame, likeness: Likeness) -> DataFrame:
 
 
 def _class_roots(documents: DataFrame, nodes: DataFrame, likeness: Likeness, tile_shingles: int) -> DataFrame:
-    members = materialise(_bucket_members(nodes), "members")
+    members = materialise_compactly(_bucket_members(nodes), "members")
     involved = members.selectExpr("explode(array(node, pivot)) AS node").distinct()
     wanted = broadcast_if_small(nodes.join(involved, "node").select("first.key", "node", "size"), "candidates")
     texts = materialise(documents.join(wanted, "key").select("node", "size", "text").distinct(), "candidate-texts")
     roots = component_roots(_links_to_pivots(members, texts, likeness))
 
-    unsettled = _unsettled(with_root(members, roots))
+    unsettled = materialise_compactly(_unsettled(with_root(members, roots)), "unsettled")
     if not unsettled.isEmpty():
-        unsettled = _unsettled(_able_to_link(unsettled, texts, likeness))
+        unsettled = materialise_compactly(_able_to_link(unsettled, texts, likeness), "linkable")
     if unsettled.isEmpty():
         return roots
     # Buckets that overlap form one region, so that two texts meet once and not once per band.
