@@ -3,8 +3,9 @@
 1. Exact copies collapse into one *node*. Each node joins its few nearest cells; a crowded cell is cut into blocks.
 2. A graph is built for each such *shard*, and each node's adjacency lists from all its shards are united.
 3. Every node runs a range-expanding greedy search from the medoid of every block of its cells.
-4. A sample of nodes is compared with all others. While too few of their true links were found, all is done again
-   with cells that keep clumps whole, more overlap and a wider search.
+4. The node of every id divisible by 20 is compared with all others, and more nodes, up to all, where links are rare.
+   While too few of their true links were found in groups of any size, all is done again with cells that keep clumps
+   whole, more overlap and a wider search. This audit is exact, so its work grows with the square of the table.
 
 Tasks return counts and spanning links, never the pairs within a group. A pair that meets in several cells is counted
 in the lowest of them. Vectors travel in their own precision, and one shuffle of them serves steps 2 and 3.
@@ -15,18 +16,20 @@ others, but the core's blocks do not search each other, so its cost grows with i
 
 import math
 from collections.abc import Iterator
+from functools import reduce
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
 from fleetframe.llm.arrays import byte_strings, offsets_of, owners_of
 from fleetframe.llm.components import component_roots, contract, with_root
-from fleetframe.llm.joins import broadcast_if_small, group_totals, join_totals, with_totals
+from fleetframe.llm.joins import broadcast_if_small, group_totals, join_totals, materialise_compactly, with_totals
 from fleetframe.llm.proximity_graph import NO_NODE, build_graph, graph_of, range_search
 from fleetframe.llm.sharing import per_worker
 from fleetframe.llm.vector_cells import Cells, one_per_clump
@@ -34,7 +37,10 @@ from fleetframe.llm.vector_cores import NO_CORE, Cores
 from fleetframe.sources.scratch import materialise
 
 THRESHOLD = 0.9
+AUDIT_EVERY = 20
 
+_FEW_PARTNERS = 10
+_ROWS_AT_ONCE = 1024
 _IN_ORDER = [("rank", "ascending"), ("node", "ascending")]
 
 
@@ -42,8 +48,10 @@ class IndexSettings(NamedTuple):
     """How the index is built and audited. Only cells, cores and the audit use samples; every row is indexed.
 
     ``shard_rows`` is the size that cells aim at, and half the size at which they are cut. The cells are fitted on at
-    most ``fit_rows`` vectors, and recall is measured for at most ``audit_rows``. Those of the latter that have at
-    least ``shard_rows`` partners are the seeds of the cores.
+    most ``fit_rows`` vectors. Recall is measured for every id divisible by ``AUDIT_EVERY``, for about ``audit_rows``
+    vectors drawn by hash, and for as many more as it takes to have ``audit_linked`` from pairs and small groups. They
+    are compared in blocks of about ``audit_block_values`` components. Up to ``audit_rows`` of those that have at least
+    ``shard_rows`` partners are the seeds of the cores.
     """
 
     shard_rows: int = 1024
@@ -54,6 +62,8 @@ class IndexSettings(NamedTuple):
     audit_rows: int = 2048
     min_recall: float = 0.95
     attempts: int = 4
+    audit_linked: int = 60
+    audit_block_values: int = 1 << 22
 
 
 DEFAULT_INDEX = IndexSettings()
@@ -216,40 +226,77 @@ def _links_in_cores(routed: DataFrame) -> DataFrame:
     return sized.selectExpr("node", "root", "nodes - 1 AS partners", "all_rows - copies AS rows")
 
 
-def _true_partners(nodes: DataFrame, audited: pa.Table, threshold: float) -> dict[int, int]:
-    """By brute force over all nodes, the number of partners of each audited node that has any."""
-    shared = nodes.sparkSession.sparkContext.broadcast((audited["node"].to_numpy(), _matrix(audited["vector"])))
+def _count_partners(audited: DataFrame, nodes: DataFrame, size: int, threshold: float, block_rows: int) -> DataFrame:
+    """By brute force over all nodes, the number of ``true_partners`` of each audited ``node`` that has any."""
+
+    def count(asking: pa.Table, others: pa.Table) -> pa.Table:
+        own, partners = asking["node"].to_numpy(), np.zeros(len(asking), np.int64)
+        if len(asking) and len(others):
+            queries, vectors, other = _matrix(asking["vector"]), _matrix(others["vector"]), others["node"].to_numpy()
+            for top, left in product(range(0, len(own), _ROWS_AT_ONCE), range(0, len(other), _ROWS_AT_ONCE)):
+                rows, columns = slice(top, top + _ROWS_AT_ONCE), slice(left, left + _ROWS_AT_ONCE)
+                is_link = (queries[rows] @ vectors[columns].T >= threshold) & (own[rows, None] != other[columns])
+                partners[rows] += is_link.sum(axis=1)
+        return pa.table({"node": own[partners > 0], "partners": partners[partners > 0]})
+
+    def own_block(blocks: int) -> Column:
+        return F.pmod(F.xxhash64("node"), F.lit(blocks)).cast("int")
+
+    def each_block(blocks: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+
+    def tiled(side: DataFrame, down: Column, across: Column) -> GroupedData:
+        return side.select("node", "vector", down.alias("down"), across.alias("across")).groupBy("down", "across")
+
+    height = max(math.ceil(audited.count() / block_rows), 1)
+    width = max(math.ceil(size / block_rows), math.ceil(nodes.sparkSession.sparkContext.defaultParallelism / height))
+    asking = tiled(audited, own_block(height), each_block(width))
+    others = tiled(nodes, each_block(height), own_block(width))
+    by_tile = asking.cogroup(others).applyInArrow(count, "node long, partners long")
+    return materialise_compactly(by_tile.groupBy("node").agg(F.sum("partners").alias("true_partners")), "audit")
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        asking, queries = shared.value
-        partners = np.zeros(len(asking), np.int64)
-        for batch in batches:
-            for block in pa.table(batch).to_batches(max_chunksize=1024):
-                is_other = asking[:, None] != block["node"].to_numpy()
-                partners += ((queries @ _matrix(block["vector"]).T >= threshold) & is_other).sum(axis=1)
-        yield pa.record_batch({"node": asking, "partners": partners}).filter(partners > 0)
 
-    by_task = nodes.select("node", "vector").mapInArrow(count, "node long, partners long")
-    return dict(by_task.groupBy("node").sum("partners").collect())
+def _true_partners(nodes: DataFrame, size: int, length: int, threshold: float, settings: IndexSettings) -> DataFrame:
+    """The rows of ``_count_partners`` for the nodes that are ``always_audited`` and for a share of the others.
+
+    An audit with next to no pairs or small groups cannot tell whether an index finds them. The share therefore grows
+    until there are enough of those, or every node is audited. No rows mean that no two nodes link.
+    """
+    # This hash is not the one that draws the examples for the cells, which fit those better than they fit the rest.
+    draw = F.when(F.col("always_audited"), -1).otherwise(F.hash("digest") / 2.0**32 + 0.5)
+    block_rows = max(settings.audit_block_values // length, 1)
+    parts, linked, done, share = [], 0, -1.0, settings.audit_rows / size
+    while done < 1 and linked < max(settings.audit_linked, 1):
+        parts.append(_count_partners(nodes.where((draw >= done) & (draw < share)), nodes, size, threshold, block_rows))
+        linked += parts[-1].where(F.col("true_partners") <= _FEW_PARTNERS).count()
+        done, share = share, 5 * max(share, 1 / AUDIT_EVERY)
+    return reduce(DataFrame.union, parts)
+
+
+def _recall(links: DataFrame, truth: DataFrame) -> float:
+    """The lowest share of true links found, in total or as a mean per node, in any class of nodes.
+
+    The classes have 1 true partner, up to 10, up to 100 and so on, so that large groups cannot mask smaller ones.
+    """
+    found = truth.join(links.groupBy("node").agg(F.sum("partners").alias("found")), "node", "left").fillna(0)
+    recall = F.expr("least(sum(found) / sum(true_partners), avg(found / true_partners)) AS recall")
+    return found.groupBy(F.ceil(F.log10("true_partners"))).agg(recall).agg(F.min("recall")).first()[0]
 
 
-def _recall(links: DataFrame, truth: dict[int, int]) -> float:
-    """The lower of the share of all true links found and its mean per node, which no large group can mask."""
-    if not truth:
-        return 1.0
-    audited = F.broadcast(links.sparkSession.createDataFrame(pa.table({"node": list(truth)})))
-    found = dict(links.join(audited, "node").groupBy("node").sum("partners").collect())
-    return min(sum(found.values()) / sum(truth.values()), sum(found[node] / truth[node] for node in found) / len(truth))
+def _cores(
+    nodes: DataFrame, truth: DataFrame, examples: np.ndarray, threshold: float, settings: IndexSettings
+) -> Cores:
+    crowded = nodes.join(truth.where(F.col("true_partners") >= settings.shard_rows), "node", "left_semi")
+    seeds = crowded.orderBy("digest").limit(settings.audit_rows).select("vector").toArrow()["vector"]
+    return Cores.around(_matrix(seeds) if len(seeds) else examples[:0], examples, threshold)
 
 
-def _audited_links(nodes: DataFrame, size: int, threshold: float, settings: IndexSettings) -> tuple[DataFrame, float]:
-    sample = _sample(nodes, size, max(settings.fit_rows, settings.audit_rows))
-    audited = sample[-settings.audit_rows :]
-    truth = _true_partners(nodes, audited, threshold)
+def _audited_links(
+    nodes: DataFrame, size: int, truth: DataFrame, threshold: float, settings: IndexSettings
+) -> tuple[DataFrame, float]:
     n_cells = math.ceil(size * settings.overlap / settings.shard_rows)
-    examples = _matrix(sample["vector"][: settings.fit_rows])
-    is_seed = [truth.get(node, 0) >= settings.shard_rows for node in audited["node"].to_pylist()]
-    cores = Cores.around(_matrix(audited["vector"])[is_seed], examples, threshold)
+    examples = _matrix(_sample(nodes, size, settings.fit_rows)["vector"])
+    cores = _cores(nodes, truth, examples, threshold, settings)
     for attempt in range(settings.attempts):
         cells = Cells.fit(one_per_clump(examples, threshold) if attempt else cores.collapsed(examples), n_cells)
         routed = materialise(_routed(nodes, cells, cores, settings.overlap), "routes")
@@ -267,7 +314,8 @@ def find_embedding_duplicates(
     """Link the rows of a table with ``vec_id`` and ``embedding`` whose cosine is at least ``threshold``.
 
     Returns for each input row ``vec_id``, ``n_links`` (other rows linked directly), ``component_id`` (the least id
-    that links lead to), ``kept`` (whether that is its own) and the index's ``audited_recall``.
+    that links lead to), ``kept`` (whether that is its own) and the index's ``audited_recall``. That is null if no
+    two different directions link, which is then known from comparing all of them.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing. Vectors of
     different lengths are indexed apart and never link. Repeated rows link with each other, and rows that share an id
@@ -281,13 +329,17 @@ def find_embedding_duplicates(
         first=F.min("vec_id"),
         copies=F.count("*"),
         vector=F.any_value("vector"),
+        always_audited=F.bool_or(F.col("vec_id") % AUDIT_EVERY == 0),
     )
     nodes = materialise(distinct.withColumn("node", F.monotonically_increasing_id()), "nodes")
 
-    links, recall = nodes.selectExpr("node", "node AS root", "0L AS partners", "0L AS rows").where("false"), 1.0
+    links, recalls = nodes.selectExpr("node", "node AS root", "0L AS partners", "0L AS rows").where("false"), []
     for length, size in nodes.groupBy(F.array_size("vector")).count().where("count > 1").collect():
-        found, own_recall = _audited_links(nodes.where(F.array_size("vector") == length), size, threshold, settings)
-        links, recall = links.unionByName(found), min(recall, own_recall)
+        alike = nodes.where(F.array_size("vector") == length)
+        truth = _true_partners(alike, size, length, threshold, settings)
+        if not truth.isEmpty():
+            found, recall = _audited_links(alike, size, truth, threshold, settings)
+            links, recalls = links.unionByName(found), [*recalls, recall]
 
     linked = nodes.drop("vector").join(links.groupBy("node").agg(F.sum("rows").alias("rows")), "node", "left")
     rooted = with_root(linked, component_roots(links.select("node", "root")))
@@ -297,5 +349,5 @@ def find_embedding_duplicates(
     )
     unusable = rows.where(~is_usable).selectExpr("vec_id", "0L AS n_links", "vec_id AS component_id")
     return usable.union(unusable).withColumns(
-        {"kept": F.expr("vec_id <=> component_id"), "audited_recall": F.lit(recall)}
+        {"kept": F.expr("vec_id <=> component_id"), "audited_recall": F.lit(min(recalls, default=None)).cast("double")}
     )

@@ -95,6 +95,39 @@ def test_the_audit_widens_an_index_that_misses_links(spark):
     assert found[0][-1] == pytest.approx(links.sum() / truth.sum()) and found[0][-1] >= 0.95
 
 
+def share_of_links_found(found, vectors, chosen):
+    truth = (vectors[chosen] @ vectors.T >= 0.9).sum(axis=1) - 1
+    return np.array([row[1] for row in found])[chosen].sum() / truth.sum()
+
+
+def test_every_id_divisible_by_twenty_is_audited_against_all_rows(spark):
+    vectors = clumps([2] * 800, noise=0.3)
+    lenient = IndexSettings(shard_rows=64, overlap=1, audit_rows=0, min_recall=0.0, audit_block_values=64 * 32)
+    found = sorted(rows(find_embedding_duplicates(table(spark, enumerate(vectors.tolist())), settings=lenient)))
+    assert found[0][-1] == pytest.approx(share_of_links_found(found, vectors, slice(0, None, 20)))
+    assert found[0][-1] < 0.95
+
+
+def test_rare_pairs_outside_the_first_audit_are_found(spark):
+    vectors, narrow = clumps([*[2] * 20, *[1] * 960], noise=0.3), IndexSettings(shard_rows=32, overlap=1, audit_rows=4)
+    odd_ids = zip(range(1, 2 * len(vectors), 2), vectors.tolist(), strict=True)
+    found = sorted(rows(find_embedding_duplicates(table(spark, odd_ids), settings=narrow)))
+    assert share_of_links_found(found, vectors, slice(40)) >= 0.95
+    assert found[0][-1] == pytest.approx(share_of_links_found(found, vectors, slice(40)))
+
+
+def test_a_large_clump_does_not_mask_lost_pairs(spark):
+    vectors = np.vstack((clumps([*[2] * 30, *[1] * 400], noise=0.3), clumps([1_500], noise=0.05, seed=2)))
+    narrow = IndexSettings(shard_rows=64, overlap=1)
+    found = sorted(rows(find_embedding_duplicates(table(spark, enumerate(vectors.tolist())), settings=narrow)))
+    assert share_of_links_found(found, vectors, slice(60)) >= 0.95
+
+
+def test_no_recall_is_claimed_without_a_true_link(spark):
+    found = find_embedding_duplicates(table(spark, enumerate(np.eye(5).tolist())))
+    assert_same(found, [(vec_id, 0, vec_id, True, None) for vec_id in range(5)])
+
+
 def test_odd_vectors(spark):
     def at_cosine(cosine, side):
         return [cosine, side * math.sqrt(1 - cosine**2), 0.0]
