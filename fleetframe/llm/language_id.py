@@ -108,7 +108,9 @@ def _sample(labelled: DataFrame, max_examples: int, words_per_example: int) -> l
 
     text = F.make_valid_utf8(F.col("text").cast("string"))
     rows = labelled.select(F.col("lang").cast("string"), text.alias("text")).where("lang IS NOT NULL")
-    sizes = rows.groupBy("lang").count().limit(max_examples + 1).collect()
+    # Copies are drawn together and give one example, so only distinct usable texts count towards a language's rate.
+    usable = rows.where(F.col("text").rlike(_ANY_LETTER)).select("lang", F.xxhash64("text")).distinct()
+    sizes = usable.groupBy("lang").count().limit(max_examples + 1).collect()
     if len(sizes) > max_examples:
         raise ValueError(f"there are more languages than max_examples, {max_examples}")
     if not sizes:

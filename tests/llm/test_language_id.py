@@ -1,5 +1,6 @@
 import random
 
+import numpy as np
 import pytest
 
 from fleetframe.llm.language_id import drop_unidentified, identify_languages, train_language_model
@@ -47,6 +48,16 @@ def test_the_whole_text_decides_and_unknown_scripts_are_rejected(spark, model):
     assert identify_languages(docs, model).where("doc_id = 1").first().lang_pred == "cc"
 
 
+@pytest.mark.parametrize("filler", ["copies", "numbers"])
+def test_copies_and_texts_without_letters_do_not_shrink_the_sample(spark, filler):
+    examples = labelled(300, 10)
+    _, text, lang = examples[0]
+    padding = [(1000 + number, text if filler == "copies" else str(number), lang) for number in range(20_000)]
+    plain, padded = (train_language_model(as_table(spark, each), 150) for each in (examples, examples + padding))
+    assert padded.languages == plain.languages == ("aa", "bb", "cc")
+    assert np.array_equal(padded.evidence, plain.evidence)
+
+
 def test_odd_rows(spark, model):
     found = rows(
         identify_languages(table(spark, odd_documents()), model).select("row.text", "lang_pred", "score", "rejected")
