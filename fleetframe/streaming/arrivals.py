@@ -178,7 +178,8 @@ def run_in_arrival_order(warehouse: Warehouse, data_dir: str, job: EventTimeJob,
     _catch_up(warehouse, data_dir, job, log, replace(settings, commit_interval=None))
     if settings.is_live:
         with Streams(warehouse, settings) as streams:
-            streams.each_commit(follow_records(streams, data_dir), log.name, log.file_and_release)
+            records = follow_records(streams, data_dir, at_once=not settings.files_in_order)
+            streams.each_commit(records, log.name, log.file_and_release)
             job.start(streams, log.follow())
     elif job.read_with_open and not has_input_ended(warehouse, job.name):
         return job.read_with_open(warehouse, log.unsettled())

@@ -1,5 +1,6 @@
 """Streams that stay open: what they show while records keep coming, and what they report about themselves."""
 
+import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -13,11 +14,12 @@ from fleetframe.functions.layout import BATTERY, RPM, SENSORS, SIGNAL_NAMES, SPE
 from fleetframe.sources.tables import MissingTableError
 from fleetframe.sources.warehouse import DECODED_TABLE, SUMMARY_TABLE
 from fleetframe.streaming import alerts, chain, live_feed, vehicles, windows
+from fleetframe.streaming.arrivals import ArrivalLog
 from fleetframe.streaming.progress import ProgressLog
 from fleetframe.streaming.records import follow_records, from_messages
 from fleetframe.streaming.runtime import Streams, StreamSettings
 from tests.compare import as_table, assert_same, defined, only_row, query, rows
-from tests.made_up import START_MS, data_frame, deliver, frame, record
+from tests.made_up import START_MS, data_frame, deliver, frame, record, write_table
 
 SCHEDULED = StreamSettings(files_in_order=True, state_partitions=2)
 
@@ -70,10 +72,11 @@ def wait_until(condition, what: str) -> None:
 
 
 @contextmanager
-def running(spark, job, data_dir, output_dir):
+def running(spark, job, data_dir, output_dir, **options):
     """Run a job live for the length of the block."""
+    settings = StreamSettings("50 milliseconds", state_partitions=2, **options)
     with ThreadPoolExecutor(1) as pool:
-        run = pool.submit(job, spark, data_dir, output_dir, StreamSettings("50 milliseconds", state_partitions=2))
+        run = pool.submit(job, spark, data_dir, output_dir, settings)
         try:
             yield
         finally:
@@ -133,6 +136,22 @@ def test_an_event_time_job_goes_live_after_a_backfill(spark, tmp_path, warehouse
     assert_same(closed_minutes(), [(1,), (2,), (3,)])
 
 
+def test_a_live_backlog_larger_than_a_commit_is_sorted_whole(spark, tmp_path, warehouse, output_dir):
+    data_dir, backlog = deliver(tmp_path, [record(0, "A", 0, SPEED, 1)]), tmp_path / "backlog"
+    for age, second in enumerate((100, 2_000, 4_000), start=1):
+        path = backlog / f"{second}.parquet"
+        write_table(path, "can_frames", [record(second, "A", second, SPEED, 1)])
+        # The newest frame is in the oldest file, which is read first.
+        os.utime(path, (time.time() - age,) * 2)
+    log = ArrivalLog(warehouse, windows.CLOSED_WINDOWS, StreamSettings())
+    with running(spark, windows.stream_closed_windows, data_dir, output_dir, max_bytes_per_commit=path.stat().st_size):
+        wait_until(lambda: len(spark.streams.active) == 2, "the live queries")
+        backlog.rename(tmp_path / "can_frames.parquet" / "backlog")
+        wait_until(lambda: len(log.batch_ids()) > 1 and not any(log.waiting(log.batch_ids())), "the backlog")
+    assert only_row(log.left_out())["overtaken_frames"] == 0
+    assert_same(warehouse.read(windows.CLOSED_TABLE).select("frame_count"), [(1,)] * 3)
+
+
 def test_frames_that_miss_their_window_are_counted(spark, odd_dir, warehouse, output_dir):
     windows.stream_closed_windows(spark, odd_dir, output_dir)
     counts = """SELECT count(*) FILTER (processed_at > event_time + INTERVAL 600 SECOND) AS late_frames,
