@@ -1,8 +1,8 @@
 """Finding credentials in texts by linking their parts, with built-in functions only.
 
 A credential has up to three parts: an identifier, a secret and the endpoint that they open. Strong candidates are
-always reported. Weak ones, such as a short password or a host, are reported only where an interval join finds a
-complementary part close by in the same scope: a secret beside an identifier or endpoint, or the other way round.
+always reported. Weak ones, such as a short password or a host, are reported only where their scope holds a
+complementary part, at whatever distance: a secret beside an identifier or endpoint, or the other way round.
 """
 
 from collections.abc import Callable
@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 from fleetframe.llm.documents import keyed
 from fleetframe.sources.scratch import materialise
 
-REACH = 200
-
 # The kinds of candidate, in the order in which findings with one start are listed.
 STRONG_KINDS = ("assign", "access", "hex", "url_login")
 WEAK_KINDS = ("short_assign", "opaque", "login", "endpoint")
@@ -106,37 +104,33 @@ def _candidates(scanned: DataFrame) -> DataFrame:
     return placed.where("kind IS NOT NULL").withColumn("scope", scope).where(~is_break)
 
 
-def _link(candidates: DataFrame, reach: int) -> DataFrame:
-    """Mark the candidates that have a complementary part as ``linked``.
+def _link(candidates: DataFrame) -> DataFrame:
+    """Mark the candidates that have a complementary part in their scope, and apart from themselves, as ``linked``.
 
-    The join is on stretches of ``reach`` characters, which hold a bounded number of candidates however long a text is.
+    If any such part lies wholly before or after a candidate, the first to end or the last to start does. So no pairs
+    are formed, however many candidates a scope has.
     """
+    scope, is_secret = Window.partitionBy("key", "scope"), F.col("kind").isin(*SECRET_KINDS)
 
-    def by_stretch(margin: int) -> DataFrame:
-        first, last = (F.floor(edge / (reach + 1)) for edge in (F.col("start") - margin, F.col("end") + margin))
-        stretch = F.explode(F.sequence(first, last))
-        return candidates.select("*", F.col("kind").isin(*SECRET_KINDS).alias("is_secret"), stretch.alias("stretch"))
+    def is_apart_from_any(is_part: Column) -> Column:
+        first_end = F.min(F.when(is_part, F.col("end"))).over(scope)
+        last_start = F.max(F.when(is_part, F.col("start"))).over(scope)
+        return (first_end <= F.col("start")) | (last_start >= F.col("end"))
 
-    complements = F.expr(
-        "own.key = other.key AND own.scope = other.scope AND own.stretch = other.stretch "
-        "AND own.is_secret <> other.is_secret "
-        f"AND greatest(other.start - own.end, own.start - other.end) BETWEEN 0 AND {reach}"
-    )
-    pairs = by_stretch(reach).alias("own").join(by_stretch(0).alias("other").hint("merge"), complements, "left")
-    return pairs.groupBy("own.key", "own.kind", "own.start", "own.end").agg((F.count("other.kind") > 0).alias("linked"))
+    linked = F.when(is_secret, is_apart_from_any(~is_secret)).otherwise(is_apart_from_any(is_secret))
+    return candidates.select("key", "kind", "start", "end", F.coalesce(linked, F.lit(False)).alias("linked"))
 
 
-def find_secrets(docs: DataFrame, reach: int = REACH) -> DataFrame:
+def find_secrets(docs: DataFrame) -> DataFrame:
     """For each input row its ``doc_id`` and ``findings``: a list of ``kind``, ``start``, ``end`` and ``linked``.
 
     A span is a pattern's whole match, in code points from 0 with the end exclusive. Each pattern is matched leftmost
     without overlaps, but spans of different kinds may overlap. Findings are listed by start, then in the order of
-    ``STRONG_KINDS`` and ``WEAK_KINDS``. Parts are linked if they do not overlap, at most ``reach`` code points lie
-    between them, and no blank line or [section] heading does. Null and empty texts have no findings; repeated rows
-    each get the same ones.
+    ``STRONG_KINDS`` and ``WEAK_KINDS``. Parts are linked if they do not overlap and no blank line or [section] heading
+    lies between them. Null and empty texts have no findings; repeated rows each get the same ones.
     """
     scanned = materialise(_scan(keyed(docs)), "secret-candidates")
-    reported = _link(_candidates(scanned), reach).where(F.col("linked") | F.col("kind").isin(*STRONG_KINDS))
+    reported = _link(_candidates(scanned)).where(F.col("linked") | F.col("kind").isin(*STRONG_KINDS))
     rank = F.array_position(F.lit([*STRONG_KINDS, *WEAK_KINDS]), F.col("kind"))
     ranked = F.struct("start", rank.alias("rank"), F.struct("kind", "start", "end", "linked").alias("finding"))
     findings = reported.groupBy("key").agg(F.sort_array(F.collect_list(ranked))["finding"].alias("findings"))
