@@ -25,6 +25,7 @@ from fleetframe.streaming.records import follow_records
 from fleetframe.streaming.runtime import CannotResumeError, Streams, StreamSettings
 
 FRAME_BYTES = 16  # about what a frame takes in a Parquet file
+FRAMES_PER_TASK = 1_000_000  # a task holds all of a commit's groups in memory, at up to about 1.3 kB each
 
 _BATCH, _WAVE = "batch", "wave"
 _TALLY_FILE = "tally.json"
@@ -61,10 +62,15 @@ def _wave_number(arrival: str, ends: Sequence[int], first: int = 0) -> str:
 
 
 class ArrivalLog:
-    """A job's frames, cut by arrival into *waves* of about one commit each, which enter an inbox one after another."""
+    """A job's frames, cut by arrival into *waves* of about one commit each, which enter an inbox one after another.
+
+    A wave has about ``FRAMES_PER_TASK`` at most for each task that reads it or keeps its state, so a longer backlog
+    makes more commits and no larger tasks.
+    """
 
     def __init__(self, warehouse: Warehouse, job: EventTimeJob, settings: StreamSettings):
         self._spark, self._job, self._settings = warehouse.spark, job, settings
+        self._tasks = min(settings.state_tasks(self._spark), self._spark.sparkContext.defaultParallelism)
         self.name = f"{job.name}_arrivals"
         self._batches = (warehouse.root / "arrivals" / job.name / "batches").make_folder()
         self._inbox = (warehouse.root / "arrivals" / job.name / "inbox").make_folder()
@@ -80,12 +86,16 @@ class ArrivalLog:
         return json.loads((self._batch(batch_id) / _TALLY_FILE).read_text())["watermark_ms"] if batch_id >= 0 else 0
 
     def _in_waves(self, rows: DataFrame, frames: int) -> DataFrame:
-        waves = math.ceil(frames * FRAME_BYTES / self._settings.commit_bytes(self._spark))
+        commits = frames * FRAME_BYTES / self._settings.commit_bytes(self._spark)
+        waves = math.ceil(max(commits, frames / (FRAMES_PER_TASK * self._tasks)))
         arrival = "unix_seconds(processed_at)"
         if waves <= 1:
             return rows.withColumn(_WAVE, F.lit(0))
         ends = rows.agg(F.percentile_approx(F.expr(arrival), [wave / waves for wave in range(1, waves)])).first()[0]
-        return rows.withColumn(_WAVE, F.expr(_wave_number(arrival, ends or []))).hint("rebalance", _WAVE)
+        numbered = rows.withColumn(_WAVE, F.expr(_wave_number(arrival, ends or [])))
+        # Files of this size are read whole, so a wave needs one for each task.
+        file_number = F.col(_WAVE) * self._tasks + F.pmod(F.hash("ts_ms"), self._tasks)
+        return numbered.repartitionById(waves * self._tasks, file_number)
 
     def file(self, records: DataFrame, batch_id: int) -> None:
         """Store a micro-batch's waves together with the counts of what it leaves out; a replay changes nothing."""

@@ -77,6 +77,9 @@ class StreamSettings:
     def commit_bytes(self, spark: SparkSession) -> int:
         return self.max_bytes_per_commit or BYTES_PER_CORE * spark.sparkContext.defaultParallelism
 
+    def state_tasks(self, spark: SparkSession) -> int:
+        return self.state_partitions or shuffle_partitions(spark)
+
 
 CATCH_UP = StreamSettings()
 
@@ -231,7 +234,7 @@ class Streams:
             # Renames are atomic there anyway, and the default manager starts a process for each.
             manager = f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
             defaults["spark.sql.streaming.checkpointFileManagerClass"] = manager
-        partitions = state_partitions or self.settings.state_partitions or shuffle_partitions(self.spark)
+        partitions = state_partitions or self.settings.state_tasks(self.spark)
         return {
             **left_open(self.spark, defaults),
             "spark.sql.shuffle.partitions": partitions,

@@ -1,17 +1,22 @@
 """What a commit reads and writes follows its micro-batch, not the size that its table has reached."""
 
+from dataclasses import replace
 from pathlib import Path
 from unittest import mock
 
-from fleetframe.functions.layout import GPS, RPM, SPEED
+import pytest
+from pyspark.sql import functions as F
+
+from fleetframe.functions.layout import GPS, RPM, SENSORS, SPEED
 from fleetframe.plans import incremental
 from fleetframe.sources.files import Location
-from fleetframe.streaming import alerts
+from fleetframe.streaming import alerts, arrivals, vehicles
 from fleetframe.streaming.hourly_index import HourlyIndex
 from fleetframe.streaming.layers import LANDED_TABLE, stream_land_raw
+from fleetframe.streaming.progress import commit_metrics
 from fleetframe.streaming.runtime import Streams, StreamSettings
-from tests.compare import assert_same, rows
-from tests.made_up import deliver, record
+from tests.compare import assert_same, defined, rows
+from tests.made_up import START_MS, deliver, record
 
 SMALL = StreamSettings(state_partitions=1)
 
@@ -45,6 +50,34 @@ def test_files_rows_and_listings_per_commit_stay_flat_with_late_copies_in_every_
     assert max(files) <= 3 and max(rows_read) <= 10 and max(map(len, listings)) <= 2
 
 
+@pytest.mark.parametrize(("state_partitions", "waves"), [(1, 3), (2, 2)])
+def test_a_backlog_is_cut_into_waves_that_its_tasks_can_hold(spark, warehouse, state_partitions, waves):
+    count, job = 2_400_000, replace(vehicles.ALIGNMENT, frames=lambda frames: frames, condense=lambda frames: frames)
+    times = spark.range(START_MS, START_MS + count).toDF("ts_ms")
+    log = arrivals.ArrivalLog(warehouse, job, StreamSettings(state_partitions=state_partitions))
+    log.file(times.withColumns(dict.fromkeys(["event_time", "processed_at"], F.timestamp_millis("ts_ms"))), 0)
+
+    logged = spark.read.parquet((warehouse.root / "arrivals").path, recursiveFileLookup=True, pathGlobFilter="part-*")
+    sizes = [size for _, size in rows(logged.groupBy(F.input_file_name()).count())]
+    assert (len(list(log.waiting([0]))), len(sizes), sum(sizes)) == (waves, waves * state_partitions, count)
+    assert max(sizes) <= 1_000_000
+
+
+def test_sensors_that_arrive_in_different_waves_still_make_one_wide_row(spark, tmp_path, warehouse, output_dir):
+    records = [
+        record(10 * second + number, "A", second, sensor, *[second] * len(sensor.signals), lag_seconds=20 * number)
+        for second in range(100)
+        for number, sensor in enumerate(SENSORS)
+    ]
+    data_dir = deliver(tmp_path, records)
+    with mock.patch.object(arrivals, "FRAMES_PER_TASK", 250):
+        wide = vehicles.stream_align_sensors(spark, data_dir, output_dir, replace(SMALL, record_progress=True))
+    assert wide.count() == 100
+    assert_same(wide, defined(vehicles.stream_align_sensors, data_dir))
+    taken = [row.input_rows for row in commit_metrics(warehouse).where("stream NOT LIKE '%arrivals'").collect()]
+    assert sum(taken) == len(records) and max(taken) <= 250
+
+
 def test_a_table_is_rewritten_only_once_it_has_doubled(spark, warehouse):
     def keys(first, last):
         return spark.range(first, last, numPartitions=1).selectExpr("xxhash64(id) AS key")
