@@ -1,5 +1,6 @@
 """Rewriting the decoded table from many small files by arrival into few large ones by event date."""
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -7,19 +8,25 @@ from pyspark.sql import functions as F
 
 from fleetframe.functions.clock import HOUR, utc_date
 from fleetframe.operators.frames import DECODED_COLUMNS, decoded_rows
-from fleetframe.operators.ordering import sort_into_ranges, split_into_ranges
+from fleetframe.operators.ordering import ranges_needed, sort_into_ranges, split_into_ranges
+from fleetframe.session import shuffle_partitions
 from fleetframe.sources.compacted import DecodedFiles
 from fleetframe.sources.inputs import read_input
 from fleetframe.sources.tables import Table
 from fleetframe.sources.warehouse import DECODED_TABLE, Warehouse
 
-ROWS_PER_FILE = 5_000_000  # about 128 MB
+ROWS_PER_TASK = 1_000_000  # about 250 MB while they are sorted, and a tenth of that in a file
 MIN_ROWS_PER_FILE = 50_000  # smaller files are not worth keeping another core busy
 
 
 def store_by_arrival(records: DataFrame, table: Table, commit_hours: int = 4) -> DataFrame:
-    """Decode stored records into a folder per period of arrival, as a stream that commits that often would."""
-    in_order = split_into_ranges(records, "processed_at", "record_id")
+    """Decode stored records into a folder per period of arrival, as a stream that commits that often would.
+
+    A task sorts its decoded rows by period, so the ranges follow the number of records, however well those are
+    compressed. They are half the size of a rewrite's at most, which keeps these files the smaller ones.
+    """
+    ranges = max(ranges_needed(records), math.ceil(2 * records.count() / ROWS_PER_TASK))
+    in_order = split_into_ranges(records, "processed_at", "record_id", ranges=ranges)
     by_period = in_order.withColumn("arrival_period", F.expr(f"unix_micros(processed_at) DIV {commit_hours * HOUR}"))
     return table.replace(decoded_rows(by_period, "arrival_period"), partition_by=["arrival_period"]).read()
 
@@ -37,7 +44,7 @@ def _rewrite(decoded: DataFrame, store: Callable[[DataFrame], DataFrame]) -> dic
     """
     dated = decoded.select(*DECODED_COLUMNS, utc_date("timestamp_millis(ts_ms)").alias("event_date"))
     before, cores = _files_and_rows(decoded), decoded.sparkSession.sparkContext.defaultParallelism
-    ranges = max(before.rows // ROWS_PER_FILE, min(before.rows // MIN_ROWS_PER_FILE, cores), 1)
+    ranges = max(math.ceil(before.rows / ROWS_PER_TASK), min(before.rows // MIN_ROWS_PER_FILE, cores), 1)
     after = _files_and_rows(store(sort_into_ranges(dated, "event_date", "can_id", "ts_ms", ranges=ranges)))
     return {
         "files_before": before.files,
@@ -66,8 +73,13 @@ def rewrite_new_files(files: DecodedFiles) -> dict[str, int]:
 
 
 def describe_dates(history: DataFrame) -> DataFrame:
-    """Rows, distinct records and time range per event date and sensor."""
-    return history.groupBy("event_date", "sensor_type").agg(
+    """Rows, distinct records and time range per event date and sensor.
+
+    A task keeps each of its distinct records in memory, so the number of tasks follows the size of the table.
+    """
+    tasks = max(shuffle_partitions(history.sparkSession), math.ceil(history.count() / ROWS_PER_TASK))
+    by_record = history.repartition(tasks, "event_date", "sensor_type", "record_id")
+    return by_record.groupBy("event_date", "sensor_type").agg(
         F.count("*").alias("row_count"),
         F.count_distinct("record_id").alias("distinct_records"),
         F.min("ts_ms").alias("first_ts_ms"),

@@ -1,6 +1,10 @@
 """Jobs that store tables: what they write and report, and what a stop or a rerun does to that."""
 
+import re
 from datetime import date
+from unittest import mock
+
+from pyspark.sql import functions as F
 
 from fleetframe.functions.layout import MAX_TS_MS, RPM, SPEED
 from fleetframe.operators.frames import DECODED_COLUMNS
@@ -14,6 +18,7 @@ from fleetframe.streaming.chain import stream_decode_append
 from tests.compare import assert_same, defined, only_row, query, rows
 from tests.failures import stop_before_publishing
 from tests.made_up import deliver, record, write_tables
+from tests.physical import plan_of
 
 DAY_SECONDS = 86_400
 
@@ -120,6 +125,21 @@ def test_a_stopped_rewrite_leaves_all_rows_and_a_finished_one_has_fewer_files(sp
     assert len(history.inputFiles()) == report["files_after"] < report["files_before"] / 2
 
 
+def test_a_larger_rewrite_takes_more_tasks_in_every_step(spark, tmp_path, warehouse, output_dir):
+    records = [record(number, "A", number / 10, SPEED, 100) for number in range(9_000)]
+    data_dir = write_tables(tmp_path, can_frames=records + records[::10])
+    with mock.patch.object(compaction, "ROWS_PER_TASK", 500):
+        described = compaction.compact_decoded_table(spark, data_dir, output_dir)
+    history = warehouse.table(HISTORY_TABLE)
+    for folder in (*history.superseded_folders(), history.folder().path):
+        sizes = [size for _, size in rows(spark.read.parquet(folder).groupBy(F.input_file_name()).count())]
+        # The bounds of the ranges come from a sample.
+        assert sum(sizes) == 9_900 and max(sizes) < 750
+    assert re.findall(r"Exchange hashpartitioning\(.*record_id#\w+, (\d+)\)", plan_of(described)) == ["20"]
+    assert rows(described.select("row_count", "distinct_records")) == [(9_900, 9_000)]
+    assert rows(warehouse.read("reports/decoded_compaction")) == [(40, 20, 9_900, 9_900)]
+
+
 def test_the_files_of_a_decode_stream_are_rewritten_by_event_date(spark, tmp_path, warehouse, output_dir):
     for day in range(3):
         data_dir = deliver(tmp_path, [record(day, "A", 0, SPEED, 100, lag_seconds=day * DAY_SECONDS)])
